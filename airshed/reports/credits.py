@@ -1,0 +1,27 @@
+"""The data providers that must be credited when feed data is published."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def provider_credits(station_feed: DataFrame) -> DataFrame:
+    """One row per provider, by `name` and `url` as written, with the documents and stations that list it."""
+    entries = (
+        station_feed.where("status = 'ok'")
+        .selectExpr("doc_id", "station_id", "captured_at", "inline(data.attributions)")
+        .fillna("", ["name", "url"])
+        .where("name != '' OR url != ''")
+    )
+    per_station = entries.groupBy("name", "url", "station_id").agg(
+        F.expr("count(DISTINCT doc_id) AS documents"),
+        F.expr("min(captured_at) AS first_seen"),
+        F.expr("max(captured_at) AS last_seen"),
+    )
+    return per_station.groupBy("name", "url").agg(
+        F.expr("sum(documents) AS documents"),
+        F.expr("count(*) AS stations"),
+        F.expr("min(first_seen) AS first_seen"),
+        F.expr("max(last_seen) AS last_seen"),
+    )
