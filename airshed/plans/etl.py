@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -23,6 +23,23 @@ from airshed.sources.services import CURRENT_SOURCES, HISTORY_SOURCES
 from airshed.workspace import materialize, run_together
 
 
+# The snapshot table of the scheduled runs. Each row names the replies and the run that it came from.
+_SNAPSHOT_TABLE = {
+    "station_id": "bigint",
+    **SNAPSHOT_TYPES,
+    "air_reply_id": "bigint",
+    "weather_reply_id": "bigint",
+    "run_stamp": "string",
+    "run_date": "date",
+}
+
+
+def few_enough_failed(outcomes: Mapping[str, int], success: str, tolerated_share: float) -> bool:
+    """Whether at most `tolerated_share` of the counted outcomes are other than `success`."""
+    total = sum(outcomes.values())
+    return total - outcomes.get(success, 0) <= tolerated_share * total
+
+
 @dataclass(frozen=True)
 class EtlRun:
     """How a scheduled run went: every station's `outcome` and stored row, and the stations per outcome."""
@@ -32,8 +49,7 @@ class EtlRun:
 
     def succeeded(self, tolerated_share: float = 0.0) -> bool:
         """Whether at most `tolerated_share` of the stations failed."""
-        total = sum(self.outcomes.values())
-        return total - self.outcomes.get("loaded", 0) <= tolerated_share * total
+        return few_enough_failed(self.outcomes, "loaded", tolerated_share)
 
 
 def run_etl(extractor: Extractor, run_time: datetime, table: WarehouseTable) -> EtlRun:
@@ -43,6 +59,7 @@ def run_etl(extractor: Extractor, run_time: datetime, table: WarehouseTable) ->
     `catch_up` where a run may be repeated.
     """
     spark, stamp = extractor.stations.sparkSession, run_stamp(run_time)
+    table.create(spark, _SNAPSHOT_TABLE, partition_by=["run_date"])
     merged = materialize(_fetch_snapshots(extractor, run_time))
     loaded = merged.where("outcome = 'loaded'")
     report = merged.select("station_id", "outcome", "failure")
@@ -52,7 +69,7 @@ def run_etl(extractor: Extractor, run_time: datetime, table: WarehouseTable) ->
         lambda: write_clean_records(loaded.select("station_id", *SNAPSHOT_TYPES), extractor.folder, "merged", stamp),
         lambda: write_run_report(report, extractor.folder, "etl", stamp),
     )
-    _append_snapshots(loaded, table)
+    table.append(loaded.select(*_SNAPSHOT_TABLE))
     stored = table.read(spark).where(f"run_date = DATE '{in_utc(run_time).date()}' AND run_stamp = '{stamp}'")
     values = stored.selectExpr("station_id", "'loaded' AS outcome", *SNAPSHOT_TYPES).distinct()
     return EtlRun(report.drop("failure").join(values, ["station_id", "outcome"], "left"), dict(counts))
@@ -71,16 +88,15 @@ def catch_up(
     """
     spark = extractor.stations.sparkSession
     ledger = AppendTable(spark, f"{extractor.folder}/finished_runs", "run_date date, finished_at timestamp")
+    table.create(spark, _SNAPSHOT_TABLE, partition_by=["run_date"])
     carried_out = []
     for run_time in sorted(map(in_utc, run_times)):
         run_date = run_time.date()
         if run_date.toordinal() in ledger.commit_numbers():
             continue
         rows = _fetch_snapshots(extractor, run_time).where("outcome = 'loaded'")
-        if table.exists(spark):
-            present = table.read(spark).where(f"run_date = DATE '{run_date}'")
-            rows = rows.join(present, "station_id", "left_anti")
-        _append_snapshots(rows, table)
+        present = table.read(spark).where(f"run_date = DATE '{run_date}'")
+        table.append(rows.join(present, "station_id", "left_anti").select(*_SNAPSHOT_TABLE))
         on_appended(run_date)
         ledger.commit(run_date.toordinal(), spark.sql(f"SELECT DATE '{run_date}' AS run_date, now() AS finished_at"))
         carried_out.append(run_date)
@@ -88,9 +104,14 @@ def catch_up(
 
 
 def run_backfill(
-    extractor: Extractor, run_time: datetime, start: date, end: date, table: WarehouseTable, monthly: bool = False
+    extractor: Extractor,
+    run_time: datetime,
+    start: date,
+    end: date | None,
+    table: WarehouseTable,
+    monthly: bool = False,
 ) -> None:
-    """Fetch and archive the history from `start` to `end`, and append its days to `table`."""
+    """Fetch and archive the history from `start` to `end` or the run date, and append its days to `table`."""
     extractor.history(run_time, start, end, monthly)
     load_archived_history(extractor.stations.sparkSession, extractor.folder, run_stamp(run_time), table)
 
@@ -133,7 +154,3 @@ def _fetch_snapshots(extractor: Extractor, run_time: datetime) -> DataFrame:
         f"'{run_stamp(run_time)}' AS run_stamp",
         f"DATE '{in_utc(run_time).date()}' AS run_date",
     )
-
-
-def _append_snapshots(rows: DataFrame, table: WarehouseTable) -> None:
-    table.append(rows.drop("failure", "outcome"), partition_by=("run_date",))

@@ -14,6 +14,7 @@ from airshed.schemas import SNAPSHOT_TYPES
 from airshed.sinks.commits import AppendTable
 from airshed.sinks.warehouse import WarehouseTable, quoted
 from airshed.sources.clean_records import RECORD_DDL, snapshot_records, split_records, with_fields, without_sound_text
+from airshed.sources.folders import read_json_lines
 from airshed.workspace import materialize, run_together
 
 MAX_COLUMNS = 10_000
@@ -59,6 +60,19 @@ def detect_schema(files: DataFrame) -> DataFrame:
     return fields.selectExpr("field", data_type, "records", "nulls", "files")
 
 
+def stage_as_json_lines(files: DataFrame, folder: str) -> DataFrame:
+    """Rewrite the files' records as `json_lines`, for loaders that take nothing else, and read them back.
+
+    The schema is detected on reading, as such a loader would. Records that are no JSON objects go to `quarantine`.
+    """
+    spark, path = files.sparkSession, f"{folder}/json_lines"
+    records = materialize(split_records(files))
+    # Line breaks can only be white space in sound JSON.
+    lines = records.where("problem IS NULL").selectExpr(r"translate(record, '\r\n', '')")
+    run_together(spark, lambda: lines.write.text(path), lambda: _quarantine(records, folder))
+    return read_json_lines(spark, path)
+
+
 def load_with_new_fields(files: DataFrame, tables: Mapping[str, WarehouseTable], folder: str) -> None:
     """Append records to `tables["feed"]` if they have a `city`, else to `tables["snapshot"]`, widening both.
 
@@ -129,7 +143,7 @@ def _narrowest_type(kinds: set[str]) -> str:
 def _widen_and_append(records: DataFrame, kinds: Mapping[str, set[str]], table: WarehouseTable) -> None:
     spark = records.sparkSession
     standard = {name: _narrowest_type({kind, *kinds.get(name, ())}) for name, kind in SNAPSHOT_TYPES.items()}
-    table.ensure_columns(spark, {ORIGIN_COLUMN: _ORIGIN_TYPE, **standard})
+    table.create(spark, {ORIGIN_COLUMN: _ORIGIN_TYPE, **standard})
     stored = dict(table.read(spark).dtypes)
     columns = {ORIGIN_COLUMN: F.struct("station_id", "file_id", "record_no")}
     for name, found in kinds.items():
@@ -143,5 +157,5 @@ def _widen_and_append(records: DataFrame, kinds: Mapping[str, set[str]], table:
             columns[name] = F.when(fits, value.try_cast(data_type))
             columns[f"{name}__text"] = F.when(~fits, value.try_cast("string"))
     rows = records.select(*(column.alias(name) for name, column in columns.items()))
-    table.ensure_columns(spark, dict(rows.dtypes))
+    table.widen(spark, dict(rows.dtypes))
     table.append(rows)

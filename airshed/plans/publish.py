@@ -1,4 +1,4 @@
-"""Handing the daily table to others: as clean JSON records, or as a dataset divided by month."""
+"""Handing results to others: as clean JSON records, divided by month, or in time order."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from airshed.functions.times import run_stamp
 from airshed.schemas import DAILY_DDL, DAILY_MEASURES
-from airshed.sinks.files import read_clean_records, write_clean_records
+from airshed.sinks.files import read_clean_records, write_clean_records, write_output
+from airshed.workspace import materialize
 
 _COLUMNS = ["station_id", "date", *DAILY_MEASURES]
 
@@ -51,3 +52,9 @@ def read_manifest(spark: SparkSession, destination: str, file_format: str = "par
         F.expr("sum(pm10) AS pm10_sum"),
         F.concat(F.lit(f"{destination}/month="), "month").alias("location"),
     )
+
+
+def write_timeline(snapshots: DataFrame, folder: str) -> DataFrame:
+    """Write snapshots as `timeline`, in files that cover successive stretches of time, and return them as stored."""
+    # Sorting samples its input first; without the checkpoint the snapshots would be computed twice.
+    return write_output(materialize(snapshots).orderBy("timestamp", "station_id", "doc_id"), folder, "timeline")

@@ -19,15 +19,17 @@ from airshed.schemas import DAILY_WEATHER_FIELDS
 from airshed.sinks.files import write_output
 from airshed.sinks.warehouse import WarehouseTable
 from airshed.sources import feed, history, services
-from airshed.sources.daily import station_days
+from airshed.sources.daily import read_station_days, station_days
+from airshed.sources.documents import source_files
 from airshed.sources.live import LiveServices
 from airshed.sources.replies import REQUEST_KEY, RecordedReplies, judge_replies
 from airshed.sources.services import BACKFILL_START, DEFAULT_ENDPOINTS, Endpoints, Fetcher
-from airshed.sources.tables import read_table
+from airshed.sources.tables import read_table, read_tables
 from airshed.workspace import new_run_folder
 
 RUN_TIME = datetime(2025, 4, 8, 6, tzinfo=UTC)
 BACKFILL_TIME = datetime(2024, 1, 4, 6, tzinfo=UTC)
+_DAY_BEFORE_RUN = RUN_TIME.date() - timedelta(days=1)
 
 # A request for current conditions has no range; the day of the run identifies it.
 _CURRENT_REQUEST_KEY = ("station_id", "source", "start_date")
@@ -70,6 +72,37 @@ def live_service_fetch(
     return write_output(judge_replies(replies).drop("reply_id"), new_run_folder(spark, "live"), "replies")
 
 
+def _replay_source(spark: SparkSession, data_dir: str, source: str, start: date, end: date) -> DataFrame:
+    stations, replies = read_tables(spark, data_dir, "stations", "api_replies")
+    requests = plan_requests(services.whole_range(stations, start, end), [source])
+    return judge_replies(RecordedReplies(replies)(requests))
+
+
+def source_air_daily(spark: SparkSession, data_dir: str, day: date = _DAY_BEFORE_RUN) -> DataFrame:
+    """Every placed station's request for one day's air, with its answer."""
+    return _replay_source(spark, data_dir, "daily_air", day, day)
+
+
+def source_weather_daily(spark: SparkSession, data_dir: str, day: date = _DAY_BEFORE_RUN) -> DataFrame:
+    """Every placed station's request for one day's weather, with its answer."""
+    return _replay_source(spark, data_dir, "daily_weather", day, day)
+
+
+def source_weather_history(spark: SparkSession, data_dir: str, run_time: datetime = BACKFILL_TIME) -> DataFrame:
+    """Every placed station's request for its daily weather up to the run date, with its answer."""
+    return _replay_source(spark, data_dir, "history_weather", BACKFILL_START, run_time.date())
+
+
+def source_air_history(spark: SparkSession, data_dir: str, run_time: datetime = BACKFILL_TIME) -> DataFrame:
+    """Every placed station's request for its hourly air up to the run date, with its answer."""
+    return _replay_source(spark, data_dir, "history_air", BACKFILL_START, run_time.date())
+
+
+def filter_fetch_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every recorded reply with the verdict that admits it to the archive or keeps it out."""
+    return judge_replies(read_table(spark, data_dir, "api_replies")).drop("payload")
+
+
 def extract_daily_archive(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Archive yesterday's air and weather for every station, and report each request."""
     requests = _replaying(spark, data_dir, "extract-daily").previous_day(run_time)
@@ -149,6 +182,17 @@ def backfill_to_daily_table(spark: SparkSession, data_dir: str, run_time: dateti
     return table.read(spark)
 
 
+def filter_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw files that belong to a source, with the source and stamp in their names."""
+    files = source_files(read_table(spark, data_dir, "raw_files")).drop("content")
+    return raw_zone.with_source_and_stamp(files)
+
+
+def scan_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The envelope of every service document in the raw zone."""
+    return raw_zone.read_envelopes(read_table(spark, data_dir, "raw_files"))
+
+
 def latest_file_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest raw file of each station and source."""
     return raw_zone.catalogue(read_table(spark, data_dir, "raw_files"))
@@ -156,7 +200,7 @@ def latest_file_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_or_stale_sources(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The stations that lack a needed source or whose newest snapshot is more than a day old."""
-    stations, files = read_table(spark, data_dir, "stations"), read_table(spark, data_dir, "raw_files")
+    stations, files = read_tables(spark, data_dir, "stations", "raw_files")
     return raw_zone.find_source_problems(stations, files, run_time)
 
 
@@ -211,32 +255,38 @@ def air_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each station's days have air, weather or both."""
-    air, weather = read_table(spark, data_dir, "air_history"), read_table(spark, data_dir, "weather_history")
+    air, weather = read_tables(spark, data_dir, "air_history", "weather_history")
     return daily_history.count_days_by_station(air, weather)
 
 
 def daily_history_all_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily air and weather table, rebuilt from all backfills and top-ups."""
-    air, weather = read_table(spark, data_dir, "air_history"), read_table(spark, data_dir, "weather_history")
+    air, weather = read_tables(spark, data_dir, "air_history", "weather_history")
     return daily_history.rebuild_daily_table(air, weather, new_run_folder(spark, "daily"))
 
 
 def hourly_air_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """One hourly air table from fetched history and live polls, history winning."""
-    documents, polls = read_table(spark, data_dir, "air_history"), read_table(spark, data_dir, "air_current")
+    documents, polls = read_tables(spark, data_dir, "air_history", "air_current")
     return readings.merge_hourly_air(documents, polls, new_run_folder(spark, "hourly"))
 
 
 def nearest_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every air document with its station's weather nearest in time; bad times are reported."""
-    air, weather = read_table(spark, data_dir, "air_current"), read_table(spark, data_dir, "weather_current")
+    air, weather = read_tables(spark, data_dir, "air_current", "weather_current")
     write_output(weather_match.polls_with_bad_times(air, weather), new_run_folder(spark, "nearest"), "bad_times")
     return weather_match.snapshots_of_all_polls(air, weather)
 
 
+def sort_by_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All snapshots, stored in time order so that readers of a period skip the other files."""
+    snapshots = weather_match.snapshots_of_all_polls(*read_tables(spark, data_dir, "air_current", "weather_current"))
+    return publish.write_timeline(snapshots, new_run_folder(spark, "timeline"))
+
+
 def weather_before_and_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every air document between two weather readings, with the temperature interpolated."""
-    air, weather = read_table(spark, data_dir, "air_current"), read_table(spark, data_dir, "weather_current")
+    air, weather = read_tables(spark, data_dir, "air_current", "weather_current")
     return weather_match.interpolate_temperature(air, weather)
 
 
@@ -248,6 +298,11 @@ def warehouse_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read(spark)
 
 
+def scan_ndjson_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The waiting clean files, rewritten as JSON lines and read with a detected schema."""
+    return load.stage_as_json_lines(read_table(spark, data_dir, "clean_files"), new_run_folder(spark, "lines"))
+
+
 def clean_schema_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of the waiting clean files, with their detected types."""
     return load.detect_schema(read_table(spark, data_dir, "clean_files"))
@@ -269,7 +324,7 @@ def warehouse_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_increment_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the daily table with the days that the daily runs fetched merged in."""
     folder = new_run_folder(spark, "upsert")
-    daily_table.seed_daily_table(station_days(read_table(spark, data_dir, "daily_warehouse")), folder)
+    daily_table.seed_daily_table(read_station_days(spark, data_dir), folder)
     return daily_table.upsert_daily_replies(read_table(spark, data_dir, "api_replies"), folder)
 
 
@@ -281,7 +336,7 @@ def warehouse_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_gap_requests(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The date ranges up to yesterday that each station lacks in the daily table."""
-    stations, loads = read_table(spark, data_dir, "stations"), read_table(spark, data_dir, "daily_warehouse")
+    stations, loads = read_tables(spark, data_dir, "stations", "daily_warehouse")
     return daily_table.missing_ranges(stations, loads, BACKFILL_START, run_time.date() - timedelta(days=1))
 
 
@@ -292,7 +347,7 @@ def daily_table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_json_export(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The daily table exported as clean JSON records and read back."""
-    days = station_days(read_table(spark, data_dir, "daily_warehouse"))
+    days = read_station_days(spark, data_dir)
     return publish.export_json(days, run_time, "daily", new_run_folder(spark, "export"))
 
 

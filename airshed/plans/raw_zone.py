@@ -11,6 +11,7 @@ from airshed.functions.names import source_of, stamp_text
 from airshed.functions.times import in_utc, parse_date, parse_offset_time, parse_stamp, parse_wall_clock, utc_date
 from airshed.operators.frames import with_column_once
 from airshed.operators.latest import latest_per_key
+from airshed.schemas import ENVELOPE_DDL
 from airshed.sinks.commits import AppendTable
 from airshed.sinks.files import write_output
 from airshed.sources.documents import RAW_SOURCES, source_files, with_document
@@ -45,6 +46,15 @@ def catalogue(files: DataFrame) -> DataFrame:
     )
 
 
+def read_envelopes(files: DataFrame) -> DataFrame:
+    """What each service document says about itself: its grid point, elevation and zone; null if it is unreadable."""
+    served = source_files(files, [*CURRENT_SOURCES, *HISTORY_SOURCES])
+    parsed = with_document(served, "envelope", "content", ENVELOPE_DDL)
+    return parsed.selectExpr(
+        "file_id", "station_id", "source", "file_name", "envelope IS NOT NULL AS readable", "envelope.*"
+    )
+
+
 def find_source_problems(
     stations: DataFrame, files: DataFrame, run_time: datetime, max_age: timedelta = timedelta(hours=24)
 ) -> DataFrame:

@@ -76,11 +76,12 @@ _FEED_BLOCK = """struct<
     forecast struct<daily map<string, array<struct<avg double, day string, max double, min double>>>>,
     debug struct<sync string>>"""
 
-_DOCUMENT = "doc_id bigint, station_id bigint, captured_at timestamp"
-_ENVELOPE = (
-    f"{_DOCUMENT}, latitude double, longitude double, generationtime_ms double, utc_offset_seconds bigint, "
-    "timezone string, timezone_abbreviation string, elevation double"
+ENVELOPE_DDL = (
+    "latitude double, longitude double, generationtime_ms double, utc_offset_seconds bigint, timezone string, "
+    "timezone_abbreviation string, elevation double"
 )
+_DOCUMENT = "doc_id bigint, station_id bigint, captured_at timestamp"
+_ENVELOPE = f"{_DOCUMENT}, {ENVELOPE_DDL}"
 
 TABLE_SCHEMAS = {
     "stations": "station_id bigint, name string, latitude double, longitude double, timezone string",

@@ -3,57 +3,67 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airshed.workspace import matching_paths
+
 
 def quoted(name: str) -> str:
     """A column name that came from data, made safe for SQL."""
     return "`" + name.replace("`", "``") + "`"
 
 
+def _declared(columns: Mapping[str, str]) -> str:
+    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns.items())
+
+
 @dataclass(frozen=True)
 class WarehouseTable:
-    """A catalog table by `name`. It is created on first use: at `location` if given, else as a managed table."""
+    """A catalog table by `name`, created on first use.
+
+    Without a `location` it is a managed table. With one, the files already there become part of it, so a catalog that
+    forgets its tables between runs loses nothing.
+    """
 
     name: str
     location: str | None = None
 
     @classmethod
     def fresh(cls, folder: str, name: str) -> WarehouseTable:
-        """A table that does not exist yet, with its files in `<folder>/<name>`."""
+        """A table that is new to the catalog, with its files in `<folder>/<name>`."""
         return cls(f"{name}_{uuid.uuid4().hex}", f"{folder}/{name}")
 
-    def exists(self, spark: SparkSession) -> bool:
-        return spark.catalog.tableExists(self.name)
-
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.table(self.name)
 
-    def append(self, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> None:
-        """Append rows, matching columns by name. Columns they lack are null; unknown ones are an error."""
-        spark = rows.sparkSession
-        if not self.exists(spark):
-            options = {"path": self.location} if self.location else {}
-            rows.write.saveAsTable(self.name, "parquet", "append", list(partition_by) or None, **options)
+    def create(self, spark: SparkSession, columns: Mapping[str, str], partition_by: Sequence[str] = ()) -> None:
+        """Create the table with these typed columns, unless it exists."""
+        if spark.catalog.tableExists(self.name):
             return
+        statement = f"CREATE TABLE IF NOT EXISTS {self.name} ({_declared(columns)}) USING parquet"
+        if partition_by:
+            statement += f" PARTITIONED BY ({', '.join(partition_by)})"
+        if self.location:
+            statement += " LOCATION '" + self.location.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        spark.sql(statement)
+        if partition_by and self.location and matching_paths(spark, f"{self.location}/{partition_by[0]}=*"):
+            spark.catalog.recoverPartitions(self.name)
+
+    def widen(self, spark: SparkSession, columns: Mapping[str, str]) -> None:
+        """Add those of the typed columns that the table lacks. No stored file is rewritten."""
+        stored = self.read(spark).columns
+        if missing := {name: data_type for name, data_type in columns.items() if name not in stored}:
+            spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({_declared(missing)})")
+
+    def append(self, rows: DataFrame) -> None:
+        """Append rows, matching columns by name. Columns that they lack are null; unknown ones are an error."""
+        spark, given = rows.sparkSession, dict(rows.dtypes)
+        self.create(spark, given)
         stored = dict(self.read(spark).dtypes)
-        given = set(rows.columns)
-        if unknown := sorted(given - set(stored)):
+        if unknown := sorted(given.keys() - stored.keys()):
             raise ValueError(f"Table {self.name} has no columns {unknown}.")
-        aligned = (
-            quoted(name) if name in given else f"CAST(NULL AS {kind}) AS {quoted(name)}"
-            for name, kind in stored.items()
-        )
+        aligned = (quoted(name) if name in given else f"CAST(NULL AS {kind})" for name, kind in stored.items())
         rows.selectExpr(*aligned).write.insertInto(self.name)
-
-    def ensure_columns(self, spark: SparkSession, columns: dict[str, str]) -> None:
-        """Create the table with these typed columns, or add those that it lacks. No stored file is rewritten."""
-        exists = self.exists(spark)
-        stored = self.read(spark).columns if exists else []
-        missing = ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items() if name not in stored)
-        if not exists:
-            self.append(spark.createDataFrame([], missing).limit(0))
-        elif missing:
-            spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({missing})")
