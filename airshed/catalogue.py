@@ -1,4 +1,4 @@
-"""All queries that run over a data folder, by name."""
+"""All queries that run over a data folder, and all streaming jobs, by name."""
 
 from __future__ import annotations
 
@@ -8,10 +8,27 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airshed.streaming.alerts import PollutionAlerts
+from airshed.streaming.conditions import DailyAirWeather, LatestConditions, RollingParticulates
+from airshed.streaming.ingest import AirIngest, HistoryUpsert, IncrementalEtl, SnapshotUpsert
+from airshed.streaming.outages import StationOutages
+
 Query = Callable[[SparkSession, str], DataFrame]
 
 AREAS = ("plans", "quality", "reports", "geo", "models", "streaming")
 
+STREAMS = {
+    "air-ingest": AirIngest,
+    "incremental-etl": IncrementalEtl,
+    "snapshot-upsert": SnapshotUpsert,
+    "history-upsert": HistoryUpsert,
+    "latest-conditions": LatestConditions,
+    "daily-air-weather": DailyAirWeather,
+    "rolling-particulates": RollingParticulates,
+    "pollution-alerts": PollutionAlerts,
+    "station-outages": StationOutages,
+}
+
 
 def queries_of(area: str) -> dict[str, Query]:
     """The public functions of an area's `queries` module."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
@@ -9,10 +11,11 @@ from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.catalogue import all_queries
-from airshed.plans import daily_history, etl, load, publish, snapshot
+from airshed.catalogue import STREAMS, all_queries
+from airshed.plans import daily_history, daily_table, drift, etl, load, publish, raw_zone, snapshot
 from airshed.plans.extract import Extractor
 from airshed.session import build_session
+from airshed.sinks.archive import as_raw_files, read_archive
 from airshed.sinks.warehouse import WarehouseTable
 from airshed.sources.daily import read_station_days
 from airshed.sources.folders import read_station_folders
@@ -20,33 +23,32 @@ from airshed.sources.live import LiveServices
 from airshed.sources.replies import RecordedReplies
 from airshed.sources.services import BACKFILL_START, DEFAULT_ENDPOINTS, Endpoints
 from airshed.sources.tables import read_table
-from airshed.streaming.alerts import PollutionAlerts, StationOutages
-from airshed.streaming.conditions import DailyAirWeather, LatestConditions, RollingParticulates
-from airshed.streaming.ingest import AirIngest, HistoryUpsert, IncrementalEtl, SnapshotUpsert
-
-STREAMS = {
-    "air-ingest": AirIngest,
-    "incremental-etl": IncrementalEtl,
-    "snapshot-upsert": SnapshotUpsert,
-    "history-upsert": HistoryUpsert,
-    "latest-conditions": LatestConditions,
-    "daily-air-weather": DailyAirWeather,
-    "rolling-particulates": RollingParticulates,
-    "pollution-alerts": PollutionAlerts,
-    "station-outages": StationOutages,
-}
+
+_PREVIEW_ROWS = 5
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
-        for name, query in all_queries().items():
-            print(f"{name:32}{query.__doc__.splitlines()[0]}")
+        _list(options.name)
         return 0
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("airshed").setLevel(logging.INFO)
     return options.run(SparkSession.getActiveSession() or build_session(), options) or 0
 
 
+# Commands
+
+
+def _list(name: str | None) -> None:
+    if name:
+        print(inspect.getdoc(all_queries()[name]))
+        return
+    for listed, query in all_queries().items():
+        print(f"{listed:32}{inspect.getdoc(query).splitlines()[0]}")
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a query over a data folder, and show or save its result."""
     result = all_queries()[options.name](spark, options.data)
@@ -59,36 +61,37 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 def _extract(spark: SparkSession, options: Namespace) -> int:
     """Fetch and archive current conditions, the previous day, or the history."""
     extractor = _extractor(spark, options)
-    if options.what == "history":
-        requests = extractor.history(options.run_time, options.start, options.end, options.monthly)
+    if options.what == "current":
+        requests = extractor.current(options.run_time)
+    elif options.what == "daily":
+        requests = extractor.previous_day(options.run_time)
     else:
-        requests = (extractor.current if options.what == "current" else extractor.previous_day)(options.run_time)
-    return _report(dict(requests.groupBy("outcome").count().collect()), "archived", options)
+        requests = extractor.history(options.run_time, options.start, options.end, options.monthly)
+    return _exit_status(etl.count_outcomes(requests), "archived", options.tolerate)
 
 
 def _snapshot(spark: SparkSession, options: Namespace) -> None:
     """Merge each station's newest raw air or feed file with its newest weather."""
     job = snapshot.run_feed_snapshot if options.feed else snapshot.run_snapshot
-    job(_files(spark, options, "raw_files"), options.run_time, options.out).show(5)
+    job(_raw_files(spark, options), options.run_time, options.out).show(_PREVIEW_ROWS)
 
 
 def _history(spark: SparkSession, options: Namespace) -> None:
     """Turn each station's newest raw history files into the clean daily dataset."""
-    files = _files(spark, options, "raw_files")
-    daily_history.run_daily_history(files, options.run_time, options.dataset, options.out).show(5)
+    files = _raw_files(spark, options)
+    daily_history.run_daily_history(files, options.run_time, options.dataset, options.out).show(_PREVIEW_ROWS)
 
 
 def _etl(spark: SparkSession, options: Namespace) -> int:
     """One scheduled run: fetch, archive, merge and append to the snapshot table."""
     run = etl.run_etl(_extractor(spark, options), options.run_time, _table(options))
-    return _report(run.outcomes, "loaded", options)
+    return _exit_status(run.outcomes, "loaded", options.tolerate)
 
 
 def _catch_up(spark: SparkSession, options: Namespace) -> None:
     """Carry out the daily runs of the last days that have not finished."""
     run_times = [options.run_time - timedelta(days=back) for back in range(options.days)]
-    for run_date in etl.catch_up(_extractor(spark, options), run_times, _table(options)):
-        print(f"Finished the run of {run_date}")
+    etl.catch_up(_extractor(spark, options), run_times, _table(options))
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
@@ -97,16 +100,33 @@ def _backfill(spark: SparkSession, options: Namespace) -> None:
     etl.run_backfill(extractor, options.run_time, options.start, options.end, _table(options), options.monthly)
 
 
+def _update_days(spark: SparkSession, options: Namespace) -> int:
+    """Fetch and archive the previous day, and upsert it into the table `daily` in the output folder."""
+    requests = _extractor(spark, options).previous_day(options.run_time)
+    daily_table.upsert_daily_replies(requests.where("outcome = 'archived'"), options.out)
+    return _exit_status(etl.count_outcomes(requests), "archived", options.tolerate)
+
+
+def _append(spark: SparkSession, options: Namespace) -> None:
+    """Append a clean dataset of JSON lines to a table, which is created with the detected schema if it is new."""
+    load.append_json_lines(spark, options.dataset, _table(options))
+
+
 def _load(spark: SparkSession, options: Namespace) -> None:
-    """Append the records of clean files to the snapshot table."""
+    """Check the records of stations' clean files and append them to the snapshot table."""
     files = _files(spark, options, "clean_files")
     if options.feed_table:
         tables = {"snapshot": _table(options), "feed": WarehouseTable(options.feed_table, options.feed_location)}
-        load.load_with_new_fields(files, tables, options.out)
+        drift.load_with_new_fields(files, tables, options.out)
     else:
         load.append_snapshots(files, _table(options), options.out)
 
 
+def _pack(spark: SparkSession, options: Namespace) -> None:
+    """Pack raw files into bundles per source and day."""
+    raw_zone.pack_files(_files(spark, options, "raw_files"), options.out).orderBy("day", ascending=False).show()
+
+
 def _publish(spark: SparkSession, options: Namespace) -> None:
     """Publish the daily table by month, or republish one month."""
     publish.publish_months(read_station_days(spark, options.data), options.out, options.format, options.month)
@@ -116,82 +136,160 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Run a stream until it has caught up, or continuously. It resumes where it last stopped."""
     job = STREAMS[options.name](spark, options.out)
-    if options.files:
-        streams = [read_station_folders(spark, options.files, streaming=True)]
-    else:
+    if not options.files:
         streams = job.streams_from(options.data)
-    job.start(streams, options.every).awaitTermination()
-    if options.compact:
-        job.compact()
+    elif job.inputs in (("raw_files",), ("clean_files",)):
+        streams = [_station_folders(spark, options, streaming=True)]
+    else:
+        raise SystemExit(f"{options.name} reads the tables {', '.join(job.inputs)}: give --data instead of --files.")
+    job.start(streams, options.every, options.compact_every).awaitTermination()
 
 
 def _extractor(spark: SparkSession, options: Namespace) -> Extractor:
-    fetch = RecordedReplies(read_table(spark, options.data, "api_replies")) if options.replay else LiveServices()
+    if options.replay:
+        fetch = RecordedReplies(read_table(spark, options.data, "api_replies"))
+    else:
+        fetch = LiveServices(options.fetch_tasks, options.connections)
     endpoints = Endpoints(options.air_url, options.archive_url, options.forecast_url)
     return Extractor(read_table(spark, options.data, "stations"), fetch, options.out, endpoints)
 
 
+def _station_folders(spark: SparkSession, options: Namespace, streaming: bool = False) -> DataFrame:
+    return read_station_folders(
+        spark, options.files, station_id=options.station, name_prefix=options.prefix, streaming=streaming
+    )
+
+
 def _files(spark: SparkSession, options: Namespace, table: str) -> DataFrame:
-    return read_station_folders(spark, options.files) if options.files else read_table(spark, options.data, table)
+    return _station_folders(spark, options) if options.files else read_table(spark, options.data, table)
+
+
+def _raw_files(spark: SparkSession, options: Namespace) -> DataFrame:
+    if options.archive:
+        return as_raw_files(read_archive(spark, options.archive))
+    return _files(spark, options, "raw_files")
 
 
 def _table(options: Namespace) -> WarehouseTable:
     return WarehouseTable(options.table, options.location)
 
 
-def _report(outcomes: dict[str, int], success: str, options: Namespace) -> int:
-    succeeded = etl.few_enough_failed(outcomes, success, options.tolerate)
-    print("Succeeded:" if succeeded else "Failed:", ", ".join(f"{n} {name}" for name, n in sorted(outcomes.items())))
+def _exit_status(outcomes: dict[str, int], success: str, tolerated_share: float) -> int:
+    succeeded = etl.few_enough_failed(outcomes, success, tolerated_share)
+    counts = ", ".join(f"{count} {outcome}" for outcome, count in sorted(outcomes.items()))
+    print("Succeeded:" if succeeded else "Failed:", counts)
     return 0 if succeeded else 1
 
 
-def _parser() -> ArgumentParser:
-    data, files, out, timed, fetching, ranged, table = (ArgumentParser(add_help=False) for _ in range(7))
-    data.add_argument("--data", required=True, help="folder of the input tables")
-    either = files.add_mutually_exclusive_group(required=True)
-    either.add_argument("--data", help="folder of the input tables")
-    either.add_argument("--files", help="folder with one subfolder of JSON files per station id")
-    out.add_argument("--out", required=True, help="folder for the job's outputs")
-    timed.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(UTC), help="UTC; default: now")
-    fetching.add_argument("--replay", action="store_true", help="answer from api_replies instead of the network")
-    fetching.add_argument("--tolerate", type=float, default=0.0, help="share of failures that is still a success")
+# Options
+
+
+def _data_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--data", required=True, help="folder of the input tables")
+
+
+def _file_options(parser: ArgumentParser, or_archive: bool = False) -> None:
+    one_of = parser.add_mutually_exclusive_group(required=True)
+    one_of.add_argument("--data", help="folder of the input tables")
+    one_of.add_argument("--files", help="folder with one subfolder of JSON files per station id")
+    if or_archive:
+        one_of.add_argument("--archive", help="output folder of earlier extractions")
+    parser.add_argument("--station", type=int, help="with --files: the folder holds just this station's files")
+    parser.add_argument("--prefix", default="", help="with --files: text that precedes the source in file names")
+
+
+def _raw_file_options(parser: ArgumentParser) -> None:
+    _file_options(parser, or_archive=True)
+
+
+def _out_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--out", required=True, help="folder for the job's outputs")
+
+
+def _run_options(parser: ArgumentParser) -> None:
+    _out_option(parser)
+    parser.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(UTC), help="UTC; default: now")
+
+
+def _fetch_options(parser: ArgumentParser) -> None:
+    _data_option(parser)
+    _run_options(parser)
+    parser.add_argument("--replay", action="store_true", help="answer from api_replies instead of the network")
+    parser.add_argument("--fetch-tasks", type=int, default=LiveServices.tasks, help="tasks that send requests")
+    parser.add_argument("--connections", type=int, default=LiveServices.connections_per_task, help="per such task")
     for service, address in asdict(DEFAULT_ENDPOINTS).items():
-        fetching.add_argument(f"--{service}-url", default=address, help=f"base address of the {service} service")
-    ranged.add_argument("--start", type=date.fromisoformat, default=BACKFILL_START, help="first day of the history")
-    ranged.add_argument("--end", type=date.fromisoformat, help="last day of the history; default: the run date")
-    ranged.add_argument("--monthly", action="store_true", help="request the history one month at a time")
-    table.add_argument("--table", required=True, help="name of the table in the catalog")
-    table.add_argument("--location", help="folder of the table's files; default: a managed table")
+        parser.add_argument(f"--{service}-url", default=address, help=f"base address of the {service} service")
+
+
+def _tolerance_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--tolerate", type=float, default=0.0, help="share of failures that still exits with 0")
+
+
+def _range_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--start", type=date.fromisoformat, default=BACKFILL_START, help="first day of the history")
+    parser.add_argument("--end", type=date.fromisoformat, help="last day of the history; default: the run date")
+    parser.add_argument("--monthly", action="store_true", help="request the history one month at a time")
+
+
+def _table_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--table", required=True, help="name of the table in the catalog")
+    parser.add_argument("--location", help="folder of the table's files; default: a managed table")
+
+
+def _format_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--format", default="parquet", help="parquet, orc, json or csv")
+
 
+def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="airshed", description="Air-quality and weather ETL and analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="List the queries.")
 
-    def command(name: str, run: Callable[..., int | None], *parents: ArgumentParser) -> ArgumentParser:
-        added = commands.add_parser(name, parents=list(parents), help=run.__doc__, description=run.__doc__)
+    def command(name: str, run: Callable[..., int | None], *shared: Callable[[ArgumentParser], None]) -> ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
+        for add_options in shared:
+            add_options(added)
         return added
 
-    query = command("query", _query, data)
+    listing = commands.add_parser("list", help="List the queries, or describe one.")
+    listing.add_argument("name", nargs="?", choices=all_queries(), metavar="name")
+
+    query = command("query", _query, _data_option, _format_option)
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("--out", help="new folder for the result; default: show it")
-    query.add_argument("--format", default="parquet")
     query.add_argument("--rows", type=int, default=20, help="rows to show")
-    extract = command("extract", _extract, data, out, timed, fetching, ranged)
+
+    extract = command("extract", _extract, _fetch_options, _range_options, _tolerance_option)
     extract.add_argument("what", choices=["current", "daily", "history"])
-    command("snapshot", _snapshot, files, out, timed).add_argument("--feed", action="store_true")
-    command("history", _history, files, out, timed).add_argument("--dataset", default="historical")
-    command("etl", _etl, data, out, timed, fetching, table)
-    command("catch-up", _catch_up, data, out, timed, fetching, table).add_argument("--days", type=int, default=1)
-    command("backfill", _backfill, data, out, timed, fetching, ranged, table)
-    loading = command("load", _load, files, out, table)
+
+    merging = command("snapshot", _snapshot, _raw_file_options, _run_options)
+    merging.add_argument("--feed", action="store_true", help="take air quality from the station feed")
+
+    history = command("history", _history, _raw_file_options, _run_options)
+    history.add_argument("--dataset", default="historical", help="name of the clean dataset")
+
+    command("etl", _etl, _fetch_options, _table_options, _tolerance_option)
+
+    catch_up = command("catch-up", _catch_up, _fetch_options, _table_options)
+    catch_up.add_argument("--days", type=int, default=1, help="runs to look at, counting back from the run time")
+
+    command("backfill", _backfill, _fetch_options, _range_options, _table_options)
+    command("update-days", _update_days, _fetch_options, _tolerance_option)
+
+    appending = command("append", _append, _table_options)
+    appending.add_argument("dataset", help="file or folder of JSON lines")
+
+    loading = command("load", _load, _file_options, _out_option, _table_options)
     loading.add_argument("--feed-table", help="accept new fields, and load records with a city into this table")
-    loading.add_argument("--feed-location")
-    publishing = command("publish", _publish, data, out)
-    publishing.add_argument("--format", default="parquet")
+    loading.add_argument("--feed-location", help="folder of that table's files")
+
+    command("pack", _pack, _file_options, _out_option)
+
+    publishing = command("publish", _publish, _data_option, _out_option, _format_option)
     publishing.add_argument("--month", type=date.fromisoformat, help="any date of the one month to republish")
-    stream = command("stream", _stream, files, out)
+
+    stream = command("stream", _stream, _file_options, _out_option)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
-    stream.add_argument("--compact", action="store_true", help="afterwards, fold the tables' small commits together")
+    stream.add_argument("--compact-every", type=int, help="batches after which the tables' small files are folded")
     return parser

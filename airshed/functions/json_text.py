@@ -16,6 +16,17 @@ _STRICT = {
     "columnNameOfCorruptRecord": MISFIT_FIELD,
 }
 
+# The first letters of the type that Spark gives a variant, and our name for that kind of JSON value.
+_KINDS = {
+    "BIG": "bigint",
+    "DEC": "double",
+    "DOU": "double",
+    "BOO": "boolean",
+    "STR": "string",
+    "OBJ": "struct",
+    "ARR": "array",
+}
+
 
 def parse_json(text: Column | str, schema: str) -> Column:
     """Read the declared fields of a JSON text. Absent and mistyped fields are null; others are ignored.
@@ -35,6 +46,7 @@ def is_json_object(text: str) -> Column:
 def json_array_elements(text: str) -> Column:
     """The elements of a JSON array, each as JSON text; null unless the text is one complete array."""
     pair = parse_json(F.expr(f"concat('[', {text}, ',[]]')"), "array<array<string>>")
+    # Passing the pair through a lambda lets it be used twice but parsed once.
     elements = F.get(F.transform(F.array(pair), lambda found: F.when(F.size(found) == 2, F.get(found, 0))), 0)
 
     # Reading elements as text strips the quotes from strings, which could then pass for objects.
@@ -46,6 +58,12 @@ def json_array_elements(text: str) -> Column:
     return F.when(only_objects, elements).otherwise(F.zip_with(elements, values, requote))
 
 
+def json_kind(value: Column | str) -> Column:
+    """What a variant holds: `bigint`, `double`, `boolean`, `string`, `struct` or `array`; null for a JSON null."""
+    kinds = F.expr("map(" + ", ".join(f"'{prefix}', '{kind}'" for prefix, kind in _KINDS.items()) + ")")
+    return F.try_element_at(kinds, F.substring(F.schema_of_variant(value), 1, 3))
+
+
 def json_numbers(values: str) -> Column:
     """An array of variants as doubles, with null for every element that is not a JSON number."""
     return F.expr(

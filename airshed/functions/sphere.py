@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_M = 6_371_000
+POSITION = ("latitude", "longitude")
 AXES = ("x", "y", "z")
 
 

@@ -6,7 +6,7 @@ a regular expression and leaves the calendar check to `try_cast`. Anything else
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -81,6 +81,16 @@ def in_utc(run_time: datetime) -> datetime:
     return run_time.astimezone(UTC) if run_time.tzinfo else run_time.replace(tzinfo=UTC)
 
 
+def run_date(run_time: datetime) -> date:
+    """The UTC date of a run."""
+    return in_utc(run_time).date()
+
+
+def day_before(run_time: datetime) -> date:
+    """The last complete UTC day before a run."""
+    return run_date(run_time) - timedelta(days=1)
+
+
 def run_stamp(run_time: datetime) -> str:
     """The stamp that names a run's outputs."""
     return in_utc(run_time).strftime("%Y-%m-%d_%H-%M")

@@ -13,11 +13,6 @@ def _finite_sql(value: str) -> str:
     return f"CASE WHEN abs({value}) < double('infinity') THEN {value} END"
 
 
-def finite(value: str) -> Column:
-    """The value, or null in place of NaN and the infinities."""
-    return F.expr(_finite_sql(value))
-
-
 def null_non_finite(rows: DataFrame) -> DataFrame:
     """Replace NaN and the infinities by null in every double column, so that aggregates skip them."""
     return rows.selectExpr(
@@ -37,14 +32,17 @@ def means(names: Iterable[str]) -> list[Column]:
 
 
 def per_pollutant(pollutants: Sequence[str], **columns: str) -> Column:
-    """Generator: one row per pollutant, with `pollutant` and `columns`, in whose SQL `{}` stands for its name."""
+    """A generator that turns columns into rows: one per pollutant, with its name in `pollutant`.
+
+    Each of the `columns` is given as SQL in which `{}` stands for the pollutant, such as `value="{}"`.
+    """
     rows = (f"'{name}', " + ", ".join(sql.format(name) for sql in columns.values()) for name in pollutants)
     return F.expr(f"stack({len(pollutants)}, {', '.join(rows)}) AS (pollutant, {', '.join(columns)})")
 
 
-def bounded_exp(logarithm: str) -> Column:
+def bounded_exp(logarithm: Column | str) -> Column:
     """Back from a logarithmic scale, staying finite however large the input is."""
-    return F.expr(f"exp(least({logarithm}, 700))")
+    return F.exp(F.least(logarithm, F.lit(700.0)))
 
 
 def lower_median(values: str) -> Column:

@@ -7,9 +7,10 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.sphere import EARTH_RADIUS_M, distance_m, is_placed
-from airshed.geo.neighbours import NEIGHBOURHOOD_M
+from airshed.functions.sphere import EARTH_RADIUS_M, POSITION, distance_m
+from airshed.geo.neighbours import NEIGHBOURHOOD_M, placed_stations
 
+# A station right on a grid point would otherwise get an infinite weight.
 _LEAST_DISTANCE_M = 100
 
 
@@ -20,9 +21,15 @@ def interpolate_to_grid(
 
     The point (`lat_index`, `lon_index`) lies at those indices divided by `per_degree`.
     """
+    weights = (
+        _grid_points_around(placed_stations(stations), per_degree, within_m)
+        .withColumn("distance_m", distance_m(*POSITION, f"lat_index / {per_degree}", f"lon_index / {per_degree}"))
+        .where(f"distance_m <= {within_m}")
+        .withColumn("weight", F.expr(f"pow(greatest(distance_m, {_LEAST_DISTANCE_M}), -2)"))
+    )
     return (
         days.where("pm2_5 >= 0")
-        .join(_grid_weights(stations, per_degree, within_m), "station_id")
+        .join(weights, "station_id")
         .groupBy("date", "lat_index", "lon_index")
         .agg(
             F.expr("count(*) AS stations"),
@@ -32,21 +39,25 @@ def interpolate_to_grid(
     )
 
 
-def _grid_weights(stations: DataFrame, per_degree: int, within_m: int) -> DataFrame:
-    """The grid points in range of each placed station, found from the box around its circle."""
+def _grid_points_around(placed: DataFrame, per_degree: int, within_m: int) -> DataFrame:
+    """Each station with the grid points in the box around its circle, wrapping at longitude 180."""
     angle = (within_m + 1) / EARTH_RADIUS_M
-    height, half_turn = math.degrees(angle), 180 * per_degree
-    width = f"if(abs(latitude) + {height}D >= 90, 180, degrees(asin(least(1, sin({angle}D) / cos(radians(latitude))))))"
-    rows = f"sequence(floor((latitude - {height}D) * {per_degree}), floor((latitude + {height}D) * {per_degree}))"
-    columns = f"sequence(west, least(floor((longitude + width) * {per_degree}), west + {2 * half_turn - 1}))"
+    half_height, half_turn = math.degrees(angle), 180 * per_degree
+    latitude, longitude = F.col("latitude"), F.col("longitude")
+    # The box widens towards the poles, and a circle around a pole touches every longitude.
+    spans = F.degrees(F.asin(F.least(F.lit(1.0), math.sin(angle) / F.cos(F.radians(latitude)))))
+    half_width = F.when(F.abs(latitude) + half_height >= 90, 180.0).otherwise(spans)
+    box = {
+        "south": F.floor((latitude - half_height) * per_degree),
+        "north": F.floor((latitude + half_height) * per_degree),
+        "west": F.floor((longitude - half_width) * per_degree),
+        "east": F.floor((longitude + half_width) * per_degree),
+    }
     return (
-        stations.where(is_placed())
-        .selectExpr("station_id", "latitude", "longitude", f"{width} AS width")
-        .selectExpr("*", f"floor((longitude - width) * {per_degree}) AS west", f"explode({rows}) AS north")
-        .where(f"abs(north) <= {90 * per_degree}")
-        .selectExpr("*", f"explode({columns}) AS east")
-        .selectExpr("*", "int(north) AS lat_index", f"int(pmod(east + {half_turn}, {2 * half_turn}) - {half_turn}) AS lon_index")
-        .withColumn("distance_m", distance_m("latitude", "longitude", f"lat_index / {per_degree}", f"lon_index / {per_degree}"))
-        .where(f"distance_m <= {within_m}")
-        .selectExpr("station_id", "lat_index", "lon_index", f"pow(greatest(distance_m, {_LEAST_DISTANCE_M}), -2) AS weight")
+        placed.withColumns(box)
+        .selectExpr("*", "explode(sequence(int(south), int(north))) AS lat_index")
+        .where(f"abs(lat_index) <= {90 * per_degree}")
+        .selectExpr("*", f"explode(sequence(west, least(east, west + {2 * half_turn - 1}))) AS unwrapped")
+        .withColumn("lon_index", F.expr(f"int(pmod(unwrapped + {half_turn}, {2 * half_turn}) - {half_turn})"))
+        .select(*placed.columns, "lat_index", "lon_index")
     )

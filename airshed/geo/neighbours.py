@@ -1,136 +1,43 @@
-"""A station's neighbours, as cross-checks for its readings and as stand-ins for its weather."""
+"""A station's nearest neighbours, and their use as a cross-check for its readings."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.sphere import AXES, cartesian, distance_m, is_placed
+from airshed.functions.sphere import POSITION, is_placed
 from airshed.functions.values import lower_median
-from airshed.operators.asof import asof_join
-from airshed.operators.latest import latest_per_key
 from airshed.operators.proximity import nearest_neighbours
-from airshed.schemas import SNAPSHOT_WEATHER
-from airshed.sources.polls import WEATHER_TOLERANCE, air_polls, weather_polls, without_redeliveries
-from airshed.workspace import materialize, run_together
+from airshed.schemas import DAY_KEY
 
+# Stations up to this far apart are taken to share their air and their weather.
 NEIGHBOURHOOD_M = 25_000
 
-_REACH = int(WEATHER_TOLERANCE.total_seconds())
-_COVERS = "(second <= covers_until OR second >= covers_from)"
-_CELL = [f"cell_{axis}" for axis in AXES]
+
+def placed_stations(stations: DataFrame) -> DataFrame:
+    """The id and position of the stations that have a real position."""
+    return stations.where(is_placed()).select("station_id", *POSITION)
 
 
 def closest_stations(stations: DataFrame, count: int = 5, within_m: int | None = None) -> DataFrame:
     """Each placed station's `count` nearest others, by distance and then id, however far unless `within_m` is set."""
-    points = stations.where(is_placed()).selectExpr("station_id AS node", "latitude", "longitude")
-    return nearest_neighbours(points, count, within_m).withColumnsRenamed({"node": "station_id", "neighbour": "neighbour_id"})
+    points = placed_stations(stations).withColumnRenamed("station_id", "node")
+    found = nearest_neighbours(points, count, within_m)
+    return found.withColumnsRenamed({"node": "station_id", "neighbour": "neighbour_id"})
 
 
 def outlier_days(days: DataFrame, stations: DataFrame, factor: float = 2.0, min_neighbours: int = 2) -> DataFrame:
     """The days on which a station's pm10 is over `factor` times above or below the median of its five neighbours."""
-    values = days.where("pm10 > 0").select("station_id", "date", "pm10")
+    values = days.where("pm10 > 0").select(*DAY_KEY, "pm10")
     theirs = values.withColumnsRenamed({"station_id": "neighbour_id", "pm10": "their_pm10"})
+    own, baseline = F.col("pm10"), F.col("baseline")
+    direction = F.when(own > baseline * factor, "high").when(own < baseline / factor, "low")
     # Following each station's own list keeps the join even when one station is everybody's neighbour.
     return (
         values.join(closest_stations(stations, within_m=NEIGHBOURHOOD_M), "station_id")
         .join(theirs.hint("merge"), ["neighbour_id", "date"])
-        .groupBy("station_id", "date", "pm10")
+        .groupBy(*DAY_KEY, "pm10")
         .agg(lower_median("collect_list(their_pm10)").alias("baseline"), F.expr("int(count(*)) AS neighbours"))
-        .selectExpr(
-            "*", f"CASE WHEN pm10 > baseline * {factor} THEN 'high' WHEN pm10 < baseline / {factor} THEN 'low' END AS direction"
-        )
+        .withColumn("direction", direction)
         .where(f"neighbours >= {min_neighbours} AND direction IS NOT NULL")
     )
-
-
-def borrow_weather(
-    air_current: DataFrame, weather_current: DataFrame, stations: DataFrame, shortlist: int = 8
-) -> DataFrame:
-    """For each air document whose station has no weather near it in time, that of the closest station that has.
-
-    The `shortlist` nearest stations settle nearly every case. The rest search all stations in range that have
-    weather at that time, so the shortlist changes the cost but never the result. Documents for which nobody has
-    weather keep their row, with nulls.
-    """
-    spark = stations.sparkSession
-    weather = weather_polls(weather_current).where("instant IS NOT NULL")
-    cover, neighbours = run_together(
-        spark,
-        lambda: materialize(_cover(weather)),
-        lambda: materialize(closest_stations(stations, shortlist, NEIGHBOURHOOD_M)),
-    )
-    air = _in_slots(air_polls(air_current, []).where("instant IS NOT NULL").select("doc_id", "station_id", "instant"))
-    uncovered = air.join(cover.hint("merge"), ["station_id", "slot"], "left").where(f"{_COVERS} IS NOT TRUE")
-    orphans = materialize(without_redeliveries(uncovered.select(*air.columns)))
-
-    needs = orphans.drop("doc_id").distinct()
-    offers = cover.withColumnRenamed("station_id", "neighbour_id")
-    shortlisted = materialize(
-        needs.join(neighbours, "station_id")
-        .join(offers.hint("merge"), ["neighbour_id", "slot"], "left")
-        .groupBy(*needs.columns)
-        .agg(F.expr(f"min(struct(distance_m, neighbour_id)) FILTER (WHERE {_COVERS}) AS lender"), F.expr("count(*) AS asked"))
-    )
-    lenders = shortlisted.where("lender IS NOT NULL").select("station_id", "instant", "lender")
-    lenders = lenders.unionByName(_search_range(shortlisted.where(f"lender IS NULL AND asked = {shortlist}"), offers, stations))
-
-    key = ["weather_station_id", "instant"]
-    lent = weather.selectExpr("station_id AS weather_station_id", "instant", "doc_id AS weather_doc_id", *SNAPSHOT_WEATHER)
-    borrowed = asof_join(
-        lenders.selectExpr("station_id", "instant", "lender.neighbour_id AS weather_station_id", "lender.distance_m"),
-        latest_per_key(lent, key, ["weather_doc_id"]),
-        keys=["weather_station_id"],
-        time="instant",
-        tie_break="weather_doc_id",
-        tolerance=WEATHER_TOLERANCE,
-    )
-    return orphans.join(borrowed, ["station_id", "instant"], "left").select(
-        "doc_id", "station_id", "instant", "weather_station_id", "weather_doc_id", "distance_m", *SNAPSHOT_WEATHER
-    )
-
-
-def _in_slots(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", "unix_seconds(instant) AS second", f"floor(unix_seconds(instant) / {_REACH}) AS slot")
-
-
-def _cover(weather: DataFrame) -> DataFrame:
-    """The seconds of each slot for which a station has weather: up to `covers_until`, and from `covers_from` on.
-
-    A slot is as long as the tolerance, so a reading covers all of its own, the start of the next and the end of
-    the one before.
-    """
-    spans = _in_slots(weather).groupBy("station_id", "slot").agg(F.expr("min(second) AS first"), F.expr("max(second) AS last"))
-    return (
-        spans.selectExpr("*", "explode(array(-1, 0, 1)) AS shift")
-        .groupBy("station_id", F.expr("slot + shift AS slot"))
-        .agg(
-            F.expr(f"max(last + {_REACH}) FILTER (WHERE shift >= 0) AS covers_until"),
-            F.expr(f"min(first - {_REACH}) FILTER (WHERE shift < 0) AS covers_from"),
-        )
-    )
-
-
-def _search_range(needs: DataFrame, offers: DataFrame, stations: DataFrame) -> DataFrame:
-    """The closest station in range that covers each need. Stations that share a position search together."""
-    side = 2 * (NEIGHBOURHOOD_M + 1)
-    placed = stations.where(is_placed()).select("station_id", "latitude", "longitude").withColumns(cartesian())
-    located = needs.select("station_id", "instant", "second", "slot").join(placed, "station_id")
-    probes = located.drop("station_id").distinct()
-    for axis in AXES:
-        probes = probes.selectExpr("*", f"explode(array(floor({axis} / {side} - 0.5), floor({axis} / {side} + 0.5))) AS cell_{axis}")
-    lenders = placed.selectExpr(
-        "station_id AS neighbour_id",
-        "struct(latitude, longitude) AS there",
-        *(f"floor({axis} / {side}) AS cell_{axis}" for axis in AXES),
-    )
-    search = ["latitude", "longitude", "instant"]
-    found = (
-        probes.join(offers.join(lenders, "neighbour_id"), [*_CELL, "slot"])
-        .where(_COVERS)
-        .withColumn("distance_m", distance_m("latitude", "longitude", "there.latitude", "there.longitude"))
-        .where(f"distance_m <= {NEIGHBOURHOOD_M}")
-        .groupBy(*search)
-        .agg(F.expr("min(struct(distance_m, neighbour_id)) AS lender"))
-    )
-    return located.join(found, search).select("station_id", "instant", "lender")

@@ -1,39 +1,71 @@
-"""The analyses by distance, run over the tables of a data folder."""
+"""The analyses by distance, run over the tables of a data folder.
+
+Distances are great-circle distances in whole metres, and hold across longitude 180 and the poles. Stations without a
+real position have no neighbours.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.geo import grid, neighbours, regions
+from airshed.geo.borrowed_weather import borrow_weather
 from airshed.sources.daily import read_station_days
 from airshed.sources.tables import read_table, read_tables
 
 
 def nearest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every station's five nearest neighbours."""
+    """Every station's five nearest neighbours, however far away they are.
+
+    They are the natural stand-ins when a station fails, and the cross-check when it reports something odd. Of equally
+    near stations the one with the lesser id comes first.
+    """
     return neighbours.closest_stations(read_table(spark, data_dir, "stations"))
 
 
 def neighbour_outlier_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a station disagrees strongly with its neighbours."""
-    return neighbours.outlier_days(read_station_days(spark, data_dir, ["pm10"]), read_table(spark, data_dir, "stations"))
+    """The days on which a station disagrees strongly with its neighbours.
+
+    Its pm10 is then over twice (`high`) or under half (`low`) the median of its five nearest stations within 25 km,
+    at least two of which must have a value. That points to a faulty sensor or to a source next to the station.
+    """
+    days = read_station_days(spark, data_dir, ["pm10"])
+    return neighbours.outlier_days(days, read_table(spark, data_dir, "stations"))
 
 
 def weather_from_neighbour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Air readings without weather of their own, with that of the closest station that has some."""
-    return neighbours.borrow_weather(*read_tables(spark, data_dir, "air_current", "weather_current", "stations"))
+    """Air readings without weather of their own, with that of the closest station that has some.
+
+    It fills the holes that the join by nearest time leaves when a weather feed is down. The lender must be within
+    25 km and have a reading within six hours; if there is none, the row stays, without weather.
+    """
+    return borrow_weather(*read_tables(spark, data_dir, "air_current", "weather_current", "stations"))
 
 
 def pollution_grid_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily fine particles interpolated onto a quarter-degree grid."""
-    return grid.interpolate_to_grid(read_station_days(spark, data_dir, ["pm2_5"]), read_table(spark, data_dir, "stations"))
+    """Daily fine particles interpolated onto a quarter-degree grid, for maps.
+
+    A grid point takes the stations within 25 km, the nearer ones weighing more. Points with no station in range get
+    no row, so a map never shows a value that nothing supports.
+    """
+    days = read_station_days(spark, data_dir, ["pm2_5"])
+    return grid.interpolate_to_grid(days, read_table(spark, data_dir, "stations"))
 
 
 def station_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stations grouped into contiguous urban regions."""
+    """Stations grouped into contiguous urban regions, for reports by area.
+
+    Stations belong together if steps of at most 10 km lead from one to the other. Each row has the region's size, and
+    in `links` the number of stations one step away.
+    """
     return regions.urban_regions(read_table(spark, data_dir, "stations"))
 
 
 def regional_pollution_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pollution events that spread over neighbouring stations and successive days."""
-    return regions.pollution_events(read_station_days(spark, data_dir, ["pm10"]), read_table(spark, data_dir, "stations"))
+    """Pollution events that spread over neighbouring stations and successive days.
+
+    One smog over a city shows up as hundreds of station-days above the pm10 limit. This makes them one row, with the
+    event's dates, extent and peak.
+    """
+    days = read_station_days(spark, data_dir, ["pm10"])
+    return regions.pollution_events(days, read_table(spark, data_dir, "stations"))

@@ -5,25 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.sphere import is_placed
-from airshed.geo.neighbours import NEIGHBOURHOOD_M
+from airshed.geo.neighbours import NEIGHBOURHOOD_M, placed_stations
 from airshed.operators.components import label_components
+from airshed.operators.frames import join_per_group
 from airshed.operators.proximity import Vicinity
-from airshed.schemas import DAILY_LIMITS
+from airshed.schemas import DAILY_LIMITS, DAY_KEY
 from airshed.workspace import materialize
 
 
 def urban_regions(stations: DataFrame, link_m: int = 10_000) -> DataFrame:
     """Group placed stations by chains of steps of at most `link_m`. A region is named by its least station."""
-    points = stations.where(is_placed()).selectExpr("station_id AS node", "latitude", "longitude")
+    points = placed_stations(stations).withColumnRenamed("station_id", "node")
     vicinity = Vicinity(points, link_m)
     members = label_components(points.select("node"), vicinity.edges())
     sizes = members.groupBy("component").agg(F.expr("count(*) AS region_size"))
-    return (
-        members.join(vicinity.link_counts(), "node")
-        .join(sizes.hint("rebalance"), "component")
-        .selectExpr("node AS station_id", "component AS region_id", "region_size", "links")
-    )
+    described = join_per_group(members.join(vicinity.link_counts(), "node"), sizes, ["component"])
+    return described.selectExpr("node AS station_id", "component AS region_id", "region_size", "links")
 
 
 def pollution_events(
@@ -33,25 +30,24 @@ def pollution_events(
 
     Two such days are linked if they are one station's on consecutive dates, or share a date and lie within `link_m`.
     """
-    placed = stations.where(is_placed()).select("station_id", "latitude", "longitude")
-    high = materialize(
-        days.where(f"pm10 > {limit}").selectExpr("row_id AS node", "station_id", "date", "pm10").join(placed, "station_id", "left")
-    )
+    high = days.where(F.col("pm10") > limit).selectExpr("row_id AS node", *DAY_KEY, "pm10")
+    high = materialize(high.join(placed_stations(stations), "station_id", "left"))
     day_before = high.selectExpr("station_id", "date_add(date, 1) AS date", "node AS other")
-    in_time = high.join(day_before.hint("merge"), ["station_id", "date"]).select("node", "other")
+    in_time = high.join(day_before.hint("merge"), DAY_KEY).select("node", "other")
     in_space = Vicinity(high.where("latitude IS NOT NULL"), link_m, by=["date"]).edges()
-    return (
-        label_components(high, in_time.unionByName(in_space))
-        .groupBy("component", "station_id")
-        .agg(F.expr("min(date) AS first"), F.expr("max(date) AS last"), F.expr("count(*) AS days"), F.expr("max(pm10) AS peak"))
-        .groupBy("component")
-        .agg(
-            F.expr("min(first) AS start_date"),
-            F.expr("min_by(station_id, struct(first, station_id)) AS first_station_id"),
-            F.expr("max(last) AS end_date"),
-            F.expr("sum(days) AS station_days"),
-            F.expr("count(*) AS stations"),
-            F.expr("max(peak) AS peak_pm10"),
-        )
-        .drop("component")
+    members = label_components(high, in_time.unionByName(in_space))
+    per_station = members.groupBy("component", "station_id").agg(
+        F.expr("min(date) AS start_date"),
+        F.expr("max(date) AS end_date"),
+        F.expr("count(*) AS days"),
+        F.expr("max(pm10) AS peak_pm10"),
+    )
+    events = per_station.groupBy("component").agg(
+        F.expr("min(start_date) AS start_date"),
+        F.expr("min_by(station_id, struct(start_date, station_id)) AS first_station_id"),
+        F.expr("max(end_date) AS end_date"),
+        F.expr("sum(days) AS station_days"),
+        F.expr("count(*) AS stations"),
+        F.expr("max(peak_pm10) AS peak_pm10"),
     )
+    return events.drop("component")

@@ -53,8 +53,8 @@ def predict_fine_particles(features: DataFrame, model: LinearRegressionModel | N
     """Add `predicted`, tomorrow's pm2_5. Without a model, today's value stands in."""
     if model is None:
         return features.withColumn("predicted", F.expr("greatest(pm2_5, 0)"))
-    scored = model.transform(_with_vector(features))
-    return scored.select(*features.columns, F.greatest(bounded_exp("prediction") - 1, F.lit(0.0)).alias("predicted"))
+    predicted = F.greatest(bounded_exp("prediction") - 1, F.lit(0.0))
+    return model.transform(_with_vector(features)).select(*features.columns, predicted.alias("predicted"))
 
 
 def predict_exceedance(features: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
@@ -72,11 +72,14 @@ def forecast_fine_particles(days: DataFrame, train_before: date, folder: str) ->
     beside that of repeating today's value.
     """
     features = materialize(next_day_features(days, "pm2_5"))
-    training = _with_vector(_training_pairs(features, train_before)).withColumn("label", F.expr("log1p(greatest(actual, 0))"))
-    model = None if training.isEmpty() else LinearRegression(solver="normal", regParam=_RIDGE).fit(training)
+    training = _training_pairs(features, train_before).withColumn("label", F.expr("log1p(greatest(actual, 0))"))
+    learner = LinearRegression(solver="normal", regParam=_RIDGE)
+    model = None if training.isEmpty() else learner.fit(_with_vector(training))
     forecasts = predict_fine_particles(features.where(f"date >= DATE '{train_before}'"), model).drop("inputs")
     errors = forecasts.selectExpr(
-        "count(actual) AS scored", "avg(abs(predicted - actual)) AS model_error", "avg(abs(pm2_5 - actual)) AS baseline_error"
+        "count(actual) AS scored",
+        "avg(abs(predicted - actual)) AS model_error",
+        "avg(abs(pm2_5 - actual)) AS baseline_error",
     )
     _store(model, errors, folder)
     return forecasts
@@ -89,8 +92,9 @@ def forecast_exceedance(days: DataFrame, train_before: date, folder: str) -> Dat
     beside that of the training share of exceedances after days like today.
     """
     limit = DAILY_LIMITS["pm10"]
-    features = materialize(next_day_features(days, "pm10")).selectExpr(
-        "*", f"pm10 > {limit} AS exceeds_today", f"actual > {limit} AS exceeds_next", f"double(actual > {limit}) AS label"
+    exceeds_next = F.col("actual") > limit
+    features = materialize(next_day_features(days, "pm10")).withColumns(
+        {"exceeds_today": F.col("pm10") > limit, "exceeds_next": exceeds_next, "label": exceeds_next.cast("double")}
     )
     training = _training_pairs(features, train_before)
     shares = dict(training.groupBy("exceeds_today").avg("label").collect())

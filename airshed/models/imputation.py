@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from datetime import datetime
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.times import in_utc
 from airshed.functions.values import bounded_exp
-from airshed.schemas import POLLUTANTS
+from airshed.operators.frames import small_frame
+from airshed.schemas import POLLUTANTS, columns_ddl
 from airshed.sinks.files import write_output, write_outputs
 from airshed.workspace import materialize
 
@@ -19,6 +21,14 @@ _PREDICTORS = [name for name in POLLUTANTS if name != "pm2_5"]
 _PRIOR_READINGS = 3
 
 
+class _Fit(NamedTuple):
+    """The regression's slope per predictor, and the network's mean log share and ratio of totals."""
+
+    slopes: dict[str, float]
+    share: float
+    ratio: float
+
+
 def estimate_fine_particles(readings: DataFrame, train_before: datetime, folder: str) -> DataFrame:
     """Train on the readings before a time, and estimate pm2_5 for those from then on that have pm10.
 
@@ -28,45 +38,43 @@ def estimate_fine_particles(readings: DataFrame, train_before: datetime, folder:
     that of one ratio for the whole network.
     """
     positive = readings.selectExpr(
-        "station_id",
-        "instant",
-        f"unix_seconds(instant) < {in_utc(train_before).timestamp()} AS training",
-        *(f"if({name} > 0, {name}, NULL) AS {name}" for name in POLLUTANTS),
+        "station_id", "instant", *(f"if({name} > 0, {name}, NULL) AS {name}" for name in POLLUTANTS)
     )
     usable = materialize(positive.where("pm10 IS NOT NULL")).selectExpr("*", "ln(pm2_5) - ln(pm10) AS share")
-    training = usable.where("training AND share IS NOT NULL")
-    levels = training.groupBy("station_id").agg(
+    in_training = F.col("instant") < in_utc(train_before)
+    training = usable.where(in_training).where("share IS NOT NULL")
+    levels = write_output(_usual_levels(training), folder, "station_levels")
+    fit = _fit(_with_departures(training, levels))
+
+    estimates = _with_departures(usable.where(~in_training), levels).select(
+        "station_id", "instant", "pm10", F.expr("pm2_5 AS actual"), _estimate(fit).alias("estimate")
+    )
+    errors = estimates.select(
+        F.expr("count(actual) AS scored"),
+        F.expr("avg(abs(estimate - actual)) AS model_error"),
+        F.avg(F.abs(F.col("pm10") * fit.ratio - F.col("actual"))).alias("baseline_error"),
+    )
+    slopes = small_frame(readings.sparkSession, [tuple(fit.slopes.values())], columns_ddl(fit.slopes, "double"))
+    write_outputs(folder, errors=errors, slopes=slopes)
+    return estimates
+
+
+def _usual_levels(training: DataFrame) -> DataFrame:
+    return training.groupBy("station_id").agg(
         F.expr("count(*) AS readings"),
         F.expr("avg(share) AS usual_share"),
         *(F.expr(f"avg(ln({name})) AS usual_{name}") for name in _PREDICTORS),
     )
-    levels = write_output(levels, folder, "station_levels")
-
-    def with_departures(rows: DataFrame) -> DataFrame:
-        departures = (f"coalesce(ln({name}) - usual_{name}, 0) AS off_{name}" for name in _PREDICTORS)
-        return rows.join(levels, "station_id", "left").selectExpr("*", *departures)
-
-    slopes, network_share, network_ratio = _fit(with_departures(training))
-    trust = f"readings / (readings + {_PRIOR_READINGS})"
-    terms = [
-        f"ln(pm10) + {network_share!r}D + coalesce({trust} * (usual_share - {network_share!r}D), 0)",
-        *(f"{slope!r}D * off_{name}" for name, slope in slopes.items()),
-    ]
-    estimates = with_departures(usable.where("NOT training")).select(
-        "station_id", "instant", "pm10", F.expr("pm2_5 AS actual"), bounded_exp(" + ".join(terms)).alias("estimate")
-    )
-    errors = estimates.selectExpr(
-        "count(actual) AS scored",
-        "avg(abs(estimate - actual)) AS model_error",
-        f"avg(abs(pm10 * {network_ratio!r}D - actual)) AS baseline_error",
-    )
-    stored_slopes = readings.sparkSession.sql("SELECT " + ", ".join(f"{slope!r}D AS {name}" for name, slope in slopes.items()))
-    write_outputs(folder, errors=errors, slopes=stored_slopes)
-    return estimates
 
 
-def _fit(training: DataFrame) -> tuple[dict[str, float], float, float]:
-    """The ridge slopes, the network's mean log share and its ratio of totals, from sums taken in one pass."""
+def _with_departures(rows: DataFrame, levels: DataFrame) -> DataFrame:
+    """Add `off_<name>`: how far a predictor is from the station's usual level, or 0 if either is unknown."""
+    departures = (f"coalesce(ln({name}) - usual_{name}, 0) AS off_{name}" for name in _PREDICTORS)
+    return rows.join(levels, "station_id", "left").selectExpr("*", *departures)
+
+
+def _fit(training: DataFrame) -> _Fit:
+    """A ridge regression, from its normal equations summed in one pass."""
     columns = [*(f"off_{name}" for name in _PREDICTORS), "(share - usual_share)"]
     products = ", ".join(f"coalesce(sum({row} * {column}), 0)" for row in columns[:-1] for column in columns)
     sums, share, ratio = training.selectExpr(
@@ -74,4 +82,11 @@ def _fit(training: DataFrame) -> tuple[dict[str, float], float, float]:
     ).first()
     equations = np.reshape(sums, (len(_PREDICTORS), -1))
     slopes = np.linalg.solve(equations[:, :-1] + np.eye(len(_PREDICTORS)), equations[:, -1])
-    return dict(zip(_PREDICTORS, slopes.tolist())), share, ratio
+    return _Fit(dict(zip(_PREDICTORS, slopes.tolist())), share, ratio)
+
+
+def _estimate(fit: _Fit) -> Column:
+    trust = F.expr(f"readings / (readings + {_PRIOR_READINGS})")
+    station_share = fit.share + F.zeroifnull(trust * (F.col("usual_share") - fit.share))
+    departures = sum(slope * F.col(f"off_{name}") for name, slope in fit.slopes.items())
+    return bounded_exp(F.ln("pm10") + station_share + departures)

@@ -13,7 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.operators.components import least_connected
+from airshed.operators.frames import join_per_group
 
+# What the equations need. `coupling`: for two dates, the sum of 1 / (days reported) over the stations that have both.
+# For one date: its `stations`, their summed `departure` from their own means, and its part of the `anchor`, which is
+# the sum of all station means.
 _SUMS = {"coupling": "double", "stations": "bigint", "departure": "double", "anchor": "double"}
 
 
@@ -25,7 +29,7 @@ def network_levels(days: DataFrame, stations: DataFrame, block_stations: int = 2
     """
     zoned = stations.where("timezone IS NOT NULL")
     sizes = zoned.groupBy("timezone").agg(F.expr(f"ceil(count(*) / {block_stations}) AS blocks"))
-    blocks = zoned.join(sizes.hint("rebalance"), "timezone").selectExpr(
+    blocks = join_per_group(zoned, sizes, ["timezone"]).selectExpr(
         "station_id", "timezone", "pmod(xxhash64(station_id), blocks) AS block"
     )
     values = days.where("pm2_5 > 0").selectExpr("station_id", "unix_date(date) AS day", "ln(pm2_5) AS value")
@@ -69,6 +73,7 @@ def _eliminate_stations(block: pa.Table) -> pa.Table:
 
 
 def _solve_dates(equations: pa.Table) -> pa.Table:
+    """One zone's levels. Groups of dates that share no station are solved apart."""
     days, first = np.unique(equations["day"], return_inverse=True)
     second = np.searchsorted(days, equations["other_day"])
     coupling = np.zeros((len(days), len(days)))

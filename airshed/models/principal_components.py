@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -11,26 +12,34 @@ from airshed.operators.frames import small_frame
 from airshed.schemas import POLLUTANTS
 
 _SCHEMA = "component int, pollutant string, loading double, explained_share double, days bigint"
+_SIZE = len(POLLUTANTS)
 
 
 def principal_components(days: DataFrame) -> DataFrame:
     """The eigenvectors of the pollutants' correlation matrix, over the station-days that have all six.
 
-    One aggregation yields the covariances. Components are numbered by the share of variance that they explain, and
+    One aggregation yields the 21 covariances. Components are numbered by the share of variance that they explain, and
     signed so that their largest entry is positive. Too few days or a constant pollutant give no rows.
     """
-    size = len(POLLUTANTS)
-    pairs = ", ".join(f"covar_pop({x}, {y})" for x, y in combinations_with_replacement(POLLUTANTS, 2))
+    covariances = ", ".join(f"covar_pop({x}, {y})" for x, y in combinations_with_replacement(POLLUTANTS, 2))
     all_vary = " AND ".join(f"min({name}) < max({name})" for name in POLLUTANTS)
-    used, varying, upper = days.dropna(subset=list(POLLUTANTS)).selectExpr("count(*)", all_vary, f"array({pairs})").first()
-    if used <= size or not varying:
-        return small_frame(days.sparkSession, [], _SCHEMA)
-    covariance = np.zeros((size, size))
-    covariance[np.triu_indices(size)] = upper
+    complete = days.dropna(subset=list(POLLUTANTS))
+    used, varying, upper_triangle = complete.selectExpr("count(*)", all_vary, f"array({covariances})").first()
+    components = _components(upper_triangle) if used > _SIZE and varying else ()
+    rows = [
+        (number, name, loading, share, used)
+        for number, (share, loadings) in enumerate(components, start=1)
+        for name, loading in zip(POLLUTANTS, loadings)
+    ]
+    return small_frame(days.sparkSession, rows, _SCHEMA)
+
+
+def _components(upper_triangle: list[float]) -> Iterator[tuple[float, list[float]]]:
+    """Each component's share of the variance and its loadings, the greatest share first."""
+    covariance = np.zeros((_SIZE, _SIZE))
+    covariance[np.triu_indices(_SIZE)] = upper_triangle
     spread = np.sqrt(np.diag(covariance))
     values, vectors = np.linalg.eigh(covariance / np.outer(spread, spread), UPLO="U")
-    rows = []
-    for number, (value, vector) in enumerate(zip(values[::-1], vectors.T[::-1]), start=1):
+    for value, vector in zip(values[::-1], vectors.T[::-1]):
         signed = vector * np.sign(vector[np.abs(vector).argmax()])
-        rows += [(number, name, float(loading), max(float(value), 0.0) / size, used) for name, loading in zip(POLLUTANTS, signed)]
-    return small_frame(days.sparkSession, rows, _SCHEMA)
+        yield max(float(value), 0.0) / _SIZE, signed.tolist()

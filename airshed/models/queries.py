@@ -1,4 +1,4 @@
-"""The models, fitted on the tables of a data folder. Each call stores its model in a fresh run folder."""
+"""The models, fitted on the tables of a data folder. Each call stores what it learned in a fresh run folder."""
 
 from __future__ import annotations
 
@@ -26,51 +26,86 @@ HOURLY_TRAINING_END = datetime(2025, 4, 4, tzinfo=UTC)
 
 
 def next_day_pm_forecast(spark: SparkSession, data_dir: str, train_before: date = DAILY_TRAINING_END) -> DataFrame:
-    """Tomorrow's fine particles at each station, for the days after the training period."""
+    """Tomorrow's fine particles at each station, for the days after the training period.
+
+    `predicted` stands beside the `actual` value of the next day. The model is saved, and its error is reported beside
+    that of assuming that tomorrow equals today, which is the forecast to beat.
+    """
     days = read_station_days(spark, data_dir, forecast.INPUTS)
     return forecast.forecast_fine_particles(days, train_before, new_run_folder(spark, "forecast"))
 
 
 def exceedance_warning(spark: SparkSession, data_dir: str, train_before: date = DAILY_TRAINING_END) -> DataFrame:
-    """The probability that each station exceeds the daily pm10 limit tomorrow."""
+    """The probability that each station exceeds the daily pm10 limit tomorrow, for public warnings.
+
+    A probability lets each user choose between missed days and false alarms. The model is saved with its error.
+    """
     days = read_station_days(spark, data_dir, forecast.INPUTS)
     return forecast.forecast_exceedance(days, train_before, new_run_folder(spark, "warning"))
 
 
-def missing_pm25_estimate(spark: SparkSession, data_dir: str, train_before: datetime = HOURLY_TRAINING_END) -> DataFrame:
-    """Fine particles estimated from the other pollutants, for the readings after the training period."""
+def missing_pm25_estimate(
+    spark: SparkSession, data_dir: str, train_before: datetime = HOURLY_TRAINING_END
+) -> DataFrame:
+    """Fine particles estimated from the other pollutants, for the readings after the training period.
+
+    The `estimate` stands in where a value or the whole sensor is missing. It never sees the `actual` value, which is
+    there to check it against.
+    """
     readings = air_readings(read_table(spark, data_dir, "air_current"), POLLUTANTS)
     return estimate_fine_particles(readings, train_before, new_run_folder(spark, "estimate"))
 
 
 def weather_adjusted_pollution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each day's fine particles would have been in the station's average weather."""
+    """What each day's fine particles would have been in the station's average weather.
+
+    A wet month looks clean whatever was emitted. Dividing by the day's `weather_factor`, from a regression of the
+    station's own, leaves the changes that the weather does not explain.
+    """
     days = read_station_days(spark, data_dir, ["pm2_5", *DAILY_WEATHER])
     return adjust_for_weather(days, new_run_folder(spark, "adjustment"))
 
 
 def feed_index_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curve that converts the feed's fine-particle index points into concentrations."""
+    """The curve that converts the feed's fine-particle index points into concentrations.
+
+    It is learned from moments that both providers observed, assuming only that more points never mean cleaner air.
+    """
     return calibrate_feed_index(*read_tables(spark, data_dir, "station_feed", "air_current"))
 
 
 def station_type_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stations sorted into four types by their daily nitrogen dioxide cycle."""
+    """Stations sorted into four types by their daily nitrogen dioxide cycle, so that like is compared with like.
+
+    The shape of the cycle counts, not its level: a roadside has two rush-hour peaks, the countryside none. A large
+    `distance` marks a station that fits its type badly.
+    """
     readings = air_readings(read_table(spark, data_dir, "air_current"), ["nitrogen_dioxide"])
     return cluster_stations(readings, new_run_folder(spark, "types"))
 
 
 def pollutant_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The principal components of the six pollutants."""
+    """The principal components of the six pollutants' daily means.
+
+    Pollutants with like loadings on the first components rise and fall together, and probably share a source.
+    """
     return principal_components(read_station_days(spark, data_dir, POLLUTANTS))
 
 
 def pollution_source_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's hourly pollution split among four learned sources."""
+    """Each station's hourly pollution split among four learned sources, such as traffic, heating and industry.
+
+    It suggests where measures would help most. Sources come without names; each has a `marker`, the pollutant that
+    stands out in it.
+    """
     hours = newest_air_hours(read_table(spark, data_dir, "air_history"), POLLUTANTS)
     return apportion(hours, new_run_folder(spark, "sources"))
 
 
 def network_pollution_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A daily fine-particle level per time zone that is not moved by stations joining or leaving."""
-    return network_levels(read_station_days(spark, data_dir, ["pm2_5"]), read_table(spark, data_dir, "stations"))
+    """A daily fine-particle level per time zone that is not moved by stations joining or leaving.
+
+    A plain mean drops when a dirty station goes offline. Here each station's usual level is fitted and taken out.
+    """
+    days = read_station_days(spark, data_dir, ["pm2_5"])
+    return network_levels(days, read_table(spark, data_dir, "stations"))

@@ -34,15 +34,18 @@ def cluster_stations(readings: DataFrame, folder: str, types: int = 4, starts: i
     K-means can settle in a poor solution, so the best of several `starts` is kept.
     """
     profiles = materialize(daily_profiles(readings))
-    if profiles.isEmpty():
-        members = profiles.selectExpr("*", "0 AS cluster")
-    else:
-        points = profiles.withColumn("features", array_to_vector("profile"))
-        learners = (KMeans(k=types, seed=seed, maxIter=100, tol=1e-5, predictionCol="cluster") for seed in range(starts))
-        models = run_together(readings.sparkSession, *(partial(learner.fit, points) for learner in learners))
-        members = min(models, key=lambda model: model.summary.trainingCost).transform(points)
-    mean_profile = "array(" + ", ".join(f"avg(profile[{hour}])" for hour in range(_HOURS)) + ") AS centre"
-    centres = write_output(members.groupBy("cluster").agg(F.expr("count(*) AS stations"), F.expr(mean_profile)), folder, "centres")
-    squares = "aggregate(zip_with(profile, centre, (own, mean) -> pow(own - mean, 2)), 0D, (sum, part) -> sum + part)"
-    # There is one centre per type.
-    return members.join(F.broadcast(centres), "cluster").selectExpr("station_id", "cluster", f"sqrt({squares}) AS distance")
+    members = profiles.selectExpr("*", "0 AS cluster") if profiles.isEmpty() else _best_kmeans(profiles, types, starts)
+    mean_profile = F.array(*(F.expr(f"avg(profile[{hour}])") for hour in range(_HOURS)))
+    centres = members.groupBy("cluster").agg(F.expr("count(*) AS stations"), mean_profile.alias("centre"))
+    centres = write_output(centres, folder, "centres")
+    squares = "zip_with(profile, centre, (own, mean) -> pow(own - mean, 2))"
+    distance = f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square))"
+    # There is one centre per type, so they are safe to broadcast.
+    return members.join(F.broadcast(centres), "cluster").selectExpr("station_id", "cluster", f"{distance} AS distance")
+
+
+def _best_kmeans(profiles: DataFrame, types: int, starts: int) -> DataFrame:
+    points = profiles.withColumn("features", array_to_vector("profile"))
+    learners = (KMeans(k=types, seed=seed, maxIter=100, tol=1e-5, predictionCol="cluster") for seed in range(starts))
+    models = run_together(profiles.sparkSession, *(partial(learner.fit, points) for learner in learners))
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points)

@@ -2,49 +2,63 @@
 
 from __future__ import annotations
 
-from itertools import combinations_with_replacement
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.schemas import DAILY_WEATHER
+from airshed.schemas import DAILY_WEATHER, DAY_KEY
 from airshed.sinks.files import write_output
 from airshed.workspace import materialize
 
 
-def fit_weather_response(days: DataFrame, penalty: float = 1.0) -> DataFrame:
-    """Per station, the ridge regression of ln(pm2_5) on the three weather measures.
-
-    The normal equations are sums, so a station's days need not meet in one task, and they are solved by
-    elimination in SQL. The penalty keeps them solvable even with one day or constant weather.
-    """
-    terms = dict(zip("abcy", (*DAILY_WEATHER, "ln(pm2_5)")))
-    sums = (
-        F.expr(f"count(*) * covar_pop({terms[p]}, {terms[q]}) + {penalty if p == q else 0} AS {p}_{q}")
-        for p, q in combinations_with_replacement(terms, 2)
-        if p != "y"
-    )
-    averages = [f"mean_{name}" for name in DAILY_WEATHER]
-    first, second, third = slopes = [f"slope_{name}" for name in DAILY_WEATHER]
-    explained = " + ".join(f"{slope} * {average}" for slope, average in zip(slopes, averages))
-    return (
-        days.groupBy("station_id")
-        .agg(F.expr("avg(ln(pm2_5)) AS mean_log"), *(F.expr(f"avg({name}) AS mean_{name}") for name in DAILY_WEATHER), *sums)
-        .selectExpr("*", *(f"{p}_{q} - a_{p} * a_{q} / a_a AS rest_{p}{q}" for p, q in ("bb", "bc", "by", "cc", "cy")))
-        .selectExpr("*", f"try_divide(rest_cy * rest_bb - rest_bc * rest_by, rest_cc * rest_bb - rest_bc * rest_bc) AS {third}")
-        .selectExpr("*", f"try_divide(rest_by - rest_bc * {third}, rest_bb) AS {second}")
-        .selectExpr("*", f"(a_y - a_b * {second} - a_c * {third}) / a_a AS {first}")
-        .selectExpr("station_id", f"mean_log - ({explained}) AS intercept", *slopes, *averages)
-    )
-
-
 def adjust_for_weather(days: DataFrame, folder: str) -> DataFrame:
     """Each day's pm2_5 as it would have been in the station's average weather. Writes the `coefficients`."""
-    complete = materialize(days.where("pm2_5 > 0").dropna(subset=list(DAILY_WEATHER)).select("station_id", "date", "pm2_5", *DAILY_WEATHER))
+    complete = days.where("pm2_5 > 0").dropna(subset=list(DAILY_WEATHER))
+    complete = materialize(complete.select(*DAY_KEY, "pm2_5", *DAILY_WEATHER))
     coefficients = write_output(fit_weather_response(complete), folder, "coefficients")
     effect = " + ".join(f"slope_{name} * ({name} - mean_{name})" for name in DAILY_WEATHER)
     return (
         complete.join(coefficients, "station_id")
-        .selectExpr("station_id", "date", "pm2_5", f"exp({effect}) AS weather_factor")
+        .selectExpr(*DAY_KEY, "pm2_5", f"exp({effect}) AS weather_factor")
         .selectExpr("*", "try_divide(pm2_5, weather_factor) AS adjusted_pm2_5")
     )
+
+
+def fit_weather_response(days: DataFrame, penalty: float = 1.0) -> DataFrame:
+    """Per station, the ridge regression of ln(pm2_5) on the weather: `intercept`, `slope_<name>` and `mean_<name>`.
+
+    The normal equations are sums, so a station's days need not meet in one task. The penalty keeps them solvable even
+    with one day or constant weather.
+    """
+
+    def equation(name: str) -> Column:
+        sums = (
+            f"count(*) * covar_pop({name}, {other}) + {penalty if other == name else 0}"
+            for other in (*DAILY_WEATHER, "ln(pm2_5)")
+        )
+        return F.expr(f"array({', '.join(sums)}) AS equation_{name}")
+
+    averages = {f"mean_{name}": F.avg(name) for name in DAILY_WEATHER}
+    stations = days.groupBy("station_id").agg(
+        F.expr("avg(ln(pm2_5)) AS mean_log"),
+        *(average.alias(name) for name, average in averages.items()),
+        *map(equation, DAILY_WEATHER),
+    )
+    places = range(len(DAILY_WEATHER) + 1)
+    solution = _solve([[F.expr(f"equation_{name}[{place}]") for place in places] for name in DAILY_WEATHER])
+    slopes = {f"slope_{name}": slope for name, slope in zip(DAILY_WEATHER, solution)}
+    explained = " + ".join(f"slope_{name} * mean_{name}" for name in DAILY_WEATHER)
+    return stations.withColumns(slopes).selectExpr(
+        "station_id", f"mean_log - ({explained}) AS intercept", *slopes, *averages
+    )
+
+
+def _solve(equations: Sequence[Sequence[Column]]) -> list[Column]:
+    """Gaussian elimination as column expressions. Each equation lists its coefficients, then its right-hand side."""
+    if not equations:
+        return []
+    (pivot, *first), *others = equations
+    scaled = [F.try_divide(value, pivot) for value in first]
+    later = _solve([[value - factor * part for value, part in zip(rest, scaled)] for factor, *rest in others])
+    return [scaled[-1] - sum(part * unknown for part, unknown in zip(scaled, later)), *later]

@@ -34,21 +34,14 @@ def bracket_join(
     """
     reach = tolerance // timedelta(microseconds=1)
     slot = max(HOUR, 2 * math.ceil(tolerance.total_seconds())) * _MICROS
-    stretches = _stretches(right, keys, time, tie_break, reach, slot)
+    stretches = _stretches(_one_row_per_time(right, keys, time, tie_break), keys, time, reach, slot)
     at = f"unix_micros({time})"
-    matched = left.selectExpr("*", f"{_slot_of(at, slot)} AS _slot").join(
-        stretches.hint("merge"),
-        F.expr(
-            " AND ".join(f"{key} = _right_{key}" for key in (*keys, "_slot")) + f" AND {at} BETWEEN _from AND _to"
-        ),
-        "left",
-    )
-    return matched.selectExpr(
-        *left.columns,
-        f"CASE WHEN {at} - _at BETWEEN 0 AND {reach} THEN _last END AS before",
-        f"CASE WHEN {at} <= _at THEN _first WHEN unix_micros(_next.{time}) - {at} <= {reach} THEN _next END "
-        "AS after",
-    )
+    in_stretch = [*(f"{key} = _right_{key}" for key in (*keys, "_slot")), f"{at} BETWEEN _from AND _to"]
+    slotted = left.selectExpr("*", f"{_slot_of(at, slot)} AS _slot")
+    matched = slotted.join(stretches.hint("merge"), F.expr(" AND ".join(in_stretch)), "left")
+    before = f"CASE WHEN {at} - _at BETWEEN 0 AND {reach} THEN _last END"
+    after = f"CASE WHEN {at} <= _at THEN _first WHEN unix_micros(_next.{time}) - {at} <= {reach} THEN _next END"
+    return matched.selectExpr(*left.columns, f"{before} AS before", f"{after} AS after")
 
 
 def asof_join(
@@ -69,11 +62,11 @@ def asof_join(
     added = [name for name in right.columns if name not in (*keys, time)]
     if clashes := sorted(set(added) & set(left.columns)):
         raise ValueError(f"Both sides of the as-of join have the columns {clashes}.")
+    before_is_nearer = f"2 * unix_micros({time}) <= unix_micros(before.{time}) + unix_micros(after.{time})"
     choices = {
         "backward": "before",
         "forward": "after",
-        "nearest": f"if(after IS NULL OR 2 * unix_micros({time}) "
-        f"<= unix_micros(before.{time}) + unix_micros(after.{time}), before, after)",
+        "nearest": f"if(after IS NULL OR {before_is_nearer}, before, after)",
     }
     bracketed = bracket_join(left, right, keys=keys, time=time, tie_break=tie_break, tolerance=tolerance)
     chosen = bracketed.selectExpr(*left.columns, f"{choices[direction]} AS _match")
@@ -81,28 +74,30 @@ def asof_join(
 
 
 def _slot_of(micros: str, slot: int) -> str:
+    """Division that rounds down, in whole numbers because doubles cannot hold every microsecond."""
     return f"({micros} - pmod({micros}, {slot})) DIV {slot}"
 
 
-def _stretches(
-    right: DataFrame, keys: Sequence[str], time: str, tie_break: str, reach: int, slot: int
-) -> DataFrame:
-    """One row per key, time and slot that the time's stretch `_from`..`_to` (microseconds) touches."""
+def _one_row_per_time(right: DataFrame, keys: Sequence[str], time: str, tie_break: str) -> DataFrame:
+    """Each key's times, as `_at` in microseconds, with their `_first` and `_last` row in `tie_break` order."""
     values = [name for name in right.columns if name not in (*keys, time)]
 
     def whole_row(pick: str) -> str:
-        return f"struct({time}, " + ", ".join(f"{pick}({name}, {tie_break}) AS {name}" for name in values) + ")"
+        picked = ", ".join(f"{pick}({name}, {tie_break}) AS {name}" for name in values)
+        return f"struct({time}, {picked})"
 
-    times = (
+    return (
         right.where(f"{time} IS NOT NULL")
         .groupBy(*keys, time)
         .agg(F.expr(f"{whole_row('min_by')} AS _first"), F.expr(f"{whole_row('max_by')} AS _last"))
         .selectExpr("*", f"unix_micros({time}) AS _at")
     )
+
+
+def _stretches(times: DataFrame, keys: Sequence[str], time: str, reach: int, slot: int) -> DataFrame:
+    """One row per key, time and slot that the time's stretch `_from`..`_to` touches, with the `_next` time's row."""
     margin = math.ceil(reach / _MICROS)
-    blocked = in_time_blocks(
-        times, time, look_back=margin, look_ahead=margin, width=_SLOTS_PER_BLOCK * slot // _MICROS
-    )
+    blocked = in_time_blocks(times, time, look_back=margin, look_ahead=margin, width=_SLOTS_PER_BLOCK * slot // _MICROS)
     in_order = Window.partitionBy(*keys, "block").orderBy("_at")
     linked = blocked.withColumns(
         {"_previous_at": F.lag("_at").over(in_order), "_next": F.lead("_first").over(in_order)}
@@ -113,9 +108,8 @@ def _stretches(
         f"least(_at, greatest(_at - {reach}, _previous_at + {reach} + 1)) AS _from",
         f"least(_at + {reach}, unix_micros(_next.{time}) - 1) AS _to",
     )
-    slots = bounded.selectExpr(
-        "*", f"explode(sequence({_slot_of('_from', slot)}, {_slot_of('_to', slot)})) AS _slot"
-    ).where(f"floor(_slot / {_SLOTS_PER_BLOCK}) = block")
-    return slots.selectExpr(
+    slots = bounded.selectExpr("*", f"explode(sequence({_slot_of('_from', slot)}, {_slot_of('_to', slot)})) AS _slot")
+    # A time near an edge is in two blocks, and each answers only for its own slots.
+    return slots.where(f"floor(_slot / {_SLOTS_PER_BLOCK}) = block").selectExpr(
         *(f"{key} AS _right_{key}" for key in (*keys, "_slot")), "_from", "_to", "_at", "_first", "_last", "_next"
     )

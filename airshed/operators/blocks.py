@@ -31,6 +31,12 @@ def in_time_blocks(
     )
 
 
+def first_day_of_block(time: str) -> Column:
+    """The UTC date on which the time's block starts, for blocks of the default width."""
+    block = f"floor(unix_seconds({time}) / {BLOCK_SECONDS})"
+    return F.expr(f"date_from_unix_date(int({block} * {BLOCK_SECONDS // DAY}))")
+
+
 def stitch_fragments(
     fragments: DataFrame, keys: Sequence[str], order: str, *, opens: Column, closes: Column
 ) -> DataFrame:
@@ -45,9 +51,7 @@ def stitch_fragments(
     return fragments.withColumn("run", F.struct(alone.alias("alone"), ended_before.alias("number")))
 
 
-def split_large_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], piece_rows: int
-) -> DataFrame:
+def split_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], piece_rows: int) -> DataFrame:
     """Add `piece`, which cuts each group of more than `piece_rows` rows into ranges of about that size.
 
     Pieces rise with `order`; in groups that need no cutting the piece is null. Use this where time blocks do

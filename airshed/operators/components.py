@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.operators.frames import join_per_group
 from airshed.workspace import materialize
 
 
@@ -66,8 +67,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
     least = edges.groupBy("node").agg(F.expr("least(node, min(other)) AS least"))
-    # With a shuffle of its own on both sides, the join can split a hub's edges over several tasks.
-    return edges.join(least.hint("rebalance"), "node")
+    return join_per_group(edges, least, ["node"])
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

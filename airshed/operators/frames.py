@@ -45,6 +45,24 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(others), condition, how).drop(*others.values())
 
 
+def join_per_group(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate that has one row per key, where a single key may hold much of `rows`.
+
+    Spark splits a hot partition over several tasks only if both sides come straight from a shuffle. An aggregate on
+    the join keys does not, so the small side is shuffled once more.
+    """
+    return rows.join(groups.hint("rebalance"), list(keys), how)
+
+
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Deal out the rows of a scan by `key` if it has fewer splits than there are cores; else leave it alone.
+
+    Text compresses so well that a file worth minutes of parsing can be a single split.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, for steps whose work is large although their input is small."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -24,9 +24,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
     return picked.select(*("_latest.*" if name == "_latest" else name for name in picked.columns))
 
 
-def first_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
-) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """Keep the first `count` rows of each key, numbered from 1 in the column `position`.
 
     Spark applies the limit before the shuffle too, so each task sends at most `count` rows per key.

@@ -12,27 +12,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.functions.sphere import AXES, EARTH_RADIUS_M, cartesian, chord_m, distance_m, z_order
-from airshed.operators.frames import shuffle_partitions
+from airshed.functions.sphere import AXES, EARTH_RADIUS_M, POSITION, cartesian, chord_m, distance_m, z_order
+from airshed.operators.frames import join_per_group, shuffle_partitions, union_all
 from airshed.operators.latest import first_per_key
 from airshed.workspace import materialize
 
-_POSITION = ["latitude", "longitude"]
+# Search radii get this much slack, which keeps the points that tie only after rounding to whole metres.
+_SLACK_M = 2
+_CELL = [f"cell_{axis}" for axis in AXES]
 _CELLS_PER_BUCKET = 4
 _SALTS = 64
 
 
-def _squared_length(template: str) -> str:
-    """SQL for the squared length of a vector whose component is `template`, with `{0}` for the axis."""
-    return " + ".join(f"pow({template.format(axis)}, 2)" for axis in AXES)
-
-
-def _along_curve(points: DataFrame, leading: Sequence[str] = ()) -> DataFrame:
-    """Add `curve`, the place along a space-filling curve, and `stretch`, which cuts it into even parts."""
-    ranges = points.withColumn("curve", z_order()).repartitionByRange(*leading, "curve", "node")
-    return ranges.withColumn("stretch", F.spark_partition_id())
-
-
 def nearest_neighbours(points: DataFrame, count: int, within_m: int | None = None) -> DataFrame:
     """Each point's `count` nearest other points: `node`, `position` from 1, `neighbour` and `distance_m`.
 
@@ -41,101 +32,121 @@ def nearest_neighbours(points: DataFrame, count: int, within_m: int | None = Non
     as large, so the search is narrow in towns and wide at sea.
     """
     # Of many points in one position only the first few can be anybody's neighbour, and one can search for all.
-    eligible = first_per_key(points.select("node", *_POSITION), _POSITION, ["node"], count + 1)
+    eligible = first_per_key(points.select("node", *POSITION), POSITION, ["node"], count + 1)
     eligible = materialize(eligible.withColumns(cartesian()))
-    # Two metres of slack keep the points that tie only after rounding.
-    widest = 2 + (2 * EARTH_RADIUS_M if within_m is None else within_m)
+    widest_m = _SLACK_M + (2 * EARTH_RADIUS_M if within_m is None else within_m)
+    candidates = _points_in_balls(_search_balls(eligible, count, widest_m), eligible, widest_m)
+    if within_m is not None:
+        candidates = candidates.where(f"distance_m <= {within_m}")
+    closest = (
+        first_per_key(candidates, POSITION, ["distance_m", "neighbour"], count + 1)
+        .groupBy(*POSITION)
+        .agg(F.expr("sort_array(collect_list(struct(distance_m, neighbour))) AS closest"))
+    )
+    others = f"slice(filter(closest, found -> found.neighbour != node), 1, {count})"
+    return (
+        join_per_group(points, closest, POSITION)
+        .selectExpr("node", f"posexplode({others}) AS (index, found)")
+        .selectExpr("node", "index + 1 AS position", "found.neighbour", "found.distance_m")
+    )
+
+
+def _search_balls(eligible: DataFrame, count: int, widest_m: int) -> DataFrame:
+    """For each position, a `radius` around it that is sure to hold `count` other points, or else `widest_m`."""
     companions = Window.partitionBy("stretch").orderBy("curve", "node").rowsBetween(-count, count)
     gaps = f"sort_array(transform(companions, other -> sqrt({_squared_length('{0} - other.{0}')})))"
-    probes = (
+    return (
         _along_curve(eligible)
         .withColumn("companions", F.collect_list(F.struct(*AXES)).over(companions))
         .where("position = 1")
-        .selectExpr(*_POSITION, *AXES, f"least(get({gaps}, {count}) + 2, {widest}) AS radius")
-        .selectExpr("*", "ceil(log2(radius)) AS level")
+        .selectExpr(*POSITION, *AXES, f"least(get({gaps}, {count}) + {_SLACK_M}, {widest_m}) AS radius")
     )
+
+
+def _points_in_balls(balls: DataFrame, points: DataFrame, widest_m: int) -> DataFrame:
+    """Each ball's position with every `neighbour` inside it. Cells are 2 ** `level` metres wide."""
+    probes = balls.selectExpr("*", "ceil(log2(radius)) AS level")
     for axis in AXES:
         first, last = (f"floor(({axis} {sign} radius) / pow(2, level))" for sign in "-+")
         probes = probes.selectExpr("*", f"explode(sequence({first}, {last})) AS cell_{axis}")
-    targets = eligible.selectExpr(
+    on_every_grid = points.selectExpr(
         "struct(node, latitude, longitude, x, y, z) AS other",
-        f"explode(sequence(1L, ceil(log2({widest})))) AS level",
+        f"explode(sequence(1L, ceil(log2({widest_m})))) AS level",
     ).selectExpr("*", *(f"floor(other.{axis} / pow(2, level)) AS cell_{axis}" for axis in AXES))
-
-    candidates = (
-        probes.join(targets.hint("merge"), ["level", *(f"cell_{axis}" for axis in AXES)])
-        .where(f"{_squared_length('{0} - other.{0}')} <= radius * radius")
-        .withColumn("distance_m", distance_m(*_POSITION, "other.latitude", "other.longitude"))
-        .selectExpr(*_POSITION, "distance_m", "other.node AS neighbour")
-    )
-    if within_m is not None:
-        candidates = candidates.where(f"distance_m <= {within_m}")
-    closest = (
-        first_per_key(candidates, _POSITION, ["distance_m", "neighbour"], count + 1)
-        .groupBy(*_POSITION)
-        .agg(F.expr("sort_array(collect_list(struct(distance_m, neighbour))) AS closest"))
-    )
-    others = f"slice(filter(closest, found -> found.neighbour != node), 1, {count})"
     return (
-        points.join(closest.hint("rebalance"), _POSITION)
-        .selectExpr("node", f"posexplode({others}) AS (index, found)")
-        .selectExpr("node", "index + 1 AS position", "found.neighbour", "found.distance_m")
+        probes.join(on_every_grid.hint("merge"), ["level", *_CELL])
+        .where(f"{_squared_length('{0} - other.{0}')} <= radius * radius")
+        .withColumn("distance_m", distance_m(*POSITION, "other.latitude", "other.longitude"))
+        .selectExpr(*POSITION, "distance_m", "other.node AS neighbour")
     )
 
 
 class Vicinity:
     """Which points lie within `within_m` metres of each other, among points that agree on the `by` columns.
 
-    Space is cut into cells so small that all points of a cell are linked, and a cell into compact tiles of at
-    most `tile_points` points. Most pairs of tiles are settled by their bounding boxes alone; single points are
-    compared only where the limit runs through a pair, and those comparisons never leave the task.
+    Points that share a position become one site. Space is cut into cells so small that all sites of a cell are
+    linked, and a cell into compact tiles of at most `tile_sites` sites. Most pairs of tiles are settled by their
+    bounding boxes alone; single sites are compared only where the limit runs through a pair, and those comparisons
+    never leave the task.
     """
 
-    def __init__(self, points: DataFrame, within_m: int, by: Sequence[str] = (), tile_points: int = 64):
+    def __init__(self, points: DataFrame, within_m: int, by: Sequence[str] = (), tile_sites: int = 64):
         self._by = list(by)
-        self._limit = chord_m(within_m + 0.5) ** 2
-        side = chord_m(within_m + 0.5) / (math.sqrt(3) + 0.001)
-        cell = ", ".join(f"floor({axis} / {side!r}D) AS {axis}" for axis in AXES)
-        located = points.withColumns(cartesian()).selectExpr(*by, "node", *AXES, f"struct({cell}) AS cell")
-        in_cell = Window.partitionBy(*by, "cell", "stretch").orderBy("curve", "node")
-        self._tiles = materialize(
-            _along_curve(located, [*by, "cell"])
-            .withColumn("tile", F.floor((F.row_number().over(in_cell) - 1) / tile_points))
-            .groupBy(*by, "cell", "stretch", "tile")
-            .agg(
-                F.expr("min(node) AS anchor"),
-                F.expr("collect_list(struct(node, x, y, z)) AS points"),
-                F.expr("struct(min(x) AS x, min(y) AS y, min(z) AS z) AS low"),
-                F.expr("struct(max(x) AS x, max(y) AS y, max(z) AS z) AS high"),
-            )
-        )
+        # Distances are rounded, so the limit lies half a metre further out.
+        reach = chord_m(within_m + 0.5)
+        self._within = f"< {reach**2!r}D"
+        place = [*by, *POSITION]
+        sites = points.groupBy(*place).agg(F.expr("min(node) AS site"), F.expr("count(*) AS weight"))
+        self._members = join_per_group(points, sites, place).select("node", "site")
+        self._tiles = materialize(self._cut_into_tiles(sites.withColumnRenamed("site", "node"), reach, tile_sites))
 
     def edges(self) -> DataFrame:
         """A few edges (`node`, `other`) per point that connect exactly what all the links connect."""
-        close = f"{_squared_length('point.{0} - other.{0}')} < {self._limit!r}D"
+        close = f"{_squared_length('site.{0} - other.{0}')} {self._within}"
         between_tiles = (
             self._tile_pairs()
-            .where(f"all_linked OR exists(points, point -> exists(far.points, other -> {close}))")
+            .where(f"all_linked OR exists(sites, site -> exists(far.sites, other -> {close}))")
             .groupBy("anchor", "far.cell")
             .agg(F.expr("min(far.anchor) AS other"))
             .selectExpr("anchor AS node", "other")
         )
-        within_tiles = self._tiles.selectExpr("explode(points.node) AS node", "anchor AS other")
-        return within_tiles.unionByName(between_tiles).where("node != other")
+        within_tiles = self._tiles.selectExpr("explode(sites.node) AS node", "anchor AS other")
+        within_sites = self._members.selectExpr("node", "site AS other")
+        return union_all([between_tiles, within_tiles, within_sites]).where("node != other")
 
     def link_counts(self) -> DataFrame:
         """For every `node`, `links`: the number of other points within the distance."""
         pairs = self._tile_pairs()
-        whole_tiles = pairs.where("all_linked").groupBy("anchor").agg(F.expr("sum(size(far.points)) AS found"))
-        in_bulk = self._tiles.join(whole_tiles, "anchor").selectExpr("explode(points.node) AS node", "found")
+        whole_tiles = pairs.where("all_linked").groupBy("anchor").agg(F.expr("sum(far.weight) AS found"))
+        in_bulk = self._tiles.join(whole_tiles, "anchor").selectExpr("explode(sites.node) AS site", "found")
         one_by_one = (
             pairs.where("NOT all_linked")
-            .selectExpr("explode(points) AS point", "far.points AS others")
-            .selectExpr("point", "explode(others) AS other")
-            .where(f"{_squared_length('point.{0} - other.{0}')} < {self._limit!r}D")
-            .selectExpr("point.node", "1L AS found")
+            .selectExpr("explode(sites) AS near", "far.sites AS others")
+            .selectExpr("near", "explode(others) AS other")
+            .where(f"{_squared_length('near.{0} - other.{0}')} {self._within}")
+            .selectExpr("near.node AS site", "other.weight AS found")
+        )
+        per_site = in_bulk.unionByName(one_by_one).groupBy("site").agg(F.expr("sum(found) - 1 AS links"))
+        return join_per_group(self._members, per_site, ["site"]).select("node", "links")
+
+    def _cut_into_tiles(self, sites: DataFrame, reach: float, tile_sites: int) -> DataFrame:
+        """One row per tile: its `sites`, their `weight`, the least of them as `anchor`, and the box `low`..`high`."""
+        side = reach / (math.sqrt(3) + 0.001)
+        cell = ", ".join(f"floor({axis} / {side!r}D) AS {axis}" for axis in AXES)
+        located = sites.withColumns(cartesian()).selectExpr("*", f"struct({cell}) AS cell")
+        in_cell = Window.partitionBy(*self._by, "cell", "stretch").orderBy("curve", "node")
+        return (
+            _along_curve(located, [*self._by, "cell"])
+            .withColumn("tile", F.floor((F.row_number().over(in_cell) - 1) / tile_sites))
+            .groupBy(*self._by, "cell", "stretch", "tile")
+            .agg(
+                F.expr("min(node) AS anchor"),
+                F.expr("sum(weight) AS weight"),
+                F.expr("collect_list(struct(node, weight, x, y, z)) AS sites"),
+                F.expr("struct(min(x) AS x, min(y) AS y, min(z) AS z) AS low"),
+                F.expr("struct(max(x) AS x, max(y) AS y, max(z) AS z) AS high"),
+            )
         )
-        return in_bulk.unionByName(one_by_one).groupBy("node").agg(F.expr("sum(found) - 1 AS links"))
 
     def _tile_pairs(self) -> DataFrame:
         """Every tile with each `far` tile, itself included, whose box comes within the distance of its own."""
@@ -147,7 +158,7 @@ class Vicinity:
             near = near.selectExpr("*", f"explode(sequence({first}, {last})) AS bucket_{axis}")
         far = self._tiles.selectExpr(
             *self._by,
-            "struct(cell, anchor, points, low, high) AS far",
+            "struct(cell, anchor, weight, sites, low, high) AS far",
             *(f"floor(cell.{axis} / {_CELLS_PER_BUCKET}) AS bucket_{axis}" for axis in AXES),
         )
         # Only crowded cells have more than one tile and salt, so only their surroundings are copied.
@@ -159,6 +170,17 @@ class Vicinity:
         return (
             near.repartition(width, *keys)
             .join(far.repartition(width, *keys).hint("merge"), keys)
-            .where(f"{least_gap} < {self._limit!r}D")
-            .selectExpr("anchor", "points", "far", f"{widest_gap} < {self._limit!r}D AS all_linked")
+            .where(f"{least_gap} {self._within}")
+            .selectExpr("anchor", "sites", "far", f"{widest_gap} {self._within} AS all_linked")
         )
+
+
+def _squared_length(component: str) -> str:
+    """SQL for the squared length of a vector, given the SQL of its `component` with `{0}` for the axis."""
+    return " + ".join(f"pow({component.format(axis)}, 2)" for axis in AXES)
+
+
+def _along_curve(points: DataFrame, leading: Sequence[str] = ()) -> DataFrame:
+    """Add `curve`, the place along a space-filling curve, and `stretch`, which cuts it into even parts."""
+    ranges = points.withColumn("curve", z_order()).repartitionByRange(*leading, "curve", "node")
+    return ranges.withColumn("stretch", F.spark_partition_id())

@@ -20,18 +20,28 @@ def version_history(
     one summary row each.
     """
     pieces = split_large_groups(rows, keys, [time, tie_break], piece_rows)
+    versions = _versions_within_pieces(pieces, keys, time, tie_break, values)
+    columns = [*rows.columns, "version", "row_count", "valid_from", "valid_to"]
+    rejoined = _rejoin_pieces(versions.where("piece IS NOT NULL"), keys)
+    return versions.where("piece IS NULL").select(*columns).unionByName(rejoined.select(*columns))
+
+
+def _versions_within_pieces(
+    pieces: DataFrame, keys: Sequence[str], time: str, tie_break: str, values: Sequence[str]
+) -> DataFrame:
+    """The versions that each piece would have on its own, with their values as the struct `_state`."""
     in_piece = Window.partitionBy(*keys, "piece").orderBy(time, tie_break)
     whole_piece = in_piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     state = F.struct(*values)
-    starts = pieces.withColumns(
+    numbered = pieces.withColumns(
         {
             "_state": state,
             "_previous": F.lag(state).over(in_piece),
             "_row": F.row_number().over(in_piece),
             "_rows": F.count("*").over(whole_piece),
         }
-    ).where("NOT _state <=> _previous")
-    local = starts.withColumns(
+    )
+    return numbered.where("NOT _state <=> _previous").withColumns(
         {
             "version": F.row_number().over(in_piece),
             "row_count": F.coalesce(F.lead("_row").over(in_piece), F.expr("_rows + 1")) - F.col("_row"),
@@ -39,14 +49,30 @@ def version_history(
             "valid_to": F.lead(time).over(in_piece),
         }
     )
-    columns = [*rows.columns, "version", "row_count", "valid_from", "valid_to"]
-    joined = _join_pieces(local.where("piece IS NOT NULL"), keys)
-    return local.where("piece IS NULL").select(*columns).unionByName(joined.select(*columns))
 
 
-def _join_pieces(local: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _rejoin_pieces(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Renumber the pieces' versions, and fuse those that run on from one piece into the next."""
-    summaries = local.groupBy(*keys, "piece").agg(
+    return (
+        versions.join(_links_between_pieces(versions, keys), [*keys, "piece"])
+        .where("version > 1 OR NOT _runs_on")
+        .withColumns(
+            {
+                "version": F.expr("int(version + _offset)"),
+                "row_count": F.expr("row_count + if(version = _versions, _rows_beyond, 0)"),
+                "valid_to": F.expr("if(version = _versions, _changes_at, valid_to)"),
+            }
+        )
+    )
+
+
+def _links_between_pieces(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What each piece, which has `_versions` versions, must know about the others.
+
+    `_runs_on`: its first version only continues the piece before. `_offset`: what to add to its version numbers.
+    `_changes_at` and `_rows_beyond`: when its last version really ends, and how many rows later pieces add to it.
+    """
+    summaries = versions.groupBy(*keys, "piece").agg(
         F.expr("min_by(struct(_state, row_count, valid_from, valid_to), version) AS head"),
         F.expr("max_by(_state, version) AS last_state"),
         F.expr("max(version) AS _versions"),
@@ -56,7 +82,7 @@ def _join_pieces(local: DataFrame, keys: Sequence[str]) -> DataFrame:
     carried = F.expr("if(_runs_on, head.row_count, 0)")
     new_versions = F.expr("_versions - int(_runs_on)")
     first_change = F.expr("struct(if(_runs_on, head.valid_to, head.valid_from) AS at, carried_so_far)")
-    links = (
+    return (
         summaries.withColumn("_runs_on", F.equal_null("head._state", F.lag("last_state").over(forwards)))
         .withColumns(
             {
@@ -76,14 +102,3 @@ def _join_pieces(local: DataFrame, keys: Sequence[str]) -> DataFrame:
             "coalesce(change.carried_so_far, carried_in_all) - carried_so_far AS _rows_beyond",
         )
     )
-    return (
-        local.join(links, [*keys, "piece"])
-        .where("version > 1 OR NOT _runs_on")
-        .withColumns(
-            {
-                "version": F.expr("int(version + _offset)"),
-                "row_count": F.expr("row_count + if(version = _versions, _rows_beyond, 0)"),
-                "valid_to": F.expr("if(version = _versions, _changes_at, valid_to)"),
-            }
-        )
-    )

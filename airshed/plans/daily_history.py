@@ -1,98 +1,113 @@
-"""The daily history: hourly air averaged by day and joined to that day's weather."""
+"""The daily history: hourly air averaged by local day and joined to that day's weather.
+
+It is built in two ways. `run_daily_history` takes one pair of raw JSON documents per station, as a backfill leaves
+them. `rebuild_daily_table` takes all parsed documents, which overlap, and lets the newest fetch of each day win.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import logging
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.times import parse_date, parse_wall_clock, run_stamp
-from airshed.schemas import AIR_MEASURES, DAILY_MEASURES, DAILY_WEATHER, DAILY_WEATHER_FIELDS
+from airshed.operators.frames import small_frame
+from airshed.schemas import AIR_MEASURES, DAILY_MEASURES, DAILY_WEATHER, DAILY_WEATHER_FIELDS, DAY_KEY
 from airshed.sinks.files import write_clean_records, write_outputs, write_run_report
 from airshed.sources import history
 from airshed.sources.documents import newest_files, with_series_document
-from airshed.sources.history import DAY_KEY
 from airshed.sources.services import HISTORY_SOURCES
 from airshed.workspace import materialize, run_together
 
+logger = logging.getLogger(__name__)
+
+_UNREADABLE = """
+    CASE WHEN history_weather IS NULL THEN 'missing_weather'
+         WHEN history_air IS NULL THEN 'missing_air'
+         WHEN weather IS NULL THEN 'bad_json_weather'
+         WHEN air IS NULL THEN 'bad_json_air' END"""
+
 
 @dataclass(frozen=True)
 class DailyHistory:
-    """The days that pairs of history documents give, and the stations whose pair gave none."""
+    """What pairs of history documents give.
 
-    air_days: DataFrame
-    weather_days: DataFrame
+    `days` has the days of either side, marked `has_air` and `has_weather`. `failures` has the stations whose pair
+    gave none, each with its `failure`.
+    """
+
+    days: DataFrame
     failures: DataFrame
 
     @classmethod
     def from_documents(cls, pairs: DataFrame) -> DailyHistory:
         """Parse rows that hold a `history_air` and a `history_weather` document, once."""
-        parsed = with_series_document(pairs, "air", "history_air.content", "hourly", AIR_MEASURES)
-        parsed = with_series_document(
-            parsed, "weather", "history_weather.content", "daily", DAILY_WEATHER_FIELDS.values()
-        ).selectExpr("*", "air.hourly", "weather.daily")
-        unreadable = F.expr(
-            """CASE WHEN history_weather IS NULL THEN 'missing_weather'
-                    WHEN history_air IS NULL THEN 'missing_air'
-                    WHEN weather IS NULL THEN 'bad_json_weather'
-                    WHEN air IS NULL THEN 'bad_json_air' END"""
-        )
-        failure = F.coalesce(
-            unreadable,
-            F.concat(history.weather_defect(), F.lit("_weather")),
-            F.concat(history.air_defect(), F.lit("_air")),
-        )
-        documents = materialize(
-            parsed.withColumn("failure", failure).selectExpr(
-                "station_id", "history_air.file_id AS doc_id", "hourly", "daily", "failure"
-            )
-        )
+        documents = materialize(_parse_pairs(pairs))
         sound = documents.where("failure IS NULL")
+        air = history.air_day_means(sound).selectExpr(*DAY_KEY, *AIR_MEASURES, "true AS has_air")
+        weather = history.daily_weather(sound).where("date IS NOT NULL")
+        weather = weather.selectExpr(*DAY_KEY, *DAILY_WEATHER, "true AS has_weather")
         return cls(
-            air_days=history.air_day_means(sound).select(*DAY_KEY, *AIR_MEASURES),
-            weather_days=history.daily_weather(sound).where("date IS NOT NULL").select(*DAY_KEY, *DAILY_WEATHER),
+            days=air.join(weather.hint("merge"), DAY_KEY, "full"),
             failures=documents.where("failure IS NOT NULL").select("station_id", "failure"),
         )
 
     def joined(self) -> DataFrame:
         """The days on both sides. A date that a weather document lists twice gives two rows."""
-        return self.air_days.join(self.weather_days.hint("merge"), DAY_KEY)
-
-    def stage_counts(self) -> DataFrame:
-        """One row with the number of `weather_days`, `air_days` and `joined_days`."""
-        sides = self.air_days.selectExpr(*DAY_KEY, "true AS is_air").unionByName(
-            self.weather_days.selectExpr(*DAY_KEY, "false AS is_air")
-        )
-        days = sides.groupBy(*DAY_KEY).agg(F.expr("count_if(is_air) AS air"), F.expr("count_if(NOT is_air) AS weather"))
-        return days.selectExpr(
-            "coalesce(sum(weather), 0) AS weather_days",
-            "coalesce(sum(air), 0) AS air_days",
-            "coalesce(sum(air * weather), 0) AS joined_days",
+        return self.days.where("has_air AND has_weather").select(*DAY_KEY, *DAILY_MEASURES)
+
+    def stage_counts(self) -> dict[str, int]:
+        """The number of `weather_days`, `air_days` and `joined_days` over all stations."""
+        counts = self.days.selectExpr(
+            "count_if(has_weather) AS weather_days",
+            "count(DISTINCT if(has_air, station_id, NULL), date) AS air_days",
+            "count_if(has_air AND has_weather) AS joined_days",
         )
+        return counts.first().asDict()
+
+
+def _parse_pairs(pairs: DataFrame) -> DataFrame:
+    """Each pair's `hourly` and `daily` blocks, and the `failure` if one of them cannot be used."""
+    parsed = with_series_document(pairs, "air", "history_air.content", "hourly", AIR_MEASURES)
+    parsed = with_series_document(parsed, "weather", "history_weather.content", "daily", DAILY_WEATHER_FIELDS.values())
+    failure = F.coalesce(
+        F.expr(_UNREADABLE),
+        F.concat(history.weather_defect(), F.lit("_weather")),
+        F.concat(history.air_defect(), F.lit("_air")),
+    )
+    return (
+        parsed.selectExpr("*", "air.hourly", "weather.daily")
+        .withColumn("failure", failure)
+        .selectExpr("station_id", "history_air.file_id AS doc_id", "hourly", "daily", "failure")
+    )
 
 
 def run_daily_history(files: DataFrame, run_time: datetime, dataset: str, folder: str) -> DataFrame:
     """Write the history in every station's newest raw files to `clean/<dataset>_<stamp>` and return it.
 
-    Stations with a missing or malformed document, and the number of days at each stage, go to `reports/`.
+    Stations with a missing or malformed document go to `reports/<dataset>_failures_<stamp>`, and the number of days
+    at each stage to the log and to `reports/<dataset>_counts_<stamp>`.
     """
-    stamp = run_stamp(run_time)
+    spark, stamp = files.sparkSession, run_stamp(run_time)
     result = DailyHistory.from_documents(newest_files(files, HISTORY_SOURCES))
+    result = replace(result, days=materialize(result.days))
 
-    def write_days() -> DataFrame:
-        days = materialize(result.joined())
-        write_clean_records(days, folder, dataset, stamp)
-        return days
+    def report_counts() -> None:
+        counts = result.stage_counts()
+        logger.info("Dataset %s of %s: %s", dataset, stamp, counts)
+        report = small_frame(spark, [tuple(counts.values())], ", ".join(f"{name} bigint" for name in counts))
+        write_run_report(report, folder, f"{dataset}_counts", stamp)
 
-    days, *_ = run_together(
-        files.sparkSession,
-        write_days,
+    run_together(
+        spark,
+        lambda: write_clean_records(result.joined(), folder, dataset, stamp),
         lambda: write_run_report(result.failures, folder, f"{dataset}_failures", stamp),
-        lambda: write_run_report(result.stage_counts(), folder, f"{dataset}_counts", stamp),
+        report_counts,
     )
-    return days
+    return result.joined()
 
 
 def join_all_documents(air_history: DataFrame, weather_history: DataFrame, how: str = "inner") -> DataFrame:
@@ -106,27 +121,21 @@ def join_all_documents(air_history: DataFrame, weather_history: DataFrame, how:
 
 def rebuild_daily_table(air_history: DataFrame, weather_history: DataFrame, folder: str) -> DataFrame:
     """Write `join_all_documents` as `daily`, beside the list of `unusable_documents`, and return it."""
-    return write_outputs(
+    stored = write_outputs(
         folder,
         daily=join_all_documents(air_history, weather_history),
         unusable_documents=history.unusable_air(air_history).unionByName(history.unusable_weather(weather_history)),
-    )["daily"]
+    )
+    return stored["daily"]
 
 
 def count_days_by_station(air_history: DataFrame, weather_history: DataFrame) -> DataFrame:
     """Each station's air days, weather days and common days, which show what the daily join loses."""
-
-    def listed(documents: DataFrame, block: str, defect: Column, day: Column) -> DataFrame:
-        # An unusable or empty document keeps one row without a date, so that its station is still counted.
-        times = documents.withColumn("unusable", defect.isNotNull()).selectExpr(
-            "station_id", "unusable", f"explode_outer(if(unusable, NULL, {block}.time)) AS time"
-        )
-        return times.select("station_id", "unusable", day.alias("date"), F.lit(block == "hourly").alias("is_air"))
-
-    air = listed(air_history, "hourly", history.air_defect(), parse_wall_clock("time").cast("date"))
-    weather = listed(weather_history, "daily", history.weather_defect(), parse_date("time"))
+    air = _listed_dates(air_history, "hourly", history.air_defect(), parse_wall_clock("time").cast("date"))
+    weather = _listed_dates(weather_history, "daily", history.weather_defect(), parse_date("time"))
     days = (
-        air.unionByName(weather)
+        air.selectExpr("*", "true AS is_air")
+        .unionByName(weather.selectExpr("*", "false AS is_air"))
         .groupBy(*DAY_KEY)
         .agg(
             F.expr("date IS NOT NULL AND any(is_air) AS air"),
@@ -144,3 +153,11 @@ def count_days_by_station(air_history: DataFrame, weather_history: DataFrame) ->
         F.expr("max(date) FILTER (WHERE air AND weather) AS last_joined"),
         F.expr("sum(unusable) AS unusable_docs"),
     )
+
+
+def _listed_dates(documents: DataFrame, block: str, defect: Column, date_of_time: Column) -> DataFrame:
+    """The `date` of every position. An unusable or empty document keeps one row without, so that it is counted."""
+    times = documents.withColumn("unusable", defect.isNotNull()).selectExpr(
+        "station_id", "unusable", f"explode_outer(if(unusable, NULL, {block}.time)) AS time"
+    )
+    return times.select("station_id", "unusable", date_of_time.alias("date"))

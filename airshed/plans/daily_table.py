@@ -10,10 +10,17 @@ from pyspark.sql import functions as F
 from airshed.functions.values import null_non_finite
 from airshed.operators.latest import first_per_key, latest_per_key
 from airshed.operators.versions import version_history
-from airshed.schemas import AIR_MEASURES, DAILY_DDL, DAILY_MEASURES, DAILY_MEASURES_DDL, DAILY_WEATHER, DAILY_WEATHER_FIELDS
+from airshed.schemas import (
+    AIR_MEASURES,
+    DAILY_DDL,
+    DAILY_MEASURES,
+    DAILY_MEASURES_DDL,
+    DAILY_WEATHER,
+    DAILY_WEATHER_FIELDS,
+    DAY_KEY,
+)
 from airshed.sinks.commits import AppendTable, KeyedTable
 from airshed.sources.documents import with_series_document
-from airshed.sources.history import DAY_KEY
 from airshed.sources.services import DAILY_SOURCES
 from airshed.workspace import materialize, run_together
 
@@ -22,7 +29,11 @@ _COMPACTED_DDL = (
 )
 _UNDATED_DDL = f"row_id bigint, station_id bigint, loaded_at timestamp, {DAILY_MEASURES_DDL}"
 _REJECTED_DDL = "reply_id bigint, station_id bigint, source string, date date, status int, reason string"
-_REPLY_FIELDS = {**dict(zip(AIR_MEASURES, AIR_MEASURES)), **{name: DAILY_WEATHER_FIELDS[name] for name in DAILY_WEATHER}}
+_REPLY_FIELDS = {name: DAILY_WEATHER_FIELDS.get(name, name) for name in DAILY_MEASURES}
+_REPLY_REJECTION = """
+    CASE WHEN status IS NULL OR status >= 400 THEN 'http_error'
+         WHEN document IS NULL THEN 'bad_json'
+         WHEN start_date IS NULL OR NOT document.daily.time <=> array(string(start_date)) THEN 'wrong_days' END"""
 
 
 def compact_loads(daily_warehouse: DataFrame, folder: str) -> DataFrame:
@@ -64,10 +75,7 @@ def parse_daily_replies(replies: DataFrame) -> DataFrame:
             "source",
             "start_date AS date",
             "status",
-            """CASE WHEN status IS NULL OR status >= 400 THEN 'http_error'
-                    WHEN document IS NULL THEN 'bad_json'
-                    WHEN start_date IS NULL OR NOT document.daily.time <=> array(string(start_date))
-                    THEN 'wrong_days' END AS reason""",
+            f"{_REPLY_REJECTION} AS reason",
             *(f"get(document.daily.{field}, 0) AS {name}" for name, field in _REPLY_FIELDS.items()),
         )
     )
@@ -93,7 +101,7 @@ def upsert_daily_replies(replies: DataFrame, folder: str) -> DataFrame:
     run_together(
         spark,
         lambda: table.commit(table.next_number(), changes),
-        lambda: rejected.commit(rejected.next_number(), parsed.where("reason IS NOT NULL")),
+        lambda: rejected.append(parsed.where("reason IS NOT NULL")),
     )
     return table.read()
 
@@ -113,7 +121,8 @@ def missing_ranges(stations: DataFrame, daily_warehouse: DataFrame, start: date,
     present = daily_warehouse.where(f"date BETWEEN {first} AND {last}").select(*DAY_KEY).distinct()
     # A date just past the end closes each station's last gap.
     dates = present.unionByName(stations.selectExpr("station_id", f"date_add({last}, 1) AS date"))
-    gaps = dates.withColumn("previous", F.lag("date").over(Window.partitionBy("station_id").orderBy("date"))).selectExpr(
+    previous = F.lag("date").over(Window.partitionBy("station_id").orderBy("date"))
+    gaps = dates.withColumn("previous", previous).selectExpr(
         "station_id", f"coalesce(date_add(previous, 1), {first}) AS start_date", "date_sub(date, 1) AS end_date"
     )
     known = gaps.where("start_date <= end_date").join(stations, "station_id", "left_semi")

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import logging
+import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.functions.times import in_utc, run_stamp
+from airshed.functions.times import in_utc, run_date, run_stamp
+from airshed.operators.frames import union_all
 from airshed.plans.daily_history import DailyHistory
 from airshed.plans.extract import Extractor
 from airshed.plans.snapshot import merge_air_and_weather
 from airshed.schemas import SNAPSHOT_TYPES
-from airshed.sinks.archive import read_archive
+from airshed.sinks.archive import as_raw_files, read_archive
 from airshed.sinks.commits import AppendTable
 from airshed.sinks.files import write_clean_records, write_run_report
 from airshed.sinks.warehouse import WarehouseTable
@@ -22,6 +25,7 @@ from airshed.sources.documents import side_by_side
 from airshed.sources.services import CURRENT_SOURCES, HISTORY_SOURCES
 from airshed.workspace import materialize, run_together
 
+logger = logging.getLogger(__name__)
 
 # The snapshot table of the scheduled runs. Each row names the replies and the run that it came from.
 _SNAPSHOT_TABLE = {
@@ -29,9 +33,18 @@ _SNAPSHOT_TABLE = {
     **SNAPSHOT_TYPES,
     "air_reply_id": "bigint",
     "weather_reply_id": "bigint",
-    "run_stamp": "string",
+    "run_id": "string",
     "run_date": "date",
 }
+_OUTCOME = """
+    CASE WHEN failure IS NULL THEN 'loaded'
+         WHEN startswith(failure, 'bad_time') THEN 'bad_time'
+         ELSE 'fetch_failed' END"""
+
+
+def count_outcomes(rows: DataFrame) -> dict[str, int]:
+    """How many rows have each of the few values of `outcome`."""
+    return dict(rows.groupBy("outcome").count().collect())
 
 
 def few_enough_failed(outcomes: Mapping[str, int], success: str, tolerated_share: float) -> bool:
@@ -55,24 +68,29 @@ class EtlRun:
 def run_etl(extractor: Extractor, run_time: datetime, table: WarehouseTable) -> EtlRun:
     """Fetch and archive current air and weather, merge them, write the clean dataset and append to `table`.
 
-    Only this run's documents are merged, so a failed fetch never loads an older snapshot. Every call appends; use
+    A station is `loaded`, or fails with `fetch_failed` or `bad_time`; `reports/etl_<stamp>` has the details. Only
+    this run's documents are merged, so a failed fetch never loads an older snapshot. Every call appends; use
     `catch_up` where a run may be repeated.
     """
-    spark, stamp = extractor.stations.sparkSession, run_stamp(run_time)
+    spark, folder, stamp = extractor.spark, extractor.folder, run_stamp(run_time)
     table.create(spark, _SNAPSHOT_TABLE, partition_by=["run_date"])
-    merged = materialize(_fetch_snapshots(extractor, run_time))
-    loaded = merged.where("outcome = 'loaded'")
-    report = merged.select("station_id", "outcome", "failure")
-    counts, *_ = run_together(
+    run_id = _new_run_id(run_time)
+    snapshots = materialize(_fetch_snapshots(extractor, run_time, run_id))
+    loaded = snapshots.where("outcome = 'loaded'")
+    outcomes, *_ = run_together(
         spark,
-        report.groupBy("outcome").count().collect,
-        lambda: write_clean_records(loaded.select("station_id", *SNAPSHOT_TYPES), extractor.folder, "merged", stamp),
-        lambda: write_run_report(report, extractor.folder, "etl", stamp),
+        lambda: count_outcomes(snapshots),
+        lambda: write_clean_records(loaded.select("station_id", *SNAPSHOT_TYPES), folder, "merged", stamp),
+        lambda: write_run_report(snapshots.select("station_id", "outcome", "failure"), folder, "etl", stamp),
     )
+    # The append is the one step that cannot be repeated safely, so it comes last.
     table.append(loaded.select(*_SNAPSHOT_TABLE))
-    stored = table.read(spark).where(f"run_date = DATE '{in_utc(run_time).date()}' AND run_stamp = '{stamp}'")
-    values = stored.selectExpr("station_id", "'loaded' AS outcome", *SNAPSHOT_TYPES).distinct()
-    return EtlRun(report.drop("failure").join(values, ["station_id", "outcome"], "left"), dict(counts))
+    logger.info("Run %s into %s: %s", run_id, table.name, outcomes)
+
+    stored = table.read(spark).where(f"run_date = DATE '{run_date(run_time)}' AND run_id = '{run_id}'")
+    stored = stored.selectExpr("station_id", "'loaded' AS outcome", *SNAPSHOT_TYPES)
+    failed = snapshots.where("outcome != 'loaded'").select("station_id", "outcome")
+    return EtlRun(union_all([stored, failed]), outcomes)
 
 
 def catch_up(
@@ -83,23 +101,26 @@ def catch_up(
 ) -> list[date]:
     """Carry out, in order, the daily runs that are not recorded as finished, and return their dates.
 
-    A run is recorded in `finished_runs` only after its rows are appended and `on_appended` has returned. If the
-    job stops in between, the next call repeats that run and appends only the stations that the table lacks.
+    A run is recorded in `finished_runs` only after its rows are appended and `on_appended` has returned. If the job
+    stops in between, the next call completes that run from the documents it had archived, and appends only the
+    stations that the table lacks.
     """
-    spark = extractor.stations.sparkSession
+    spark, extractor = extractor.spark, replace(extractor, reuse_finished=True)
     ledger = AppendTable(spark, f"{extractor.folder}/finished_runs", "run_date date, finished_at timestamp")
     table.create(spark, _SNAPSHOT_TABLE, partition_by=["run_date"])
     carried_out = []
     for run_time in sorted(map(in_utc, run_times)):
-        run_date = run_time.date()
-        if run_date.toordinal() in ledger.commit_numbers():
+        day = run_date(run_time)
+        if ledger.has_commit(day.toordinal()):
+            logger.info("The run of %s is finished already", day)
             continue
-        rows = _fetch_snapshots(extractor, run_time).where("outcome = 'loaded'")
-        present = table.read(spark).where(f"run_date = DATE '{run_date}'")
-        table.append(rows.join(present, "station_id", "left_anti").select(*_SNAPSHOT_TABLE))
-        on_appended(run_date)
-        ledger.commit(run_date.toordinal(), spark.sql(f"SELECT DATE '{run_date}' AS run_date, now() AS finished_at"))
-        carried_out.append(run_date)
+        loaded = _fetch_snapshots(extractor, run_time, _new_run_id(run_time)).where("outcome = 'loaded'")
+        present = table.read(spark).where(f"run_date = DATE '{day}'")
+        table.append(loaded.join(present, "station_id", "left_anti").select(*_SNAPSHOT_TABLE))
+        on_appended(day)
+        ledger.commit(day.toordinal(), spark.sql(f"SELECT DATE '{day}' AS run_date, now() AS finished_at"))
+        logger.info("Finished the run of %s", day)
+        carried_out.append(day)
     return carried_out
 
 
@@ -113,7 +134,7 @@ def run_backfill(
 ) -> None:
     """Fetch and archive the history from `start` to `end` or the run date, and append its days to `table`."""
     extractor.history(run_time, start, end, monthly)
-    load_archived_history(extractor.stations.sparkSession, extractor.folder, run_stamp(run_time), table)
+    load_archived_history(extractor.spark, extractor.folder, run_stamp(run_time), table)
 
 
 def load_archived_history(spark: SparkSession, folder: str, stamp: str, table: WarehouseTable) -> None:
@@ -122,35 +143,29 @@ def load_archived_history(spark: SparkSession, folder: str, stamp: str, table: W
     Stations whose archived documents are incomplete or malformed go to `reports/backfill_failures_<stamp>`. Those
     whose fetch failed are in the extraction's own report.
     """
-    pairs = _pair_up(read_archive(spark, folder, stamp), HISTORY_SOURCES)
-    result = DailyHistory.from_documents(pairs)
+    history = DailyHistory.from_documents(_pair_up(read_archive(spark, folder, stamp), HISTORY_SOURCES))
     run_together(
         spark,
-        lambda: table.append(result.joined()),
-        lambda: write_run_report(result.failures, folder, "backfill_failures", stamp),
+        lambda: table.append(history.joined()),
+        lambda: write_run_report(history.failures, folder, "backfill_failures", stamp),
     )
+    logger.info("Appended the backfill of %s to %s", stamp, table.name)
 
 
-def _pair_up(archived: DataFrame, sources: Sequence[str]) -> DataFrame:
-    """Put the documents of each station and range side by side. A request without one keeps its station."""
-    files = archived.where(F.col("source").isin(*sources)).selectExpr(
-        "station_id",
-        "start_date",
-        "if(payload IS NULL, NULL, source) AS source",
-        "object_key AS file_name",
-        "reply_id AS file_id",
-        "payload AS content",
-    )
-    return side_by_side(files, sources, keys=["station_id", "start_date"])
+def _new_run_id(run_time: datetime) -> str:
+    return f"{run_stamp(run_time)}_{uuid.uuid4().hex[:12]}"
+
+
+def _pair_up(requests: DataFrame, sources: Sequence[str]) -> DataFrame:
+    """Put the archived documents of each station and range side by side. A failed request only keeps its station."""
+    files = as_raw_files(requests.where(F.col("source").isin(*sources)))
+    documents = files.withColumn("source", F.expr("if(content IS NULL, NULL, source)"))
+    return side_by_side(documents, sources, keys=["station_id", "start_date"])
 
 
-def _fetch_snapshots(extractor: Extractor, run_time: datetime) -> DataFrame:
+def _fetch_snapshots(extractor: Extractor, run_time: datetime, run_id: str) -> DataFrame:
+    """One row per station: its `outcome`, its `failure`, and the columns of the snapshot table."""
     merged = merge_air_and_weather(_pair_up(extractor.current(run_time), CURRENT_SOURCES))
-    return merged.withColumnsRenamed({"air_id": "air_reply_id", "weather_id": "weather_reply_id"}).selectExpr(
-        "*",
-        """CASE WHEN failure IS NULL THEN 'loaded'
-                WHEN startswith(failure, 'bad_time') THEN 'bad_time'
-                ELSE 'fetch_failed' END AS outcome""",
-        f"'{run_stamp(run_time)}' AS run_stamp",
-        f"DATE '{in_utc(run_time).date()}' AS run_date",
+    return merged.withColumnsRenamed({"air_id": "air_reply_id", "weather_id": "weather_reply_id"}).withColumns(
+        {"outcome": F.expr(_OUTCOME), "run_id": F.lit(run_id), "run_date": F.lit(run_date(run_time))}
     )

@@ -106,7 +106,7 @@ def _request_plan(ranges: str, air: tuple[str, str], weather: tuple[str, str], t
             base, latitude, longitude, CAST(start_date AS TEXT), CAST(end_date AS TEXT), asked,
             replace(url_encode(coalesce(timezone, 'GMT')), '%20', '+')) AS url,
         {timeout} AS timeout_seconds
-    FROM stations, ({ranges}), (VALUES
+    FROM stations JOIN ({ranges}) USING (station_id), (VALUES
         ('{air[0]}', 'https://air.example/v1/air-quality', '{air[1]}'),
         ('{weather[0]}', 'https://archive.example/v1/archive', '{weather[1]}')) services(source, base, asked)
     WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180"""
@@ -182,7 +182,7 @@ answers AS (
 accepted AS (FROM answers WHERE is_accepted), {current_documents("accepted")}"""
 
 DAILY_REQUEST_PLAN_SQL = _request_plan(
-    "SELECT DATE '2025-04-07' AS start_date, DATE '2025-04-07' AS end_date",
+    "SELECT station_id, DATE '2025-04-07' AS start_date, DATE '2025-04-07' AS end_date FROM stations",
     ("daily_air", f"daily={_AIR_VARIABLES}"),
     (
         "daily_weather",
@@ -192,13 +192,16 @@ DAILY_REQUEST_PLAN_SQL = _request_plan(
 )
 
 BACKFILL_REQUEST_PLAN_SQL = _request_plan(
-    """SELECT CAST(min(day) AS DATE) AS start_date, CAST(max(day) AS DATE) AS end_date
-    FROM generate_series(DATE '2024-01-01', DATE '2025-04-08', INTERVAL 1 DAY) days(day)
-    GROUP BY year(day), month(day)""",
+    """SELECT station_id, CAST(min(day) AS DATE) AS start_date, CAST(max(day) AS DATE) AS end_date
+    FROM stations, generate_series(DATE '2024-01-01', DATE '2025-04-08', INTERVAL 1 DAY) days(day)
+    GROUP BY station_id, year(day), month(day)""",
     *_HISTORY_REQUESTS,
 )
 
-_BACKFILL = _request_plan("SELECT DATE '2024-01-01' AS start_date, DATE '2024-01-04' AS end_date", *_HISTORY_REQUESTS)
+_BACKFILL = _request_plan(
+    "SELECT station_id, DATE '2024-01-01' AS start_date, DATE '2024-01-04' AS end_date FROM stations",
+    *_HISTORY_REQUESTS,
+)
 SOURCE_AIR_DAILY_SQL = _answered(DAILY_REQUEST_PLAN_SQL, "daily_air")
 SOURCE_WEATHER_DAILY_SQL = _answered(DAILY_REQUEST_PLAN_SQL, "daily_weather")
 SOURCE_WEATHER_HISTORY_SQL = _answered(_BACKFILL, "history_weather")
@@ -254,7 +257,8 @@ FROM feed a JOIN weather w USING (station_id)"""
 
 DAILY_HISTORY_FROM_RAW_FILES_SQL = f"WITH {RAW_VIEWS} {_daily_history('newest_files')}"
 
-BACKFILL_TO_DAILY_TABLE_SQL = f"WITH {_answers('2024-01-01', '2024-01-04')} {_daily_history('(FROM answers WHERE is_accepted)')}"
+BACKFILL_TO_DAILY_TABLE_SQL = f"""WITH {_answers("2024-01-01", "2024-01-04")}
+{_daily_history("(FROM answers WHERE is_accepted)")}"""
 
 FULL_ETL_RUN_SQL = f"""WITH {_CURRENT_ANSWERS},
 fetched AS (
@@ -445,14 +449,24 @@ SELECT station_id, date, version, row_id, loads, loaded_at AS valid_from,
     lead(loaded_at) OVER (PARTITION BY station_id, date ORDER BY version) AS valid_to, {_DAILY}
 FROM counted WHERE starts"""
 
-BACKFILL_GAP_REQUESTS_SQL = """
-WITH absent AS (
+_ABSENT_DAYS = """
+absent AS (
     SELECT station_id, CAST(day AS DATE) AS date
     FROM stations, generate_series(DATE '2024-01-01', DATE '2025-04-07', INTERVAL 1 DAY) days(day)
-    EXCEPT SELECT station_id, date FROM daily_warehouse)
+    EXCEPT SELECT station_id, date FROM daily_warehouse),
+runs AS (
+    SELECT *, date - CAST(row_number() OVER (PARTITION BY station_id ORDER BY date) AS INT) AS run FROM absent)"""
+
+BACKFILL_GAP_REQUESTS_SQL = f"""WITH {_ABSENT_DAYS}
 SELECT station_id, min(date) AS start_date, max(date) AS end_date, CAST(count(*) AS INT) AS days
-FROM (SELECT *, date - CAST(row_number() OVER (PARTITION BY station_id ORDER BY date) AS INT) AS run FROM absent)
-GROUP BY station_id, run"""
+FROM runs GROUP BY station_id, run"""
+
+GAP_BACKFILL_PLAN_SQL = _request_plan(
+    f"""WITH {_ABSENT_DAYS}
+    SELECT station_id, min(date) AS start_date, max(date) AS end_date
+    FROM runs GROUP BY station_id, run, year(date), month(date)""",
+    *_HISTORY_REQUESTS,
+)
 
 DAILY_TABLE_PREVIEW_SQL = f"""WITH {DAILY_VIEWS}
 SELECT station_id,

@@ -1,24 +1,29 @@
-"""Extraction: plan the requests of a run, fetch them, and archive what was accepted."""
+"""Extraction: plan the requests of a run, fetch them, and archive what was accepted.
+
+Documents are archived before anything is made from them. Every later step reads the archive, so a lost executor or
+a repeated transform never sends a request again.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.sphere import is_placed
-from airshed.functions.times import format_stamp, in_utc, run_stamp
+from airshed.functions.times import format_stamp, run_date, run_stamp
 from airshed.operators.frames import shuffle_partitions, union_all
 from airshed.operators.latest import latest_per_key
-from airshed.sinks.archive import read_archive, write_archive
+from airshed.sinks.archive import read_archive, write_stamp, write_stamps
 from airshed.sinks.commits import AppendTable
-from airshed.sinks.files import write_run_report
+from airshed.sinks.files import has_run_report, report_path, write_run_report
 from airshed.sources import services
-from airshed.sources.replies import judge_replies
-from airshed.sources.services import DEFAULT_ENDPOINTS, Endpoints, Fetcher, build_requests
+from airshed.sources.replies import REQUEST_KEY, judge_replies
+from airshed.sources.services import DEFAULT_ENDPOINTS, REPLY_DDL, Endpoints, Fetcher, build_requests
 from airshed.workspace import materialize, run_together
 
 _OUTCOME = """
@@ -26,79 +31,86 @@ _OUTCOME = """
          WHEN verdict = 'bad_json' THEN 'bad_json'
          WHEN reply_id IS NULL AND status IS NULL AND error IS NULL THEN 'no_reply'
          ELSE 'http_error' END"""
+_REJECTED_COLUMNS = (*REQUEST_KEY, "url", "outcome", "reply_id", "status", "error", "payload")
+_REJECTED_DDL = (
+    f"station_id bigint, source string, start_date date, end_date date, url string, outcome string, {REPLY_DDL}"
+)
 
 
 def plan_requests(ranges: DataFrame, sources: Sequence[str], endpoints: Endpoints = DEFAULT_ENDPOINTS) -> DataFrame:
     """The requests that a run would send: one per source and range of every station that has a position."""
     placed = ranges.where(is_placed())
     requests = union_all(build_requests(placed, source, endpoints) for source in sources)
-    return requests.select("station_id", "source", "start_date", "end_date", "url", "timeout_seconds")
+    return requests.select(*REQUEST_KEY, "url", "timeout_seconds")
 
 
 @dataclass(frozen=True)
 class Extractor:
     """Runs extractions for all `stations` through `fetch` into the archive in `folder`.
 
-    Each run returns one row per request with its `outcome`: `archived`, `bad_json`, `http_error`, `no_reply`, or
-    `skipped` because the station's previous source failed. Archived rows carry their `object_key` and the
-    `payload` as read back, so that later steps never fetch again. The other requests are recorded under
-    `reports/rejected_<run>_<stamp>`. A second run in the same minute replaces the first.
+    Each run returns one row per request, with its `outcome`:
+
+    - `archived`: the row has the document's `object_key` and its `payload` as read back from the archive.
+    - `no_reply`, `http_error`, `bad_json`: the fetch failed.
+    - `skipped`: the station's previous source failed, so this one was not asked for.
+
+    Requests that were not archived are recorded in `reports/rejected_<run>_<stamp>`. A second run in the same minute
+    replaces the first, unless `reuse_finished` is set: then a run that was completed before is only read back.
     """
 
     stations: DataFrame
     fetch: Fetcher
     folder: str
     endpoints: Endpoints = DEFAULT_ENDPOINTS
+    reuse_finished: bool = False
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.stations.sparkSession
 
     def current(self, run_time: datetime) -> DataFrame:
         """Fetch current air, then current weather."""
-        today = in_utc(run_time).date()
+        today = run_date(run_time)
         ranges = services.whole_range(self.stations, today, today)
         return self._run("current", ranges, services.CURRENT_SOURCES, run_stamp(run_time))
 
     def previous_day(self, run_time: datetime) -> DataFrame:
         """Fetch the daily air, then the daily weather, of the day before the run."""
-        ranges = services.previous_day(self.stations, in_utc(run_time).date())
+        ranges = services.previous_day(self.stations, run_date(run_time))
         return self._run("daily", ranges, services.DAILY_SOURCES, run_stamp(run_time))
 
     def history(self, run_time: datetime, start: date, end: date | None = None, monthly: bool = False) -> DataFrame:
         """Fetch daily weather, then hourly air, from `start` to `end` or the run date; `monthly` in chunks."""
-        cut = services.monthly_ranges if monthly else services.whole_range
-        ranges = cut(self.stations, start, end or in_utc(run_time).date())
+        ranges = services.whole_range(self.stations, start, end or run_date(run_time))
+        if monthly:
+            ranges = services.by_month(ranges)
         return self._run("history", ranges, services.HISTORY_SOURCES, run_stamp(run_time))
 
     def _run(self, name: str, ranges: DataFrame, sources: Sequence[str], stamp: str) -> DataFrame:
-        spark = ranges.sparkSession
-        log = self._fetch_in_order(ranges, sources)
-        accepted = log.where("outcome = 'archived'").selectExpr("*", f"'{stamp}' AS stamp", "1L AS writes")
-        run_together(
-            spark,
-            lambda: write_archive(accepted, self.folder),
-            lambda: write_run_report(log.where("outcome != 'archived'"), self.folder, f"rejected_{name}", stamp),
-        )
-        # Joining on the outcome too keeps a failed request from picking up what an earlier run left.
-        request = ["station_id", "source", "start_date"]
-        stored = read_archive(spark, self.folder, stamp).selectExpr(
-            *request, "'archived' AS outcome", "object_key", "payload"
-        )
-        return log.drop("payload").join(stored.hint("merge"), [*request, "outcome"], "left")
-
-    def _fetch_in_order(self, ranges: DataFrame, sources: Sequence[str]) -> DataFrame:
-        parts = []
-        pending = ranges
+        report = f"rejected_{name}"
+        if not (self.reuse_finished and has_run_report(self.spark, self.folder, report, stamp)):
+            rejected = self._fetch_and_archive(ranges, sources, stamp)
+            # The report comes last, so it also marks the extraction as complete.
+            write_run_report(rejected, self.folder, report, stamp)
+        archived = read_archive(self.spark, self.folder, stamp).where(F.col("source").isin(*sources))
+        rejected = self.spark.read.schema(_REJECTED_DDL).parquet(report_path(self.folder, report, stamp))
+        requests = union_all([archived.withColumn("outcome", F.lit("archived")), rejected.drop("payload")])
+        return requests.select(*REQUEST_KEY, "outcome", "reply_id", "status", "error", "object_key", "payload")
+
+    def _fetch_and_archive(self, ranges: DataFrame, sources: Sequence[str], stamp: str) -> DataFrame:
+        """Fetch the sources in order, each only where the one before succeeded, and return the rejected requests."""
+        pending, writes, rejected = ranges, [], []
         for index, source in enumerate(sources):
             replies = judge_replies(self.fetch(build_requests(pending, source, self.endpoints)))
             answered = materialize(replies.withColumn("outcome", F.expr(_OUTCOME)))
-            failed = answered.where("outcome != 'archived'")
-            parts.append(answered)
-            parts.extend(
-                failed.selectExpr(*ranges.columns, f"'{later}' AS source", "'skipped' AS outcome")
-                for later in sources[index + 1 :]
-            )
-            pending = answered.where("outcome = 'archived'").select(*ranges.columns)
-        return union_all(parts).select(
-            "station_id", "source", "start_date", "end_date", "url", "outcome", "reply_id", "status", "error", "payload"
-        )
+            accepted, failed = answered.where("outcome = 'archived'"), answered.where("outcome != 'archived'")
+            writes.append(partial(write_stamp, accepted, self.folder, source, stamp))
+            rejected.append(failed)
+            for later in sources[index + 1 :]:
+                rejected.append(failed.selectExpr(*ranges.columns, f"'{later}' AS source", "'skipped' AS outcome"))
+            pending = accepted.select(*ranges.columns)
+        run_together(self.spark, *writes)
+        return union_all(rejected).select(*_REJECTED_COLUMNS)
 
 
 def archive_replies(replies: DataFrame, folder: str) -> DataFrame:
@@ -109,15 +121,14 @@ def archive_replies(replies: DataFrame, folder: str) -> DataFrame:
     """
     spark = replies.sparkSession
     judged = materialize(judge_replies(replies).withColumn("stamp", format_stamp("captured_at")))
-    slot = ["source", "stamp", "station_id"]
-    accepted = judged.where("verdict = 'accepted'").select(*slot, "start_date", "end_date", "reply_id", "payload")
-    survivors = latest_per_key(accepted, slot, ["reply_id"], F.expr("count(*) AS writes"))
+    key = ["source", "stamp", "station_id"]
+    survivors = latest_per_key(judged.where("verdict = 'accepted'"), key, ["reply_id"], F.expr("count(*) AS writes"))
     rejected = judged.where("verdict != 'accepted'")
     side_output = AppendTable(spark, f"{folder}/rejected_replies", rejected.schema.toNullable().toDDL())
     run_together(
         spark,
         # Ranges give a quiet minute one file and spread a busy one over many tasks.
-        lambda: write_archive(survivors.repartitionByRange(shuffle_partitions(spark), *slot), folder),
-        lambda: side_output.commit(side_output.next_number(), rejected),
+        lambda: write_stamps(survivors.repartitionByRange(shuffle_partitions(spark), *key), folder),
+        lambda: side_output.append(rejected),
     )
     return read_archive(spark, folder)

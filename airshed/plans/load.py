@@ -1,37 +1,24 @@
-"""Loading clean files into warehouse tables: strictly, or letting the tables follow the files' fields."""
+"""Loading clean files into a warehouse table whose columns are fixed. See `drift` for tables that widen."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.functions.times import parse_record_time
-from airshed.operators.frames import union_all
 from airshed.schemas import SNAPSHOT_TYPES
 from airshed.sinks.commits import AppendTable
-from airshed.sinks.warehouse import WarehouseTable, quoted
-from airshed.sources.clean_records import RECORD_DDL, snapshot_records, split_records, with_fields, without_sound_text
+from airshed.sinks.warehouse import WarehouseTable
+from airshed.sources.clean_records import RECORD_DDL, snapshot_records, split_records, without_sound_text
 from airshed.sources.folders import read_json_lines
 from airshed.workspace import materialize, run_together
 
-MAX_COLUMNS = 10_000
-ORIGIN_COLUMN = "__origin__"
-_ORIGIN_TYPE = "struct<station_id: bigint, file_id: bigint, record_no: int>"
-
-# The kinds of JSON value that each column type holds without loss, narrowest first. A string holds any.
-_HOLDS = {
-    "bigint": {"bigint"},
-    "double": {"bigint", "double"},
-    "boolean": {"boolean"},
-    "timestamp": {"timestamp"},
-}
-
 
 def append_snapshots(files: DataFrame, table: WarehouseTable, folder: str) -> None:
-    """Append every record that fits the snapshot table, repeats included; add the others to `quarantine`."""
+    """Append every record that fits the snapshot table, repeats included.
+
+    The others are added to `quarantine` with their text and their `problem`: `unreadable_file`, `not_an_object`,
+    `unknown_field`, `bad_timestamp` or `wrong_type`.
+    """
     unknown_fields = F.array_size(F.array_except("field_names", F.lit(list(SNAPSHOT_TYPES))))
     misfit = (
         F.when(unknown_fields > 0, "unknown_field")
@@ -41,23 +28,17 @@ def append_snapshots(files: DataFrame, table: WarehouseTable, folder: str) -> No
     judged = snapshot_records(files).withColumn("problem", F.coalesce("problem", misfit))
     records = materialize(without_sound_text(judged.drop("field_names")))
     accepted = records.where("problem IS NULL").select("file_id", "record_no", "station_id", *SNAPSHOT_TYPES)
-    run_together(files.sparkSession, lambda: table.append(accepted), lambda: _quarantine(records, folder))
+    run_together(files.sparkSession, lambda: table.append(accepted), lambda: quarantine_records(records, folder))
 
 
-def detect_schema(files: DataFrame) -> DataFrame:
-    """The type that each top-level field would get, and how many records and files have it."""
-    values = _field_values(with_fields(split_records(files)), "file_id")
-    per_file = values.groupBy("field", "file_id", "kind").count()
-    fields = per_file.groupBy("field").agg(
-        F.expr("sort_array(collect_set(kind)) AS kinds"),
-        F.expr("sum(count) AS records"),
-        F.expr("sum(if(kind IS NULL, count, 0)) AS nulls"),
-        F.expr("count(DISTINCT file_id) AS files"),
-    )
-    data_type = """CASE WHEN kinds = array('bigint', 'double') THEN 'double'
-                        WHEN size(kinds) = 1 AND kinds != array('timestamp') THEN get(kinds, 0)
-                        ELSE 'string' END AS data_type"""
-    return fields.selectExpr("field", data_type, "records", "nulls", "files")
+def append_json_lines(spark: SparkSession, path: str, table: WarehouseTable) -> None:
+    """Append a dataset of JSON lines, such as a job's clean output, to `table`; a broken line loads nothing.
+
+    A new table gets the schema that is detected in the lines. After that the table's own schema is used, so that a
+    measure which happens to be null or whole throughout one dataset keeps its type.
+    """
+    schema = table.read(spark).schema if table.exists(spark) else None
+    table.append(read_json_lines(spark, path, schema))
 
 
 def stage_as_json_lines(files: DataFrame, folder: str) -> DataFrame:
@@ -67,95 +48,13 @@ def stage_as_json_lines(files: DataFrame, folder: str) -> DataFrame:
     """
     spark, path = files.sparkSession, f"{folder}/json_lines"
     records = materialize(split_records(files))
-    # Line breaks can only be white space in sound JSON.
+    # In sound JSON a line break can only be white space.
     lines = records.where("problem IS NULL").selectExpr(r"translate(record, '\r\n', '')")
-    run_together(spark, lambda: lines.write.text(path), lambda: _quarantine(records, folder))
+    run_together(spark, lambda: lines.write.text(path), lambda: quarantine_records(records, folder))
     return read_json_lines(spark, path)
 
 
-def load_with_new_fields(files: DataFrame, tables: Mapping[str, WarehouseTable], folder: str) -> None:
-    """Append records to `tables["feed"]` if they have a `city`, else to `tables["snapshot"]`, widening both.
-
-    Names are lower-cased. A new column gets the narrowest type that holds all its values. Stored files are never
-    rewritten: a value that an existing column cannot hold is kept as text in `<name>__text`. Each row's station,
-    file and position are in `ORIGIN_COLUMN`. Records that are no JSON objects are added to `quarantine`.
-    """
-    shape = F.expr("if(map_contains_key(fields, 'city'), 'feed', 'snapshot')")
-    fielded = with_fields(split_records(files), fold_case=True).withColumn("shape", shape)
-    records = materialize(without_sound_text(fielded))
-    seen = _field_values(records, "shape").distinct().groupBy("shape", "field").agg(F.collect_set("kind"))
-    found = seen.orderBy("field").limit(MAX_COLUMNS + 1).collect()
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The files have more than {MAX_COLUMNS} different fields; nothing was loaded.")
-    loads = (
-        partial(
-            _widen_and_append,
-            records.where(f"problem IS NULL AND shape = '{name}'"),
-            {field: set(kinds) for table, field, kinds in found if table == name},
-            tables[name],
-        )
-        for name in ("snapshot", "feed")
-    )
-    run_together(files.sparkSession, *loads, lambda: _quarantine(records, folder))
-
-
-def describe_tables(spark: SparkSession, tables: Mapping[str, WarehouseTable]) -> DataFrame:
-    """One row per stored column: whether drift added it, its type, and how many rows fill it."""
-
-    def describe(name: str, stored: DataFrame) -> DataFrame:
-        names, types = (list(part) for part in zip(*stored.dtypes))
-        filled = ", ".join(f"count({quoted(column)})" for column in names)
-        counts = stored.selectExpr("count(*) AS row_count", f"array({filled}) AS filled")
-        columns = counts.withColumns({"column_name": F.lit(names), "data_type": F.lit(types)}).selectExpr(
-            "row_count", "inline(arrays_zip(column_name, data_type, filled))"
-        )
-        return columns.withColumns({"table_name": F.lit(name), "added": ~F.col("column_name").isin(*SNAPSHOT_TYPES)})
-
-    described = union_all(describe(name, table.read(spark).drop(ORIGIN_COLUMN)) for name, table in tables.items())
-    return described.select("table_name", "column_name", "added", "data_type", "row_count", "filled")
-
-
-def _quarantine(records: DataFrame, folder: str) -> None:
+def quarantine_records(records: DataFrame, folder: str) -> None:
+    """Add the records that have a `problem` to the table `quarantine`."""
     quarantine = AppendTable(records.sparkSession, f"{folder}/quarantine", RECORD_DDL)
-    quarantine.commit(quarantine.next_number(), records.where("problem IS NOT NULL"))
-
-
-def _kind_of(value: Column) -> Column:
-    """`bigint`, `double`, `boolean`, `timestamp`, `string`, `struct` or `array`; null for a JSON null."""
-    names = F.expr(
-        "map('BIG', 'bigint', 'DEC', 'double', 'DOU', 'double', 'BOO', 'boolean', 'STR', 'string', "
-        "'OBJ', 'struct', 'ARR', 'array')"
-    )
-    kind = F.try_element_at(names, F.substring(F.schema_of_variant(value), 1, 3))
-    is_time = (kind == "string") & parse_record_time(value.try_cast("string")).isNotNull()
-    return F.when(is_time, "timestamp").otherwise(kind)
-
-
-def _field_values(records: DataFrame, by: str) -> DataFrame:
-    entries = records.selectExpr(by, "explode(fields) AS (field, value)")
-    return entries.select(by, "field", _kind_of(F.col("value")).alias("kind"))
-
-
-def _narrowest_type(kinds: set[str]) -> str:
-    return next((name for name, held in _HOLDS.items() if kinds and kinds <= held), "string")
-
-
-def _widen_and_append(records: DataFrame, kinds: Mapping[str, set[str]], table: WarehouseTable) -> None:
-    spark = records.sparkSession
-    standard = {name: _narrowest_type({kind, *kinds.get(name, ())}) for name, kind in SNAPSHOT_TYPES.items()}
-    table.create(spark, {ORIGIN_COLUMN: _ORIGIN_TYPE, **standard})
-    stored = dict(table.read(spark).dtypes)
-    columns = {ORIGIN_COLUMN: F.struct("station_id", "file_id", "record_no")}
-    for name, found in kinds.items():
-        data_type = stored.get(name) or _narrowest_type(found)
-        value = F.try_element_at("fields", F.lit(name))
-        held = _HOLDS.get(data_type, set())
-        if data_type == "string" or found <= held:
-            columns[name] = value.try_cast(data_type)
-        else:
-            fits = _kind_of(value).isin(*held)
-            columns[name] = F.when(fits, value.try_cast(data_type))
-            columns[f"{name}__text"] = F.when(~fits, value.try_cast("string"))
-    rows = records.select(*(column.alias(name) for name, column in columns.items()))
-    table.widen(spark, dict(rows.dtypes))
-    table.append(rows)
+    quarantine.append(records.where("problem IS NOT NULL"))

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.times import run_stamp
-from airshed.schemas import DAILY_DDL, DAILY_MEASURES
+from airshed.schemas import DAILY_DDL, DAILY_MEASURES, DAY_KEY
 from airshed.sinks.files import read_clean_records, write_clean_records, write_output
 from airshed.workspace import materialize
 
-_COLUMNS = ["station_id", "date", *DAILY_MEASURES]
+_COLUMNS = [*DAY_KEY, *DAILY_MEASURES]
 
 
 def export_json(days: DataFrame, run_time: datetime, dataset: str, folder: str) -> DataFrame:

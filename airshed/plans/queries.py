@@ -13,7 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.json_text import parse_json
-from airshed.plans import daily_history, daily_table, etl, load, publish, raw_zone, readings, snapshot, weather_match
+from airshed.functions.times import day_before, run_date
+from airshed.operators.frames import spread
+from airshed.plans import (
+    daily_history,
+    daily_table,
+    drift,
+    etl,
+    load,
+    publish,
+    raw_zone,
+    readings,
+    snapshot,
+    weather_match,
+)
 from airshed.plans.extract import Extractor, archive_replies, plan_requests
 from airshed.schemas import DAILY_WEATHER_FIELDS
 from airshed.sinks.files import write_output
@@ -22,38 +35,73 @@ from airshed.sources import feed, history, services
 from airshed.sources.daily import read_station_days, station_days
 from airshed.sources.documents import source_files
 from airshed.sources.live import LiveServices
-from airshed.sources.replies import REQUEST_KEY, RecordedReplies, judge_replies
+from airshed.sources.replies import RecordedReplies, judge_replies
 from airshed.sources.services import BACKFILL_START, DEFAULT_ENDPOINTS, Endpoints, Fetcher
 from airshed.sources.tables import read_table, read_tables
 from airshed.workspace import new_run_folder
 
 RUN_TIME = datetime(2025, 4, 8, 6, tzinfo=UTC)
 BACKFILL_TIME = datetime(2024, 1, 4, 6, tzinfo=UTC)
-_DAY_BEFORE_RUN = RUN_TIME.date() - timedelta(days=1)
-
-# A request for current conditions has no range; the day of the run identifies it.
-_CURRENT_REQUEST_KEY = ("station_id", "source", "start_date")
 
 
 class _Stopped(Exception):
     """Ends a job on purpose, to rehearse its restart."""
 
 
-def _replaying(spark: SparkSession, data_dir: str, job: str, match_on: tuple[str, ...] = REQUEST_KEY) -> Extractor:
-    fetch = RecordedReplies(read_table(spark, data_dir, "api_replies"), match_on)
-    return Extractor(read_table(spark, data_dir, "stations"), fetch, new_run_folder(spark, job))
+def _replaying(spark: SparkSession, data_dir: str, job: str) -> Extractor:
+    stations, replies = read_tables(spark, data_dir, "stations", "api_replies")
+    return Extractor(stations, RecordedReplies(replies), new_run_folder(spark, job))
+
+
+def _replay_source(spark: SparkSession, data_dir: str, source: str, start: date, end: date) -> DataFrame:
+    stations, replies = read_tables(spark, data_dir, "stations", "api_replies")
+    requests = plan_requests(services.whole_range(stations, start, end), [source])
+    return judge_replies(RecordedReplies(replies)(requests))
+
+
+def _files_to_parse(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, table), "file_id")
+
+
+# Requests and replies
 
 
 def daily_request_plan(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """The addresses of yesterday's air and weather for every station."""
-    ranges = services.previous_day(read_table(spark, data_dir, "stations"), run_time.date())
+    """The addresses of yesterday's air and weather for every station.
+
+    Yesterday is the last complete day. Having the requests as a table lets one review or count them before anything
+    is sent. Stations without a real position get none.
+    """
+    ranges = services.previous_day(read_table(spark, data_dir, "stations"), run_date(run_time))
     return plan_requests(ranges, services.DAILY_SOURCES)
 
 
 def backfill_request_plan(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """The addresses of every station's history up to the run date, month by month."""
-    ranges = services.monthly_ranges(read_table(spark, data_dir, "stations"), BACKFILL_START, run_time.date())
-    return plan_requests(ranges, services.HISTORY_SOURCES)
+    """The addresses of every station's history up to the run date, month by month.
+
+    One request for the whole range would return a document that grows for ever and is lost whole when it fails.
+    """
+    ranges = services.whole_range(read_table(spark, data_dir, "stations"), BACKFILL_START, run_date(run_time))
+    return plan_requests(services.by_month(ranges), services.HISTORY_SOURCES)
+
+
+def backfill_gap_requests(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """The date ranges up to yesterday that each station lacks in the daily table.
+
+    A backfill then need not fetch again what is loaded already. A day counts as present even if its values are null.
+    """
+    stations, loads = read_tables(spark, data_dir, "stations", "daily_warehouse")
+    return daily_table.missing_ranges(stations, loads, BACKFILL_START, day_before(run_time))
+
+
+def gap_backfill_plan(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """The addresses that fetch exactly the days missing from the daily table.
+
+    It is `backfill_request_plan` for a table that is partly loaded: each gap, cut at the ends of months, becomes one
+    request for air and one for weather.
+    """
+    gaps = backfill_gap_requests(spark, data_dir, run_time).join(read_table(spark, data_dir, "stations"), "station_id")
+    return plan_requests(services.by_month(gaps), services.HISTORY_SOURCES)
 
 
 def live_service_fetch(
@@ -65,53 +113,63 @@ def live_service_fetch(
 ) -> DataFrame:
     """Send the daily run's requests from the executors and store every reply or failure as a row.
 
-    The default endpoints are placeholders that answer nothing, so with them every row records a failure.
+    Requests time out, are retried, and run only a few at a time, so that neither a slow service stalls the job nor
+    the cluster floods the service. The default endpoints are placeholders that answer nothing, so with them every row
+    records a failure.
     """
-    ranges = services.previous_day(read_table(spark, data_dir, "stations"), run_time.date())
+    ranges = services.previous_day(read_table(spark, data_dir, "stations"), run_date(run_time))
     replies = (fetch or LiveServices())(plan_requests(ranges, services.DAILY_SOURCES, endpoints))
     return write_output(judge_replies(replies).drop("reply_id"), new_run_folder(spark, "live"), "replies")
 
 
-def _replay_source(spark: SparkSession, data_dir: str, source: str, start: date, end: date) -> DataFrame:
-    stations, replies = read_tables(spark, data_dir, "stations", "api_replies")
-    requests = plan_requests(services.whole_range(stations, start, end), [source])
-    return judge_replies(RecordedReplies(replies)(requests))
-
-
-def source_air_daily(spark: SparkSession, data_dir: str, day: date = _DAY_BEFORE_RUN) -> DataFrame:
-    """Every placed station's request for one day's air, with its answer."""
-    return _replay_source(spark, data_dir, "daily_air", day, day)
+def source_air_daily(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Every placed station's request for yesterday's air, with its answer and whether that is usable."""
+    return _replay_source(spark, data_dir, "daily_air", day_before(run_time), day_before(run_time))
 
 
-def source_weather_daily(spark: SparkSession, data_dir: str, day: date = _DAY_BEFORE_RUN) -> DataFrame:
-    """Every placed station's request for one day's weather, with its answer."""
-    return _replay_source(spark, data_dir, "daily_weather", day, day)
+def source_weather_daily(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Every placed station's request for yesterday's weather, with its answer and whether that is usable."""
+    return _replay_source(spark, data_dir, "daily_weather", day_before(run_time), day_before(run_time))
 
 
 def source_weather_history(spark: SparkSession, data_dir: str, run_time: datetime = BACKFILL_TIME) -> DataFrame:
     """Every placed station's request for its daily weather up to the run date, with its answer."""
-    return _replay_source(spark, data_dir, "history_weather", BACKFILL_START, run_time.date())
+    return _replay_source(spark, data_dir, "history_weather", BACKFILL_START, run_date(run_time))
 
 
 def source_air_history(spark: SparkSession, data_dir: str, run_time: datetime = BACKFILL_TIME) -> DataFrame:
     """Every placed station's request for its hourly air up to the run date, with its answer."""
-    return _replay_source(spark, data_dir, "history_air", BACKFILL_START, run_time.date())
+    return _replay_source(spark, data_dir, "history_air", BACKFILL_START, run_date(run_time))
 
 
 def filter_fetch_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every recorded reply with the verdict that admits it to the archive or keeps it out."""
+    """Every recorded reply with the verdict that admits it to the archive or keeps it out.
+
+    The status alone is not enough: services also send cut documents and HTML error pages under status 200.
+    """
     return judge_replies(read_table(spark, data_dir, "api_replies")).drop("payload")
 
 
+# Extraction and whole runs
+
+
 def extract_daily_archive(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Archive yesterday's air and weather for every station, and report each request."""
+    """Archive yesterday's air and weather for every station, and report each request.
+
+    A failure is a row with its `outcome`, so one station never stops the others; only its own weather is skipped if
+    its air fails. `payload_bytes` is measured on the archived copy.
+    """
     requests = _replaying(spark, data_dir, "extract-daily").previous_day(run_time)
     sized = requests.withColumn("payload_bytes", F.expr("bigint(octet_length(payload))"))
     return sized.select("station_id", "source", "outcome", "reply_id", "status", "object_key", "payload_bytes")
 
 
 def extract_history_archive(spark: SparkSession, data_dir: str, run_time: datetime = BACKFILL_TIME) -> DataFrame:
-    """Archive every station's weather and air history up to the run date, and report each request."""
+    """Archive every station's weather and air history up to the run date, and report each request.
+
+    Weather is fetched first; without it the much larger hourly air could not be joined, and is skipped. `time_steps`
+    counts the days or hours in the archived document, which shows short answers at a glance.
+    """
     requests = _replaying(spark, data_dir, "extract-history").history(run_time, BACKFILL_START)
     blocks = parse_json("payload", "hourly struct<time array<string>>, daily struct<time array<string>>")
     return requests.withColumn("blocks", blocks).selectExpr(
@@ -125,44 +183,39 @@ def extract_history_archive(spark: SparkSession, data_dir: str, run_time: dateti
 
 
 def raw_archive_all_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the raw archive from every recorded reply, and list it with checksums."""
+    """Rebuild the raw archive from every recorded reply, and list it with checksums.
+
+    Use it to restore a lost archive. The SHA-256 is taken from the stored payload, so it proves that a document came
+    through unchanged.
+    """
     archived = archive_replies(read_table(spark, data_dir, "api_replies"), new_run_folder(spark, "archive"))
     return archived.selectExpr(
         "station_id", "object_key", "source", "stamp", "reply_id", "writes", "sha2(payload, 256) AS sha256"
     )
 
 
-def snapshot_from_raw_files(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Each station's newest raw air document, merged with its newest weather."""
-    return snapshot.run_snapshot(read_table(spark, data_dir, "raw_files"), run_time, new_run_folder(spark, "snapshot"))
-
-
-def feed_snapshot_from_raw_files(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Each station's newest feed document, merged with its newest weather."""
-    files = read_table(spark, data_dir, "raw_files")
-    return snapshot.run_feed_snapshot(files, run_time, new_run_folder(spark, "feed-snapshot"))
-
-
-def daily_history_from_raw_files(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Each station's mean pollution and weather per day, from its newest history files."""
-    files = read_table(spark, data_dir, "raw_files")
-    return daily_history.run_daily_history(files, run_time, "historical", new_run_folder(spark, "history"))
-
-
 def full_etl_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """One scheduled run into a new table: every station's outcome and the row that it stored."""
-    extractor = _replaying(spark, data_dir, "etl", _CURRENT_REQUEST_KEY)
+    """One scheduled run into a new table: every station's outcome and the row that it stored.
+
+    This is the job for a scheduler: it fetches current air and weather, archives them, merges them into snapshots,
+    writes the clean dataset and appends to the warehouse. Failed stations have nulls in place of values.
+    """
+    extractor = _replaying(spark, data_dir, "etl")
     return etl.run_etl(extractor, run_time, WarehouseTable.fresh(extractor.folder, "snapshots")).stations
 
 
 def etl_catch_up_after_stop(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """A restart drill: catch up on three daily runs, stop the second after its append, and start again twice."""
-    extractor = _replaying(spark, data_dir, "catch-up", _CURRENT_REQUEST_KEY)
+    """A restart drill: catch up on three daily runs, stop the second after its append, and start again twice.
+
+    The stop comes at the worst moment, when rows are in the table but the run is not yet on record. The table that is
+    returned must still have one row per run and loaded station.
+    """
+    extractor = _replaying(spark, data_dir, "catch-up")
     table = WarehouseTable.fresh(extractor.folder, "snapshots")
     run_times = [run_time - timedelta(days=back) for back in (2, 1, 0)]
 
-    def stop_in_second_run(run_date: date) -> None:
-        if run_date == run_times[1].date():
+    def stop_in_second_run(appended: date) -> None:
+        if appended == run_date(run_times[1]):
             raise _Stopped
 
     with suppress(_Stopped):
@@ -175,104 +228,198 @@ def etl_catch_up_after_stop(spark: SparkSession, data_dir: str, run_time: dateti
 
 
 def backfill_to_daily_table(spark: SparkSession, data_dir: str, run_time: datetime = BACKFILL_TIME) -> DataFrame:
-    """The backfill from the services to a new daily table, which is returned."""
+    """The backfill from the services to a new daily table, which is returned.
+
+    It gives new stations a past: their history is fetched and archived, air is averaged by day, and the days that
+    also have weather are loaded.
+    """
     extractor = _replaying(spark, data_dir, "backfill")
     table = WarehouseTable.fresh(extractor.folder, "daily")
-    etl.run_backfill(extractor, run_time, BACKFILL_START, run_time.date(), table)
+    etl.run_backfill(extractor, run_time, BACKFILL_START, run_date(run_time), table)
     return table.read(spark)
 
 
+# From raw files to clean datasets
+
+
+def snapshot_from_raw_files(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Each station's newest raw air document, merged with its newest weather and written as clean JSON.
+
+    Weather more than six hours from the air says nothing about it and is left null. A station whose newest file is
+    missing or broken gives no row and is reported.
+    """
+    files = read_table(spark, data_dir, "raw_files")
+    return snapshot.run_snapshot(files, run_time, new_run_folder(spark, "snapshot"))
+
+
+def feed_snapshot_from_raw_files(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Each station's newest feed document, merged with its newest weather and written as clean JSON.
+
+    It is the snapshot for the second provider. Its pollutants are index points, not concentrations, so the two
+    datasets are kept apart.
+    """
+    files = read_table(spark, data_dir, "raw_files")
+    return snapshot.run_feed_snapshot(files, run_time, new_run_folder(spark, "feed-snapshot"))
+
+
+def daily_history_from_raw_files(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Each station's mean pollution and weather per day, from its newest history files, written as clean JSON.
+
+    Air comes by the hour and weather by the day; averaging air over the local day puts them in one row. Days that
+    only one side has are left out.
+    """
+    files = read_table(spark, data_dir, "raw_files")
+    return daily_history.run_daily_history(files, run_time, "historical", new_run_folder(spark, "history"))
+
+
+# Housekeeping of the raw zone
+
+
 def filter_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw files that belong to a source, with the source and stamp in their names."""
+    """The raw files that belong to a source, with the source and stamp in their names; notes and leftovers do not."""
     files = source_files(read_table(spark, data_dir, "raw_files")).drop("content")
     return raw_zone.with_source_and_stamp(files)
 
 
 def scan_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The envelope of every service document in the raw zone."""
-    return raw_zone.read_envelopes(read_table(spark, data_dir, "raw_files"))
+    """The envelope of every service document in the raw zone: the grid point and zone that it really describes."""
+    return raw_zone.read_envelopes(_files_to_parse(spark, data_dir, "raw_files"))
 
 
 def latest_file_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest raw file of each station and source."""
+    """The newest raw file of each station and source, which is the one that the transforms would read.
+
+    Newest goes by the stamp in the name. Modification times change when files are copied or touched, and are ignored.
+    """
     return raw_zone.catalogue(read_table(spark, data_dir, "raw_files"))
 
 
 def missing_or_stale_sources(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """The stations that lack a needed source or whose newest snapshot is more than a day old."""
+    """The stations that lack a needed source or whose newest air or weather file is more than a day old.
+
+    Run it before a transform: after a failed extraction the newest file is an old one, and would be loaded again.
+    """
     stations, files = read_tables(spark, data_dir, "stations", "raw_files")
     return raw_zone.find_source_problems(stations, files, run_time)
 
 
 def raw_document_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw file's verdict; broken files are quarantined."""
-    return raw_zone.validate_files(read_table(spark, data_dir, "raw_files"), new_run_folder(spark, "validation"))
+    """Every raw file's verdict: whether it has the shape and the times that its source should have.
+
+    Files that are not `ok` are copied to a quarantine with their content, for someone to look at.
+    """
+    return raw_zone.validate_files(_files_to_parse(spark, data_dir, "raw_files"), new_run_folder(spark, "validation"))
 
 
 def raw_zone_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack the raw files into bundles per source and day, and return the manifest."""
+    """Pack the raw files into bundles per source and day, and return the manifest.
+
+    A file per fetch soon costs more to list than to read. Each file can be restored exactly from its bundle, and the
+    manifest is counted from the bundles, so it can be checked before any original is removed.
+    """
     return raw_zone.pack_files(read_table(spark, data_dir, "raw_files"), new_run_folder(spark, "bundles"))
 
 
+# Typed tables and their joins
+
+
 def air_readings_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every current-air document as a typed row."""
+    """Every current-air document as a typed row, written as a table.
+
+    The service states local time. `timestamp` labels it UTC, as the snapshot table does, and `true_utc` is the real
+    moment, which is the one to use across time zones.
+    """
     return readings.write_air_table(read_table(spark, data_dir, "air_current"), new_run_folder(spark, "air"))
 
 
 def weather_readings_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current weather as one typed row per station and true observation time."""
-    return readings.write_weather_table(read_table(spark, data_dir, "weather_current"), new_run_folder(spark, "weather"))
+    """Current weather as one typed row per station and true observation time, written as a table.
+
+    Of several `polls` of one observation the last is kept whole, since it may be a correction.
+    """
+    polls = read_table(spark, data_dir, "weather_current")
+    return readings.write_weather_table(polls, new_run_folder(spark, "weather"))
 
 
 def feed_readings_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The station feed as one typed row per station and observation time."""
+    """The station feed as one typed row per station and observation time, written as a table.
+
+    Its nested readings become columns and stay in index points. Error replies and bad times are quarantined.
+    """
     return readings.write_feed_table(read_table(spark, data_dir, "station_feed"), new_run_folder(spark, "feed"))
 
 
 def feed_forecast_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forecasts inside the station feed as rows, with their lead time."""
+    """The forecasts inside the station feed as rows, so that they can be queried and scored.
+
+    `lead_days` counts from the local date of the poll to the day that is forecast.
+    """
     return feed.all_forecasts(read_table(spark, data_dir, "station_feed"))
 
 
 def air_hourly_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every position of every hourly air document as a row; unusable documents are reported."""
+    """Every position of every hourly air document as a row, overlaps and repeated hours included.
+
+    In a document whose arrays differ in length no value can be tied to its hour, so it is reported instead.
+    """
     documents = read_table(spark, data_dir, "air_history")
     write_output(history.unusable_air(documents), new_run_folder(spark, "air-hours"), "unusable_documents")
     return history.hourly_air(documents)
 
 
 def weather_daily_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every position of every daily weather document as a row; unusable documents are reported."""
+    """Every position of every daily weather document as a row, overlaps and repeated dates included.
+
+    In a document whose arrays differ in length no value can be tied to its day, so it is reported instead.
+    """
     documents = read_table(spark, data_dir, "weather_history")
     write_output(history.unusable_weather(documents), new_run_folder(spark, "weather-days"), "unusable_documents")
     return history.daily_weather(documents, list(DAILY_WEATHER_FIELDS))
 
 
 def air_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean air quality per station and local day, from the newest document that lists the day."""
+    """Mean air quality per station and local day, from the newest document that lists the day.
+
+    The service revises recent hours, so a day is never mixed from several fetches. `hours` shows how complete it is.
+    """
     return history.newest_air_days(read_table(spark, data_dir, "air_history"))
 
 
 def history_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each station's days have air, weather or both."""
+    """How many of each station's days have air, weather or both.
+
+    The daily table keeps only days with both, so this explains a history that is shorter than expected.
+    """
     air, weather = read_tables(spark, data_dir, "air_history", "weather_history")
     return daily_history.count_days_by_station(air, weather)
 
 
 def daily_history_all_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily air and weather table, rebuilt from all backfills and top-ups."""
+    """The daily air and weather table, rebuilt from all backfills and top-ups and written.
+
+    A station's newest document may cover only a week; using all of them keeps its whole past. Each row names the two
+    documents that it came from.
+    """
     air, weather = read_tables(spark, data_dir, "air_history", "weather_history")
     return daily_history.rebuild_daily_table(air, weather, new_run_folder(spark, "daily"))
 
 
 def hourly_air_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One hourly air table from fetched history and live polls, history winning."""
+    """One stored hourly air table from fetched history and live polls.
+
+    Polls are there first but history has the revised values, so history wins wherever it exists. The hour that
+    repeats when summer time ends keeps both its rows, told apart by `occurrence`.
+    """
     documents, polls = read_tables(spark, data_dir, "air_history", "air_current")
     return readings.merge_hourly_air(documents, polls, new_run_folder(spark, "hourly"))
 
 
 def nearest_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every air document with its station's weather nearest in time; bad times are reported."""
+    """Every air document with its station's weather nearest in time, within six hours.
+
+    The two feeds are not observed at the same moments, so equal times would rarely meet. Of two equally near readings
+    the earlier is taken. Documents with a bad time are left out and reported.
+    """
     air, weather = read_tables(spark, data_dir, "air_current", "weather_current")
     write_output(weather_match.polls_with_bad_times(air, weather), new_run_folder(spark, "nearest"), "bad_times")
     return weather_match.snapshots_of_all_polls(air, weather)
@@ -285,74 +432,109 @@ def sort_by_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_before_and_after(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every air document between two weather readings, with the temperature interpolated."""
+    """Every air document between the weather readings just before and just after it.
+
+    Where weather is polled only every few hours, the temperature on the straight line between the two is closer to
+    the truth than the nearer one alone. Each of them must be within six hours.
+    """
     air, weather = read_tables(spark, data_dir, "air_current", "weather_current")
     return weather_match.interpolate_temperature(air, weather)
 
 
+# Loading the warehouse
+
+
 def warehouse_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the waiting clean files into a new snapshot table, which is returned."""
+    """Load the waiting clean files into a new snapshot table, which is returned.
+
+    Records are checked one by one, so a bad one is quarantined without holding back its file. Nothing is
+    deduplicated; `file_id` and `record_no` trace every row to where it came from.
+    """
     folder = new_run_folder(spark, "load")
     table = WarehouseTable.fresh(folder, "snapshots")
-    load.append_snapshots(read_table(spark, data_dir, "clean_files"), table, folder)
+    load.append_snapshots(_files_to_parse(spark, data_dir, "clean_files"), table, folder)
     return table.read(spark)
 
 
 def scan_ndjson_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The waiting clean files, rewritten as JSON lines and read with a detected schema."""
-    return load.stage_as_json_lines(read_table(spark, data_dir, "clean_files"), new_run_folder(spark, "lines"))
+    """The waiting clean files, converted to the JSON lines that warehouse loaders take, as such a loader sees them."""
+    return load.stage_as_json_lines(_files_to_parse(spark, data_dir, "clean_files"), new_run_folder(spark, "lines"))
 
 
 def clean_schema_detect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields of the waiting clean files, with their detected types."""
-    return load.detect_schema(read_table(spark, data_dir, "clean_files"))
+    """The fields of the waiting clean files, with their detected types.
+
+    Look at it before a load: a field that few files have, or a measure that comes out as `string`, means that a
+    producer has changed.
+    """
+    return drift.detect_schema(_files_to_parse(spark, data_dir, "clean_files"))
 
 
 def warehouse_load_new_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the waiting clean files into two new tables that widen as needed, and describe their columns."""
+    """Load the waiting clean files into two new tables that widen as needed, and describe their columns.
+
+    Where the strict load would quarantine a record with a new field, this one adds a column and loses no value.
+    Records of the station feed get a table of their own, because their scale differs.
+    """
     folder = new_run_folder(spark, "drift")
-    tables = {shape: WarehouseTable.fresh(folder, shape) for shape in ("snapshot", "feed")}
-    load.load_with_new_fields(read_table(spark, data_dir, "clean_files"), tables, folder)
-    return load.describe_tables(spark, tables)
+    tables = {shape: WarehouseTable.fresh(folder, shape) for shape in drift.SHAPES}
+    drift.load_with_new_fields(_files_to_parse(spark, data_dir, "clean_files"), tables, folder)
+    return drift.describe_tables(spark, tables)
+
+
+# Upkeep and publication of the daily table
 
 
 def warehouse_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily table rewritten with one row per station and day."""
-    return daily_table.compact_loads(read_table(spark, data_dir, "daily_warehouse"), new_run_folder(spark, "compaction"))
+    """The daily table rewritten with one row per station and day.
+
+    Loads only append, so a day that was loaded again counts twice in any sum. The last row appended is kept, and
+    `copies` says how many there were.
+    """
+    loads = read_table(spark, data_dir, "daily_warehouse")
+    return daily_table.compact_loads(loads, new_run_folder(spark, "compaction"))
 
 
 def daily_increment_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A copy of the daily table with the days that the daily runs fetched merged in."""
+    """A stored copy of the daily table with the days that the daily runs fetched merged in.
+
+    This keeps the table current without a new backfill, and without the copies that appending leaves. `change` says
+    whether a day was `inserted`, `updated` or `kept`.
+    """
     folder = new_run_folder(spark, "upsert")
     daily_table.seed_daily_table(read_station_days(spark, data_dir), folder)
     return daily_table.upsert_daily_replies(read_table(spark, data_dir, "api_replies"), folder)
 
 
 def warehouse_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the daily table said about each day, and from when to when."""
+    """What the daily table said about each day, and from when to when, written as a table.
+
+    With it a figure that was published before a revision can be reproduced. Loads that changed nothing share a
+    version.
+    """
     versions = daily_table.day_versions(read_table(spark, data_dir, "daily_warehouse"))
     return write_output(versions, new_run_folder(spark, "versions"), "daily_versions")
 
 
-def backfill_gap_requests(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """The date ranges up to yesterday that each station lacks in the daily table."""
-    stations, loads = read_tables(spark, data_dir, "stations", "daily_warehouse")
-    return daily_table.missing_ranges(stations, loads, BACKFILL_START, run_time.date() - timedelta(days=1))
-
-
 def daily_table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first five rows of every station's daily history."""
+    """The first five rows of every station's daily history, as stored, for a quick look after a run."""
     return daily_table.preview(read_table(spark, data_dir, "daily_warehouse"))
 
 
 def clean_json_export(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """The daily table exported as clean JSON records and read back."""
+    """The daily table exported as JSON lines for tools without Parquet, and read back.
+
+    Every record has all keys in the same order, with `null` for what is missing. `record` is the line as written.
+    """
     days = read_station_days(spark, data_dir)
     return publish.export_json(days, run_time, "daily", new_run_folder(spark, "export"))
 
 
 def publish_monthly_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the daily table by month, refresh the latest month, and return the manifest."""
+    """Publish the daily table by month, refresh the latest month, and return the manifest.
+
+    Only the latest month still changes, so a daily refresh rewrites one folder and readers keep the others.
+    """
     destination = new_run_folder(spark, "publish")
     loads = read_table(spark, data_dir, "daily_warehouse")
     days = station_days(loads)

@@ -78,15 +78,15 @@ def find_source_problems(
 
 
 def judge_files(files: DataFrame) -> DataFrame:
-    """Add each file's `source` and `verdict`: `stray`, `bad_json`, `no_block`, `ragged`, `bad_time` or `ok`."""
-    parsed = with_document(files.withColumn("source", source_of("file_name", RAW_SOURCES)), "parsed", "content", _BLOCKS)
-    parsed = parsed.selectExpr(
-        "*",
-        "CASE source WHEN 'air' THEN parsed.current WHEN 'weather' THEN parsed.current_weather END AS point",
-        "CASE source WHEN 'feed' THEN parsed.data END AS feed",
-        "CASE source WHEN 'history_air' THEN parsed.hourly WHEN 'history_weather' THEN parsed.daily END AS series",
-    )
-    parsed = with_column_once(parsed, "times", F.expr("try_cast(try_element_at(series, 'time') AS ARRAY<STRING>)"))
+    """Add each file's `source` and its `verdict`, the first of these that applies.
+
+    - `stray`: its name belongs to no source.
+    - `bad_json`: it is not one JSON object.
+    - `no_block`: it lacks the object that holds its source's values.
+    - `ragged`: it is a history whose arrays do not line up with its times.
+    - `bad_time`: one of its times is not a real time in its source's form.
+    - `ok`.
+    """
     ragged = F.expr(
         "series IS NOT NULL AND (times IS NULL OR "
         "exists(map_values(series), found -> array_size(try_cast(found AS ARRAY<VARIANT>)) != size(times)))"
@@ -105,7 +105,19 @@ def judge_files(files: DataFrame) -> DataFrame:
         .when(bad_time, "bad_time")
         .otherwise("ok")
     )
-    return with_column_once(parsed, "verdict", verdict).select(*files.columns, "source", "verdict")
+    return with_column_once(_with_own_block(files), "verdict", verdict).select(*files.columns, "source", "verdict")
+
+
+def _with_own_block(files: DataFrame) -> DataFrame:
+    """Add the block that the file's `source` calls for, as `point`, `feed` or `series`, and a series' `times`."""
+    named = files.withColumn("source", source_of("file_name", RAW_SOURCES))
+    blocks = with_document(named, "parsed", "content", _BLOCKS).selectExpr(
+        "*",
+        "CASE source WHEN 'air' THEN parsed.current WHEN 'weather' THEN parsed.current_weather END AS point",
+        "CASE source WHEN 'feed' THEN parsed.data END AS feed",
+        "CASE source WHEN 'history_air' THEN parsed.hourly WHEN 'history_weather' THEN parsed.daily END AS series",
+    )
+    return with_column_once(blocks, "times", F.expr("try_cast(try_element_at(series, 'time') AS ARRAY<STRING>)"))
 
 
 def validate_files(files: DataFrame, folder: str) -> DataFrame:
@@ -130,7 +142,7 @@ def pack_files(files: DataFrame, folder: str) -> DataFrame:
     run_together(
         spark,
         lambda: writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(bundles),
-        lambda: unpacked.commit(unpacked.next_number(), named.where("day IS NULL")),
+        lambda: unpacked.append(named.where("day IS NULL")),
     )
     manifest = (
         spark.read.schema(packed.schema)
@@ -142,4 +154,4 @@ def pack_files(files: DataFrame, folder: str) -> DataFrame:
             F.expr("coalesce(sum(octet_length(content)), 0) AS content_bytes"),
         )
     )
-    return manifest.withColumn("location", F.concat(F.lit(bundles), F.expr("concat('/source=', source, '/day=', day)")))
+    return manifest.withColumn("location", F.concat(F.lit(f"{bundles}/source="), "source", F.lit("/day="), "day"))

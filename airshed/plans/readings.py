@@ -39,7 +39,8 @@ def write_weather_table(weather_current: DataFrame, folder: str) -> DataFrame:
     typed = readings(polls, "instant", F.expr(_POLLS)).select(
         "station_id", "instant", "local_time", "doc_id", *SNAPSHOT_WEATHER, "polls"
     )
-    rejected = polls.where("instant IS NULL").selectExpr("*", "if(local_time IS NULL, 'bad_time', 'bad_offset') AS reason")
+    reason = F.expr("if(local_time IS NULL, 'bad_time', 'bad_offset')")
+    rejected = polls.where("instant IS NULL").withColumn("reason", reason)
     return write_outputs(folder, weather_readings=typed, quarantine=rejected)["weather_readings"]
 
 
@@ -49,7 +50,8 @@ def write_feed_table(station_feed: DataFrame, folder: str) -> DataFrame:
     typed = readings(polls, "instant", F.expr(_POLLS)).selectExpr(
         "station_id", "instant AS timestamp", "doc_id", "polls", "city", "dominant_pollutant", "aqi", *FEED_POLLUTANTS
     )
-    rejected = polls.where("instant IS NULL").selectExpr("*", "if(status = 'ok', 'bad_time', 'error_reply') AS reason")
+    reason = F.expr("if(status = 'ok', 'bad_time', 'error_reply')")
+    rejected = polls.where("instant IS NULL").withColumn("reason", reason)
     return write_outputs(folder, feed_readings=typed, quarantine=rejected)["feed_readings"]
 
 
@@ -76,25 +78,23 @@ def merge_hourly_air(air_history: DataFrame, air_current: DataFrame, folder: str
         "station_id", "local_time AS time", "'poll' AS origin", "doc_id", "utc_offset_seconds AS slot", *AIR_MEASURES
     )
     changes = _choose_hours(fetched.unionByName(_last_per_slot(polled)))
-    problems = union_all(
-        [
-            unusable_air(air_history),
-            hours.where("time IS NULL").selectExpr(
-                "'history_air' AS source", "doc_id", "station_id", "pos", "'bad_time' AS defect"
-            ),
-            polls.where("local_time IS NULL").selectExpr("'air' AS source", "doc_id", "station_id", "'bad_time' AS defect"),
-        ]
-    )
     table = hourly_table(spark, folder)
-    log = AppendTable(spark, f"{folder}/hourly_problems", _HOURLY_PROBLEMS_DDL)
+    problems = AppendTable(spark, f"{folder}/hourly_problems", _HOURLY_PROBLEMS_DDL)
     run_together(
         spark,
         lambda: table.merge(table.next_number(), changes, lambda met: _choose_hours(_last_per_slot(met)), on=_HOUR),
-        lambda: log.commit(log.next_number(), problems),
+        lambda: problems.append(_hourly_problems(air_history, air_current)),
     )
     return table.read().drop("slot")
 
 
+def _hourly_problems(air_history: DataFrame, air_current: DataFrame) -> DataFrame:
+    bad_time = ("doc_id", "station_id", "'bad_time' AS defect")
+    hours = hourly_air(air_history, []).where("time IS NULL").selectExpr("'history_air' AS source", "pos", *bad_time)
+    polls = air_polls(air_current, []).where("local_time IS NULL").selectExpr("'air' AS source", *bad_time)
+    return union_all([unusable_air(air_history), hours, polls])
+
+
 def _last_per_slot(candidates: DataFrame) -> DataFrame:
     return latest_per_key(candidates, [*_HOUR, "origin", "slot"], ["doc_id"])
 

@@ -94,6 +94,7 @@ def _with_weather(pairs: DataFrame) -> DataFrame:
 
 
 def _failure(source: str, own_checks: str = "") -> Column:
+    """The first thing that is wrong with a station's document of `source` or with its weather; else null."""
     return F.expr(
         f"""CASE WHEN {source} IS NULL THEN 'missing_{source}'
                  WHEN weather IS NULL THEN 'missing_weather'
@@ -106,6 +107,7 @@ def _failure(source: str, own_checks: str = "") -> Column:
 
 
 def _weather_if_close(offset_seconds: str) -> list[Column]:
+    """The weather columns, null unless `weather_time` less the offset is within the tolerance of `timestamp`."""
     gap = f"abs(unix_seconds(weather_time) - double({offset_seconds}) - unix_seconds(timestamp))"
-    close = f"{gap} <= {WEATHER_TOLERANCE.total_seconds()}"
-    return [F.expr(f"if({close}, weather_document.current_weather.{name}, NULL) AS {name}") for name in SNAPSHOT_WEATHER]
+    weather = F.expr(f"if({gap} <= {WEATHER_TOLERANCE.total_seconds()}, weather_document.current_weather, NULL)")
+    return [weather[name].alias(name) for name in SNAPSHOT_WEATHER]

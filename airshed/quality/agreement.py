@@ -7,14 +7,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.functions.times import utc_date
 from airshed.functions.values import correlation, means, per_pollutant
 from airshed.operators.asof import asof_join
+from airshed.operators.frames import join_per_group
 from airshed.operators.latest import latest_per_key
 from airshed.operators.ranks import cumulative_counts, mean_rank
-from airshed.schemas import PARTICULATES, POLLUTANTS
+from airshed.schemas import DAY_KEY, PARTICULATES, POLLUTANTS
 from airshed.sources.daily import station_days
 from airshed.sources.feed import feed_readings, unnest_forecasts
-from airshed.sources.history import DAY_KEY, newest_air_days, newest_air_hours
+from airshed.sources.history import hourly_air, newest_air_days, newest_air_hours
 from airshed.sources.polls import air_polls, air_readings, readings
 from airshed.workspace import materialize
 
@@ -42,6 +44,30 @@ def polls_against_history(air_current: DataFrame, air_history: DataFrame) -> Dat
     )
 
 
+def revisions_by_age(air_history: DataFrame) -> DataFrame:
+    """Per pollutant and `age_days`, the hourly values that were fetched again, and how the newest fetch differs.
+
+    The age runs from the hour's local date to the UTC date on which the earlier document was captured.
+    """
+    hour = ["station_id", "time"]
+    fetches = hourly_air(air_history, POLLUTANTS, keep=["captured_at"])
+    newest = newest_air_hours(air_history, POLLUTANTS).select(*hour, F.struct("doc_id", *POLLUTANTS).alias("newest"))
+    age = F.date_diff(utc_date("captured_at"), F.expr("CAST(time AS DATE)"))
+    return (
+        join_per_group(fetches, newest, hour)
+        .where("doc_id < newest.doc_id")
+        .select(age.alias("age_days"), per_pollutant(POLLUTANTS, change="abs(newest.{0} - {0})"))
+        .where("change IS NOT NULL")
+        .groupBy("pollutant", "age_days")
+        .agg(
+            F.expr("count(*) AS refetched"),
+            F.expr("count_if(change > 0) AS revised"),
+            F.expr("avg(change) AS mean_change"),
+            F.expr("max(change) AS max_change"),
+        )
+    )
+
+
 def feed_against_air(
     station_feed: DataFrame, air_current: DataFrame, tolerance: timedelta = timedelta(hours=6)
 ) -> DataFrame:
@@ -76,7 +102,11 @@ def forecast_errors(station_feed: DataFrame) -> DataFrame:
     days = (
         feed_readings(station_feed, ["date", "forecasts", *FORECAST_VARIABLES])
         .groupBy(*DAY_KEY)
-        .agg(F.expr("max(doc_id) AS doc_id"), F.expr("max_by(forecasts, doc_id) AS forecasts"), *means(FORECAST_VARIABLES))
+        .agg(
+            F.expr("max(doc_id) AS doc_id"),
+            F.expr("max_by(forecasts, doc_id) AS forecasts"),
+            *means(FORECAST_VARIABLES),
+        )
     )
     observed = days.select(*DAY_KEY, per_pollutant(FORECAST_VARIABLES, observed="{}")).where("observed IS NOT NULL")
     observed = observed.withColumnsRenamed({"date": "day", "pollutant": "variable"})
@@ -96,7 +126,7 @@ def forecast_errors(station_feed: DataFrame) -> DataFrame:
 
 def reconcile_daily_table(air_history: DataFrame, daily_warehouse: DataFrame, tolerance: float = 1.0) -> DataFrame:
     """Daily particulate means recomputed from the documents, and whether the stored day `agrees` or `differs`."""
-    stored = station_days(daily_warehouse, PARTICULATES).selectExpr(*DAY_KEY, f"struct({', '.join(PARTICULATES)}) AS loaded")
+    stored = station_days(daily_warehouse, PARTICULATES).select(*DAY_KEY, F.struct(*PARTICULATES).alias("loaded"))
     compared = (
         newest_air_days(air_history, PARTICULATES)
         .join(stored.hint("merge"), DAY_KEY, "left")

@@ -1,6 +1,6 @@
 """What the quality checks return, stated in DuckDB SQL for the tests."""
 
-from airshed.schemas import PARTICULATES
+from airshed.schemas import AIR_MEASURES, PARTICULATES
 from airshed.sources.expected_sql import (
     AIR_HISTORY_VIEWS,
     AIR_VIEWS,
@@ -10,6 +10,7 @@ from airshed.sources.expected_sql import (
     by_pollutant,
     last_of,
     nearest_in_time,
+    utc,
 )
 
 _ENVELOPES = """
@@ -99,7 +100,9 @@ FROM {by_pollutant("local_air")} p JOIN {by_pollutant("fetched")} h USING (stati
 WHERE p.local_time = h.time AND p.value IS NOT NULL AND h.value IS NOT NULL GROUP BY ALL"""
 
 FEED_AIR_AGREEMENT_SQL = f"""WITH {AIR_VIEWS}, {FEED_VIEWS},
-matches AS (SELECT a.station_id, a.pm25 AS x, w.pm2_5 AS y {nearest_in_time("feed_readings", "air_readings", "instant")}),
+matches AS (
+    SELECT a.station_id, a.pm25 AS x, w.pm2_5 AS y
+    {nearest_in_time("feed_readings", "air_readings", "instant")}),
 ranked AS (
     SELECT station_id,
         rank() OVER (PARTITION BY station_id ORDER BY x) + count(*) OVER (PARTITION BY station_id, x) / 2 AS rank_x,
@@ -130,3 +133,24 @@ SELECT station_id, date, pollutant, a.value AS recomputed, d.value AS stored,
         ELSE 'differs' END AS verdict
 FROM {by_pollutant("air_days", PARTICULATES)} a
 LEFT JOIN {by_pollutant("station_days", PARTICULATES)} d USING (station_id, date, pollutant)"""
+
+IMPLAUSIBLE_DAILY_VALUES_SQL = f"""WITH {DAILY_VIEWS}
+SELECT station_id, date, row_id, 'negative_' || pollutant AS rule, -value AS excess
+FROM {by_pollutant("station_days", [*AIR_MEASURES, "precipitation"])} WHERE value < 0
+UNION ALL
+SELECT station_id, date, row_id, 'pm2_5_above_pm10', pm2_5 - pm10 FROM station_days WHERE pm2_5 > pm10
+UNION ALL
+SELECT station_id, date, row_id, 'temp_min_above_temp_max', temp_min - temp_max
+FROM station_days WHERE temp_min > temp_max"""
+
+HISTORY_REVISIONS_BY_AGE_SQL = f"""WITH {AIR_HISTORY_VIEWS},
+fetched AS (FROM {by_pollutant("air_hours")}),
+newest AS (FROM fetched {last_of("station_id, time, pollutant", "doc_id DESC, pos DESC")}),
+changes AS (
+    SELECT pollutant, CAST(CAST({utc("captured_at")} AS DATE) - CAST(time AS DATE) AS INT) AS age_days,
+        abs(n.value - f.value) AS change
+    FROM fetched f JOIN newest n USING (station_id, time, pollutant) JOIN air_history d ON d.doc_id = f.doc_id
+    WHERE f.doc_id != n.doc_id AND change IS NOT NULL)
+SELECT pollutant, age_days, count(*) AS refetched, count(*) FILTER (change != 0) AS revised,
+    avg(change) AS mean_change, max(change) AS max_change
+FROM changes GROUP BY ALL"""

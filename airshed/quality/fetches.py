@@ -23,8 +23,8 @@ def unanswered_requests(replies: DataFrame) -> DataFrame:
     """The requests that never got an accepted reply, each with its last attempt and why that failed."""
     attempts = judge_replies(replies).selectExpr(*REQUEST_KEY, "reply_id", "captured_at", "status", "verdict AS reason")
     totals = F.expr("count(*) AS attempts"), F.expr("any(reason = 'accepted') AS answered")
-    requests = latest_per_key(attempts, REQUEST_KEY, ["reply_id"], *totals)
-    return requests.where("NOT answered").select("reply_id", *REQUEST_KEY, "attempts", "captured_at", "status", "reason")
+    unanswered = latest_per_key(attempts, REQUEST_KEY, ["reply_id"], *totals).where("NOT answered")
+    return unanswered.select("reply_id", *REQUEST_KEY, "attempts", "captured_at", "status", "reason")
 
 
 def reliability_by_day(replies: DataFrame) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.quality import agreement, fetches, registry, sensors
+from airshed.quality import agreement, fetches, plausibility, registry, sensors
 from airshed.schemas import PARTICULATES, POLLUTANTS
+from airshed.sources.daily import read_station_days
 from airshed.sources.polls import air_readings, station_hours
 from airshed.sources.tables import read_table, read_tables
 
@@ -15,65 +16,126 @@ def _envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failed_request_retry_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requests that never got a usable answer."""
+    """The requests that never got a usable answer, to be fetched again.
+
+    Each row has the last attempt and the `reason` it failed: a timeout or a rate limit is worth a retry, a client
+    error needs the request fixed first.
+    """
     return fetches.unanswered_requests(read_table(spark, data_dir, "api_replies"))
 
 
 def fetch_reliability_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the remote services answered, per source and day."""
+    """How the remote services answered, per source and UTC day.
+
+    The `attempts` by kind of failure show the service's health; `answered` against `requests` shows what retries
+    could not make good.
+    """
     return fetches.reliability_by_day(read_table(spark, data_dir, "api_replies"))
 
 
 def station_registry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Faults of the station list, and differences between it and the stations that report."""
+    """Faults of the station list, and differences between it and the stations that report.
+
+    Every request is built from this list, so a wrong position or zone there spoils all of a station's data. There is
+    one row per station and problem.
+    """
     return registry.audit_stations(read_table(spark, data_dir, "stations"), _envelopes(spark, data_dir))
 
 
 def shared_grid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stations that one request could serve together."""
+    """The stations that one request could serve together.
+
+    A service answers from the nearest point of its model grid, so close stations get the same document. Fetching
+    only each group's `fetch_station_id` saves quota.
+    """
     return registry.shared_grid_points(_envelopes(spark, data_dir))
 
 
 def unit_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stations whose documents state an unusual unit."""
+    """The stations whose documents state an unusual unit for a variable, and when they did.
+
+    No job converts units, so values in mg/m³ among μg/m³ would be averaged in unnoticed.
+    """
     return registry.unusual_units(_envelopes(spark, data_dir))
 
 
 def daily_data_capture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid hours behind each station's daily means."""
+    """The valid hours behind each station's daily means, per pollutant.
+
+    A daily mean is computed from however few hours there are. `sufficient` marks the days with at least 18.
+    """
     return sensors.data_capture(station_hours(read_table(spark, data_dir, "air_current"), POLLUTANTS))
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spells in which a sensor repeated one value for six hours or more."""
+    """The spells in which a sensor repeated one value for six readings or more, at most an hour apart.
+
+    Real air is never that steady, and a frozen sensor passes every check for missing values.
+    """
     return sensors.stuck_runs(air_readings(read_table(spark, data_dir, "air_current"), POLLUTANTS))
 
 
 def sensor_spike_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The single readings that tower over the hours around them."""
+    """The single readings that tower over the hours around them, and would distort a daily mean.
+
+    A spike is over four times the median of the station's other values within three hours, of which there must be at
+    least three.
+    """
     return sensors.spikes(air_readings(read_table(spark, data_dir, "air_current"), POLLUTANTS))
 
 
 def hourly_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly particulate series with short gaps interpolated and long ones left open."""
+    """Hourly particulate series with gaps of up to six hours interpolated, for methods that need regular steps.
+
+    Interpolated rows are marked `filled`. Longer outages stay open, because a straight line would be fiction.
+    """
     return sensors.fill_gaps(air_readings(read_table(spark, data_dir, "air_current"), PARTICULATES))
 
 
+def implausible_daily_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days in the daily table that break a law of physics, with one row per broken rule.
+
+    Concentrations and rain cannot be negative, fine particles are a part of pm10, and a day's lowest temperature is
+    not above its highest. Such rows are well-formed, so no load rejects them.
+    """
+    return plausibility.broken_rules(read_station_days(spark, data_dir))
+
+
 def poll_history_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each station's live polls differ from its later history."""
+    """How far each station's live polls differ from the history that was fetched later, per pollutant.
+
+    It says how far live figures can be trusted before the history has confirmed them.
+    """
     return agreement.polls_against_history(*read_tables(spark, data_dir, "air_current", "air_history"))
 
 
+def history_revisions_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a later fetch changed an hourly value, by how old the hour was at the earlier fetch.
+
+    The age at which revisions stop is how far back a top-up has to reach, and when a day can be called final.
+    """
+    return agreement.revisions_by_age(read_table(spark, data_dir, "air_history"))
+
+
 def feed_air_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the two providers agree on each station's fine particles, by rank."""
+    """How well the two providers agree on each station's fine particles, by rank.
+
+    A low correlation suggests that one of them measures another place, or is faulty.
+    """
     return agreement.feed_against_air(*read_tables(spark, data_dir, "station_feed", "air_current"))
 
 
 def feed_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The errors of the station feed's forecasts, by pollutant and lead time."""
+    """The bias and mean absolute error of the station feed's forecasts, by pollutant and lead time.
+
+    It shows how many days ahead they are worth passing on.
+    """
     return agreement.forecast_errors(read_table(spark, data_dir, "station_feed"))
 
 
 def warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily table compared with means recomputed from the hourly documents."""
+    """The daily table's particulates compared with means recomputed from the hourly documents.
+
+    Days that are `not_loaded`, or whose stored value `differs` by more than 1 μg/m³, should be loaded again.
+    """
     return agreement.reconcile_daily_table(*read_tables(spark, data_dir, "air_history", "daily_warehouse"))

@@ -6,11 +6,21 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.sphere import is_placed
-from airshed.operators.frames import join_null_safe
+from airshed.functions.sphere import POSITION, is_placed
+from airshed.operators.frames import join_null_safe, join_per_group
 from airshed.operators.latest import first_per_key, latest_per_key
 from airshed.workspace import materialize
 
+# `placed` is null for a station that is not listed, and `documents` for one that does not report.
+_STATION_PROBLEMS = {
+    "unknown": "placed IS NULL",
+    "silent": "documents IS NULL",
+    "bad_position": "NOT placed",
+    "shared_position": "shared",
+    "no_zone": "placed IS NOT NULL AND coalesce(timezone, '') = ''",
+    "zone_mismatch": "timezone != '' AND exists(stated_zones, stated -> stated != timezone)",
+}
+
 
 def envelopes(air_current: DataFrame, weather_current: DataFrame) -> DataFrame:
     """What both kinds of polls say about themselves, with their `source` and their `units`."""
@@ -25,26 +35,20 @@ def audit_stations(stations: DataFrame, documents: DataFrame) -> DataFrame:
     The problems are `unknown` (reports but is not listed), `silent`, `bad_position`, `shared_position`, `no_zone`
     and `zone_mismatch` (a document states another zone than the list).
     """
+    # If any stated zone differs from the listed one, then so does the least or the greatest.
     reports = (
         documents.groupBy("station_id", "source", "timezone")
         .agg(F.expr("count(DISTINCT doc_id) AS documents"))
         .groupBy("station_id")
         .agg(F.expr("sum(documents) AS documents"), F.expr("array(min(timezone), max(timezone)) AS stated_zones"))
     )
-    position = ["latitude", "longitude"]
     listed = stations.withColumn("placed", is_placed())
-    shared = listed.where("placed").groupBy(*position).agg(F.expr("count(*) > 1 AS shared")).where("shared")
-    problems = """array_compact(array(
-        if(placed IS NULL, 'unknown', NULL),
-        if(documents IS NULL, 'silent', NULL),
-        if(NOT placed, 'bad_position', NULL),
-        if(shared, 'shared_position', NULL),
-        if(placed IS NOT NULL AND coalesce(timezone, '') = '', 'no_zone', NULL),
-        if(timezone != '' AND exists(stated_zones, stated -> stated != timezone), 'zone_mismatch', NULL)))"""
+    shared = listed.where("placed").groupBy(*POSITION).agg(F.expr("count(*) > 1 AS shared")).where("shared")
+    problems = F.array_compact(F.array(*(F.when(F.expr(test), name) for name, test in _STATION_PROBLEMS.items())))
     return (
-        listed.join(shared, position, "left")
+        join_per_group(listed, shared, POSITION, "left")
         .join(reports, "station_id", "full")
-        .selectExpr("station_id", f"explode({problems}) AS problem", "coalesce(documents, 0) AS documents")
+        .select("station_id", F.explode(problems).alias("problem"), F.expr("coalesce(documents, 0) AS documents"))
     )
 
 
@@ -53,12 +57,14 @@ def shared_grid_points(documents: DataFrame) -> DataFrame:
 
     One request, that of `fetch_station_id`, can serve a whole group.
     """
-    point = ["source", "latitude", "longitude", "timezone"]
+    point = ["source", *POSITION, "timezone"]
     stated = documents.where(is_placed()).groupBy(*point, "station_id").agg(F.expr("max(doc_id) AS doc_id"))
     current = latest_per_key(stated, ["source", "station_id"], ["doc_id"])
-    groups = current.groupBy(*point).agg(F.expr("count(*) AS group_size"), F.expr("min(station_id) AS fetch_station_id"))
+    groups = current.groupBy(*point).agg(
+        F.expr("count(*) AS group_size"), F.expr("min(station_id) AS fetch_station_id")
+    )
     return join_null_safe(current, groups, point).select(
-        "source", "station_id", "latitude", "longitude", "timezone", "group_size", "fetch_station_id"
+        "source", "station_id", *POSITION, "timezone", "group_size", "fetch_station_id"
     )
 
 
@@ -67,27 +73,35 @@ def unusual_units(documents: DataFrame) -> DataFrame:
 
     Units are compared in Unicode form NFKC and without surrounding spaces, so the micro sign equals Greek mu.
     """
-    seen = F.expr("min(first_seen) AS first_seen"), F.expr("max(last_seen) AS last_seen")
+    stated = materialize(_stated_units(documents))
+    variable = ["source", "variable"]
+    votes = stated.groupBy(*variable, "unit").agg(F.expr("sum(documents) AS votes"))
+    usual = first_per_key(votes, variable, [F.desc("votes"), "unit"], 1).selectExpr(*variable, "unit AS usual_unit")
+    return (
+        join_per_group(stated, usual, variable)
+        .where("unit != usual_unit")
+        .select("source", "station_id", "variable", "unit", "usual_unit", "documents", "first_seen", "last_seen")
+    )
+
+
+def _stated_units(documents: DataFrame) -> DataFrame:
+    """Per source, station, `variable` and `unit`: the `documents` that state it, and the first and last of them."""
     # A station repeats a handful of unit maps, so they are counted whole before they are taken apart.
-    maps = (
-        documents.selectExpr("*", "map_entries(units) AS entries", "captured_at AS first_seen", "captured_at AS last_seen")
-        .groupBy("source", "station_id", "entries")
-        .agg(F.expr("count(DISTINCT doc_id) AS documents"), *seen)
+    maps = documents.groupBy("source", "station_id", F.expr("map_entries(units) AS entries")).agg(
+        F.expr("count(DISTINCT doc_id) AS documents"),
+        F.expr("min(captured_at) AS first_seen"),
+        F.expr("max(captured_at) AS last_seen"),
     )
-    labels = materialize(
+    return (
         maps.selectExpr("*", "inline(entries) AS (variable, label)")
         .where("label IS NOT NULL")
         .withColumn("unit", F.trim(F.pandas_udf(_nfkc, "string")("label")))
         .groupBy("source", "station_id", "variable", "unit")
-        .agg(F.expr("sum(documents) AS documents"), *seen)
-    )
-    variable = ["source", "variable"]
-    votes = labels.groupBy(*variable, "unit").agg(F.expr("sum(documents) AS votes"))
-    usual = first_per_key(votes, variable, [F.desc("votes"), "unit"], 1).selectExpr(*variable, "unit AS usual_unit")
-    return (
-        labels.join(usual.hint("rebalance"), variable)
-        .where("unit != usual_unit")
-        .select("source", "station_id", "variable", "unit", "usual_unit", "documents", "first_seen", "last_seen")
+        .agg(
+            F.expr("sum(documents) AS documents"),
+            F.expr("min(first_seen) AS first_seen"),
+            F.expr("max(last_seen) AS last_seen"),
+        )
     )
 
 

@@ -37,22 +37,8 @@ def stuck_runs(
 ) -> DataFrame:
     """The runs of at least `min_readings` equal values, each at most `max_step` seconds after the one before."""
     series = ["station_id", "pollutant"]
-    in_block = _in_block()
-    neighbours = in_time_blocks(readings, "instant", look_back=max_step, look_ahead=max_step).withColumns(
-        {
-            "previous": F.lag(F.struct("second", *pollutants)).over(in_block),
-            "next": F.lead(F.struct("second", *pollutants)).over(in_block),
-        }
-    )
-    links = per_pollutant(
-        pollutants,
-        value="{}",
-        opens=f"({{0}} = previous.{{0}} AND second - previous.second <= {max_step}) IS NOT TRUE",
-        closes=f"({{0}} = next.{{0}} AND next.second - second <= {max_step}) IS NOT TRUE",
-    )
-    repeats = neighbours.where("at_home").select("station_id", "block", "second", "instant", links)
     fragments = (
-        repeats.where("NOT (opens AND closes)")
+        _repeated_values(readings, pollutants, max_step)
         .withColumn("fragment", F.count_if("opens").over(_in_block("pollutant")))
         .groupBy(*series, "block", "fragment", "value")
         .agg(
@@ -78,6 +64,30 @@ def stuck_runs(
     )
 
 
+def _repeated_values(readings: DataFrame, pollutants: Sequence[str], max_step: int) -> DataFrame:
+    """The values that equal the one before or after them, and whether each `opens` or `closes` its run."""
+    row = F.struct("second", *pollutants)
+    neighbours = in_time_blocks(readings, "instant", look_back=max_step, look_ahead=max_step).withColumns(
+        {"previous": F.lag(row).over(_in_block()), "next": F.lead(row).over(_in_block())}
+    )
+    links = per_pollutant(
+        pollutants,
+        value="{}",
+        opens="({0} = previous.{0} AND follows_closely) IS NOT TRUE",
+        closes="({0} = next.{0} AND followed_closely) IS NOT TRUE",
+    )
+    return (
+        neighbours.where("at_home")
+        .selectExpr(
+            "*",
+            f"second - previous.second <= {max_step} AS follows_closely",
+            f"next.second - second <= {max_step} AS followed_closely",
+        )
+        .select("station_id", "block", "second", "instant", links)
+        .where("NOT (opens AND closes)")
+    )
+
+
 def spikes(
     readings: DataFrame,
     pollutants: Sequence[str] = POLLUTANTS,
@@ -100,9 +110,10 @@ def spikes(
         "station_id", "instant", per_pollutant(pollutants, doc_id="doc_id", value="{}", around="around_{}")
     )
     # `around` includes the value itself. A spike sorts above the median, so it does not shift the median's place.
+    baseline = F.expr("get(sort_array(around), int(size(around) DIV 2 - 1))")
     return (
         values.where(f"size(around) > {min_neighbours} AND value > {factor} * array_min(around)")
-        .selectExpr("*", "get(sort_array(around), int(size(around) DIV 2 - 1)) AS baseline", "size(around) - 1 AS neighbours")
+        .withColumns({"baseline": baseline, "neighbours": F.expr("size(around) - 1")})
         .where(f"value > {factor} * baseline")
         .drop("around")
     )
@@ -111,10 +122,8 @@ def spikes(
 def fill_gaps(readings: DataFrame, pollutants: Sequence[str] = PARTICULATES, max_gap: int = 6 * HOUR) -> DataFrame:
     """Each pollutant's values, plus `filled` ones, linear in time, at whole hours into gaps of up to `max_gap`."""
     earlier = _in_block().rowsBetween(Window.unboundedPreceding, -1)
-    last_known = {
-        f"before_{name}": F.last(F.expr(f"if({name} IS NULL, NULL, struct(second, {name} AS value))"), True).over(earlier)
-        for name in pollutants
-    }
+    known = {name: F.expr(f"if({name} IS NULL, NULL, struct(second, {name} AS value))") for name in pollutants}
+    last_known = {f"before_{name}": F.last(point, ignorenulls=True).over(earlier) for name, point in known.items()}
     values = (
         in_time_blocks(readings, "instant", look_back=max_gap)
         .withColumns(last_known)

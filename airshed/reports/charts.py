@@ -41,20 +41,43 @@ def thin_series(readings: DataFrame, measure: str = "pm2_5", max_error: float =
 def fewest_points(times: np.ndarray, values: np.ndarray, offsets: np.ndarray, max_error: float) -> np.ndarray:
     """Which points to keep, for non-empty series that lie end to end and start at `offsets`.
 
-    This is the shortest path through all allowed shortcuts (Imai and Iri, 1988), advanced for all series at once.
-    Each possible start of a shortcut tracks the range of slopes that still pass near every later point, and is
-    given up when that range is empty. Every shortcut of up to `_EXACT_REACH` points is tried; longer ones start
-    only at every second, fourth, ... point, so that a flat series costs n log n instead of n squared.
+    A shortcut is a straight line between two points that passes near all points between them. The kept points are the
+    shortest path of shortcuts from a series' first point to its last (Imai and Iri, 1988).
     """
-    firsts, lengths = offsets[:-1], np.diff(offsets)
-    ends = np.repeat(offsets[1:], lengths)
-    place = np.arange(len(times)) - np.repeat(firsts, lengths)
-    reach = np.where(place == 0, len(times), _EXACT_REACH * (place & -place))
-    last_target = np.minimum(ends - 1, np.arange(len(times)) + reach)
-    # The best way to each point, packed as (points kept so far, previous kept point).
-    best = np.full(len(times), np.iinfo(np.int64).max)
-    best[firsts] = 0
+    place = np.arange(len(times)) - np.repeat(offsets[:-1], np.diff(offsets))
+    previous = _best_predecessors(times, values, offsets, place, max_error)
+    kept = np.zeros(len(times), dtype=bool)
+    trail = offsets[1:] - 1
+    while len(trail):
+        kept[trail] = True
+        trail = previous[trail[place[trail] > 0]]
+    return kept
+
+
+def _last_targets(offsets: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """The farthest point that a shortcut from each point may try to reach.
+
+    Every shortcut of up to `_EXACT_REACH` points is tried. Longer ones start only at every second, fourth, ... point,
+    so that a flat series costs n log n instead of n squared. That can cost a point more, but never accuracy.
+    """
+    greatest_power_of_two = place & -place
+    reach = np.where(place == 0, len(place), _EXACT_REACH * greatest_power_of_two)
+    return np.minimum(np.repeat(offsets[1:], np.diff(offsets)) - 1, np.arange(len(place)) + reach)
 
+
+def _best_predecessors(
+    times: np.ndarray, values: np.ndarray, offsets: np.ndarray, place: np.ndarray, max_error: float
+) -> np.ndarray:
+    """For each point, the one before it on the shortest path to it. All series advance together, a point a step.
+
+    Each open shortcut, from `start` to `target`, tracks the slopes `low`..`high` that still pass near every point so
+    far, and is given up when there are none.
+    """
+    size, firsts, lengths = len(times), offsets[:-1], np.diff(offsets)
+    last_target = _last_targets(offsets, place)
+    # A path is stored as its length times `size` plus its last start, so that a minimum finds both.
+    best = np.full(size, np.iinfo(np.int64).max)
+    best[firsts] = 0
     start = target = np.empty(0, dtype=np.int64)
     low = high = np.empty(0)
     for step in range(1, lengths.max(initial=0)):
@@ -63,14 +86,8 @@ def fewest_points(times: np.ndarray, values: np.ndarray, offsets: np.ndarray, ma
         low, high = np.append(low, np.full(len(opened), -np.inf)), np.append(high, np.full(len(opened), np.inf))
         run, rise = times[target] - times[start], values[target] - values[start]
         allowed = (low <= rise / run) & (rise / run <= high)
-        np.minimum.at(best, target[allowed], ((best[start[allowed]] >> 32) + 1 << 32) + start[allowed])
+        np.minimum.at(best, target[allowed], (best[start[allowed]] // size + 1) * size + start[allowed])
         low, high = np.maximum(low, (rise - max_error) / run), np.minimum(high, (rise + max_error) / run)
         alive = (low <= high) & (target < last_target[start])
         start, target, low, high = start[alive], target[alive], low[alive], high[alive]
-
-    kept = np.zeros(len(times), dtype=bool)
-    trail = offsets[1:] - 1
-    while len(trail):
-        kept[trail] = True
-        trail = best[trail[place[trail] > 0]] & 0xFFFFFFFF
-    return kept
+    return best % size

@@ -12,6 +12,9 @@ from airshed.operators.frames import with_column_once
 from airshed.operators.latest import first_per_key
 from airshed.schemas import AIR_MEASURES, DAILY_LIMITS, DAILY_WEATHER, POLLUTANTS
 
+# A daily limit may be exceeded on this many days of a calendar year.
+ALLOWED_DAYS = 35
+
 
 def summarise_periods(days: DataFrame) -> DataFrame:
     """Means and temperature extremes by month and by year, per station and for the whole network.
@@ -42,7 +45,10 @@ def summarise_periods(days: DataFrame) -> DataFrame:
 
 
 def limit_exceedances(days: DataFrame, limits: Mapping[str, float] = DAILY_LIMITS) -> DataFrame:
-    """Per station, year and pollutant: the days above the daily limit, and when the 35 allowed ones ran out."""
+    """Per station, year and pollutant: the days above the daily limit, and when the allowed ones ran out.
+
+    A group has at most 366 values, so they can be collected and sorted within its row.
+    """
     limit = F.create_map(*(F.lit(part) for entry in limits.items() for part in entry))[F.col("pollutant")]
     return (
         days.select("station_id", "date", per_pollutant(list(limits), value="{}"))
@@ -53,8 +59,8 @@ def limit_exceedances(days: DataFrame, limits: Mapping[str, float] = DAILY_LIMIT
             F.expr("int(count(*)) AS valid_days"),
             F.expr("avg(value) AS annual_mean"),
             F.expr("int(count_if(exceeds)) AS exceedance_days"),
-            F.expr("get(sort_array(collect_list(if(exceeds, date, NULL))), 35) AS breach_date"),
-            F.expr("get(sort_array(collect_list(value), false), 35) AS value_36th"),
+            F.expr(f"get(sort_array(collect_list(if(exceeds, date, NULL))), {ALLOWED_DAYS}) AS breach_date"),
+            F.expr(f"get(sort_array(collect_list(value), false), {ALLOWED_DAYS}) AS value_36th"),
         )
     )
 
@@ -86,21 +92,21 @@ def weather_correlations(days: DataFrame, max_lag_days: int = 2, min_pairs: int
     """Per station, Pearson's correlation of each pollutant with each weather measure 0 to `max_lag_days` earlier."""
     by_date = Window.partitionBy("station_id").orderBy(F.unix_date("date"))
     weather = F.array(*DAILY_WEATHER)
-    lagged = F.array(weather, *(F.first(weather).over(by_date.rangeBetween(-lag, -lag)) for lag in range(1, max_lag_days + 1)))
+    earlier = (F.first(weather).over(by_date.rangeBetween(-lag, -lag)) for lag in range(1, max_lag_days + 1))
+    # The combinations of a day are aggregated in the task that forms them, by number; names are added at the end.
     pairs = (
-        days.withColumn("lagged", lagged)
+        days.withColumn("lagged", F.array(weather, *earlier))
         .selectExpr("station_id", "lagged", f"posexplode(array({', '.join(POLLUTANTS)})) AS (pollutant, x)")
         .selectExpr("station_id", "pollutant", "x", "posexplode(lagged) AS (lag_days, earlier)")
         .selectExpr("station_id", "pollutant", "x", "lag_days", "posexplode(earlier) AS (weather, y)")
         .where("x IS NOT NULL AND y IS NOT NULL")
     )
+    names = {"pollutant": POLLUTANTS, "weather": DAILY_WEATHER}
     return (
         pairs.groupBy("station_id", "pollutant", "weather", "lag_days")
         .agg(F.expr("count(*) AS pairs"), correlation("x", "y").alias("correlation"))
         .where(f"pairs >= {min_pairs}")
-        .withColumns(
-            {"pollutant": F.get(F.lit(list(POLLUTANTS)), "pollutant"), "weather": F.get(F.lit(list(DAILY_WEATHER)), "weather")}
-        )
+        .withColumns({column: F.get(F.lit(list(listed)), column) for column, listed in names.items()})
     )
 
 
@@ -112,7 +118,8 @@ def monthly_ranking(days: DataFrame, stations: DataFrame, places: int = 10, min_
         .where(f"days >= {min_days}")
     )
     ranked = first_per_key(months, ["month"], [F.desc("mean_pm2_5"), "station_id"], places)
-    return ranked.join(stations, "station_id", "left").select("month", "position", "station_id", "name", "days", "mean_pm2_5")
+    named = ranked.join(stations, "station_id", "left")
+    return named.select("month", "position", "station_id", "name", "days", "mean_pm2_5")
 
 
 def year_over_year(days: DataFrame) -> DataFrame:

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.times import HOUR
 from airshed.functions.values import means
 from airshed.operators.blocks import in_time_blocks
 from airshed.operators.latest import latest_per_key
-from airshed.schemas import INDEX_BANDS
-from airshed.sources.history import DAY_KEY, hourly_air
+from airshed.schemas import DAY_KEY, INDEX_BANDS
+from airshed.sources.history import hourly_air
 
 PROFILE_POLLUTANTS = ("pm2_5", "nitrogen_dioxide", "ozone")
+_BANDS = (*INDEX_BANDS, "extreme", "unknown")
 
 
 def ozone_peaks(readings: DataFrame, hours: int = 8, min_values: int = 6) -> DataFrame:
@@ -34,35 +35,37 @@ def ozone_peaks(readings: DataFrame, hours: int = 8, min_values: int = 6) -> Dat
 
 def band_hours(air_history: DataFrame) -> DataFrame:
     """The hours, and their share, that each station spent in each band of the index per month."""
-    bands = [*INDEX_BANDS, "extreme", "unknown"]
-    up_to = " ".join(f"WHEN european_aqi <= {bound} THEN {number}" for number, bound in enumerate(INDEX_BANDS.values()))
-    band = F.expr(
-        f"CASE WHEN european_aqi IS NULL OR european_aqi < 0 THEN {bands.index('unknown')} {up_to} "
-        f"ELSE {bands.index('extreme')} END"
-    )
+    # With a column per band, a document's day is one row, and the newest can be chosen without a join.
+    counts = [f"{name}_hours" for name in _BANDS]
     per_document = (
         hourly_air(air_history, ["european_aqi"])
         .where("time IS NOT NULL")
-        .withColumn("band", band)
+        .withColumn("band", _band_number(F.col("european_aqi")))
         .groupBy("station_id", F.expr("CAST(time AS DATE) AS date"), "doc_id")
-        .agg(*(F.expr(f"count_if(band = {number}) AS {name}_hours") for number, name in enumerate(bands)))
+        .agg(*(F.expr(f"count_if(band = {number}) AS {count}") for number, count in enumerate(counts)))
     )
-    stacked = ", ".join(f"'{name}', {name}_hours" for name in bands)
-    return (
+    per_month = (
         latest_per_key(per_document, DAY_KEY, ["doc_id"])
         .groupBy("station_id", F.expr("trunc(date, 'month') AS month"))
-        .agg(*(F.expr(f"sum({name}_hours) AS {name}_hours") for name in bands))
-        .selectExpr(
-            "station_id",
-            "month",
-            " + ".join(f"{name}_hours" for name in bands) + " AS all_hours",
-            f"stack({len(bands)}, {stacked}) AS (band, hours)",
-        )
+        .agg(*(F.expr(f"sum({count}) AS {count}") for count in counts))
+        .withColumn("all_hours", F.expr(" + ".join(counts)))
+    )
+    by_band = [F.col(count).alias(name) for name, count in zip(_BANDS, counts)]
+    return (
+        per_month.unpivot(["station_id", "month", "all_hours"], by_band, "band", "hours")
         .where("hours > 0")
         .selectExpr("station_id", "month", "band", "hours", "hours / all_hours AS share")
     )
 
 
+def _band_number(index: Column) -> Column:
+    """The place of the index's band in `_BANDS`."""
+    number = F.when(index.isNull() | (index < 0), _BANDS.index("unknown"))
+    for name, upper_bound in INDEX_BANDS.items():
+        number = number.when(index <= upper_bound, _BANDS.index(name))
+    return number.otherwise(_BANDS.index("extreme"))
+
+
 def daily_cycle(hours: DataFrame) -> DataFrame:
     """Each station's mean pollution by local hour, on working days and at weekends."""
     return hours.groupBy("station_id", F.expr("weekday(date) >= 5 AS weekend"), "hour").agg(

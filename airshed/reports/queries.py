@@ -1,10 +1,13 @@
-"""The reports, run over the tables of a data folder."""
+"""The reports, run over the tables of a data folder.
+
+A day that was loaded several times, or an hour that was polled several times, counts once, with its last values.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.reports import charts, credits, daily, hourly, sketches, weather
+from airshed.reports import attributions, charts, daily, hourly, sketches, weather
 from airshed.schemas import PARTICULATES, POLLUTANTS
 from airshed.sinks.files import write_output
 from airshed.sources.daily import read_station_days
@@ -14,85 +17,136 @@ from airshed.workspace import materialize, new_run_folder
 
 
 def period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily table summarised by month and year, per station and for the network."""
+    """The daily table summarised by month and year, per station and for the network.
+
+    `level` tells the four kinds of row apart. All are means over station-days, never means of means, so a station
+    with three days does not weigh as much as one with thirty.
+    """
     return daily.summarise_periods(read_station_days(spark, data_dir))
 
 
 def yearly_limit_exceedances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's days above the particulate limits per year, and the day its allowance ran out."""
+    """Each station's days above the particulate limits per year, for compliance reports.
+
+    The limits are 50 μg/m³ of pm10 and 25 of pm2_5, and may be exceeded on 35 days a year. `breach_date` is the day
+    that allowance ran out, and `value_36th`, the 36th highest value, shows how close a station came.
+    """
     return daily.limit_exceedances(read_station_days(spark, data_dir, PARTICULATES))
 
 
 def pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's spells of consecutive days with high particulate levels."""
+    """Each station's spells of two or more consecutive days above the pm10 limit.
+
+    Each has its peak, its lowest temperature and its rain, which tell a cold, still smog from other causes.
+    """
     return daily.episodes(read_station_days(spark, data_dir, ["pm10", "temp_min", "precipitation"]))
 
 
 def pollution_weather_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's pollutants correlated with temperature and rain, on the day and the two before."""
+    """Each station's pollutants correlated with temperature and rain, on the day and the two before.
+
+    The lags are there because weather acts with a delay: yesterday's rain still keeps today's air clean.
+    """
     return daily.weather_correlations(read_station_days(spark, data_dir))
 
 
 def most_polluted_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten stations with the most fine particles in each month."""
-    return daily.monthly_ranking(read_station_days(spark, data_dir, ["pm2_5"]), read_table(spark, data_dir, "stations"))
+    """The ten stations with the most fine particles in each month.
+
+    A station needs 15 days with a value, so that a single bad day cannot put it on the list.
+    """
+    days = read_station_days(spark, data_dir, ["pm2_5"])
+    return daily.monthly_ranking(days, read_table(spark, data_dir, "stations"))
 
 
 def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's monthly pollution against the same days one year earlier."""
+    """Each station's monthly pollution against the same days one year earlier.
+
+    Only days with a value in both years count, so neither the season nor a gap can pass for a change.
+    """
     return daily.year_over_year(read_station_days(spark, data_dir, POLLUTANTS))
 
 
 def station_pollution_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether fine particles rise or fall at each station."""
+    """Whether fine particles rise or fall at each station, in μg/m³ per week.
+
+    It is the median slope between weekly medians, which a spike or a gap hardly moves. Seasons are not removed.
+    """
     return daily.weekly_trends(read_station_days(spark, data_dir, ["pm2_5"]))
 
 
 def ozone_daily_max_8h(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's daily maximum of the running eight-hour ozone mean."""
+    """Each station's daily maximum of the running eight-hour ozone mean.
+
+    Ozone peaks in the afternoon, which a daily mean hides; health guidelines use this measure instead. A window
+    needs six values, and `windows` counts those that had them.
+    """
     return hourly.ozone_peaks(air_readings(read_table(spark, data_dir, "air_current"), ["ozone"]))
 
 
 def air_index_band_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours that each station spent in each band of the air-quality index per month."""
+    """The hours that each station spent in each band of the air-quality index per month, from `good` to `extreme`.
+
+    Hours without a usable index are `unknown`, so a station's shares always add up to 1.
+    """
     return hourly.band_hours(read_table(spark, data_dir, "air_history"))
 
 
 def hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's typical pollution by local hour, on working days and at weekends."""
+    """Each station's typical pollution by local hour, on working days and at weekends.
+
+    Peaks at the rush hours that vanish at weekends point to traffic.
+    """
     return hourly.daily_cycle(station_hours(read_table(spark, data_dir, "air_current"), hourly.PROFILE_POLLUTANTS))
 
 
 def pollution_wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wind directions from which each station gets its fine particles."""
+    """The wind directions from which each station gets its fine particles.
+
+    A sector with a high mean points to a source in that direction, and a high `calm` to one close by. Each reading
+    takes the wind nearest to it in time.
+    """
     polls = read_tables(spark, data_dir, "air_current", "weather_current")
     return weather.wind_rose(weather.readings_with_weather(*polls, ["pm2_5"], ["windspeed", "winddirection"]))
 
 
 def pollution_by_weather_code(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The network's pollution levels under each kind of weather."""
+    """The network's pollution levels under each kind of weather, such as fog or rain.
+
+    Besides the mean, which spikes pull up, it gives the exact median and 95th percentile.
+    """
     polls = read_tables(spark, data_dir, "air_current", "weather_current")
     return weather.levels_by_weather_code(weather.readings_with_weather(*polls, POLLUTANTS, ["weathercode"]))
 
 
 def approx_pollutant_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of the network's hourly pollutant percentiles, per day and overall."""
+    """Estimates of the network's hourly pollutant percentiles, per UTC day and for `all` days.
+
+    They are within a thousandth of the true rank and need no sort, so they are cheap enough for a dashboard.
+    """
     return sketches.network_percentiles(air_readings(read_table(spark, data_dir, "air_current"), POLLUTANTS))
 
 
 def approx_reporting_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of the distinct stations and observations per day and trailing week, from stored summaries."""
+    """Estimates of the distinct stations and observations that arrived per day and in the trailing week.
+
+    Distinct counts cannot be added up. So a small sketch is stored for each day, and the weekly figures come from
+    merging seven of those instead of reading a week of polls.
+    """
     summaries = sketches.arrival_summaries(read_table(spark, data_dir, "air_current"))
     return sketches.arrival_estimates(write_output(summaries, new_run_folder(spark, "arrivals"), "summaries"))
 
 
 def chart_series_simplify(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every fine-particle reading and whether a chart needs it; the needed ones are written."""
+    """Every fine-particle reading and whether a chart needs it; the `kept` ones are written.
+
+    Lines through the kept readings stay within 5 μg/m³ of all the others. Unlike averaging, this loses no peak.
+    """
     marked = materialize(charts.thin_series(air_readings(read_table(spark, data_dir, "air_current"), ["pm2_5"])))
     write_output(marked.where("kept").drop("kept"), new_run_folder(spark, "charts"), "thinned_series")
     return marked
 
 
 def feed_attribution_credits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The providers to credit for feed data, with the stations that each covers."""
-    return credits.provider_credits(read_table(spark, data_dir, "station_feed"))
+    """The providers that must be credited when feed data is published, with the stations that each covers."""
+    return attributions.provider_credits(read_table(spark, data_dir, "station_feed"))

@@ -15,14 +15,12 @@ _LOG_BUCKETS = 15
 
 def network_percentiles(readings: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Each pollutant's median, 90th and 98th percentile per UTC day and for `all` days, within `rank_error`."""
-    estimate = f"percentile_approx({{0}}, array(0.5, 0.9, 0.98), {round(1 / rank_error)})"
-    periods = (
-        readings.withColumn("day", utc_date("instant"))
-        .rollup("day")
-        .agg(*(F.expr(f"struct(count({name}) AS size, {estimate.format(name)} AS levels) AS {name}") for name in POLLUTANTS))
-    )
+    accuracy = round(1 / rank_error)
+    counts = (f"count({name}) AS {name}_count" for name in POLLUTANTS)
+    levels = (f"percentile_approx({name}, array(0.5, 0.9, 0.98), {accuracy}) AS {name}_levels" for name in POLLUTANTS)
+    periods = readings.withColumn("day", utc_date("instant")).rollup("day").agg(*map(F.expr, (*counts, *levels)))
     return (
-        periods.select("day", per_pollutant(POLLUTANTS, readings="{}.size", levels="{}.levels"))
+        periods.select("day", per_pollutant(POLLUTANTS, readings="{}_count", levels="{}_levels"))
         .where("readings > 0")
         .selectExpr(
             "pollutant",

@@ -62,4 +62,5 @@ def levels_by_weather_code(matched: DataFrame) -> DataFrame:
             exact_percentile(95).alias("p95_value"),
         )
     )
-    return levels.join(stations, group).select(*group, "readings", "stations", "mean_value", "median_value", "p95_value")
+    summary = levels.join(stations, group)
+    return summary.select(*group, "readings", "stations", "mean_value", "median_value", "p95_value")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-# Measures of the daily table, in column order.
+# The key and the measures of the daily table, in column order.
+DAY_KEY = ["station_id", "date"]
 POLLUTANTS = ("pm10", "pm2_5", "nitrogen_dioxide", "ozone", "sulphur_dioxide", "carbon_monoxide")
 PARTICULATES = ("pm10", "pm2_5")
 AIR_MEASURES = (*POLLUTANTS, "european_aqi")
@@ -56,9 +57,7 @@ SNAPSHOT_DDL = f"timestamp timestamp, {SNAPSHOT_MEASURES_DDL}"
 DAILY_MEASURES_DDL = columns_ddl(DAILY_MEASURES, "double")
 DAILY_DDL = f"station_id bigint, date date, {DAILY_MEASURES_DDL}"
 
-CURRENT_AIR_BLOCK = (
-    f"struct<time string, `interval` bigint, {columns_ddl(POLLUTANTS, 'double')}, european_aqi bigint>"
-)
+CURRENT_AIR_BLOCK = f"struct<time string, `interval` bigint, {columns_ddl(POLLUTANTS, 'double')}, european_aqi bigint>"
 CURRENT_WEATHER_BLOCK = (
     "struct<time string, `interval` bigint, temperature double, windspeed double, winddirection bigint, "
     "is_day bigint, weathercode bigint>"

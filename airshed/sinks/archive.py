@@ -1,7 +1,13 @@
-"""The raw archive: every accepted document, unchanged, laid out by source and minute stamp."""
+"""The raw archive: every accepted document, unchanged, under `raw/source=<source>/stamp=<stamp>`.
+
+All stations' documents of one stamp share Parquet files, since a file per document would swamp the file system.
+Each row keeps the `object_key` that names the document within its station's folder.
+"""
 
 from __future__ import annotations
 
+from urllib.parse import quote_plus
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,29 +15,32 @@ from airshed.functions.names import object_key
 from airshed.operators.frames import empty_frame
 from airshed.workspace import matching_paths
 
-_STORED = {
+# `writes` counts the documents that were offered for the same key; the stored one is the last of them.
+_FILE_COLUMNS = {
     "station_id": "bigint",
     "object_key": "string",
     "start_date": "date",
     "end_date": "date",
     "reply_id": "bigint",
+    "status": "int",
     "writes": "bigint",
     "payload": "string",
-    "source": "string",
-    "stamp": "string",
 }
-_DDL = ", ".join(f"{name} {kind}" for name, kind in _STORED.items())
+_DDL = ", ".join(f"{name} {kind}" for name, kind in _FILE_COLUMNS.items()) + ", source string, stamp string"
+
 
+def write_stamp(documents: DataFrame, folder: str, source: str, stamp: str) -> None:
+    """Make `documents` the whole content of one source and stamp, even if there are none."""
+    keyed = documents.withColumns({"source": F.lit(source), "stamp": F.lit(stamp), "writes": F.expr("1L")})
+    stored = keyed.withColumn("object_key", object_key("source", "stamp")).select(*_FILE_COLUMNS)
+    stored.write.mode("overwrite").parquet(f"{folder}/raw/source={quote_plus(source)}/stamp={stamp}")
 
-def write_archive(documents: DataFrame, folder: str) -> None:
-    """Store documents under `raw/source=<source>/stamp=<stamp>`, replacing exactly the stamps written.
 
-    All stations' documents of one stamp share Parquet files, since a file per document would swamp the file
-    system. Each row keeps the `object_key` that names it within its station's folder.
-    """
+def write_stamps(documents: DataFrame, folder: str) -> None:
+    """Store documents under their own `source` and `stamp`, replacing those stamps and no others."""
     stored = documents.withColumns({"object_key": object_key("source", "stamp"), "source": F.url_encode("source")})
     (
-        stored.select(*_STORED)
+        stored.select(*_FILE_COLUMNS, "source", "stamp")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("source", "stamp")
@@ -47,3 +56,10 @@ def read_archive(spark: SparkSession, folder: str, stamp: str | None = None) ->
         return empty_frame(spark, _DDL)
     stored = spark.read.schema(_DDL).option("basePath", root).parquet(*paths)
     return stored.withColumn("source", F.expr("coalesce(url_decode(source), '')"))
+
+
+def as_raw_files(archived: DataFrame) -> DataFrame:
+    """Add `file_id`, `file_name` and `content`, so that the jobs that read raw files can read the archive too."""
+    return archived.selectExpr(
+        "*", "reply_id AS file_id", "substring_index(object_key, '/', -1) AS file_name", "payload AS content"
+    )

@@ -1,8 +1,9 @@
-"""Parquet tables that are written in numbered commits, for jobs that may stop and be repeated.
+"""Appends and upserts to plain Parquet folders that are safe to stop and repeat.
 
-A commit is an ordinary Spark write into a folder of its own, and counts once Spark has put its `_SUCCESS`
-marker there. So a stopped write is never visible, repeating a commit changes nothing, and no file is ever
-replaced. A stream uses its batch id as the number, which makes its output exactly-once.
+Spark alone has no `MERGE` for Parquet, and overwriting partitions in place loses them if the job dies midway. So each
+change is an ordinary Spark write into a new folder, `commit=<number>/attempt=<id>`, and counts once Spark has put
+its `_SUCCESS` marker there. A stopped write is never visible, repeating a commit changes nothing, and no file is ever
+replaced. A stream uses its batch id as the number, which makes its output exactly-once. A table has one writer.
 """
 
 from __future__ import annotations
@@ -10,18 +11,19 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Sequence
-from datetime import date
-from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.operators.frames import empty_frame, join_null_safe
+from airshed.operators.frames import empty_frame, join_null_safe, union_all
 from airshed.operators.latest import latest_per_key
-from airshed.workspace import matching_paths, materialize
+from airshed.sinks.files import MARK_SUCCESS
+from airshed.sinks.scope import EVERYTHING, Scope
+from airshed.workspace import cached, matching_paths
 
 _COMMIT_PATH = re.compile(r"(.*/commit=(\d+)/attempt=(full|part)-\w+)/_SUCCESS")
+_BOOKKEEPING_DDL = "_withdrawn boolean, _day date, commit bigint, attempt string, month date"
 
 
 class _Commit(NamedTuple):
@@ -30,45 +32,10 @@ class _Commit(NamedTuple):
     path: str
 
 
-class Scope:
-    """The part of a table that a step has to look at; by default all of it.
-
-    `pairs` names single station-days (`station_id`, `_day`), and `since` the first day for all stations.
-    """
-
-    def __init__(self, pairs: DataFrame | None = None, since: date | None = None):
-        self._pairs = None if pairs is None else pairs.distinct()
-        self.since = since
-
-    @cached_property
-    def days(self) -> list[date] | None:
-        """The dates in scope. The calendar bounds their number, however many stations there are."""
-        if self._pairs is None:
-            return None
-        return [day for (day,) in self._pairs.select("_day").distinct().collect()]
-
-    def widened(self, earlier: int = 0, later: int = 0) -> Scope:
-        """This scope and the same stations' neighbouring days."""
-        if self._pairs is None:
-            return self
-        shifts = self._pairs.selectExpr("*", f"explode(sequence({-earlier}, {later})) AS shift")
-        return Scope(shifts.selectExpr("station_id", "date_add(_day, shift) AS _day"))
-
-    def keep(self, rows: DataFrame, day: Column) -> DataFrame:
-        """The rows whose station and `day` are in scope."""
-        if self._pairs is None:
-            return rows
-        wanted = self._pairs.selectExpr("station_id AS _wanted_station", "_day AS _wanted_day")
-        return rows.join(wanted, F.expr("station_id = _wanted_station") & (day == F.col("_wanted_day")), "left_semi")
-
-
-EVERYTHING = Scope()
-
-
 class AppendTable:
     """A table whose commits only add rows.
 
-    `day` gives each row's date. Files are then divided by month and sorted by day, so that reading a scope skips
+    `day` gives each row's date. Files are then divided by month and sorted by day, so that reading a `Scope` skips
     most of the table.
     """
 
@@ -84,31 +51,40 @@ class AppendTable:
         """The numbers of all finished commits, ascending."""
         return sorted({commit.number for commit in self._finished()})
 
+    def has_commit(self, number: int) -> bool:
+        """Whether commit `number` is finished."""
+        return number in self.commit_numbers()
+
+    def is_first(self, number: int) -> bool:
+        """Whether no commit precedes `number`."""
+        return not self._visible(before=number)
+
     def next_number(self) -> int:
+        """The number for a batch job's next commit."""
         return max(self.commit_numbers(), default=-1) + 1
 
     def commit(self, number: int, rows: DataFrame) -> None:
         """Write `rows` as commit `number`, unless that commit is finished already."""
-        if number not in self.commit_numbers():
+        if not self.has_commit(number):
             self._write(number, "part", self._as_stored(rows))
 
+    def append(self, rows: DataFrame) -> None:
+        """Write `rows` as the next commit."""
+        self.commit(self.next_number(), rows)
+
     def read(self, before: int | None = None, scope: Scope = EVERYTHING) -> DataFrame:
-        """The rows in `scope`: all of them now, or as they stood `before` a commit."""
+        """The rows in `scope`: as they stand now, or as they stood `before` a commit."""
         return self._scan(self._visible(before), scope).select(*self.columns)
 
-    def scope_of(self, rows: DataFrame) -> Scope:
-        """The station-days in which this table would store `rows`."""
-        return EVERYTHING if self._day is None else Scope(rows.select("station_id", self._day.alias("_day")))
-
-    def is_first(self, number: int) -> bool:
-        """Whether no commit precedes `number`."""
-        return not self._visible(number)
-
     def changed_by(self, number: int) -> DataFrame:
         """The rows that commit `number` wrote or withdrew."""
-        commits = [commit for commit in self._visible(number + 1) if commit.number == number]
+        commits = [commit for commit in self._visible(before=number + 1) if commit.number == number]
         return self._scan(commits, EVERYTHING).select(*self.columns)
 
+    def scope_of(self, rows: DataFrame) -> Scope:
+        """The station-days in which this table would store `rows`."""
+        return EVERYTHING if self._day is None else Scope.of(rows, self._day)
+
     def touched_by(self, number: int) -> Scope:
         """The station-days that commit `number` changed."""
         return EVERYTHING if self.is_first(number) else self.scope_of(self.changed_by(number))
@@ -118,26 +94,22 @@ class AppendTable:
 
         The last is left alone because a stream may still repeat its batch, which reads the state before it.
         """
-        earlier = self._visible(max(self.commit_numbers(), default=0))
+        earlier = self._visible(before=max(self.commit_numbers(), default=0))
         if len(earlier) > 1:
             number = earlier[-1].number
             self._write(number, "full", self._as_stored(self.read(before=number + 1)))
 
     def superseded_folders(self) -> list[str]:
         """The folders that compaction has made unnecessary, for a retention job to remove."""
-        needed = self._visible(None)
+        needed = self._visible()
         return [commit.path for commit in self._finished() if commit not in needed]
 
-    def _as_stored(self, rows: DataFrame, withdrawn: bool = False) -> DataFrame:
-        declared = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self._nothing.dtypes)
-        return rows.selectExpr(*declared, f"{withdrawn} AS _withdrawn")
-
     def _finished(self) -> list[_Commit]:
         markers = matching_paths(self.spark, f"{self.path}/commit=*/attempt=*/_SUCCESS")
         parts = (_COMMIT_PATH.fullmatch(marker).groups() for marker in markers)
         return sorted(_Commit(int(number), kind == "full", path) for path, number, kind in parts)
 
-    def _visible(self, before: int | None) -> list[_Commit]:
+    def _visible(self, before: int | None = None) -> list[_Commit]:
         """One attempt of each commit that counts, from the last full copy of the table on."""
         visible: list[_Commit] = []
         for commit in self._finished():
@@ -149,28 +121,24 @@ class AppendTable:
                 visible.append(commit)
         return visible
 
+    def _as_stored(self, rows: DataFrame, withdrawn: bool = False) -> DataFrame:
+        declared = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self._nothing.dtypes)
+        return rows.selectExpr(*declared, f"{withdrawn} AS _withdrawn")
+
     def _write(self, number: int, kind: str, rows: DataFrame) -> None:
         if self._day is None:
             writer = rows.write
         else:
             dated = rows.withColumn("_day", self._day).selectExpr("*", "trunc(_day, 'month') AS month")
             writer = dated.sortWithinPartitions("month", "_day").write.partitionBy("month")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
-            f"{self.path}/commit={number}/attempt={kind}-{uuid.uuid4().hex}"
-        )
+        writer.options(**MARK_SUCCESS).parquet(f"{self.path}/commit={number}/attempt={kind}-{uuid.uuid4().hex}")
 
     def _scan(self, commits: Sequence[_Commit], scope: Scope) -> DataFrame:
         if not commits:
-            return self._nothing
-        schema = f"{self._schema}, _withdrawn boolean, _day date, commit bigint, attempt string, month date"
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*(c.path for c in commits))
-        if scope.since is not None:
-            rows = rows.where(f"month >= DATE '{scope.since.replace(day=1)}' AND _day >= DATE '{scope.since}'")
-        if scope.days is None:
-            return rows
-        days = ", ".join(f"DATE '{day}'" for day in scope.days) or "NULL"
-        months = ", ".join({f"DATE '{day.replace(day=1)}'" for day in scope.days}) or "NULL"
-        return scope.keep(rows.where(f"month IN ({months}) AND _day IN ({days})"), F.col("_day"))
+            return self._as_stored(self._nothing)
+        reader = self.spark.read.schema(f"{self._schema}, {_BOOKKEEPING_DDL}").option("basePath", self.path)
+        rows = reader.parquet(*(commit.path for commit in commits))
+        return scope.keep(scope.prune(rows, "month", "_day"), F.col("_day"))
 
 
 class KeyedTable(AppendTable):
@@ -185,7 +153,7 @@ class KeyedTable(AppendTable):
 
     def commit(self, number: int, rows: DataFrame, withdrawn: DataFrame | None = None) -> None:
         """Upsert `rows`, one per key, and delete the `withdrawn` rows whose keys are not among them."""
-        if number in self.commit_numbers():
+        if self.has_commit(number):
             return
         changes = self._as_stored(rows)
         if withdrawn is not None:
@@ -203,34 +171,38 @@ class KeyedTable(AppendTable):
 
         They meet on the keys, or on the coarser columns `on`; then the result replaces the whole stored group.
         """
-        if self.is_first(number) or number in self.commit_numbers():
+        if self.is_first(number) or self.has_commit(number):
             self.commit(number, changes)
             return
-        changes = changes.select(*self.columns).persist()
-        try:
-            nearby = self.read(before=number, scope=self.scope_of(changes))
-            met = join_null_safe(nearby, changes.select(*(on or self.keys)), on or self.keys, "left_semi")
-            self.commit(number, combine(met.unionByName(changes)), withdrawn=met if on else None)
-        finally:
-            changes.unpersist()
+        with cached(changes.select(*self.columns)) as incoming:
+            nearby = self.read(before=number, scope=self.scope_of(incoming))
+            met = join_null_safe(nearby, incoming.select(*(on or self.keys)), on or self.keys, "left_semi")
+            self.commit(number, combine(met.unionByName(incoming)), withdrawn=met if on else None)
 
     def replace(self, number: int, rows: DataFrame) -> None:
-        """Make the table equal to `rows`, writing only the differences."""
-        if self.is_first(number):
+        """Make the table equal to `rows`, one per key, writing only the differences."""
+        if self.is_first(number) or self.has_commit(number):
             self.commit(number, rows)
             return
-        rows, stored = rows.select(*self.columns), self.read(before=number)
-        self.commit(number, rows.subtract(stored), withdrawn=stored.subtract(rows))
+        # A row that is both new and stored is unchanged; of the others, the stored ones are withdrawn.
+        both = self._as_stored(rows).unionByName(self._as_stored(self.read(before=number), withdrawn=True))
+        compared = both.groupBy(*self.columns).agg(F.expr("any(_withdrawn) AS _withdrawn"), F.expr("count(*) AS _seen"))
+        self._write(number, "part", compared.where("_seen = 1").drop("_seen"))
 
     def read(self, before: int | None = None, scope: Scope = EVERYTHING) -> DataFrame:
         commits = self._visible(before)
-        if not commits:
-            return self._nothing
-        current = self._scan(commits[:1], scope)
-        if len(commits) > 1:
-            later = self._scan(commits[1:], scope)
-            ranked = later.selectExpr(*self.columns, "_withdrawn", "2 * commit - int(_withdrawn) AS _rank")
+        if len(commits) <= 1:
+            current = self._scan(commits, scope)
+        elif scope is not EVERYTHING:
+            current = self._last_change(self._scan(commits, scope))
+        else:
             # The first commit is usually most of the table; a join spares it the aggregation.
-            untouched = join_null_safe(current, later.select(*self.keys), self.keys, "left_anti")
-            current = untouched.unionByName(latest_per_key(ranked, self.keys, ["_rank"]), allowMissingColumns=True)
+            first, later = self._scan(commits[:1], scope), self._scan(commits[1:], scope)
+            untouched = join_null_safe(first, later.select(*self.keys), self.keys, "left_anti")
+            current = union_all([untouched, self._last_change(later)])
         return current.where("NOT _withdrawn").select(*self.columns)
+
+    def _last_change(self, changes: DataFrame) -> DataFrame:
+        """Each key's row from its last commit. Within a commit, writing a key beats withdrawing it."""
+        ranked = changes.selectExpr(*self.columns, "_withdrawn", "2 * commit - int(_withdrawn) AS _rank")
+        return latest_per_key(ranked, self.keys, ["_rank"])

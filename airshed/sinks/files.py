@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.values import null_non_finite
-from airshed.workspace import run_together
+from airshed.workspace import matching_paths, run_together
+
+# Writer options that make Spark leave a `_SUCCESS` file behind a finished write, whatever the cluster's default.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 _DECIMALS = 10
 _JSON_FORMS = {
@@ -33,9 +36,19 @@ def write_outputs(folder: str, **outputs: DataFrame) -> dict[str, DataFrame]:
     return dict(zip(outputs, run_together(spark, *writes)))
 
 
+def report_path(folder: str, name: str, stamp: str) -> str:
+    """Where the run with this stamp keeps its report of this name."""
+    return f"{folder}/reports/{name}_{stamp}"
+
+
 def write_run_report(rows: DataFrame, folder: str, name: str, stamp: str) -> None:
     """Write `reports/<name>_<stamp>` as Parquet. Repeating a run replaces its report."""
-    rows.write.mode("overwrite").parquet(f"{folder}/reports/{name}_{stamp}")
+    rows.write.mode("overwrite").options(**MARK_SUCCESS).parquet(report_path(folder, name, stamp))
+
+
+def has_run_report(spark: SparkSession, folder: str, name: str, stamp: str) -> bool:
+    """Whether a run's report was written to the end."""
+    return bool(matching_paths(spark, f"{report_path(folder, name, stamp)}/_SUCCESS"))
 
 
 def write_clean_records(rows: DataFrame, folder: str, dataset: str, stamp: str) -> str:

@@ -36,12 +36,17 @@ class WarehouseTable:
         """A table that is new to the catalog, with its files in `<folder>/<name>`."""
         return cls(f"{name}_{uuid.uuid4().hex}", f"{folder}/{name}")
 
+    def exists(self, spark: SparkSession) -> bool:
+        """Whether the catalog knows the table."""
+        return spark.catalog.tableExists(self.name)
+
     def read(self, spark: SparkSession) -> DataFrame:
+        """All stored rows."""
         return spark.table(self.name)
 
     def create(self, spark: SparkSession, columns: Mapping[str, str], partition_by: Sequence[str] = ()) -> None:
         """Create the table with these typed columns, unless it exists."""
-        if spark.catalog.tableExists(self.name):
+        if self.exists(spark):
             return
         statement = f"CREATE TABLE IF NOT EXISTS {self.name} ({_declared(columns)}) USING parquet"
         if partition_by:

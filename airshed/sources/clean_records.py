@@ -14,6 +14,13 @@ from airshed.schemas import SNAPSHOT_MEASURES, SNAPSHOT_MEASURES_DDL
 RECORD_COLUMNS = ("file_id", "station_id", "file_name", "record_no", "record", "problem")
 RECORD_DDL = "file_id bigint, station_id bigint, file_name string, record_no int, record string, problem string"
 
+# A map cannot hold a name twice, so in the rare record that repeats one, all but its last entry are dropped.
+_LAST_OF_EACH_NAME = """
+    CASE WHEN size(array_distinct(_names)) = size(_names) THEN map_from_arrays(_names, map_values(_parsed))
+         ELSE map_from_entries(filter(
+             arrays_zip(_names, map_values(_parsed)),
+             (entry, i) -> NOT array_contains(slice(_names, i + 2, size(_names)), entry._names))) END"""
+
 
 def split_records(files: DataFrame) -> DataFrame:
     """One row per record, as JSON text, numbered from 0 within its file.
@@ -59,11 +66,9 @@ def with_fields(records: DataFrame, *, fold_case: bool = False) -> DataFrame:
     """Add `fields`, a map from each top-level name of a sound record to its last value, as a variant."""
     parsed = F.when(F.expr("problem IS NULL"), parse_json("record", "map<string, variant>"))
     names = "transform(map_keys(_parsed), name -> lower(name))" if fold_case else "map_keys(_parsed)"
-    records = with_column_once(with_column_once(records, "_parsed", parsed), "_names", F.expr(names))
-    entries = "arrays_zip(_names, map_values(_parsed))"
-    last_entries = f"filter({entries}, (entry, i) -> NOT array_contains(slice(_names, i + 2, size(_names)), entry._names))"
-    fields = F.expr(f"map_from_entries(if(size(array_distinct(_names)) = size(_names), {entries}, {last_entries}))")
-    return with_column_once(records, "fields", fields).drop("_parsed", "_names")
+    records = with_column_once(records, "_parsed", parsed)
+    records = with_column_once(records, "_names", F.expr(names))
+    return with_column_once(records, "fields", F.expr(_LAST_OF_EACH_NAME)).drop("_parsed", "_names")
 
 
 def without_sound_text(records: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed.functions.values import null_non_finite
 from airshed.operators.latest import latest_per_key
-from airshed.schemas import DAILY_MEASURES
+from airshed.schemas import DAILY_MEASURES, DAY_KEY
 from airshed.sources.tables import read_table
 
 
@@ -18,8 +18,8 @@ def station_days(daily_warehouse: DataFrame, measures: Sequence[str] = DAILY_MEA
     However often a station was loaded, it has at most 366 rows a year from here on. That is what makes it safe
     for the daily reports to give one station's history to one task.
     """
-    loads = daily_warehouse.where("date IS NOT NULL").selectExpr("station_id", "date", "row_id", *measures)
-    return latest_per_key(null_non_finite(loads), ["station_id", "date"], ["row_id"])
+    loads = daily_warehouse.where("date IS NOT NULL").selectExpr(*DAY_KEY, "row_id", *measures)
+    return latest_per_key(null_non_finite(loads), DAY_KEY, ["row_id"])
 
 
 def read_station_days(spark: SparkSession, data_dir: str, measures: Sequence[str] = DAILY_MEASURES) -> DataFrame:

@@ -3,32 +3,42 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airshed.workspace import matching_paths
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+# The second of the write, then 30 bits of the path's hash: later writes get greater ids, with nothing to coordinate.
+_FILE_ID = "shiftleft(unix_seconds(modificationTime), 30) + pmod(xxhash64(path), shiftleft(1, 30))"
 
 
-def read_station_folders(spark: SparkSession, root: str, *, streaming: bool = False) -> DataFrame:
+def read_station_folders(
+    spark: SparkSession, root: str, *, station_id: int | None = None, name_prefix: str = "", streaming: bool = False
+) -> DataFrame:
     """One row per file at any depth under `<root>/<station_id>/`, holding its whole content.
 
-    `file_id` rises with the second in which the file was written. Files outside a station's folder are left
-    out, and Spark does not list files of zero bytes.
+    Given a `station_id`, `root` itself is that station's folder. A `name_prefix`, such as a provider's name before
+    the source, is removed from the names that have it. Files outside a station's folder are left out, and Spark does
+    not list files of zero bytes.
     """
     found = matching_paths(spark, root)
     if len(found) != 1:
         raise FileNotFoundError(f"{root} does not name one folder.")
     reader = spark.readStream if streaming else spark.read
     files = reader.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True).load(root)
-    return files.selectExpr(
-        "shiftleft(unix_seconds(modificationTime), 30) + pmod(xxhash64(path), shiftleft(1, 30)) AS file_id",
-        f"try_cast(substring_index(substring(path, {len(found[0]) + 2}), '/', 1) AS BIGINT) AS station_id",
-        "substring_index(path, '/', -1) AS file_name",
-        "modificationTime AS modified_at",
-        "CAST(content AS STRING) AS content",
+    first_folder = F.expr(f"substring_index(substring(path, {len(found[0]) + 2}), '/', 1)")
+    station = first_folder if station_id is None else F.lit(station_id)
+    name = F.substring_index("path", "/", -1)
+    return files.select(
+        F.expr(_FILE_ID).alias("file_id"),
+        station.try_cast("bigint").alias("station_id"),
+        F.substr(name, F.when(name.startswith(name_prefix), len(name_prefix) + 1).otherwise(1)).alias("file_name"),
+        F.expr("modificationTime AS modified_at"),
+        F.expr("CAST(content AS STRING) AS content"),
     ).where("station_id IS NOT NULL")
 
 
-def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read JSON lines of unknown shape, detecting their schema from all records. A broken line is an error."""
-    return spark.read.options(mode="FAILFAST", inferTimestamp=True, timeZone="UTC").json(path)
+def read_json_lines(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read JSON lines, detecting their schema from all records unless one is given. A broken line is an error."""
+    return spark.read.options(mode="FAILFAST", inferTimestamp=True, timeZone="UTC").json(path, schema)

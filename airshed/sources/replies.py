@@ -10,31 +10,35 @@ from pyspark.sql import functions as F
 from airshed.functions.json_text import is_json_object
 from airshed.operators.frames import with_column_once
 from airshed.operators.latest import latest_per_key
+from airshed.sources.services import CURRENT_SOURCES
 
 REQUEST_KEY = ("station_id", "source", "start_date", "end_date")
 
+_HTTP_FAILURE = """
+    CASE WHEN status IS NULL THEN 'timeout'
+         WHEN status = 429 THEN 'rate_limited'
+         WHEN status >= 500 THEN 'server_error'
+         WHEN status >= 400 THEN 'client_error' END"""
+
 
 def judge_replies(replies: DataFrame) -> DataFrame:
     """Add `verdict`: `timeout`, `rate_limited`, `server_error`, `client_error`, `bad_json` or `accepted`."""
-    failure = F.expr(
-        """CASE WHEN status IS NULL THEN 'timeout'
-                WHEN status = 429 THEN 'rate_limited'
-                WHEN status >= 500 THEN 'server_error'
-                WHEN status >= 400 THEN 'client_error' END"""
-    )
     content = F.when(is_json_object("payload"), "accepted").otherwise("bad_json")
-    return with_column_once(replies, "verdict", F.coalesce(failure, content))
+    return with_column_once(replies, "verdict", F.coalesce(F.expr(_HTTP_FAILURE), content))
 
 
 @dataclass(frozen=True)
 class RecordedReplies:
-    """A fetcher that answers each request with the last recorded attempt that agrees with it on `match_on`."""
+    """A fetcher that answers each request with the last attempt that was recorded for it."""
 
     replies: DataFrame
-    match_on: tuple[str, ...] = REQUEST_KEY
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        attempts = self.replies.select(*self.match_on, "reply_id", "status", "error", "payload")
-        answers = latest_per_key(attempts, self.match_on, ["reply_id"])
+        # A request for current conditions has no range: the day of the run, its `start_date`, identifies it.
+        end_date = F.when(F.col("source").isin(*CURRENT_SOURCES), F.col("start_date")).otherwise(F.col("end_date"))
+        attempts = self.replies.withColumn("end_date", end_date)
+        answers = latest_per_key(
+            attempts.select(*REQUEST_KEY, "reply_id", "status", "error", "payload"), REQUEST_KEY, ["reply_id"]
+        )
         # Payloads compress so well that their size on disk would wrongly recommend a broadcast.
-        return requests.join(answers.hint("merge"), list(self.match_on), "left")
+        return requests.join(answers.hint("merge"), list(REQUEST_KEY), "left")

@@ -71,15 +71,18 @@ def previous_day(stations: DataFrame, run_date: date) -> DataFrame:
     return whole_range(stations, yesterday, yesterday)
 
 
-def monthly_ranges(stations: DataFrame, start: date, end: date) -> DataFrame:
-    """Cut every station's range into calendar months, so that no document grows without bound."""
+def by_month(ranges: DataFrame) -> DataFrame:
+    """Cut every range into calendar months, so that no document grows without bound."""
     months = F.expr("explode(sequence(trunc(start_date, 'month'), end_date, INTERVAL 1 MONTH))")
     chunk = {"start_date": F.greatest("start_date", "month"), "end_date": F.least("end_date", F.last_day("month"))}
-    return whole_range(stations, start, end).withColumn("month", months).withColumns(chunk).drop("month")
+    return ranges.withColumn("month", months).withColumns(chunk).drop("month")
 
 
 def build_requests(ranges: DataFrame, source: str, endpoints: Endpoints = DEFAULT_ENDPOINTS) -> DataFrame:
-    """Add `source`, `url` and `timeout_seconds` to stations with ranges. Without a position, `url` is null."""
+    """Add `source`, `url` and `timeout_seconds` to stations with ranges.
+
+    Coordinates are sent with four decimals. Without a real position, `url` is null.
+    """
     spec = SOURCES[source]
     dates = F.expr("concat('&start_date=', start_date, '&end_date=', end_date)") if spec.dated else F.lit("")
     url = F.concat(

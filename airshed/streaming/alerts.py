@@ -1,29 +1,28 @@
-"""Streams that watch for poor air and for silent stations."""
+"""Alerts that open when a station's air turns poor and close only once it is fair again.
+
+The closing readings cut a station's series into stretches with at most one alert each. Stretches are first summarised
+within weekly blocks, as fragments, and the fragments that cross a block's edge are then put together. No task holds
+a whole series, and a late reading, however old, makes the stream read only its own week again.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airshed.functions.times import HOUR, utc_date
-from airshed.operators.blocks import in_time_blocks, stitch_fragments
+from airshed.operators.blocks import first_day_of_block, in_time_blocks, stitch_fragments
 from airshed.schemas import INDEX_BANDS
-from airshed.sinks.commits import Scope
 from airshed.sources.polls import air_polls
-from airshed.streaming.job import StreamJob, cached, merge_last_polls
-
-OUTAGE_AFTER_SECONDS = 12 * HOUR
+from airshed.streaming.job import StreamJob, merge_last_polls
 
-_FEED = ["source", "station_id"]
 
-
-def find_alerts(
+def alert_fragments(
     readings: DataFrame, open_above: int = INDEX_BANDS["moderate"], close_at: int = INDEX_BANDS["fair"]
 ) -> DataFrame:
-    """Each station's alerts: an index above `open_above` opens one, and the next of at most `close_at` closes it.
+    """The parts of stretches within each block. An index above `open_above` opens; one up to `close_at` closes.
 
-    The closing readings cut a series into stretches with at most one alert each. Stretches are summarised within
-    time blocks, and only those that cross a block's edge are put together afterwards.
+    `unclear` counts a fragment's readings before the closing one, and `since_opening` those from its own first poor
+    one on. Fragments that neither hold an alert nor touch an edge of their block are of no interest.
     """
     so_far = Window.partitionBy("station_id", "block").orderBy("second").rowsBetween(Window.unboundedPreceding, 0)
     marked = (
@@ -36,7 +35,7 @@ def find_alerts(
             }
         )
     )
-    fragments = (
+    return (
         marked.groupBy("station_id", "block", "stretch")
         .agg(
             F.expr("min(instant) AS first_instant"),
@@ -48,12 +47,17 @@ def find_alerts(
         )
         .where("opened_at IS NOT NULL OR stretch = 0 OR closed_at IS NULL")
     )
+
+
+def alerts_of(fragments: DataFrame) -> DataFrame:
+    """One row per alert: `opened_at`, `closed_at` (null while open), its `readings` and its `peak_aqi`."""
     stretches = stitch_fragments(
         fragments, ["station_id"], "first_instant", opens=F.expr("stretch > 0"), closes=F.expr("closed_at IS NOT NULL")
     )
-    earlier = Window.partitionBy("station_id", "run").orderBy("first_instant").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("station_id", "run").orderBy("first_instant")
+    already_open = F.count("opened_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) > 0
     return (
-        stretches.withColumn("already_open", F.count("opened_at").over(earlier) > 0)
+        stretches.withColumn("already_open", already_open)
         .groupBy("station_id", "run")
         .agg(
             F.expr("min(opened_at) AS opened_at"),
@@ -67,7 +71,7 @@ def find_alerts(
 
 
 class PollutionAlerts(StreamJob):
-    """Keeps `find_alerts` in `alerts`. A late or corrected poll can move an alert or withdraw it."""
+    """Keeps every station's alerts in `alerts`. A late or corrected poll can move an alert or withdraw it."""
 
     inputs = ("air_current",)
 
@@ -76,13 +80,20 @@ class PollutionAlerts(StreamJob):
         self.readings = self._keyed_table(
             "readings",
             "station_id bigint, instant timestamp, doc_id bigint, european_aqi bigint",
-            ["station_id", "instant"],
-            utc_date("instant"),
+            keys=["station_id", "instant"],
+            day=first_day_of_block("instant"),
+        )
+        self.fragments = self._keyed_table(
+            "fragments",
+            "station_id bigint, first_instant timestamp, stretch bigint, opened_at timestamp, closed_at timestamp, "
+            "unclear bigint, since_opening bigint, peak_aqi bigint",
+            keys=["station_id", "first_instant"],
+            day=first_day_of_block("first_instant"),
         )
         self.alerts = self._keyed_table(
             "alerts",
             "station_id bigint, opened_at timestamp, closed_at timestamp, readings bigint, peak_aqi bigint",
-            ["station_id", "opened_at"],
+            keys=["station_id", "opened_at"],
         )
 
     def prepare(self, air_current: DataFrame) -> DataFrame:
@@ -90,72 +101,10 @@ class PollutionAlerts(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         merge_last_polls(self.readings, batch_id, batch)
-        if self.readings.is_first(batch_id):
-            self.alerts.commit(batch_id, find_alerts(self.readings.read()))
-            return
-        # Replay each station from its earliest change, or from the opening of the alert that was open then.
-        changes = self.readings.changed_by(batch_id).groupBy("station_id").agg(F.expr("min(instant) AS since"))
-        doubtful = self.alerts.read(before=batch_id).join(changes, "station_id").where("closed_at IS NULL OR closed_at >= since")
-        starts = changes.unionByName(doubtful.selectExpr("station_id", "opened_at AS since"))
-        with cached(starts.groupBy("station_id").agg(F.expr("min(since) AS since"))) as replay:
-            first_day = replay.agg(F.min(utc_date("since"))).first()[0]
-            recent = self.readings.read(scope=Scope(since=first_day)).join(replay, "station_id").where("instant >= since")
-            self.alerts.commit(batch_id, find_alerts(recent), withdrawn=doubtful)
+        weeks = self.readings.touched_by(batch_id)
+        outdated = self.fragments.read(before=batch_id, scope=weeks)
+        self.fragments.commit(batch_id, alert_fragments(self.readings.read(scope=weeks)), withdrawn=outdated)
+        self.alerts.replace(batch_id, alerts_of(self.fragments.read()))
 
     def result(self) -> DataFrame:
         return self.alerts.read()
-
-
-class StationOutages(StreamJob):
-    """Keeps in `outages` every silence of over twelve hours of a station's air or weather feed.
-
-    The clock is the latest capture of any station, so a station that stays silent is reported without waiting for
-    it. Only the `spans` between outages are remembered; a late row can shorten, split or cancel an outage.
-    """
-
-    inputs = ("air_current", "weather_current")
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        feed = "source string, station_id bigint"
-        self.spans = self._keyed_table("spans", f"{feed}, first_us bigint, last_us bigint", [*_FEED, "first_us"])
-        self.outages = self._keyed_table(
-            "outages", f"{feed}, silent_since timestamp, resumed_at timestamp, silent_seconds bigint", [*_FEED, "silent_since"]
-        )
-
-    def prepare(self, air_current: DataFrame, weather_current: DataFrame) -> DataFrame:
-        columns = ("station_id", "unix_micros(captured_at) AS seen_us")
-        return air_current.selectExpr("'air' AS source", *columns).union(weather_current.selectExpr("'weather'", *columns))
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        limit = OUTAGE_AFTER_SECONDS * 1_000_000
-        # No outage fits inside a slot as long as the limit, so a feed shrinks to two rows a day before any window.
-        slots = batch.groupBy(*_FEED, F.expr(f"seen_us - pmod(seen_us, {limit}) AS slot")).agg(
-            F.expr("min(seen_us) AS first_us"), F.expr("max(seen_us) AS last_us")
-        )
-        in_order = Window.partitionBy(*_FEED).orderBy("first_us", "last_us")
-        spans = (
-            slots.drop("slot")
-            .unionByName(self.spans.read(before=batch_id))
-            .withColumn("heard_until", F.max("last_us").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
-            .withColumn("span", F.count_if(F.expr(f"first_us - heard_until > {limit}")).over(in_order))
-            .groupBy(*_FEED, "span")
-            .agg(F.expr("min(first_us) AS first_us"), F.expr("max(last_us) AS last_us"))
-        )
-        self.spans.replace(batch_id, spans)
-
-        spans = self.spans.read()
-        clock = spans.agg(F.max("last_us")).scalar()
-        silences = spans.withColumn("resumed_us", F.lead("first_us").over(in_order)).withColumn(
-            "silent_us", F.coalesce("resumed_us", clock) - F.col("last_us")
-        )
-        outages = silences.where(f"silent_us > {limit}").selectExpr(
-            *_FEED,
-            "timestamp_micros(last_us) AS silent_since",
-            "timestamp_micros(resumed_us) AS resumed_at",
-            "silent_us DIV 1000000 AS silent_seconds",
-        )
-        self.outages.replace(batch_id, outages)
-
-    def result(self) -> DataFrame:
-        return self.outages.read()

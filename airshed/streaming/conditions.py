@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +11,21 @@ from airshed.functions.times import DAY, HOUR, utc_date
 from airshed.functions.values import means, renamed
 from airshed.operators.blocks import BLOCK_SECONDS, in_time_blocks
 from airshed.operators.frames import union_all
-from airshed.schemas import AIR_MEASURES, PARTICULATES, SNAPSHOT_AIR_FIELDS, SNAPSHOT_DDL, SNAPSHOT_WEATHER, columns_ddl
+from airshed.schemas import (
+    AIR_MEASURES,
+    DAY_KEY,
+    PARTICULATES,
+    SNAPSHOT_AIR_FIELDS,
+    SNAPSHOT_DDL,
+    SNAPSHOT_WEATHER,
+    columns_ddl,
+)
 from airshed.sources.polls import WEATHER_TOLERANCE, air_polls, weather_polls
 from airshed.streaming.job import StreamJob, merge_last_polls
 
+_WINDOW_HOURS = DAY // HOUR
+_BLOCK_HOURS = BLOCK_SECONDS // HOUR
+
 
 class LatestConditions(StreamJob):
     """Keeps in `conditions` each station's latest air, beside its latest weather if the two are close in time.
@@ -26,33 +39,46 @@ class LatestConditions(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = f"station_id bigint, air_doc_id bigint, weather_doc_id bigint, {SNAPSHOT_DDL}"
-        self.conditions = self._keyed_table("conditions", schema, ["station_id"])
+        self.conditions = self._keyed_table("conditions", schema, keys=["station_id"])
 
     def prepare(self, air_current: DataFrame, weather_current: DataFrame) -> DataFrame:
-        sides = {"air": (air_polls(air_current), AIR_MEASURES), "weather": (weather_polls(weather_current), SNAPSHOT_WEATHER)}
-        polls = union_all(
-            rows.where("local_time IS NOT NULL").selectExpr("station_id", f"struct(timestamp, doc_id, {', '.join(measures)}) AS {side}")
-            for side, (rows, measures) in sides.items()
-        )
-        return polls.groupBy("station_id").agg(F.expr("max(air) AS air"), F.expr("max(weather) AS weather"))
+        air = self._as_struct(air_polls(air_current), "air", AIR_MEASURES)
+        weather = self._as_struct(weather_polls(weather_current), "weather", SNAPSHOT_WEATHER)
+        latest = F.expr("max(air) AS air"), F.expr("max(weather) AS weather")
+        return union_all([air, weather]).groupBy("station_id").agg(*latest)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id in self.conditions.commit_numbers():
+        if self.conditions.has_commit(batch_id):
             # Spark saves its state only while the batch is read, so a repeated batch must be read as well.
             batch.write.format("noop").mode("append").save()
             return
-        gap = "abs(unix_seconds(air.timestamp) - unix_seconds(weather.timestamp))"
-        close = batch.where("air IS NOT NULL").withColumn("weather", F.expr(f"if({gap} <= {WEATHER_TOLERANCE.total_seconds()}, weather, NULL)"))
-        ids = renamed({"air_doc_id": "air.doc_id", "weather_doc_id": "weather.doc_id"})
-        weather = (f"weather.{name}" for name in SNAPSHOT_WEATHER)
-        self.conditions.commit(batch_id, close.select("station_id", *ids, "air.timestamp", *renamed(SNAPSHOT_AIR_FIELDS, "air"), *weather))
+        gap = F.expr("abs(unix_seconds(air.timestamp) - unix_seconds(weather.timestamp))")
+        close_weather = F.when(gap <= WEATHER_TOLERANCE.total_seconds(), F.col("weather"))
+        changed = batch.where("air IS NOT NULL").withColumn("weather", close_weather)
+        rows = changed.select(
+            "station_id",
+            *renamed({"air_doc_id": "air.doc_id", "weather_doc_id": "weather.doc_id", "timestamp": "air.timestamp"}),
+            *renamed(SNAPSHOT_AIR_FIELDS, within="air"),
+            *(f"weather.{name}" for name in SNAPSHOT_WEATHER),
+        )
+        self.conditions.commit(batch_id, rows)
 
     def result(self) -> DataFrame:
         return self.conditions.read()
 
+    @staticmethod
+    def _as_struct(polls: DataFrame, name: str, measures: Sequence[str]) -> DataFrame:
+        """Each timed poll as one struct, which compares by time and then by `doc_id`."""
+        fields = ", ".join(("timestamp", "doc_id", *measures))
+        return polls.where("local_time IS NOT NULL").selectExpr("station_id", f"struct({fields}) AS {name}")
+
 
 class DailyAirWeather(StreamJob):
-    """Keeps in `daily` the air means and temperature extremes of every local day that has both kinds of polls."""
+    """Keeps in `daily` the air means and temperature extremes of every local day that has both kinds of polls.
+
+    A repeated poll replaces the earlier one, which running sums could not undo. So the last poll of each time is kept
+    in `readings`, and the days that a batch touches are computed again from there.
+    """
 
     inputs = ("air_current", "weather_current")
 
@@ -62,15 +88,15 @@ class DailyAirWeather(StreamJob):
             "readings",
             "station_id bigint, is_air boolean, utc_offset_seconds bigint, local_time timestamp_ntz, doc_id bigint, "
             + columns_ddl([*AIR_MEASURES, "temperature"], "double"),
-            ["station_id", "is_air", "utc_offset_seconds", "local_time"],
-            F.expr("CAST(local_time AS DATE)"),
+            keys=["station_id", "is_air", "utc_offset_seconds", "local_time"],
+            day=F.expr("CAST(local_time AS DATE)"),
         )
         self.daily = self._keyed_table(
             "daily",
             "station_id bigint, date date, air_readings bigint, weather_readings bigint, "
             + columns_ddl([*AIR_MEASURES, "temp_max", "temp_min"], "double"),
-            ["station_id", "date"],
-            F.col("date"),
+            keys=DAY_KEY,
+            day=F.col("date"),
         )
 
     def prepare(self, air_current: DataFrame, weather_current: DataFrame) -> DataFrame:
@@ -100,15 +126,16 @@ class DailyAirWeather(StreamJob):
 def rolling_day_means(readings: DataFrame, min_readings: int = 18) -> DataFrame:
     """Each station's particulate means over the 24 hours before every whole UTC hour, given enough readings."""
     # A block sees every reading of the windows that end in it, so the 24 copies of a reading are never shuffled.
-    hours = (
-        in_time_blocks(readings, "instant", look_back=DAY)
-        .repartition("station_id", "block")
-        .selectExpr("*", f"floor(second / {HOUR}) AS hour", f"block * {BLOCK_SECONDS // HOUR} AS first_end")
+    blocks = in_time_blocks(readings, "instant", look_back=DAY).repartition("station_id", "block")
+    # The windows that hold a reading and end in its block, by their end in hours since the epoch.
+    ends = blocks.selectExpr(
+        "*",
+        f"greatest(floor(second / {HOUR}) + 1, block * {_BLOCK_HOURS}) AS first_end",
+        f"least(floor(second / {HOUR}) + {_WINDOW_HOURS}, (block + 1) * {_BLOCK_HOURS} - 1) AS last_end",
     )
-    ends = f"sequence(greatest(hour + 1, first_end), least(hour + {DAY // HOUR}, first_end + {BLOCK_SECONDS // HOUR - 1}))"
     return (
-        hours.where(f"hour + 1 < first_end + {BLOCK_SECONDS // HOUR}")
-        .selectExpr("station_id", "block", *PARTICULATES, f"explode({ends}) AS end_hour")
+        ends.where("first_end <= last_end")
+        .selectExpr("station_id", "block", *PARTICULATES, "explode(sequence(first_end, last_end)) AS end_hour")
         .groupBy("station_id", "block", "end_hour")
         .agg(F.expr("count(*) AS readings"), *means(PARTICULATES))
         .where(f"readings >= {min_readings}")
@@ -117,7 +144,7 @@ def rolling_day_means(readings: DataFrame, min_readings: int = 18) -> DataFrame:
 
 
 class RollingParticulates(StreamJob):
-    """Keeps `rolling_day_means` in `windows`."""
+    """Keeps `rolling_day_means` in `windows`, computing again only the windows around a batch's readings."""
 
     inputs = ("air_current",)
 
@@ -125,10 +152,16 @@ class RollingParticulates(StreamJob):
         super().__init__(spark, folder)
         values = columns_ddl(PARTICULATES, "double")
         self.readings = self._keyed_table(
-            "readings", f"station_id bigint, instant timestamp, doc_id bigint, {values}", ["station_id", "instant"], utc_date("instant")
+            "readings",
+            f"station_id bigint, instant timestamp, doc_id bigint, {values}",
+            keys=["station_id", "instant"],
+            day=utc_date("instant"),
         )
         self.windows = self._keyed_table(
-            "windows", f"station_id bigint, window_end timestamp, readings bigint, {values}", ["station_id", "window_end"], utc_date("window_end")
+            "windows",
+            f"station_id bigint, window_end timestamp, readings bigint, {values}",
+            keys=["station_id", "window_end"],
+            day=utc_date("window_end"),
         )
 
     def prepare(self, air_current: DataFrame) -> DataFrame:

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.times import HOUR, label_utc, parse_wall_clock, utc_date
 from airshed.functions.values import null_non_finite, renamed
-from airshed.operators.frames import union_all
+from airshed.operators.frames import spread, union_all
 from airshed.operators.latest import latest_per_key
 from airshed.plans.daily_history import join_all_documents
 from airshed.plans.weather_match import with_nearest_weather
@@ -17,6 +15,7 @@ from airshed.schemas import (
     AIR_MEASURES,
     DAILY_MEASURES_DDL,
     DAILY_WEATHER,
+    DAY_KEY,
     SNAPSHOT_AIR,
     SNAPSHOT_AIR_FIELDS,
     SNAPSHOT_DDL,
@@ -26,14 +25,25 @@ from airshed.schemas import (
 from airshed.sinks.commits import AppendTable
 from airshed.sources.clean_records import RECORD_DDL, snapshot_records, without_sound_text
 from airshed.sources.documents import AIR_DOCUMENT, WEATHER_DOCUMENT, source_files, with_document
-from airshed.sources.history import DAY_KEY, UNUSABLE_DDL, unusable_air, unusable_weather
+from airshed.sources.history import UNUSABLE_DDL, unusable_air, unusable_weather
 from airshed.sources.polls import air_polls, without_redeliveries
 from airshed.sources.services import CURRENT_SOURCES
-from airshed.streaming.job import StreamJob, cached
-from airshed.workspace import run_together
+from airshed.streaming.job import StreamJob
+from airshed.workspace import cached, run_together
 
 LATE_AFTER_SECONDS = 6 * HOUR
 
+_ROUTE = f"""
+    CASE WHEN instant IS NULL THEN 'bad_time'
+         WHEN delay_seconds < 0 THEN 'future'
+         WHEN delay_seconds > {LATE_AFTER_SECONDS} THEN 'late'
+         ELSE 'on_time' END"""
+_FILE_PROBLEM = "CASE WHEN document IS NULL THEN 'bad_json' WHEN local_time IS NULL THEN 'bad_time' END"
+_RECORD_PROBLEM = """
+    CASE WHEN problem IS NOT NULL THEN problem
+         WHEN array_contains(field_names, 'city') THEN 'other_scale'
+         WHEN timestamp IS NULL THEN 'bad_timestamp' END"""
+
 
 class AirIngest(StreamJob):
     """Appends each air document once: `on_time` and `late` ones to `readings`, the others to `quarantine`.
@@ -50,8 +60,8 @@ class AirIngest(StreamJob):
             "pm25 double, pm10 double, aqi_eu bigint, captured_at timestamp"
         )
         # Copies share their capture time, so a redelivery is looked for in that day alone.
-        self.readings = self._append_table("readings", schema, utc_date("captured_at"))
-        self.quarantine = self._append_table("quarantine", schema, utc_date("captured_at"))
+        self.readings = self._append_table("readings", schema, day=utc_date("captured_at"))
+        self.quarantine = self._append_table("quarantine", schema, day=utc_date("captured_at"))
 
     def prepare(self, air_current: DataFrame) -> DataFrame:
         return air_polls(air_current, ["pm2_5", "pm10", "european_aqi"]).selectExpr(
@@ -59,44 +69,51 @@ class AirIngest(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def append_new(table: AppendTable, polls: DataFrame) -> None:
-            seen = table.read(before=batch_id, scope=table.scope_of(polls))
-            new = without_redeliveries(polls).join(seen, "doc_id", "left_anti")
-            delayed = new.selectExpr("*", "unix_seconds(captured_at) - unix_seconds(instant) AS delay_seconds")
-            route = f"""CASE WHEN instant IS NULL THEN 'bad_time'
-                             WHEN delay_seconds < 0 THEN 'future'
-                             WHEN delay_seconds > {LATE_AFTER_SECONDS} THEN 'late'
-                             ELSE 'on_time' END AS route"""
-            table.commit(batch_id, delayed.selectExpr("*", route))
-
+        plausible = F.expr("(instant <= captured_at) IS TRUE")
         run_together(
             self.spark,
-            partial(append_new, self.readings, batch.where("instant <= captured_at")),
-            partial(append_new, self.quarantine, batch.where("instant IS NULL OR instant > captured_at")),
+            lambda: self._append_unseen(self.readings, batch_id, batch.where(plausible)),
+            lambda: self._append_unseen(self.quarantine, batch_id, batch.where(~plausible)),
         )
 
     def result(self) -> DataFrame:
         return self.readings.read().unionByName(self.quarantine.read()).drop("captured_at")
 
+    @staticmethod
+    def _append_unseen(table: AppendTable, batch_id: int, polls: DataFrame) -> None:
+        unseen = without_redeliveries(polls)
+        if not table.is_first(batch_id):
+            unseen = unseen.join(table.read(before=batch_id, scope=table.scope_of(polls)), "doc_id", "left_anti")
+        delayed = unseen.selectExpr("*", "unix_seconds(captured_at) - unix_seconds(instant) AS delay_seconds")
+        table.commit(batch_id, delayed.withColumn("route", F.expr(_ROUTE)))
+
 
 class IncrementalEtl(StreamJob):
     """Turns every raw air file into a row of `snapshots`, with the station's weather file nearest in time.
 
-    A row is written at once, and written again if a nearer weather file lands later. Files that are no JSON object
-    with a valid time go to `quarantine`.
+    A row is written at once, and written again if a nearer weather file lands later; for that, the parsed files are
+    kept in `observations`. Files that are no JSON object with a valid time go to `quarantine`.
     """
 
     inputs = ("raw_files",)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        file, key, day = "file_id bigint, station_id bigint", ["station_id", "file_id"], utc_date("timestamp")
-        self.observations = self._append_table("observations", f"{file}, source string, {SNAPSHOT_DDL}", day)
-        self.snapshots = self._keyed_table("snapshots", f"{file}, weather_file_id bigint, {SNAPSHOT_DDL}", key, day)
+        file = "file_id bigint, station_id bigint"
+        self.observations = self._append_table(
+            "observations", f"{file}, source string, {SNAPSHOT_DDL}", day=utc_date("timestamp")
+        )
+        self.snapshots = self._keyed_table(
+            "snapshots",
+            f"{file}, weather_file_id bigint, {SNAPSHOT_DDL}",
+            keys=["station_id", "file_id"],
+            day=utc_date("timestamp"),
+        )
         self.quarantine = self._append_table("quarantine", f"{file}, file_name string, problem string, content string")
 
     def prepare(self, raw_files: DataFrame) -> DataFrame:
-        parsed = with_document(source_files(raw_files, CURRENT_SOURCES), "document", "content", f"{AIR_DOCUMENT}, {WEATHER_DOCUMENT}")
+        files = source_files(raw_files, CURRENT_SOURCES)
+        parsed = with_document(files, "document", "content", f"{AIR_DOCUMENT}, {WEATHER_DOCUMENT}")
         stated = parse_wall_clock("if(source = 'air', document.current.time, document.current_weather.time)")
         return null_non_finite(
             parsed.withColumn("local_time", stated).select(
@@ -104,7 +121,7 @@ class IncrementalEtl(StreamJob):
                 "station_id",
                 "source",
                 "file_name",
-                F.expr("CASE WHEN document IS NULL THEN 'bad_json' WHEN local_time IS NULL THEN 'bad_time' END AS problem"),
+                F.expr(f"{_FILE_PROBLEM} AS problem"),
                 F.expr("if(local_time IS NULL, content, NULL) AS content"),
                 label_utc("local_time").alias("timestamp"),
                 *renamed(SNAPSHOT_AIR_FIELDS, within="document.current"),
@@ -145,32 +162,34 @@ class SnapshotUpsert(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = f"station_id bigint, timestamp timestamp, file_id bigint, record_no int, copies bigint, {SNAPSHOT_MEASURES_DDL}"
-        self.snapshots = self._keyed_table("snapshots", schema, ["station_id", "timestamp"], utc_date("timestamp"))
+        identity = "station_id bigint, timestamp timestamp, file_id bigint, record_no int, copies bigint"
+        self.snapshots = self._keyed_table(
+            "snapshots",
+            f"{identity}, {SNAPSHOT_MEASURES_DDL}",
+            keys=["station_id", "timestamp"],
+            day=utc_date("timestamp"),
+        )
         self.quarantine = self._append_table("quarantine", RECORD_DDL)
 
     def prepare(self, clean_files: DataFrame) -> DataFrame:
-        problem = F.expr(
-            """coalesce(problem, CASE WHEN array_contains(field_names, 'city') THEN 'other_scale'
-                                      WHEN timestamp IS NULL THEN 'bad_timestamp' END)"""
-        )
-        return without_sound_text(snapshot_records(clean_files).withColumn("problem", problem).drop("field_names"))
+        return clean_files
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            records = batch.where("problem IS NULL").selectExpr("*", "1L AS copies")
+        judged = snapshot_records(spread(batch, "file_id")).withColumn("problem", F.expr(_RECORD_PROBLEM))
+        with cached(without_sound_text(judged.drop("field_names"))) as records:
+            sound = records.where("problem IS NULL").selectExpr("*", "1L AS copies")
             run_together(
                 self.spark,
-                lambda: self.snapshots.merge(batch_id, self._last_record(records), self._last_record),
-                lambda: self.quarantine.commit(batch_id, batch.where("problem IS NOT NULL")),
+                lambda: self.snapshots.merge(batch_id, self._last_record(sound), self._last_record),
+                lambda: self.quarantine.commit(batch_id, records.where("problem IS NOT NULL")),
             )
 
     def result(self) -> DataFrame:
         return self.snapshots.read().drop("record_no")
 
     def _last_record(self, records: DataFrame) -> DataFrame:
-        stored = records.select(*self.snapshots.columns)
-        last = latest_per_key(stored, self.snapshots.keys, ["file_id", "record_no"], F.expr("sum(copies) AS all_copies"))
+        stored, copies = records.select(*self.snapshots.columns), F.expr("sum(copies) AS all_copies")
+        last = latest_per_key(stored, self.snapshots.keys, ["file_id", "record_no"], copies)
         return last.drop("copies").withColumnRenamed("all_copies", "copies")
 
 
@@ -185,30 +204,30 @@ class HistoryUpsert(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = f"station_id bigint, date date, air_doc_id bigint, weather_doc_id bigint, {DAILY_MEASURES_DDL}"
-        self.daily = self._keyed_table("daily", schema, DAY_KEY, F.col("date"))
+        self.daily = self._keyed_table("daily", schema, keys=DAY_KEY, day=F.col("date"))
         self.quarantine = self._append_table("quarantine", UNUSABLE_DDL)
 
     def prepare(self, air_history: DataFrame, weather_history: DataFrame) -> DataFrame:
         shared = ("doc_id", "station_id", "captured_at")
-        return union_all(
-            [air_history.selectExpr(*shared, "true AS is_air", "hourly"), weather_history.selectExpr(*shared, "false AS is_air", "daily")]
-        )
+        air = air_history.selectExpr(*shared, "true AS is_air", "hourly")
+        weather = weather_history.selectExpr(*shared, "false AS is_air", "daily")
+        return union_all([air, weather])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             air, weather = batch.where("is_air"), batch.where("NOT is_air")
             run_together(
                 self.spark,
-                lambda: self.daily.merge(batch_id, join_all_documents(air, weather, "full"), _newest_of_each_side),
+                lambda: self.daily.merge(batch_id, join_all_documents(air, weather, "full"), self._newest_sides),
                 lambda: self.quarantine.commit(batch_id, unusable_air(air).unionByName(unusable_weather(weather))),
             )
 
     def result(self) -> DataFrame:
         return self.daily.read()
 
-
-def _newest_of_each_side(days: DataFrame) -> DataFrame:
-    sides = {"air_doc_id": AIR_MEASURES, "weather_doc_id": DAILY_WEATHER}
-    return days.groupBy(*DAY_KEY).agg(
-        *(F.expr(f"max_by({name}, {doc_id}) AS {name}") for doc_id, names in sides.items() for name in (doc_id, *names))
-    )
+    @staticmethod
+    def _newest_sides(days: DataFrame) -> DataFrame:
+        """One row per day, each side from its own newest document. `max_by` skips the rows that lack that side."""
+        air = (f"max_by({name}, air_doc_id) AS {name}" for name in ("air_doc_id", *AIR_MEASURES))
+        weather = (f"max_by({name}, weather_doc_id) AS {name}" for name in ("weather_doc_id", *DAILY_WEATHER))
+        return days.groupBy(*DAY_KEY).agg(*map(F.expr, (*air, *weather)))

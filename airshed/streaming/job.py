@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +13,8 @@ from airshed.operators.latest import latest_per_key
 from airshed.sinks.commits import AppendTable, KeyedTable
 from airshed.sources.tables import stream_table
 
+logger = logging.getLogger(__name__)
+
 
 class StreamJob(ABC):
     """A stream from the tables named in `inputs` to tables under `folder`, which also holds its checkpoint.
@@ -45,10 +47,22 @@ class StreamJob(ABC):
         """The job's input streams in a data folder."""
         return [stream_table(self.spark, data_dir, name, files_per_batch) for name in self.inputs]
 
-    def start(self, streams: Sequence[DataFrame], every: str | None = None) -> StreamingQuery:
-        """Run at an interval such as `"5 minutes"`, or, without one, until what has arrived so far is done."""
+    def start(
+        self, streams: Sequence[DataFrame], every: str | None = None, compact_every: int | None = None
+    ) -> StreamingQuery:
+        """Run at an interval such as `"5 minutes"`, or, without one, until what has arrived so far is done.
+
+        Each batch adds files to the tables, so a long-running stream should `compact_every` few hundred batches.
+        """
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            self.apply(batch, batch_id)
+            logger.info("%s applied batch %d", type(self).__name__, batch_id)
+            if compact_every and (batch_id + 1) % compact_every == 0:
+                self.compact()
+
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
+        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(process)
         return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -62,11 +76,13 @@ class StreamJob(ABC):
             table.compact()
 
     def _append_table(self, name: str, schema: str, day: Column | None = None) -> AppendTable:
-        self._tables.append(table := AppendTable(self.spark, f"{self.folder}/{name}", schema, day))
+        table = AppendTable(self.spark, f"{self.folder}/{name}", schema, day)
+        self._tables.append(table)
         return table
 
     def _keyed_table(self, name: str, schema: str, keys: Sequence[str], day: Column | None = None) -> KeyedTable:
-        self._tables.append(table := KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, day))
+        table = KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, day)
+        self._tables.append(table)
         return table
 
 
@@ -77,12 +93,3 @@ def merge_last_polls(table: KeyedTable, batch_id: int, polls: DataFrame) -> None
         return latest_per_key(rows.select(*table.columns), table.keys, ["doc_id"])
 
     table.merge(batch_id, last_poll(polls), last_poll)
-
-
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch while several outputs are made from it."""
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()

@@ -1,55 +1,96 @@
-"""The streams, run in a fresh folder until they have caught up with a data folder; each returns its table."""
+"""The streams, each run in a fresh folder until it has caught up with a data folder, and its table returned.
+
+To keep a table current instead, make the job with a folder of your own and start it again or leave it running. The
+final tables do not depend on the order of arrival, on batch boundaries or on restarts.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.streaming.alerts import PollutionAlerts, StationOutages
+from airshed.streaming.alerts import PollutionAlerts
 from airshed.streaming.conditions import DailyAirWeather, LatestConditions, RollingParticulates
 from airshed.streaming.ingest import AirIngest, HistoryUpsert, IncrementalEtl, SnapshotUpsert
+from airshed.streaming.outages import StationOutages
 from airshed.workspace import new_run_folder
 
 
 def stream_air_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every air poll once, routed by whether it came on time, late or with a bad time."""
+    """Every air poll once, routed by whether it came on time, late or with a bad time.
+
+    Delivery is at least once, so copies are dropped however late they come. A poll is `late` if it was captured over
+    six hours after the time it states; those stating a `future` or a `bad_time` are kept apart from the readings.
+    """
     return AirIngest(spark, new_run_folder(spark, "air-ingest")).catch_up(data_dir)
 
 
 def stream_incremental_etl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A snapshot row for every raw air file, with its nearest weather."""
+    """A snapshot row for every raw air file, with the nearest weather within six hours.
+
+    The batch snapshot looks only at the newest files, so whatever landed between two runs never reaches the table.
+    This stream loads them all.
+    """
     return IncrementalEtl(spark, new_run_folder(spark, "incremental-etl")).catch_up(data_dir)
 
 
 def stream_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean snapshot files, loaded with one row per station and time."""
+    """The clean snapshot files, loaded with one row per station and time.
+
+    A snapshot that was written again replaces the earlier one instead of being appended twice; `copies` says how
+    often it came.
+    """
     return SnapshotUpsert(spark, new_run_folder(spark, "snapshot-upsert")).catch_up(data_dir)
 
 
 def stream_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily table, upserted from backfill and top-up documents."""
+    """The daily table, upserted from backfill and top-up documents as they arrive.
+
+    A day appears as soon as either its air or its weather is there. `air_doc_id` and `weather_doc_id` name the
+    documents behind the two halves of the row.
+    """
     return HistoryUpsert(spark, new_run_folder(spark, "history-upsert")).catch_up(data_dir)
 
 
 def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every station's latest air beside its latest weather."""
+    """Every station's latest air beside its latest weather, for a live display.
+
+    Latest goes by the stated time, so an old poll that arrives late changes nothing. The weather is left empty when
+    it is more than six hours from the air.
+    """
     return LatestConditions(spark, new_run_folder(spark, "latest-conditions")).catch_up(data_dir)
 
 
 def stream_daily_air_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily air means and temperature extremes from the two live feeds."""
+    """Daily air means and temperature extremes from the two live feeds.
+
+    It gives each station's figures for today without waiting for tomorrow's history. A time that is polled again
+    counts once, with its last values.
+    """
     return DailyAirWeather(spark, new_run_folder(spark, "daily-air-weather")).catch_up(data_dir)
 
 
 def stream_rolling_particulates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every station's running 24-hour particulate means, hour by hour."""
+    """Every station's running 24-hour particulate means, hour by hour.
+
+    Particulate limits are set on 24-hour means, so this shows a breach building up before the day is over. A window
+    needs at least 18 readings.
+    """
     return RollingParticulates(spark, new_run_folder(spark, "rolling-particulates")).catch_up(data_dir)
 
 
 def stream_pollution_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts that open when a station's air turns poor and close once it is fair again."""
+    """Alerts that open when a station's air turns poor and close once it is fair again.
+
+    An index above 60 opens an alert and only one of 40 or less closes it, so air that hovers around one threshold
+    does not raise a new alert every hour.
+    """
     return PollutionAlerts(spark, new_run_folder(spark, "pollution-alerts")).catch_up(data_dir)
 
 
 def stream_station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silences of over twelve hours in each station's feeds, including those that have not ended."""
+    """The silences of over twelve hours in each station's feeds, including those that have not ended.
+
+    Any document counts as a sign of life. While a station is still silent, `resumed_at` is null and the outage is
+    measured up to the latest capture in the network.
+    """
     return StationOutages(spark, new_run_folder(spark, "station-outages")).catch_up(data_dir)

@@ -39,10 +39,10 @@ class AwkwardData:
             "raw_files": self.numbered(self.raw_files(), "file_id"),
             "air_current": self.redelivered(self.air_polls()),
             "weather_current": self.redelivered(self.weather_polls()),
-            "air_history": [self.history("hourly") for _ in range(40)],
-            "weather_history": [self.history("daily") for _ in range(40)],
+            "air_history": self.numbered([self.history("hourly") for _ in range(40)], "doc_id"),
+            "weather_history": self.numbered([self.history("daily") for _ in range(40)], "doc_id"),
             "station_feed": self.redelivered([self.feed_poll() for _ in range(500)]),
-            "clean_files": [self.clean_file() for _ in range(80)],
+            "clean_files": self.numbered([self.clean_file() for _ in range(80)], "file_id"),
             "daily_warehouse": self.numbered(self.loads(), "row_id"),
         }
 
@@ -82,7 +82,8 @@ class AwkwardData:
         ]
 
     def envelope(self, station, moment):
-        delay = self.mostly(timedelta(minutes=5), [timedelta(hours=h, microseconds=m) for h in (-1, 5) for m in (-1, 0, 1)])
+        borderline = [timedelta(hours=hours, microseconds=more) for hours in (-1, 5) for more in (-1, 0, 1)]
+        delay = self.mostly(timedelta(minutes=5), borderline)
         return {
             "station_id": station,
             "captured_at": moment + delay,
@@ -150,11 +151,12 @@ class AwkwardData:
 
         providers = ({"name": "Air", "url": "a"}, {"name": "air", "url": None}, {"name": "", "logo": "x"}, None)
         lists = {name: self.mostly([entry() for _ in range(4)], (None, [])) for name in ("o3", "pm25", "uvi")}
+        readings = {name: self.mostly({"v": self.number()}, [None]) for name in FEED_POLLUTANTS}
         data = {
             "aqi": self.mostly(30, [None]),
             "attributions": self.mostly(self.random.choices(providers, k=3), [None]),
             "city": self.mostly({"name": "Ville"}, [None]),
-            "iaqi": self.mostly({name: self.mostly({"v": self.number()}, [None]) for name in FEED_POLLUTANTS}, ({}, None)),
+            "iaqi": self.mostly(readings, ({}, None)),
             "time": {"iso": self.offset_time(moment), "v": 1},
             "forecast": self.mostly({"daily": lists}, (None, {"daily": None})),
         }
@@ -168,7 +170,8 @@ class AwkwardData:
         moment = self.moment(14)
         if source in ("air", "weather"):
             names, block = (AIR_MEASURES, "current") if source == "air" else (SNAPSHOT_WEATHER, "current_weather")
-            content = {"time": self.mostly(self.stated(moment), [5], 0.02), **{name: self.json_value() for name in names}}
+            content = {"time": self.mostly(self.stated(moment), [5], 0.02)}
+            content |= {name: self.json_value() for name in names}
         elif source == "feed":
             readings = {name: self.mostly({"v": self.json_value()}, ODD_JSON_VALUES) for name in FEED_POLLUTANTS}
             city = {"name": self.mostly("Zürich", ODD_JSON_VALUES, 0.4)}

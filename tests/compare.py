@@ -8,7 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from airshed.catalogue import AREAS, queries_of
 from airshed.schemas import TABLE_SCHEMAS
@@ -50,6 +50,16 @@ def records_of(result: DataFrame | pa.Table) -> list[dict]:
     return as_table(result).to_pylist()
 
 
+def stored_rows(spark: SparkSession, path: str, *columns: str) -> list[tuple]:
+    """`rows_of` the Parquet files under a path."""
+    return rows_of(spark.read.parquet(path), *columns)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Equal as multisets, allowing floats to differ by rounding."""
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
@@ -58,7 +68,7 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, data_dir: Path | str, sql: str) -> int:
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: Path | str, sql: str) -> int:
     """Check names, types and rows, and return the number of rows."""
     actual, expected = as_table(result), as_table(run_sql(data_dir, sql))
     assert actual.schema == expected.schema

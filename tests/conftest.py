@@ -15,11 +15,10 @@ def spark(tmp_path_factory):
     """One session for all tests. Its zone has summer time, to show that no result depends on the zone."""
     settings = {
         "spark.master": "local[*]",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Europe/Berlin",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     session = build_session("airshed-tests", settings)
     session.sparkContext.setLogLevel("OFF")

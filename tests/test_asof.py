@@ -7,7 +7,7 @@ import pytest
 from airshed.operators.asof import asof_join
 from airshed.operators.frames import small_frame
 from tests.builders import at
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 
 SIX_HOURS = timedelta(hours=6)
 
@@ -88,4 +88,4 @@ def test_a_hot_station_and_time_is_split_over_tasks(spark, settings):
     joined = asof_join(left, right, keys=["station"], time="time", tie_break="seq", tolerance=SIX_HOURS)
     found = joined.toArrow()
     assert len(found) == 60_000 and found["seq"] == found["station"]
-    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in plan_of(joined)

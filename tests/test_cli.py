@@ -4,6 +4,9 @@ import pytest
 
 from airshed.catalogue import all_queries
 from airshed.cli import main
+from airshed.plans.daily_table import current_daily_table
+from airshed.schemas import SNAPSHOT_TYPES
+from tests.compare import rows_of
 
 RUN = "--run-time 2025-04-08T06:00"
 BACKFILL = "--run-time 2024-01-04T06:00"
@@ -18,6 +21,8 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
     assert [name for name, _ in lines] == list(all_queries())
+    assert main(["list", "air_daily_means"]) == 0
+    assert len(capsys.readouterr().out.splitlines()) > 1
 
 
 @pytest.mark.parametrize(
@@ -32,8 +37,9 @@ def test_every_query_is_listed_with_its_purpose(capsys):
         (f"backfill --replay --table backfilled {BACKFILL}", "reports/backfill_failures_*"),
         ("load --table loaded", "quarantine/*/*/_SUCCESS"),
         ("load --table drifting --feed-table drifting_feed", "quarantine/*/*/_SUCCESS"),
+        ("pack", "bundles/source=air/day=*/part-*"),
         ("publish --month 2025-03-15", "month=2025-03-01/part-*"),
-        ("stream air-ingest --compact", "readings/commit=0/*/_SUCCESS"),
+        ("stream air-ingest --compact-every 1", "readings/commit=0/*/_SUCCESS"),
     ],
 )
 def test_commands_write_their_outputs(run, folder, command, written):
@@ -46,3 +52,23 @@ def test_the_exit_status_says_whether_a_run_succeeded(spark, run, capsys):
     assert spark.table("scheduled").count() > 0
     assert run("etl --replay --table scheduled --tolerate 0.5 --run-time 2030-01-01") == 1
     assert capsys.readouterr().out.splitlines()[-1].startswith("Failed:")
+
+
+def test_the_three_steps_one_by_one_load_what_the_whole_run_loads(spark, run, folder):
+    assert run(f"extract current --replay --tolerate 1 {RUN}") == 0
+    assert main(["snapshot", "--archive", folder, "--out", folder, *RUN.split()]) == 0
+    assert main(["append", f"{folder}/clean/merged_2025-04-08_06-00", "--table", "stepwise"]) == 0
+    assert run(f"etl --replay --table at_once --tolerate 1 {RUN}") == 0
+    stepwise, at_once = (rows_of(spark.table(name), "station_id", *SNAPSHOT_TYPES) for name in ("stepwise", "at_once"))
+    assert stepwise and stepwise == at_once
+
+
+def test_the_daily_update_inserts_the_previous_day(spark, run, folder):
+    assert run(f"update-days --replay --tolerate 1 {RUN}") == 0
+    stored = current_daily_table(spark, folder).read().selectExpr("string(date)", "change")
+    assert set(rows_of(stored)) == {("2025-04-07", "inserted")}
+
+
+def test_a_stream_of_typed_tables_refuses_a_folder_of_files(spark, folder):
+    with pytest.raises(SystemExit, match="--data"):
+        main(["stream", "air-ingest", "--files", folder, "--out", folder])

@@ -4,7 +4,6 @@ import json
 import threading
 import time
 from collections import Counter
-from dataclasses import replace
 from datetime import date, datetime, timedelta
 from pathlib import Path
 from urllib.parse import parse_qs, urlsplit
@@ -18,7 +17,7 @@ from airshed.sinks.archive import read_archive
 from airshed.sinks.warehouse import WarehouseTable
 from airshed.sources.live import LiveServices
 from airshed.sources.replies import RecordedReplies
-from airshed.sources.services import monthly_ranges, previous_day
+from airshed.sources.services import by_month, previous_day, whole_range
 from tests.builders import json_lines_in, table, write_data_folder
 from tests.compare import rows_of
 
@@ -42,7 +41,7 @@ def replaying(spark, folder, count, replies):
 
 
 def test_monthly_ranges_cover_every_day_once(spark):
-    ranges = monthly_ranges(stations(spark, 1), date(2024, 1, 31), date(2024, 3, 1))
+    ranges = by_month(whole_range(stations(spark, 1), date(2024, 1, 31), date(2024, 3, 1)))
     assert rows_of(ranges, "start_date", "end_date") == [
         (date(2024, 1, 31), date(2024, 1, 31)),
         (date(2024, 2, 1), date(2024, 2, 29)),
@@ -95,17 +94,21 @@ def test_a_failed_fetch_never_loads_an_older_snapshot(spark, folder):
     assert target.read(spark).count() == 1
 
 
-def test_catching_up_completes_a_partly_appended_run(spark, folder):
+def test_catching_up_completes_a_partly_appended_run_from_its_archive(spark, folder):
+    class StopsMidway(WarehouseTable):
+        def append(self, rows):
+            super().append(rows.where("station_id = 1"))
+            raise InterruptedError
+
     runs = [RUN - timedelta(days=1), RUN]
     answers = (("air", AIR), ("weather", WEATHER))
-    replies = [reply(station, *answer, day=run.date()) for run in runs for station in (1, 2) for answer in answers]
-    extractor, target = replaying(spark, folder, 2, replies), WarehouseTable.fresh(folder, "snapshots")
-
-    def stop(run_date):
-        raise InterruptedError(run_date)
-
+    first, second = ([reply(n, *answer, day=run.date()) for n in (1, 2) for answer in answers] for run in runs)
+    target = WarehouseTable.fresh(folder, "snapshots")
     with pytest.raises(InterruptedError):
-        etl.catch_up(replace(extractor, stations=stations(spark, 1)), runs, target, on_appended=stop)
+        etl.catch_up(replaying(spark, folder, 2, first), runs, StopsMidway(target.name, target.location))
+
+    # By now the services no longer have the first day's conditions.
+    extractor = replaying(spark, folder, 2, second)
     assert etl.catch_up(extractor, reversed(runs), target) == [run.date() for run in runs]
     assert etl.catch_up(extractor, runs, target) == []
     assert rows_of(target.read(spark), "run_date", "station_id") == [(run.date(), n) for run in runs for n in (1, 2)]

@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pytest
 
-from airshed.plans import load, queries
+from airshed.plans import drift, load, queries
 from airshed.schemas import SNAPSHOT_TYPES
 from airshed.sinks.warehouse import WarehouseTable
 from tests.builders import as_json, table, write_data_folder
@@ -32,7 +32,8 @@ def shapes(folder):
 
 
 def test_a_bad_record_is_quarantined_and_spares_its_neighbours(spark, folder):
-    bad = ['{"pm25": ', line(aqi_eu=12.0), line(aqi_eu=2**63), line(PM25=1), line(timestamp=None), line(co=float("nan"))]
+    bad = ['{"pm25": ', line(aqi_eu=12.0), line(aqi_eu=2**63), line(PM25=1)]
+    bad += [line(timestamp=None), line(co=float("nan"))]
     waiting = files(spark, "\n\n".join([line(pm25=1), *bad, line(pm25=2)]), f"[{line()}", "", None)
     target = WarehouseTable.fresh(folder, "snapshots")
     for _ in range(2):
@@ -46,9 +47,10 @@ def test_a_bad_record_is_quarantined_and_spares_its_neighbours(spark, folder):
 
 
 def test_detected_types(spark):
-    first = '{"whole": 1, "real": 1, "huge": 9223372036854775808, "flag": true, "mixed": 1, "empty": null, "twice": 1, "twice": []}'
+    first = '{"whole": 1, "real": 1, "huge": 9223372036854775808, "flag": true, "mixed": 1, "empty": null, '
+    first += '"twice": 1, "twice": []}'
     second = as_json([{"whole": None, "real": 12.0, "mixed": "1", "nested": {"a": 1}, "timestamp": TIME, "Whole": 1e3}])
-    assert rows_of(load.detect_schema(files(spark, first, second))) == [
+    assert rows_of(drift.detect_schema(files(spark, first, second))) == [
         ("Whole", "double", 1, 0, 1),
         ("empty", "string", 1, 1, 1),
         ("flag", "boolean", 1, 0, 1),
@@ -67,7 +69,9 @@ def test_new_fields_widen_the_table_of_their_shape(spark, tmp_path):
     data_dir = write_data_folder(tmp_path, clean_files=file_rows("\n".join(lines), as_json([{"City": None, "aqi": 7}])))
     described = {row[:2]: row[2:] for row in rows_of(queries.warehouse_load_new_fields(spark, data_dir))}
     unchanged = {
-        (shape, name): (False, kind, rows, 0) for shape, rows in (("snapshot", 2), ("feed", 1)) for name, kind in SNAPSHOT_TYPES.items()
+        (shape, name): (False, kind, rows, 0)
+        for shape, rows in (("snapshot", 2), ("feed", 1))
+        for name, kind in SNAPSHOT_TYPES.items()
     }
     assert described == unchanged | {
         ("snapshot", "timestamp"): (False, "timestamp", 2, 2),
@@ -80,9 +84,9 @@ def test_new_fields_widen_the_table_of_their_shape(spark, tmp_path):
 
 
 def test_a_later_load_loses_no_value_that_an_existing_column_cannot_hold(spark, folder, shapes):
-    load.load_with_new_fields(files(spark, line(pm25=1, aqi_eu=2)), shapes, folder)
+    drift.load_with_new_fields(files(spark, line(pm25=1, aqi_eu=2)), shapes, folder)
     later = [line(pm25="high", aqi_eu=2.5, note=True), line(pm25=3, aqi_eu=4), "broken"]
-    load.load_with_new_fields(files(spark, "\n".join(later)), shapes, folder)
+    drift.load_with_new_fields(files(spark, "\n".join(later)), shapes, folder)
     assert rows_of(shapes["snapshot"].read(spark), "pm25", "pm25__text", "aqi_eu", "aqi_eu__text", "note") == [
         (1.0, None, 2, None, None),
         (3.0, None, 4, None, None),
@@ -93,9 +97,9 @@ def test_a_later_load_loses_no_value_that_an_existing_column_cannot_hold(spark,
 
 
 def test_files_with_endless_field_names_load_nothing(spark, folder, shapes, monkeypatch):
-    monkeypatch.setattr(load, "MAX_COLUMNS", 2)
+    monkeypatch.setattr(drift, "MAX_COLUMNS", 2)
     with pytest.raises(ValueError, match="different fields"):
-        load.load_with_new_fields(files(spark, line(a=1, b=2)), shapes, folder)
+        drift.load_with_new_fields(files(spark, line(a=1, b=2)), shapes, folder)
     assert not spark.catalog.tableExists(shapes["snapshot"].name)
 
 
@@ -104,3 +108,13 @@ def test_arrays_and_lines_are_staged_as_json_lines(spark, tmp_path):
     staged = queries.scan_ndjson_inferred(spark, write_data_folder(tmp_path, clean_files=waiting))
     assert staged.dtypes == [("city", "string"), ("pm25", "double"), ("timestamp", "timestamp")]
     assert rows_of(staged) == [("Zürich", 1.0, None), (None, 2.5, datetime(2025, 2, 3, 10))]
+
+
+def test_json_lines_create_a_table_and_then_keep_to_its_types(spark, tmp_path, folder):
+    target = WarehouseTable.fresh(folder, "detected")
+    for number, record in enumerate([line(pm25=2.5, co=1.5), line(pm25=3, co=None)]):
+        path = tmp_path / f"{number}.json"
+        path.write_text(record)
+        load.append_json_lines(spark, str(path), target)
+    assert target.read(spark).dtypes == [("co", "double"), ("pm25", "double"), ("timestamp", "timestamp")]
+    assert rows_of(target.read(spark), "pm25", "co") == [(2.5, 1.5), (3.0, None)]

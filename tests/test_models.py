@@ -56,7 +56,8 @@ def test_the_forecast_beats_repeating_today(spark, test_data, folder):
     last = CUT + timedelta(5)
     features = forecast.next_day_features(days.where(F.col("date") <= last), "pm2_5")
     again = forecast.predict_fine_particles(features, LinearRegressionModel.load(f"{folder}/model"))
-    assert_same_rows(*(rows_of(rows.where(F.col("date") == last), "station_id", "predicted") for rows in (again, forecasts)))
+    of_last_day = (rows.where(F.col("date") == last) for rows in (again, forecasts))
+    assert_same_rows(*(rows_of(rows, "station_id", "predicted") for rows in of_last_day))
 
 
 def test_training_sees_nothing_from_the_cut_on(spark, awkward_data, folder):
@@ -118,14 +119,18 @@ def test_estimates_cover_every_reading_of_awkward_data(spark, awkward_data):
 
 def test_weather_adjustment_equals_a_direct_ridge_fit(spark, awkward_tables, tmp_path):
     steady = dict.fromkeys(DAILY_WEATHER, 4.0)
-    extra = [{"row_id": -100 - n, "station_id": 500 + n // 3, "date": CUT + timedelta(n), "pm2_5": n + 1.0, **steady} for n in range(4)]
+    extra = [
+        {"row_id": -100 - n, "station_id": 500 + n // 3, "date": CUT + timedelta(n), "pm2_5": n + 1.0, **steady}
+        for n in range(4)
+    ]
     data_dir = write_data_folder(tmp_path, daily_warehouse=awkward_tables["daily_warehouse"] + extra)
+    complete = station_days_of(data_dir).query("pm2_5 > 0").dropna(subset=DAILY_WEATHER)
     expected = []
-    for station, days in station_days_of(data_dir).query("pm2_5 > 0").dropna(subset=DAILY_WEATHER).groupby("station_id"):
+    for _, days in complete.groupby("station_id"):
         design = np.column_stack([np.ones(len(days)), days[list(DAILY_WEATHER)]])
         terms = np.linalg.lstsq(np.vstack([design, np.eye(4)[1:]]), np.append(np.log(days["pm2_5"]), [0, 0, 0]))[0]
         factors = np.exp(design @ terms - (design @ terms).mean())
-        expected += [(station, day, value, factor, value / factor) for day, value, factor in zip(days["date"], days["pm2_5"], factors)]
+        expected += zip(days["station_id"], days["date"], days["pm2_5"], factors, days["pm2_5"] / factors)
     assert_same_rows(rows_of(queries.weather_adjusted_pollution(spark, data_dir)), expected)
 
 
@@ -135,7 +140,8 @@ def test_principal_components_are_the_eigenvectors_of_the_correlations(spark, aw
     vectors = found.pivot(index="pollutant", columns="component", values="loading").loc[list(POLLUTANTS)].to_numpy()
     values = 6 * found.groupby("component")["explained_share"].first().to_numpy()
     assert set(found["days"]) == {len(complete)} and list(values) == sorted(values, reverse=True)
-    assert np.allclose(complete.corr().to_numpy() @ vectors, vectors * values) and np.allclose(vectors.T @ vectors, np.eye(6))
+    assert np.allclose(complete.corr().to_numpy() @ vectors, vectors * values)
+    assert np.allclose(vectors.T @ vectors, np.eye(6))
     assert (vectors.max(axis=0) == np.abs(vectors).max(axis=0)).all()
 
 
@@ -158,21 +164,33 @@ def test_clusters_recover_planted_types(spark, folder):
     assert rows_of(spark.read.parquet(f"{folder}/centres"), "stations") == [(15,)] * 4
 
 
+def least_squares_levels(group):
+    """Each date's stations and level, for one connected group of logarithms."""
+    by_station, by_date = (pd.get_dummies(group[name], dtype=float) for name in ("station", "date"))
+    terms = np.linalg.lstsq(np.hstack([by_station, by_date]), group["logarithm"])[0]
+    station_terms, date_terms = np.split(terms, [by_station.shape[1]])
+    levels = np.exp(date_terms + station_terms.mean())
+    return [(day, int(by_date[day].sum()), level) for day, level in zip(by_date, levels)]
+
+
 def test_network_levels_equal_a_direct_least_squares_fit(spark):
     random = np.random.default_rng(2)
     zones = {station: ("A", "a", "", None)[station % 4] for station in range(60)}
     # The stations above 40 report on dates of their own, which makes a second group in each zone.
-    dates = {n: {date(2025 - n // 40, 1, 1) + timedelta(int(d)) for d in random.integers(n // 4, n // 4 + 9, 6)} for n in range(62)}
+    dates = {
+        n: {date(2025 - n // 40, 1, 1) + timedelta(int(days)) for days in random.integers(n // 4, n // 4 + 9, 6)}
+        for n in range(62)
+    }
     rows = [(n, day, float(random.choice([-1, 0, *random.lognormal(n % 3, 1, 20)]))) for n in dates for day in dates[n]]
-    used = pd.DataFrame([(zones[n], n, day, math.log(v)) for n, day, v in rows if v > 0 and zones.get(n) is not None])
+    used = pd.DataFrame(
+        [(zones[n], n, day, math.log(value)) for n, day, value in rows if value > 0 and zones.get(n) is not None],
+        columns=["zone", "station", "date", "logarithm"],
+    )
     expected = []
-    for zone, values in used.groupby(0):
-        links = list(zip(values[1], values[2].map(date.toordinal)))
-        for _, group in values.groupby(values[1].map(least_reachable(set(values[1]), links))):
-            by_station, by_date = pd.get_dummies(group[1], dtype=float), pd.get_dummies(group[2], dtype=float)
-            station_terms, date_terms = np.split(np.linalg.lstsq(np.hstack([by_station, by_date]), group[3])[0], [by_station.shape[1]])
-            levels = np.exp(date_terms + station_terms.mean())
-            expected += [(zone, day, int(by_date[day].sum()), level) for day, level in zip(by_date, levels)]
+    for zone, values in used.groupby("zone"):
+        links = list(zip(values["station"], values["date"].map(date.toordinal)))
+        for _, group in values.groupby(values["station"].map(least_reachable(set(values["station"]), links))):
+            expected += [(zone, *level) for level in least_squares_levels(group)]
     stations = table(spark, "stations", [{"station_id": n, "timezone": zone} for n, zone in zones.items()])
     days = small_frame(spark, rows, "station_id bigint, date date, pm2_5 double")
     assert_same_rows(rows_of(network_levels(days, stations, block_stations=4)), expected)

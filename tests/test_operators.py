@@ -9,16 +9,12 @@ from pyspark.sql import functions as F
 
 from airshed.operators.blocks import split_large_groups
 from airshed.operators.components import label_components
-from airshed.operators.frames import small_frame, with_column_once
+from airshed.operators.frames import join_per_group, small_frame, spread, with_column_once
 from airshed.operators.latest import first_per_key, latest_per_key
 from airshed.operators.ranks import cumulative_counts, exact_percentile, mean_rank
 from airshed.operators.versions import version_history
 from tests.brute_force import least_reachable
-from tests.compare import rows_of
-
-
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
+from tests.compare import plan_of, rows_of
 
 
 @pytest.mark.parametrize("order", [["seq"], ["part", "seq"]])
@@ -40,6 +36,24 @@ def test_a_filter_does_not_repeat_a_column_that_is_computed_once(spark):
     assert plan_of(rows).count("sha2") == 1
 
 
+def test_a_hot_group_is_split_when_it_meets_its_aggregate(spark, settings):
+    settings(
+        autoBroadcastJoinThreshold="-1",
+        adaptive_skewJoin_skewedPartitionThresholdInBytes="10k",
+        adaptive_advisoryPartitionSizeInBytes="10k",
+    )
+    rows = spark.range(0, 60_000, numPartitions=8).selectExpr("id", "if(id % 10 > 0, 1, id % 500) AS key")
+    joined = join_per_group(rows, rows.groupBy("key").count(), ["key"])
+    assert len(joined.toArrow()) == 60_000
+    assert "skew=true" in plan_of(joined)
+
+
+def test_only_a_scan_with_few_splits_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert spread(spark.range(0, 100, numPartitions=1), "id").rdd.getNumPartitions() == cores
+    assert "Exchange" not in plan_of(spread(spark.range(0, 100, numPartitions=cores), "id"))
+
+
 def test_only_large_groups_are_split_and_their_pieces_keep_the_order(spark):
     rows = spark.range(3000).selectExpr("if(id % 3 = 0, -1, id % 100) AS key", "id")
     pieces = rows_of(split_large_groups(rows, ["key"], ["id"], piece_rows=100), "id", "key", "piece")

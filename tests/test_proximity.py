@@ -4,8 +4,8 @@ from random import Random
 
 import pytest
 
+from airshed.geo.borrowed_weather import borrow_weather
 from airshed.geo.expected_sql import WEATHER_FROM_NEIGHBOUR_SQL
-from airshed.geo.neighbours import borrow_weather
 from airshed.operators.frames import small_frame
 from airshed.operators.proximity import Vicinity, nearest_neighbours
 from airshed.sources.tables import read_tables
@@ -56,14 +56,14 @@ def test_fewer_points_than_neighbours_asked_for(spark):
     assert rows_of(nearest_neighbours(antipodes.limit(1), 5)) == []
 
 
-@pytest.mark.parametrize(("by", "tile_points"), [([], 64), (["layer"], 3)])
-def test_links_within_a_distance(spark, places, by_distance, by, tile_points):
+@pytest.mark.parametrize(("by", "tile_sites"), [([], 64), (["layer"], 3)])
+def test_links_within_a_distance(spark, places, by_distance, by, tile_sites):
     linked = {
         node: [other for distance, other in others if distance <= 10_000 and not (by and (node - other) % 2)]
         for node, others in by_distance.items()
     }
     all_links = [(node, other) for node, others in linked.items() for other in others]
-    vicinity = Vicinity(points(spark, places), 10_000, by, tile_points)
+    vicinity = Vicinity(points(spark, places), 10_000, by, tile_sites)
     edges = rows_of(vicinity.edges())
     assert dict(rows_of(vicinity.link_counts())) == {node: len(others) for node, others in linked.items()}
     assert least_reachable(places, edges) == least_reachable(places, all_links)

@@ -55,10 +55,20 @@ def test_snapshot_from_a_folder_of_files(spark, tmp_path, folder):
     assert rows_of(failures) == [(8, "bad_json_air"), (9, "missing_air")]
 
 
+def test_the_folder_of_a_single_station_with_prefixed_names(spark, tmp_path):
+    for name in ("provider_air_1.json", "feed_1.json"):
+        (tmp_path / name).write_text("{}")
+    files = read_station_folders(spark, str(tmp_path), station_id=4, name_prefix="provider_")
+    assert rows_of(files, "station_id", "file_name") == [(4, "air_1.json"), (4, "feed_1.json")]
+
+
 def test_feed_snapshot_compares_true_instants(spark, folder):
-    data = {"aqi": 29, "city": {"name": "Lyon"}, "iaqi": {"pm25": {"v": 29}}, "time": {"iso": "2025-11-05T13:00:00+01:00"}}
-    files = [(station, "feed_1.json", {"status": status, "data": data}) for station, status in enumerate(["ok", "ok", "error"])]
-    files += [(station, "weather_1.json", weather("2025-11-05T19:00", offset)) for station, offset in enumerate([3600, 0, 0])]
+    time = {"iso": "2025-11-05T13:00:00+01:00"}
+    data = {"aqi": 29, "city": {"name": "Lyon"}, "iaqi": {"pm25": {"v": 29}}, "time": time}
+    files = []
+    for station, (status, offset) in enumerate([("ok", 3600), ("ok", 0), ("error", 0)]):
+        files.append((station, "feed_1.json", {"status": status, "data": data}))
+        files.append((station, "weather_1.json", weather("2025-11-05T19:00", offset)))
     snapshots = run_feed_snapshot(raw_files(spark, *files), RUN, folder)
     assert rows_of(snapshots, "station_id", "city", "timestamp", "pm25", "temperature") == [
         (0, "Lyon", datetime(2025, 11, 5, 12), 29.0, 14.4),
@@ -71,7 +81,8 @@ def test_feed_snapshot_compares_true_instants(spark, folder):
 def test_daily_history_reports_its_counts_and_failures(spark, folder):
     hours = ["2024-01-01T22:00", "2024-01-01T23:00", "2024-01-01T23:00", None, "2024-01-02T00:00", "2024-01-03T00:00"]
     air = {"hourly": {"time": hours, "pm10": [10, None, 20, 99, None, 5]}}
-    days = {"daily": {"time": ["2024-01-01", "2024-01-02", "2024-01-02", "2024-01-04"], "precipitation_sum": [1, 2, 3, 4]}}
+    dates = ["2024-01-01", "2024-01-02", "2024-01-02", "2024-01-04"]
+    days = {"daily": {"time": dates, "precipitation_sum": [1, 2, 3, 4]}}
     files = [(1, "history_air_1.json", air), (1, "history_weather_1.json", days), (2, "history_air_1.json", air)]
     files += [(3, "history_air_1.json", days), (3, "history_weather_1.json", days)]
 
@@ -101,7 +112,8 @@ def test_broken_files_are_quarantined_with_their_content(spark, folder):
 def test_packed_files_can_be_restored_and_packing_again_changes_nothing(spark, awkward_tables, awkward_data, folder):
     well_named = re.compile(r"(air|weather|feed|history_air|history_weather)_(2025-0[34]-\d\d)_\d\d-\d\d\.json")
     written = sorted(awkward_tables["raw_files"], key=lambda row: row["file_id"])
-    kept = {(row["station_id"], row["file_name"]): row["content"] for row in written if well_named.fullmatch(row["file_name"])}
+    packable = [row for row in written if well_named.fullmatch(row["file_name"])]
+    kept = {(row["station_id"], row["file_name"]): row["content"] for row in packable}
     bundles = defaultdict(list)
     for (station, name), content in kept.items():
         source, day = well_named.fullmatch(name).groups()
@@ -112,6 +124,7 @@ def test_packed_files_can_be_restored_and_packing_again_changes_nothing(spark, a
         manifest = pack_files(read_table(spark, awkward_data, "raw_files"), folder)
         assert_same_rows(rows_of(manifest.drop("location")), expected)
     restored = spark.read.parquet(*(location for (location,) in rows_of(manifest, "location")))
-    assert_same_rows(rows_of(restored, "station_id", "file_name", "content"), [(*key, text) for key, text in kept.items()])
+    originals = [(*key, text) for key, text in kept.items()]
+    assert_same_rows(rows_of(restored, "station_id", "file_name", "content"), originals)
     unpacked = {(row["file_id"],) for row in written if not well_named.fullmatch(row["file_name"])}
     assert set(rows_of(spark.read.parquet(f"{folder}/unpacked"), "file_id")) == unpacked

@@ -56,7 +56,8 @@ def test_percentile_estimates_are_within_their_rank_error(spark, data_dir):
 
 
 def test_distinct_estimates_are_within_five_percent(spark, data_dir):
-    rows = rows_of(run_sql(data_dir, f"SELECT CAST({utc('captured_at')} AS DATE), station_id, current.time FROM air_current"))
+    statement = f"SELECT CAST({utc('captured_at')} AS DATE), station_id, current.time FROM air_current"
+    rows = rows_of(run_sql(data_dir, statement))
     estimates = rows_of(queries.approx_reporting_stations(spark, data_dir))
     assert {day: count for day, count, *_ in estimates} == Counter(row[0] for row in rows)
     for day, _, *estimated in estimates:
@@ -104,9 +105,11 @@ def test_a_long_flat_series_keeps_only_its_ends():
 
 def test_chart_series(spark, awkward_data):
     marked = queries.chart_series_simplify(spark, awkward_data)
-    series = run_sql(awkward_data, f"WITH {AIR_VIEWS} SELECT station_id, instant, pm2_5 FROM air_readings WHERE pm2_5 NOT NULL")
+    statement = f"WITH {AIR_VIEWS} SELECT station_id, instant, pm2_5 FROM air_readings WHERE pm2_5 NOT NULL"
+    series = run_sql(awkward_data, statement)
     assert rows_of(marked.drop("kept")) == rows_of(series)
     for _, rows in marked.toArrow().to_pandas().sort_values("instant").groupby("station_id"):
-        times, values, kept = rows["instant"].astype("int64").to_numpy(), rows["pm2_5"].to_numpy(), rows["kept"].to_numpy()
+        times = rows["instant"].astype("int64").to_numpy()
+        values, kept = rows["pm2_5"].to_numpy(), rows["kept"].to_numpy()
         assert kept[0] and kept[-1] and largest_error(times, values, kept) <= 5.000001
         assert kept.sum() <= 1.1 * fewest_possible(times, values, 5.0)

@@ -1,24 +1,33 @@
-"""Every query that SQL can state must equal that statement."""
+"""Every query that SQL can state must equal that statement, by a plan that would spread over a cluster."""
 
 import pytest
 
 from airshed.catalogue import all_queries
-from tests.compare import assert_matches_sql, stated_results
+from tests.compare import as_table, assert_matches_sql, plan_of, stated_results
+from tests.overlap import start_cases
 
 QUERIES = all_queries()
 STATEMENTS = stated_results()
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "Exchange SinglePartition", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_statement_on_sample_data(spark, test_data, name):
-    data_dir = str(test_data / "sf0.01")
-    result = QUERIES[name](spark, data_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert [step for step in UNSCALABLE if step in plan] == []
-    assert assert_matches_sql(result, data_dir, STATEMENTS[name]) > 0
+@pytest.fixture(scope="module")
+def folders(test_data, awkward_data):
+    return {"sample": str(test_data / "sf0.01"), "awkward": awkward_data}
+
+
+@pytest.fixture(scope="module")
+def plan_and_result(request, spark, folders):
+    def run(name, data):
+        result = QUERIES[name](spark, folders[data])
+        return plan_of(result), as_table(result)
+
+    yield from start_cases(request, run)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_statement_on_awkward_data(spark, awkward_data, name):
-    assert assert_matches_sql(QUERIES[name](spark, awkward_data), awkward_data, STATEMENTS[name]) > 0
+@pytest.mark.parametrize("data", ["sample", "awkward"])
+def test_query_equals_its_statement(plan_and_result, folders, name, data):
+    plan, result = plan_and_result(name=name, data=data)
+    assert [step for step in UNSCALABLE if step in plan] == []
+    assert assert_matches_sql(result, folders[data], STATEMENTS[name]) > 0

@@ -11,11 +11,13 @@ from pyspark.errors import StreamingQueryException
 from airshed.sinks.commits import AppendTable
 from airshed.sources.folders import read_station_folders
 from airshed.streaming import expected_sql
-from airshed.streaming.alerts import PollutionAlerts, StationOutages
+from airshed.streaming.alerts import PollutionAlerts
 from airshed.streaming.conditions import DailyAirWeather, LatestConditions, RollingParticulates
 from airshed.streaming.ingest import AirIngest, HistoryUpsert, IncrementalEtl, SnapshotUpsert
+from airshed.streaming.outages import StationOutages
 from tests.builders import arrow_table, as_json, at
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import as_table, assert_matches_sql, rows_of
+from tests.overlap import start_cases
 
 FINAL_TABLES = {
     AirIngest: expected_sql.STREAM_AIR_INGEST_SQL,
@@ -46,27 +48,38 @@ def air_poll(doc_id, hour, index):
     return {"doc_id": doc_id, "utc_offset_seconds": 0, "current": current}
 
 
-@pytest.mark.parametrize("job", FINAL_TABLES)
-def test_shuffled_arrival_with_a_repeated_batch(spark, awkward_tables, awkward_data, inbox, folder, job):
-    class StopsBeforeItsCheckpoint(job):
-        def apply(self, batch, batch_id):
-            super().apply(batch, batch_id)
-            raise InterruptedError("stopped on purpose")
+@pytest.fixture(scope="module")
+def table_after_a_troubled_run(request, spark, awkward_tables, tmp_path_factory):
+    root = tmp_path_factory.mktemp("streams")
+
+    def run(job):
+        class StopsBeforeItsCheckpoint(job):
+            def apply(self, batch, batch_id):
+                super().apply(batch, batch_id)
+                raise InterruptedError("stopped on purpose")
+
+        inbox, folder = (str(root / job.__name__ / name) for name in ("inbox", "out"))
+        shuffled = {name: Random(2).sample(awkward_tables[name], len(awkward_tables[name])) for name in job.inputs}
+
+        def deliver_share(start, end):
+            for name, rows in shuffled.items():
+                deliver(inbox, name, rows[int(start * len(rows)) : int(end * len(rows))])
 
-    shuffled = {name: Random(2).sample(awkward_tables[name], len(awkward_tables[name])) for name in job.inputs}
+        deliver_share(0, 0.5)
+        job(spark, folder).catch_up(inbox)
+        deliver_share(0.5, 0.99)
+        with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+            StopsBeforeItsCheckpoint(spark, folder).catch_up(inbox)
+        # The last delivery is small, so that it touches only a part of each table.
+        deliver_share(0.99, 1)
+        return as_table(job(spark, folder).catch_up(inbox))
 
-    def deliver_share(start, end):
-        for name, rows in shuffled.items():
-            deliver(inbox, name, rows[int(start * len(rows)) : int(end * len(rows))])
+    yield from start_cases(request, run)
 
-    deliver_share(0, 0.5)
-    job(spark, folder).catch_up(inbox)
-    deliver_share(0.5, 0.99)
-    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
-        StopsBeforeItsCheckpoint(spark, folder).catch_up(inbox)
-    # The last delivery is small, so that it touches only a part of each table.
-    deliver_share(0.99, 1)
-    assert_matches_sql(job(spark, folder).catch_up(inbox), awkward_data, FINAL_TABLES[job])
+
+@pytest.mark.parametrize("job", FINAL_TABLES)
+def test_shuffled_arrival_with_a_repeated_batch(table_after_a_troubled_run, awkward_data, job):
+    assert_matches_sql(table_after_a_troubled_run(job=job), awkward_data, FINAL_TABLES[job])
 
 
 def test_a_stop_between_two_tables_of_one_batch(spark, inbox, folder, monkeypatch):
@@ -114,6 +127,15 @@ def test_a_restart_without_new_files_adds_nothing(spark, inbox, folder):
     assert AppendTable(spark, f"{folder}/readings", "doc_id bigint").commit_numbers() == [0, 1]
 
 
+def test_a_running_stream_compacts_its_tables(spark, inbox, folder):
+    for number in range(3):
+        deliver(inbox, "air_current", [air_poll(number, -1, 10)])
+    job = AirIngest(spark, folder)
+    job.start(job.streams_from(inbox, files_per_batch=1), compact_every=3).awaitTermination()
+    assert len(job.readings.superseded_folders()) == 2
+    assert rows_of(job.result(), "doc_id") == [(0,), (1,), (2,)]
+
+
 def test_weather_that_lands_later_in_a_folder_completes_a_snapshot(spark, inbox, folder):
     def after(name, document):
         Path(inbox, "7").mkdir(parents=True, exist_ok=True)

@@ -17,7 +17,7 @@ from airshed.sources.daily import read_station_days, station_days
 from airshed.sources.expected_sql import DAILY_VIEWS
 from airshed.sources.tables import read_table, read_tables
 from tests.builders import table
-from tests.compare import assert_matches_sql, assert_same_rows, records_of, rows_of, run_sql
+from tests.compare import assert_matches_sql, assert_same_rows, records_of, rows_of, run_sql, stored_rows
 
 DAY = date(2025, 4, 5)
 
@@ -26,13 +26,14 @@ def test_rejected_polls_are_quarantined_with_the_reason(spark, folder):
     timed = {"current_weather": {"time": "2025-03-01T10:00"}}
     polls = table(spark, "weather_current", [{**timed, "utc_offset_seconds": 0}, timed, {"utc_offset_seconds": 0}])
     assert readings.write_weather_table(polls, f"{folder}/weather").count() == 1
-    assert rows_of(spark.read.parquet(f"{folder}/weather/quarantine"), "doc_id", "reason") == [(2, "bad_offset"), (3, "bad_time")]
+    quarantined = stored_rows(spark, f"{folder}/weather/quarantine", "doc_id", "reason")
+    assert quarantined == [(2, "bad_offset"), (3, "bad_time")]
     air = table(spark, "air_current", [{"current": {"time": "soon"}}])
     assert rows_of(polls_with_bad_times(air, polls)) == [("air", 1, 1, "soon"), ("weather", 3, 1, None)]
 
     feed = table(spark, "station_feed", [{"status": "error"}, {"status": "ok", "data": {"time": {"iso": "n/a"}}}])
     assert readings.write_feed_table(feed, f"{folder}/feed").count() == 0
-    assert rows_of(spark.read.parquet(f"{folder}/feed/quarantine"), "doc_id", "reason") == [(1, "error_reply"), (2, "bad_time")]
+    assert stored_rows(spark, f"{folder}/feed/quarantine", "doc_id", "reason") == [(1, "error_reply"), (2, "bad_time")]
 
 
 def test_unusable_documents_are_reported(spark, folder):
@@ -51,7 +52,8 @@ def test_the_hourly_table_does_not_depend_on_how_its_input_is_divided(spark, awk
         merged = readings.merge_hourly_air(documents.where(part), polls.where(part), folder)
     assert_matches_sql(merged, awkward_data, HOURLY_AIR_MERGE_SQL)
     problems = set(rows_of(spark.read.parquet(f"{folder}/hourly_problems"), "source", "defect"))
-    assert problems == {("air", "bad_time"), *(("history_air", kind) for kind in ("bad_time", "no_times", "unequal_arrays"))}
+    in_history = {("history_air", defect) for defect in ("bad_time", "no_times", "unequal_arrays")}
+    assert problems == {("air", "bad_time"), *in_history}
 
 
 def test_compaction_accounts_for_every_row(spark, awkward_data, folder):
@@ -67,7 +69,8 @@ def test_merging_the_same_replies_again_changes_no_measure(spark, folder):
         payload = json.dumps({"daily": {"time": [str(DAY)], **values}})
         return {"station_id": station, "source": source, "start_date": DAY, "status": status, "payload": payload}
 
-    stored = table(spark, "daily_warehouse", [{"station_id": n, "date": DAY, "pm10": 1.0, "ozone": 2.0} for n in (1, 2)])
+    loads = [{"station_id": station, "date": DAY, "pm10": 1.0, "ozone": 2.0} for station in (1, 2)]
+    stored = table(spark, "daily_warehouse", loads)
     answers = [reply(station, "daily_air", {"pm10": [30]}) for station in (1, 2, 3)]
     answers += [reply(1, "daily_weather", {}), reply(2, "daily_weather", {}, 500), reply(3, "daily_weather", {})]
     for third in ("inserted", "updated"):
@@ -133,7 +136,9 @@ def test_published_files_are_ordered_by_station_and_date(spark, awkward_data, fo
 
 def test_the_timeline_is_ordered_across_its_files(spark, folder, settings):
     settings(adaptive_coalescePartitions_enabled="false")
-    snapshots = spark.range(500).selectExpr("id AS doc_id", "id % 7 AS station_id", "timestamp_seconds(id * 37 % 101) AS timestamp")
+    snapshots = spark.range(500).selectExpr(
+        "id AS doc_id", "id % 7 AS station_id", "timestamp_seconds(id * 37 % 101) AS timestamp"
+    )
     publish.write_timeline(snapshots, folder)
     files = sorted(Path(folder, "timeline").glob("*.parquet"))
     times = [time for file in files for time in pq.read_table(file)["timestamp"].to_pylist()]
