@@ -13,8 +13,9 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.ml.util import MLWritable
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from airshed.functions.values import bounded_exp
 from airshed.schemas import DAILY_LIMITS, POLLUTANTS
@@ -29,14 +30,13 @@ _RIDGE = 1e-4
 def next_day_features(days: DataFrame, target: str) -> DataFrame:
     """The station-days that have `target`, with the models' `inputs` and the next calendar day's `actual` value."""
     by_date = Window.partitionBy("station_id").orderBy("day_number")
-    recent = by_date.rangeBetween(1 - _LEVEL_DAYS, 0)
     logged = days.selectExpr(
         "*", "unix_date(date) AS day_number", *(f"log1p(if({name} < 0, 0, {name})) AS log_{name}" for name in INPUTS)
     )
     windowed = logged.withColumns(
         {
             "next": F.lead(F.struct("day_number", target)).over(by_date),
-            **{f"level_{name}": F.avg(f"log_{name}").over(recent) for name in POLLUTANTS},
+            **{f"level_{name}": _recent_mean(f"log_{name}", by_date) for name in POLLUTANTS},
         }
     )
     departures = (f"coalesce(log_{name} - level_{name}, 0)" for name in POLLUTANTS)
@@ -49,6 +49,14 @@ def next_day_features(days: DataFrame, target: str) -> DataFrame:
     )
 
 
+def _recent_mean(name: str, by_date: WindowSpec) -> Column:
+    """The mean over the last `_LEVEL_DAYS`, from running totals: Spark adds up a sliding frame anew for every row."""
+    to_date, expired = (by_date.rangeBetween(Window.unboundedPreceding, end) for end in (0, -_LEVEL_DAYS))
+    total, count = F.sum(name), F.count(name)
+    recent_total = total.over(to_date) - F.zeroifnull(total.over(expired))
+    return F.try_divide(recent_total, count.over(to_date) - count.over(expired))
+
+
 def predict_fine_particles(features: DataFrame, model: LinearRegressionModel | None) -> DataFrame:
     """Add `predicted`, tomorrow's pm2_5. Without a model, today's value stands in."""
     if model is None:

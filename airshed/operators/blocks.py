@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.times import DAY
+from airshed.operators.frames import shuffle_partitions
 from airshed.workspace import materialize
 
 BLOCK_SECONDS = 7 * DAY
+_PIECES_PER_PARTITION = 8
 
 
 def in_time_blocks(
@@ -54,8 +56,9 @@ def stitch_fragments(
 def split_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], piece_rows: int) -> DataFrame:
     """Add `piece`, which cuts each group of more than `piece_rows` rows into ranges of about that size.
 
-    Pieces rise with `order`; in groups that need no cutting the piece is null. Use this where time blocks do
-    not bound a group. The keys must be non-null.
+    Pieces rise with `order`; in groups that need no cutting the piece is null. They are made larger if there would
+    be many more of them than shuffle partitions. Use this where time blocks do not bound a group. The keys must be
+    non-null.
     """
     large = rows.groupBy(*keys).count().where(f"count > {piece_rows}")
     large_rows = large.agg(F.sum("count")).first()[0]
@@ -63,9 +66,8 @@ def split_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str
     if not large_rows:
         return rows.withColumn("piece", no_piece)
     large = materialize(large.select(*keys))
-    ranges = rows.join(large, list(keys), "left_semi").repartitionByRange(
-        math.ceil(large_rows / piece_rows), *keys, *order
-    )
+    count = min(math.ceil(large_rows / piece_rows), _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    ranges = rows.join(large, list(keys), "left_semi").repartitionByRange(count, *keys, *order)
     # Range bounds come from a sample; the checkpoint makes every later use see the same pieces.
     pieces = materialize(ranges.withColumn("piece", F.spark_partition_id()))
     return rows.join(large, list(keys), "left_anti").withColumn("piece", no_piece).unionByName(pieces)

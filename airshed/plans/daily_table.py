@@ -106,7 +106,7 @@ def upsert_daily_replies(replies: DataFrame, folder: str) -> DataFrame:
     return table.read()
 
 
-def day_versions(daily_warehouse: DataFrame, piece_rows: int = 250_000) -> DataFrame:
+def day_versions(daily_warehouse: DataFrame, piece_rows: int = 25_000) -> DataFrame:
     """What the table said about each day over time: a version per change of its measures, with its validity."""
     loads = null_non_finite(daily_warehouse.where("date IS NOT NULL"))
     versions = version_history(loads, DAY_KEY, "loaded_at", "row_id", DAILY_MEASURES, piece_rows)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airshed.schemas import SNAPSHOT_TYPES
 from airshed.sinks.commits import AppendTable
 from airshed.sinks.warehouse import WarehouseTable
-from airshed.sources.clean_records import RECORD_DDL, snapshot_records, split_records, without_sound_text
+from airshed.sources.clean_records import RECORD_DDL, snapshot_records, split_records, with_fields, without_sound_text
 from airshed.sources.folders import read_json_lines
 from airshed.workspace import materialize, run_together
 
@@ -44,12 +44,17 @@ def append_json_lines(spark: SparkSession, path: str, table: WarehouseTable) ->
 def stage_as_json_lines(files: DataFrame, folder: str) -> DataFrame:
     """Rewrite the files' records as `json_lines`, for loaders that take nothing else, and read them back.
 
-    The schema is detected on reading, as such a loader would. Records that are no JSON objects go to `quarantine`.
+    The schema is detected on reading, as such a loader would. Its columns cannot differ by case alone, so field names
+    are lower-cased. Records that are no JSON objects go to `quarantine`.
     """
     spark, path = files.sparkSession, f"{folder}/json_lines"
-    records = materialize(split_records(files))
-    # In sound JSON a line break can only be white space.
-    lines = records.where("problem IS NULL").selectExpr(r"translate(record, '\r\n', '')")
+    line = F.expr(
+        r"""CASE WHEN problem IS NOT NULL THEN record
+                 WHEN json_object_keys(record) = map_keys(fields) THEN translate(record, '\r\n', '')
+                 ELSE to_json(fields) END"""
+    )
+    records = materialize(with_fields(split_records(files), fold_case=True).withColumn("record", line).drop("fields"))
+    lines = records.where("problem IS NULL").select("record")
     run_together(spark, lambda: lines.write.text(path), lambda: quarantine_records(records, folder))
     return read_json_lines(spark, path)
 

@@ -104,18 +104,22 @@ def spikes(
     )
     around = _in_block().rangeBetween(-reach, reach)
     surrounded = in_time_blocks(positive, "instant", look_back=reach, look_ahead=reach).withColumns(
-        {f"around_{name}": F.collect_list(name).over(around) for name in pollutants}
+        {
+            "around": F.collect_list(F.struct(*pollutants)).over(around),
+            **{f"least_{name}": F.min(name).over(around) for name in pollutants},
+        }
     )
-    values = surrounded.where("at_home").select(
-        "station_id", "instant", per_pollutant(pollutants, doc_id="doc_id", value="{}", around="around_{}")
+    # Few values tower even over the least one around them, and only those need a median.
+    suspect = " OR ".join(f"{name} > {factor} * least_{name}" for name in pollutants)
+    values = surrounded.where(f"at_home AND ({suspect})").select(
+        "station_id", "instant", per_pollutant(pollutants, doc_id="doc_id", value="{}", nearby="around.{}")
     )
-    # `around` includes the value itself. A spike sorts above the median, so it does not shift the median's place.
-    baseline = F.expr("get(sort_array(around), int(size(around) DIV 2 - 1))")
+    # `nearby` includes the value itself. A spike sorts above the median, so it does not shift the median's place.
     return (
-        values.where(f"size(around) > {min_neighbours} AND value > {factor} * array_min(around)")
-        .withColumns({"baseline": baseline, "neighbours": F.expr("size(around) - 1")})
-        .where(f"value > {factor} * baseline")
-        .drop("around")
+        values.withColumn("nearby", F.expr("sort_array(array_compact(nearby))"))
+        .selectExpr("*", "get(nearby, int(size(nearby) DIV 2 - 1)) AS baseline", "size(nearby) - 1 AS neighbours")
+        .where(f"neighbours >= {min_neighbours} AND value > {factor} * baseline")
+        .drop("nearby")
     )
 
 

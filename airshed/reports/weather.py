@@ -50,8 +50,14 @@ def levels_by_weather_code(matched: DataFrame) -> DataFrame:
     """The network's mean and exact median and 95th percentile of each pollutant under each weather code."""
     group = ["weathercode", "pollutant"]
     coded = materialize(matched.where("weathercode IS NOT NULL").select("station_id", "weathercode", *POLLUTANTS))
-    values = coded.select("station_id", "weathercode", per_pollutant(POLLUTANTS, value="{}")).where("value IS NOT NULL")
-    stations = values.groupBy(*group).agg(F.expr("count(DISTINCT station_id) AS stations"))
+    stations = (
+        coded.groupBy("weathercode", "station_id")
+        .agg(*(F.expr(f"count({name}) > 0 AS {name}") for name in POLLUTANTS))
+        .select("weathercode", per_pollutant(POLLUTANTS, measured="{}"))
+        .groupBy(*group)
+        .agg(F.expr("count_if(measured) AS stations"))
+    )
+    values = coded.select("weathercode", per_pollutant(POLLUTANTS, value="{}")).where("value IS NOT NULL")
     levels = (
         cumulative_counts(values.groupBy(*group, "value").count(), group)
         .groupBy(*group)

@@ -104,7 +104,7 @@ def test_files_with_endless_field_names_load_nothing(spark, folder, shapes, monk
 
 
 def test_arrays_and_lines_are_staged_as_json_lines(spark, tmp_path):
-    waiting = file_rows(as_json([{"pm25": 1, "city": "Zürich"}, 5]), line(pm25=2.5) + "\r\n\r\n{")
+    waiting = file_rows(as_json([{"pm25": 1, "city": "Zürich"}, 5]), line(PM25=2.5) + "\r\n\r\n{")
     staged = queries.scan_ndjson_inferred(spark, write_data_folder(tmp_path, clean_files=waiting))
     assert staged.dtypes == [("city", "string"), ("pm25", "double"), ("timestamp", "timestamp")]
     assert rows_of(staged) == [("Zürich", 1.0, None), (None, 2.5, datetime(2025, 2, 3, 10))]

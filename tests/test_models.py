@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from airshed.catalogue import queries_of
 from airshed.models import forecast, queries
-from airshed.models.apportionment import apportion, unmix
+from airshed.models.apportionment import Unmixer, apportion
 from airshed.models.imputation import estimate_fine_particles
 from airshed.models.network_index import network_levels
 from airshed.models.station_types import cluster_stations
@@ -200,7 +200,7 @@ def test_unmixing_meets_the_conditions_of_the_best_non_negative_fit():
     random = np.random.default_rng(3)
     profiles, values = random.uniform(0, 1, (4, 6)), random.lognormal(0, 1, (500, 6))
     values[random.random(values.shape) < 0.2] = np.nan
-    mixes = unmix(values, profiles)
+    mixes = Unmixer(profiles)(values)
     slopes = np.nan_to_num(mixes @ profiles - values) @ profiles.T
     assert (mixes >= 0).all() and (slopes > -1e-5).all() and np.allclose(mixes * slopes, 0, atol=1e-6)
 
