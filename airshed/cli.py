@@ -8,6 +8,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -96,8 +97,8 @@ def _catch_up(spark: SparkSession, options: Namespace) -> None:
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Fetch and archive the history, and append its days to the daily table."""
-    extractor = _extractor(spark, options)
-    etl.run_backfill(extractor, options.run_time, options.start, options.end, _table(options), options.monthly)
+    job = etl.backfill_missing_days if options.only_missing else partial(etl.run_backfill, monthly=options.monthly)
+    job(_extractor(spark, options), options.run_time, options.start, options.end, _table(options))
 
 
 def _update_days(spark: SparkSession, options: Namespace) -> int:
@@ -273,7 +274,9 @@ def _parser() -> ArgumentParser:
     catch_up = command("catch-up", _catch_up, _fetch_options, _table_options)
     catch_up.add_argument("--days", type=int, default=1, help="runs to look at, counting back from the run time")
 
-    command("backfill", _backfill, _fetch_options, _range_options, _table_options)
+    backfill = command("backfill", _backfill, _fetch_options, _range_options, _table_options)
+    backfill.add_argument("--only-missing", action="store_true", help="fetch just the days that the table lacks")
+
     command("update-days", _update_days, _fetch_options, _tolerance_option)
 
     appending = command("append", _append, _table_options)

@@ -7,8 +7,10 @@ distances in whole metres.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,9 +35,8 @@ def nearest_neighbours(points: DataFrame, count: int, within_m: int | None = Non
     """
     # Of many points in one position only the first few can be anybody's neighbour, and one can search for all.
     eligible = first_per_key(points.select("node", *POSITION), POSITION, ["node"], count + 1)
-    eligible = materialize(eligible.withColumns(cartesian()))
     widest_m = _SLACK_M + (2 * EARTH_RADIUS_M if within_m is None else within_m)
-    candidates = _points_in_balls(_search_balls(eligible, count, widest_m), eligible, widest_m)
+    candidates = _points_in_balls(materialize(_with_balls(eligible, count, widest_m)))
     if within_m is not None:
         candidates = candidates.where(f"distance_m <= {within_m}")
     closest = (
@@ -51,27 +52,28 @@ def nearest_neighbours(points: DataFrame, count: int, within_m: int | None = Non
     )
 
 
-def _search_balls(eligible: DataFrame, count: int, widest_m: int) -> DataFrame:
-    """For each position, a `radius` around it that is sure to hold `count` other points, or else `widest_m`."""
+def _with_balls(points: DataFrame, count: int, widest_m: int) -> DataFrame:
+    """Add a `radius` that is sure to hold `count` other points, or else `widest_m`, and the `level` of its grid."""
     companions = Window.partitionBy("stretch").orderBy("curve", "node").rowsBetween(-count, count)
     gaps = f"sort_array(transform(companions, other -> sqrt({_squared_length('{0} - other.{0}')})))"
     return (
-        _along_curve(eligible)
+        _along_curve(points.withColumns(cartesian()))
         .withColumn("companions", F.collect_list(F.struct(*AXES)).over(companions))
-        .where("position = 1")
-        .selectExpr(*POSITION, *AXES, f"least(get({gaps}, {count}) + {_SLACK_M}, {widest_m}) AS radius")
+        .selectExpr(*points.columns, *AXES, f"least(get({gaps}, {count}) + {_SLACK_M}, {widest_m}) AS radius")
+        .selectExpr("*", "int(ceil(log2(radius))) AS level")
     )
 
 
-def _points_in_balls(balls: DataFrame, points: DataFrame, widest_m: int) -> DataFrame:
-    """Each ball's position with every `neighbour` inside it. Cells are 2 ** `level` metres wide."""
-    probes = balls.selectExpr("*", "ceil(log2(radius)) AS level")
+def _points_in_balls(points: DataFrame) -> DataFrame:
+    """Each position with every `neighbour` in the ball of its first point. Cells are 2 ** `level` metres wide."""
+    probes = points.where("position = 1")
+    # There are 24 levels from a metre to the size of the Earth; the points are laid out only on those in use.
+    levels = sorted(level for (level,) in probes.select("level").distinct().collect())
     for axis in AXES:
         first, last = (f"floor(({axis} {sign} radius) / pow(2, level))" for sign in "-+")
         probes = probes.selectExpr("*", f"explode(sequence({first}, {last})) AS cell_{axis}")
-    on_every_grid = points.selectExpr(
-        "struct(node, latitude, longitude, x, y, z) AS other",
-        f"explode(sequence(1L, ceil(log2({widest_m})))) AS level",
+    on_every_grid = points.select(
+        F.struct("node", *POSITION, *AXES).alias("other"), F.explode(F.lit(levels).cast("array<int>")).alias("level")
     ).selectExpr("*", *(f"floor(other.{axis} / pow(2, level)) AS cell_{axis}" for axis in AXES))
     return (
         probes.join(on_every_grid.hint("merge"), ["level", *_CELL])
@@ -90,11 +92,11 @@ class Vicinity:
     never leave the task.
     """
 
-    def __init__(self, points: DataFrame, within_m: int, by: Sequence[str] = (), tile_sites: int = 64):
+    def __init__(self, points: DataFrame, within_m: int, by: Sequence[str] = (), tile_sites: int = 512):
         self._by = list(by)
         # Distances are rounded, so the limit lies half a metre further out.
         reach = chord_m(within_m + 0.5)
-        self._within = f"< {reach**2!r}D"
+        self._squared_reach = reach**2
         place = [*by, *POSITION]
         sites = points.groupBy(*place).agg(F.expr("min(node) AS site"), F.expr("count(*) AS weight"))
         self._members = join_per_group(points, sites, place).select("node", "site")
@@ -102,13 +104,13 @@ class Vicinity:
 
     def edges(self) -> DataFrame:
         """A few edges (`node`, `other`) per point that connect exactly what all the links connect."""
-        close = f"{_squared_length('site.{0} - other.{0}')} {self._within}"
+        pairs = self._tile_pairs()
+        linked = pairs.where("all_linked"), self._compare_sites(pairs).where("array_max(found) > 0")
         between_tiles = (
-            self._tile_pairs()
-            .where(f"all_linked OR exists(sites, site -> exists(far.sites, other -> {close}))")
-            .groupBy("anchor", "far.cell")
-            .agg(F.expr("min(far.anchor) AS other"))
-            .selectExpr("anchor AS node", "other")
+            union_all(part.selectExpr("anchor AS node", "far.cell", "far.anchor") for part in linked)
+            .groupBy("node", "cell")
+            .agg(F.expr("min(anchor) AS other"))
+            .drop("cell")
         )
         within_tiles = self._tiles.selectExpr("explode(sites.node) AS node", "anchor AS other")
         within_sites = self._members.selectExpr("node", "site AS other")
@@ -119,13 +121,7 @@ class Vicinity:
         pairs = self._tile_pairs()
         whole_tiles = pairs.where("all_linked").groupBy("anchor").agg(F.expr("sum(far.weight) AS found"))
         in_bulk = self._tiles.join(whole_tiles, "anchor").selectExpr("explode(sites.node) AS site", "found")
-        one_by_one = (
-            pairs.where("NOT all_linked")
-            .selectExpr("explode(sites) AS near", "far.sites AS others")
-            .selectExpr("near", "explode(others) AS other")
-            .where(f"{_squared_length('near.{0} - other.{0}')} {self._within}")
-            .selectExpr("near.node AS site", "other.weight AS found")
-        )
+        one_by_one = self._compare_sites(pairs).selectExpr("inline(arrays_zip(sites.node, found)) AS (site, found)")
         per_site = in_bulk.unionByName(one_by_one).groupBy("site").agg(F.expr("sum(found) - 1 AS links"))
         return join_per_group(self._members, per_site, ["site"]).select("node", "links")
 
@@ -170,10 +166,34 @@ class Vicinity:
         return (
             near.repartition(width, *keys)
             .join(far.repartition(width, *keys).hint("merge"), keys)
-            .where(f"{least_gap} {self._within}")
-            .selectExpr("anchor", "sites", "far", f"{widest_gap} {self._within} AS all_linked")
+            .where(f"{least_gap} < {self._squared_reach!r}D")
+            .selectExpr("anchor", "sites", "far", f"{widest_gap} < {self._squared_reach!r}D AS all_linked")
         )
 
+    def _compare_sites(self, pairs: DataFrame) -> DataFrame:
+        """The pairs that their boxes leave open, with `found`: per site, the weight of the far sites in reach."""
+        squared_reach = self._squared_reach
+
+        @F.arrow_udf("array<bigint>")
+        def weights_in_reach(near_tiles: pa.Array, far_tiles: pa.Array) -> pa.Array:
+            found = []
+            for (near, _), (far, weights) in zip(_unpack_tiles(near_tiles), _unpack_tiles(far_tiles)):
+                # Measured from a point close by, the squares stay small enough to be exact to a micrometre.
+                near, far = near - near[0], far - near[0]
+                in_reach = (far**2).sum(axis=1) - 2 * near @ far.T < squared_reach - (near**2).sum(axis=1)[:, None]
+                found.append((in_reach @ weights).astype(np.int64))
+            return pa.array(found, pa.list_(pa.int64()))
+
+        return pairs.where("NOT all_linked").withColumn("found", weights_in_reach("sites", "far.sites"))
+
+
+def _unpack_tiles(tiles: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The coordinates and the weights of each tile's sites."""
+    sites, ends = tiles.flatten(), np.cumsum(tiles.value_lengths())
+    coordinates = np.column_stack([sites.field(axis) for axis in AXES])
+    weights = sites.field("weight").to_numpy().astype(float)
+    return zip(np.split(coordinates, ends)[:-1], np.split(weights, ends)[:-1])
+
 
 def _squared_length(component: str) -> str:
     """SQL for the squared length of a vector, given the SQL of its `component` with `{0}` for the axis."""

@@ -11,18 +11,19 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.functions.times import in_utc, run_date, run_stamp
-from airshed.operators.frames import union_all
+from airshed.functions.times import day_before, in_utc, run_date, run_stamp
+from airshed.operators.frames import empty_frame, union_all
 from airshed.plans.daily_history import DailyHistory
+from airshed.plans.daily_table import missing_ranges
 from airshed.plans.extract import Extractor
 from airshed.plans.snapshot import merge_air_and_weather
-from airshed.schemas import SNAPSHOT_TYPES
+from airshed.schemas import DAILY_DDL, SNAPSHOT_TYPES
 from airshed.sinks.archive import as_raw_files, read_archive
 from airshed.sinks.commits import AppendTable
 from airshed.sinks.files import write_clean_records, write_run_report
 from airshed.sinks.warehouse import WarehouseTable
 from airshed.sources.documents import side_by_side
-from airshed.sources.services import CURRENT_SOURCES, HISTORY_SOURCES
+from airshed.sources.services import CURRENT_SOURCES, HISTORY_SOURCES, by_month
 from airshed.workspace import materialize, run_together
 
 logger = logging.getLogger(__name__)
@@ -137,6 +138,20 @@ def run_backfill(
     load_archived_history(extractor.spark, extractor.folder, run_stamp(run_time), table)
 
 
+def backfill_missing_days(
+    extractor: Extractor, run_time: datetime, start: date, end: date | None, table: WarehouseTable
+) -> None:
+    """`run_backfill`, month by month, for only the days from `start` to `end` or yesterday that `table` lacks.
+
+    Repeating it retries what failed and doubles nothing.
+    """
+    spark, stations = extractor.spark, extractor.stations
+    stored = table.read(spark) if table.exists(spark) else empty_frame(spark, DAILY_DDL)
+    gaps = missing_ranges(stations, stored, start, end or day_before(run_time))
+    extractor.history_of(by_month(gaps.join(stations, "station_id")), run_time)
+    load_archived_history(spark, extractor.folder, run_stamp(run_time), table)
+
+
 def load_archived_history(spark: SparkSession, folder: str, stamp: str, table: WarehouseTable) -> None:
     """Append the days of the backfill that was archived under `stamp` to `table`, without fetching anything.
 

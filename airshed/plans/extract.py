@@ -50,7 +50,7 @@ class Extractor:
 
     Each run returns one row per request, with its `outcome`:
 
-    - `archived`: the row has the document's `object_key` and its `payload` as read back from the archive.
+    - `archived`: the row has the document's `stamp`, `object_key` and `payload`, as read back from the archive.
     - `no_reply`, `http_error`, `bad_json`: the fetch failed.
     - `skipped`: the station's previous source failed, so this one was not asked for.
 
@@ -82,8 +82,10 @@ class Extractor:
     def history(self, run_time: datetime, start: date, end: date | None = None, monthly: bool = False) -> DataFrame:
         """Fetch daily weather, then hourly air, from `start` to `end` or the run date; `monthly` in chunks."""
         ranges = services.whole_range(self.stations, start, end or run_date(run_time))
-        if monthly:
-            ranges = services.by_month(ranges)
+        return self.history_of(services.by_month(ranges) if monthly else ranges, run_time)
+
+    def history_of(self, ranges: DataFrame, run_time: datetime) -> DataFrame:
+        """`history` for stations that each have their own ranges, `start_date` to `end_date`."""
         return self._run("history", ranges, services.HISTORY_SOURCES, run_stamp(run_time))
 
     def _run(self, name: str, ranges: DataFrame, sources: Sequence[str], stamp: str) -> DataFrame:
@@ -95,7 +97,7 @@ class Extractor:
         archived = read_archive(self.spark, self.folder, stamp).where(F.col("source").isin(*sources))
         rejected = self.spark.read.schema(_REJECTED_DDL).parquet(report_path(self.folder, report, stamp))
         requests = union_all([archived.withColumn("outcome", F.lit("archived")), rejected.drop("payload")])
-        return requests.select(*REQUEST_KEY, "outcome", "reply_id", "status", "error", "object_key", "payload")
+        return requests.select(*REQUEST_KEY, "outcome", "reply_id", "status", "error", "stamp", "object_key", "payload")
 
     def _fetch_and_archive(self, ranges: DataFrame, sources: Sequence[str], stamp: str) -> DataFrame:
         """Fetch the sources in order, each only where the one before succeeded, and return the rejected requests."""

@@ -124,3 +124,18 @@ SELECT coalesce(entry.name, '') AS name, coalesce(entry.url, '') AS url, count(D
     {utc("max(captured_at)")} AS last_seen
 FROM (SELECT *, unnest(data.attributions) AS entry FROM station_feed WHERE status = 'ok')
 WHERE concat(entry.name, entry.url) != '' GROUP BY ALL"""
+
+DOMINANT_POLLUTANT_SHARES_SQL = f"""WITH {AIR_VIEWS},
+bounds(pollutant, steps) AS (VALUES
+    ('pm2_5', [0, 10, 20, 25, 50, 75]), ('pm10', [0, 20, 40, 50, 100, 150]),
+    ('nitrogen_dioxide', [0, 40, 90, 120, 230, 340]), ('ozone', [0, 50, 100, 130, 240, 380]),
+    ('sulphur_dioxide', [0, 100, 200, 350, 500, 750])),
+rated AS (
+    SELECT station_id, CAST(date_trunc('month', local_time) AS DATE) AS month, doc_id, pollutant,
+        least(5, len(list_filter(steps, lambda step: step <= value))) AS band,
+        floor(20 * (band - 1) + (value - steps[band]) * 20 / (steps[band + 1] - steps[band]) + 0.5) AS points
+    FROM {by_pollutant("air_readings")} JOIN bounds USING (pollutant) WHERE value >= 0),
+totals AS (SELECT station_id, month, count(DISTINCT doc_id) AS total FROM rated GROUP BY ALL)
+SELECT station_id, month, pollutant, count(*) AS readings, count(*) / any_value(total) AS share
+FROM (FROM rated QUALIFY points = max(points) OVER (PARTITION BY doc_id)) JOIN totals USING (station_id, month)
+GROUP BY ALL"""

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.times import HOUR
-from airshed.functions.values import means
+from airshed.functions.values import means, per_pollutant
 from airshed.operators.blocks import in_time_blocks
 from airshed.operators.latest import latest_per_key
-from airshed.schemas import DAY_KEY, INDEX_BANDS
+from airshed.schemas import DAY_KEY, INDEX_BANDS, INDEX_CONCENTRATIONS
 from airshed.sources.history import hourly_air
 
 PROFILE_POLLUTANTS = ("pm2_5", "nitrogen_dioxide", "ozone")
@@ -66,6 +68,33 @@ def _band_number(index: Column) -> Column:
     return number.otherwise(_BANDS.index("extreme"))
 
 
+def dominant_pollutants(readings: DataFrame) -> DataFrame:
+    """Per station, local month and pollutant: the `readings` in which it had the highest index, and their `share`.
+
+    The index of a reading is that of its worst pollutant. Pollutants that tie all count, so shares can add up to
+    more than 1. Missing and negative values take no part.
+    """
+    names = list(INDEX_CONCENTRATIONS)
+    months = (
+        readings.withColumns({name: _own_index(name) for name in names})
+        .withColumn("worst", F.greatest(*names))
+        .groupBy("station_id", F.expr("trunc(CAST(local_time AS DATE), 'month') AS month"))
+        .agg(F.expr("count(worst) AS rated"), *(F.expr(f"count_if({name} = worst) AS {name}") for name in names))
+    )
+    counts = per_pollutant(names, readings="{}", share="try_divide({}, rated)")
+    return months.select("station_id", "month", counts).where("readings > 0")
+
+
+def _own_index(pollutant: str) -> Column:
+    """A pollutant's index in whole points: linear within each band, and beyond the last as steep as in it."""
+    corners = zip((0, *INDEX_CONCENTRATIONS[pollutant]), (0, *INDEX_BANDS.values()))
+    cases = [
+        f"WHEN {pollutant} >= {low} THEN {start} + ({pollutant} - {low}) * {end - start} / {high - low}"
+        for (low, start), (high, end) in pairwise(corners)
+    ]
+    return F.expr(f"floor(CASE {' '.join(reversed(cases))} END + 0.5D)")
+
+
 def daily_cycle(hours: DataFrame) -> DataFrame:
     """Each station's mean pollution by local hour, on working days and at weekends."""
     return hours.groupBy("station_id", F.expr("weekday(date) >= 5 AS weekend"), "hour").agg(

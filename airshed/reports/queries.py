@@ -92,6 +92,15 @@ def air_index_band_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly.band_hours(read_table(spark, data_dir, "air_history"))
 
 
+def dominant_pollutant_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each pollutant was the one that set a station's air-quality index, per month.
+
+    The index says how bad the air is but not why. This tells a station with an ozone problem from one with a particle
+    problem, which call for different measures.
+    """
+    return hourly.dominant_pollutants(air_readings(read_table(spark, data_dir, "air_current"), POLLUTANTS))
+
+
 def hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's typical pollution by local hour, on working days and at weekends.
 

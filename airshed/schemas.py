@@ -40,6 +40,15 @@ FEED_POLLUTANTS = ("pm25", "pm10", "no2", "o3", "so2", "co")
 DAILY_LIMITS = {"pm10": 50.0, "pm2_5": 25.0}
 INDEX_BANDS = {"good": 20, "fair": 40, "moderate": 60, "poor": 80, "very_poor": 100}
 
+# The concentrations in μg/m³ at which each pollutant reaches the upper bounds of those bands.
+INDEX_CONCENTRATIONS = {
+    "pm2_5": (10, 20, 25, 50, 75),
+    "pm10": (20, 40, 50, 100, 150),
+    "nitrogen_dioxide": (40, 90, 120, 230, 340),
+    "ozone": (50, 100, 130, 240, 380),
+    "sulphur_dioxide": (100, 200, 350, 500, 750),
+}
+
 _WHOLE_NUMBER_MEASURES = ("aqi_eu", "winddirection", "weathercode")
 SNAPSHOT_TYPES = {
     "timestamp": "timestamp",

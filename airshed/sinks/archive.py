@@ -60,6 +60,6 @@ def read_archive(spark: SparkSession, folder: str, stamp: str | None = None) ->
 
 def as_raw_files(archived: DataFrame) -> DataFrame:
     """Add `file_id`, `file_name` and `content`, so that the jobs that read raw files can read the archive too."""
-    return archived.selectExpr(
-        "*", "reply_id AS file_id", "substring_index(object_key, '/', -1) AS file_name", "payload AS content"
-    )
+    # The name is made from the folder columns, so that a filter on names skips whole folders.
+    file_name = F.expr("concat(source, '_', stamp, '.json')")
+    return archived.withColumns({"file_id": F.col("reply_id"), "file_name": file_name, "content": F.col("payload")})

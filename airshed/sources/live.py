@@ -20,9 +20,7 @@ from pyspark.sql.types import StructType
 from airshed.sources.services import REPLY_DDL
 
 _REQUESTS_PER_BATCH = 256
-_REPLY_FIELDS = pa.schema(
-    {"reply_id": pa.int64(), "status": pa.int32(), "error": pa.string(), "payload": pa.string()}
-)
+_REPLY_FIELDS = pa.schema({"reply_id": pa.int64(), "status": pa.int32(), "error": pa.string(), "payload": pa.string()})
 
 
 def http_get(url: str, timeout_seconds: int) -> tuple[int, str]:
@@ -107,7 +105,9 @@ class LiveServices:
                 reply = {"error": f"{type(silence).__name__}: {silence}"}
                 continue
             watch.note(host, answered=True)
-            reply = {"status": status, "error": f"HTTP {status}" if status >= 400 else None, "payload": body}
+            error = f"HTTP {status}" if status >= 400 else None
+            # The moment of arrival serves as the id, since the jobs take a greater id as the later reply.
+            reply = {"reply_id": time.time_ns(), "status": status, "error": error, "payload": body}
             if status != 429 and status < 500:
                 break
         return reply

@@ -11,6 +11,7 @@ from urllib.parse import parse_qs, urlsplit
 import pytest
 
 from airshed.plans import etl
+from airshed.plans.daily_table import upsert_daily_replies
 from airshed.plans.extract import Extractor, archive_replies, plan_requests
 from airshed.plans.queries import live_service_fetch
 from airshed.sinks.archive import read_archive
@@ -148,6 +149,32 @@ def test_a_monthly_backfill_fetches_once_and_can_be_loaded_again_from_the_archiv
     assert rows_of(failures) == [(2, "unequal_arrays_air")] * 2
 
 
+def steady_service(pm10):
+    """A transport that answers every request with one value for each day asked for."""
+
+    def service(url, timeout_seconds):
+        asked = parse_qs(urlsplit(url).query)
+        start, end = (date.fromisoformat(asked[name][0]) for name in ("start_date", "end_date"))
+        days = [str(start + timedelta(n)) for n in range((end - start).days + 1)]
+        block, times = ("daily", days) if "daily" in asked else ("hourly", [f"{day}T12:00" for day in days])
+        return 200, json.dumps({block: {"time": times, "pm10": [pm10] * len(days)}})
+
+    return service
+
+
+def test_a_backfill_of_missing_days_fetches_only_the_gaps(spark, folder):
+    target = WarehouseTable.fresh(folder, "daily")
+    for pm10, start, end in ((1, date(2025, 4, 2), date(2025, 4, 6)), (2, date(2025, 3, 31), None)):
+        extractor = Extractor(stations(spark, 1), LiveServices(transport=steady_service(pm10)), folder)
+        etl.backfill_missing_days(extractor, RUN + timedelta(minutes=pm10), start, end, target)
+    assert [pm10 for _, pm10 in rows_of(target.read(spark), "date", "pm10")] == [2, 2, 1, 1, 1, 1, 1, 2]
+
+
+def test_live_replies_can_be_upserted_into_the_daily_table(spark, folder):
+    fetched = Extractor(stations(spark, 1), LiveServices(transport=steady_service(7)), folder).previous_day(RUN)
+    assert rows_of(upsert_daily_replies(fetched, folder), "date", "pm10") == [(date(2025, 4, 7), 7.0)]
+
+
 def test_live_failures_are_retried_and_kept_as_rows(spark, tmp_path):
     calls = Counter()
 

@@ -55,6 +55,27 @@ def test_snapshot_from_a_folder_of_files(spark, tmp_path, folder):
     assert rows_of(failures) == [(8, "bad_json_air"), (9, "missing_air")]
 
 
+def test_every_field_of_complete_documents_reaches_its_column(spark, folder):
+    air = {"time": "2025-11-06T10:00", "pm10": 14.8, "pm2_5": 12.0, "carbon_monoxide": 335.0}
+    air |= {"nitrogen_dioxide": 41.6, "ozone": 14.0, "sulphur_dioxide": 5.8, "european_aqi": 21}
+    points = {"co": 0.1, "h": 60, "no2": 23.6, "o3": 19.3, "pm10": 24, "pm25": 29, "so2": 0.6}
+    feed = {"aqi": 29, "city": {"name": "Lyon"}, "iaqi": {name: {"v": value} for name, value in points.items()}}
+    feed["time"] = {"iso": "2025-11-06T06:45:00+01:00", "v": 1}
+    files = raw_files(
+        spark,
+        (1, "air_1.json", {"utc_offset_seconds": 3600, "current": air}),
+        (1, "feed_1.json", {"status": "ok", "data": feed}),
+        (1, "weather_1.json", weather("2025-11-06T10:00", 3600)),
+    )
+    conditions = (14.4, 2.9, 210, 3)
+    assert rows_of(run_snapshot(files, RUN, folder)) == [
+        (1, datetime(2025, 11, 6, 10), 12.0, 14.8, 335.0, 41.6, 14.0, 5.8, 21, *conditions)
+    ]
+    assert rows_of(run_feed_snapshot(files, RUN, folder)) == [
+        (1, "Lyon", datetime(2025, 11, 6, 5, 45), 29, 29.0, 24.0, 23.6, 19.3, 0.6, 0.1, *conditions)
+    ]
+
+
 def test_the_folder_of_a_single_station_with_prefixed_names(spark, tmp_path):
     for name in ("provider_air_1.json", "feed_1.json"):
         (tmp_path / name).write_text("{}")

@@ -87,7 +87,7 @@ def test_a_stop_between_two_tables_of_one_batch(spark, inbox, folder, monkeypatc
     PollutionAlerts(spark, folder).catch_up(inbox)
     deliver(inbox, "air_current", [air_poll(2, 1, 10)])
     stopping = PollutionAlerts(spark, folder)
-    monkeypatch.setattr(stopping.alerts, "commit", lambda *arguments, **options: 1 / 0)
+    monkeypatch.setattr(stopping.alerts, "replace", lambda *arguments: 1 / 0)
     with pytest.raises(StreamingQueryException):
         stopping.catch_up(inbox)
     assert rows_of(PollutionAlerts(spark, folder).catch_up(inbox)) == [(1, at(0), at(1), 1, 70)]
