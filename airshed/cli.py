@@ -71,16 +71,16 @@ def _extract(spark: SparkSession, options: Namespace) -> int:
     return _exit_status(etl.count_outcomes(requests), "archived", options.tolerate)
 
 
-def _snapshot(spark: SparkSession, options: Namespace) -> None:
+def _snapshot(spark: SparkSession, options: Namespace) -> int:
     """Merge each station's newest raw air or feed file with its newest weather."""
     job = snapshot.run_feed_snapshot if options.feed else snapshot.run_snapshot
-    job(_raw_files(spark, options), options.run_time, options.out).show(_PREVIEW_ROWS)
+    return _preview(job(_raw_files(spark, options), options.run_time, options.out), options.out)
 
 
-def _history(spark: SparkSession, options: Namespace) -> None:
+def _history(spark: SparkSession, options: Namespace) -> int:
     """Turn each station's newest raw history files into the clean daily dataset."""
     files = _raw_files(spark, options)
-    daily_history.run_daily_history(files, options.run_time, options.dataset, options.out).show(_PREVIEW_ROWS)
+    return _preview(daily_history.run_daily_history(files, options.run_time, options.dataset, options.out), options.out)
 
 
 def _etl(spark: SparkSession, options: Namespace) -> int:
@@ -175,6 +175,14 @@ def _table(options: Namespace) -> WarehouseTable:
     return WarehouseTable(options.table, options.location)
 
 
+def _preview(dataset: DataFrame, folder: str) -> int:
+    if dataset.isEmpty():
+        print(f"Failed: no station has usable files. The reasons are in {folder}/reports.")
+        return 1
+    dataset.show(_PREVIEW_ROWS)
+    return 0
+
+
 def _exit_status(outcomes: dict[str, int], success: str, tolerated_share: float) -> int:
     succeeded = etl.few_enough_failed(outcomes, success, tolerated_share)
     counts = ", ".join(f"{count} {outcome}" for outcome, count in sorted(outcomes.items()))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.functions.times import utc_date
 from airshed.schemas import SNAPSHOT_TYPES
 from airshed.sinks.commits import AppendTable
 from airshed.sinks.warehouse import WarehouseTable
@@ -28,7 +29,11 @@ def append_snapshots(files: DataFrame, table: WarehouseTable, folder: str) -> No
     judged = snapshot_records(files).withColumn("problem", F.coalesce("problem", misfit))
     records = materialize(without_sound_text(judged.drop("field_names")))
     accepted = records.where("problem IS NULL").select("file_id", "record_no", "station_id", *SNAPSHOT_TYPES)
-    run_together(files.sparkSession, lambda: table.append(accepted), lambda: quarantine_records(records, folder))
+    run_together(
+        files.sparkSession,
+        lambda: table.append_by_month(accepted, utc_date("timestamp")),
+        lambda: quarantine_records(records, folder),
+    )
 
 
 def append_json_lines(spark: SparkSession, path: str, table: WarehouseTable) -> None:

@@ -236,7 +236,7 @@ def backfill_to_daily_table(spark: SparkSession, data_dir: str, run_time: dateti
     extractor = _replaying(spark, data_dir, "backfill")
     table = WarehouseTable.fresh(extractor.folder, "daily")
     etl.run_backfill(extractor, run_time, BACKFILL_START, run_date(run_time), table)
-    return table.read(spark)
+    return table.read(spark).drop("month")
 
 
 # From raw files to clean datasets
@@ -453,7 +453,7 @@ def warehouse_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_run_folder(spark, "load")
     table = WarehouseTable.fresh(folder, "snapshots")
     load.append_snapshots(_files_to_parse(spark, data_dir, "clean_files"), table, folder)
-    return table.read(spark)
+    return table.read(spark).drop("month")
 
 
 def scan_ndjson_inferred(spark: SparkSession, data_dir: str) -> DataFrame:

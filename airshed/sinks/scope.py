@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,30 +13,27 @@ class Scope:
     """Some station-days or, with nothing given, everything.
 
     `station_days` (`station_id`, `day`) stays in Spark. `days` lists only their distinct dates, which the calendar
-    bounds however many stations there are, so that a scan can skip the other days' files.
+    bounds however many stations there are, so that a scan can skip the other days' files. They are numbers of days
+    since 1970, because a faulty clock can give dates that Python cannot hold.
     """
 
     station_days: DataFrame | None = None
-    days: frozenset[date] | None = None
+    days: frozenset[int] | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, day: Column) -> Scope:
-        """The station-days of `rows`, whose dates `day` gives."""
+        """The station-days of `rows`, whose non-null dates `day` gives."""
         station_days = rows.select("station_id", day.alias("day"))
-        days = frozenset(row.day for row in station_days.select("day").distinct().collect())
-        return cls(station_days.distinct(), days)
+        days = station_days.select(F.unix_date("day")).distinct().collect()
+        return cls(station_days.distinct(), frozenset(number for (number,) in days))
 
     def widened(self, earlier: int = 0, later: int = 0) -> Scope:
         """These station-days and the same stations' neighbouring days."""
         if self.station_days is None:
             return self
-        around = f"explode(sequence(date_sub(`day`, {earlier}), date_add(`day`, {later}))) AS day"
-        days = (
-            day + timedelta(shift)
-            for day in self.days
-            for shift in range(-min(earlier, (day - date.min).days), min(later, (date.max - day).days) + 1)
-        )
-        return Scope(self.station_days.selectExpr("station_id", around), frozenset(days))
+        shifted = self.station_days.selectExpr("*", f"explode(sequence({-earlier}, {later})) AS shift")
+        days = frozenset(day + shift for day in self.days for shift in range(-earlier, later + 1))
+        return Scope(shifted.selectExpr("station_id", "date_add(`day`, shift) AS day"), days)
 
     def keep(self, rows: DataFrame, day: Column) -> DataFrame:
         """Those of `rows` whose station and `day` are among the station-days."""
@@ -47,15 +43,12 @@ class Scope:
         return rows.join(wanted, F.expr("station_id = _wanted_station") & (day == F.col("_wanted_day")), "left_semi")
 
     def prune(self, rows: DataFrame, month: str, day: str) -> DataFrame:
-        """Filter stored rows by literal dates, which Spark pushes down to their `month` folders and `day` column."""
+        """Filter stored rows by constant dates, which Spark pushes down to their `month` folders and `day` column."""
         if self.days is None:
             return rows
-        months = frozenset(one.replace(day=1) for one in self.days)
-        return rows.where(f"{month} IN ({_literals(months)}) AND {day} IN ({_literals(self.days)})")
-
-
-def _literals(days: frozenset[date]) -> str:
-    return ", ".join(f"DATE '{day}'" for day in sorted(days)) or "NULL"
+        dates = [f"date_from_unix_date({number})" for number in sorted(self.days)] or ["date(NULL)"]
+        months = [f"trunc({date}, 'month')" for date in dates]
+        return rows.where(f"{month} IN ({', '.join(months)}) AND {day} IN ({', '.join(dates)})")
 
 
 EVERYTHING = Scope()

@@ -6,7 +6,8 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airshed.workspace import matching_paths
 
@@ -72,3 +73,11 @@ class WarehouseTable:
             raise ValueError(f"Table {self.name} has no columns {unknown}.")
         aligned = (quoted(name) if name in given else f"CAST(NULL AS {kind})" for name, kind in stored.items())
         rows.selectExpr(*aligned).write.insertInto(self.name)
+
+    def append_by_month(self, rows: DataFrame, day: Column) -> None:
+        """`append`, except that a new table is partitioned by the `month` of `day`, so readers can skip the others."""
+        spark = rows.sparkSession
+        monthly = rows.withColumn("month", F.trunc(day, "month"))
+        self.create(spark, dict(monthly.dtypes), partition_by=["month"])
+        # Rebalancing gives a small month one file and splits a large one.
+        self.append(monthly.hint("rebalance", "month") if "month" in self.read(spark).columns else rows)

@@ -40,27 +40,38 @@ class _HostWatch:
         self._patience = patience
         self._rest_seconds = rest_seconds
         self._silences: Counter[str] = Counter()
-        self._resting_until: dict[str, float] = {}
+        self._worth_waiting_for: set[str] = set()
         self._lock = Lock()
 
-    def is_down(self, host: str) -> bool:
-        return time.monotonic() < self._resting_until.get(host, -1.0)
+    def admits(self, host: str) -> bool:
+        """Whether to send a request. If a host that used to answer has just fallen silent, all threads wait first."""
+        with self._lock:
+            if self._silences[host] >= self._patience and host in self._worth_waiting_for:
+                time.sleep(self._rest_seconds)
+                self._worth_waiting_for.discard(host)
+                self._silences[host] = 0
+            return self._silences[host] < self._patience
+
+    def note_answer(self, host: str) -> None:
+        with self._lock:
+            self._worth_waiting_for.add(host)
+            self._silences[host] = 0
 
-    def note(self, host: str, answered: bool) -> None:
+    def note_silence(self, host: str) -> None:
         with self._lock:
-            self._silences[host] = 0 if answered else self._silences[host] + 1
-            if self._silences[host] >= self._patience:
-                self._resting_until[host] = time.monotonic() + self._rest_seconds
+            self._silences[host] += 1
 
 
 @dataclass(frozen=True)
 class LiveServices:
     """A fetcher that sends the requests, at most `tasks * connections_per_task` at a time across the cluster.
 
-    Silence, status 429 and server errors are tried up to `attempts` times, with growing pauses. After
-    `patience` silences in a row a task leaves a host alone for `rest_seconds`. No failure fails the job: it
-    becomes a row with its `status` and `error`. Materialise the result before using it twice, or the requests
-    are sent twice.
+    Silence, status 429 and server errors are tried up to `attempts` times, with growing pauses. After `patience`
+    silences in a row a task waits `rest_seconds` for the host to come back. If it does not, or never answered at all,
+    the task's remaining requests to it are not sent.
+
+    No failure fails the job: it becomes a row with its `status` and `error`. Materialise the result before using it
+    twice, or the requests are sent twice.
     """
 
     tasks: int = 4
@@ -94,17 +105,17 @@ class LiveServices:
         host = urlsplit(url).netloc
         reply: dict[str, object] = {"error": f"Not sent: {host} has stopped answering"}
         for attempt in range(self.attempts):
-            if watch.is_down(host):
+            if not watch.admits(host):
                 break
             if attempt:
                 time.sleep(self.pause_seconds * 2 ** (attempt - 1))
             try:
                 status, body = self.transport(url, timeout_seconds)
             except (OSError, HTTPException) as silence:
-                watch.note(host, answered=False)
+                watch.note_silence(host)
                 reply = {"error": f"{type(silence).__name__}: {silence}"}
                 continue
-            watch.note(host, answered=True)
+            watch.note_answer(host)
             error = f"HTTP {status}" if status >= 400 else None
             # The moment of arrival serves as the id, since the jobs take a greater id as the later reply.
             reply = {"reply_id": time.time_ns(), "status": status, "error": error, "payload": body}

@@ -72,3 +72,9 @@ def test_the_daily_update_inserts_the_previous_day(spark, run, folder):
 def test_a_stream_of_typed_tables_refuses_a_folder_of_files(spark, folder):
     with pytest.raises(SystemExit, match="--data"):
         main(["stream", "air-ingest", "--files", folder, "--out", folder])
+
+
+def test_a_transform_that_lacks_a_source_fails(spark, tmp_path, folder):
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw" / "air_1.json").write_text('{"current": {"time": "2025-04-08T08:00"}}')
+    assert main(["snapshot", "--files", str(tmp_path / "raw"), "--station", "1", "--out", folder]) == 1

@@ -207,6 +207,20 @@ def test_a_dead_host_is_left_alone_but_every_request_keeps_its_row(spark):
     assert errors == {"ConnectionRefusedError": 3, "Not sent": 37}
 
 
+def test_a_short_outage_costs_only_the_requests_that_met_it(spark):
+    calls = Counter()
+
+    def flaky(url, timeout_seconds):
+        calls["all"] += 1
+        if 5 < calls["all"] <= 8:
+            raise ConnectionResetError
+        return 200, "{}"
+
+    requests = plan_requests(previous_day(stations(spark, 40), RUN.date()), ["daily_air"])
+    fetch = LiveServices(tasks=1, connections_per_task=1, attempts=1, patience=3, rest_seconds=0.2, transport=flaky)
+    assert Counter(rows_of(fetch(requests), "status")) == {(200,): 37, (None,): 3}
+
+
 def test_a_task_opens_a_bounded_number_of_connections(spark, tmp_path):
     def service(url, timeout_seconds):
         (Path(tmp_path) / str(threading.get_native_id())).touch()

@@ -1,6 +1,7 @@
 import json
 import math
 from datetime import date, datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -13,7 +14,7 @@ from airshed.sinks.files import read_clean_records, write_clean_records, write_o
 from airshed.sinks.warehouse import WarehouseTable
 from airshed.workspace import shared_folder
 from tests.builders import json_lines_in
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 
 SCHEMA = "station_id bigint, date date, value double"
 MARCH, APRIL = date(2025, 3, 31), date(2025, 4, 1)
@@ -73,6 +74,7 @@ def test_a_scope_reads_only_its_station_days(keyed, rows):
     assert rows_of(keyed.read(scope=scope), "value") == [(2.0,)]
     assert rows_of(keyed.read(scope=scope.widened(earlier=1)), "value") == [(1.0,), (2.0,)]
     assert rows_of(keyed.read(scope=keyed.scope_of(rows()))) == []
+    assert "EqualTo(_day,2025-04-01)" in plan_of(keyed.read(scope=scope))
 
 
 def test_appends_match_columns_by_name_and_keep_repeats(spark, rows):
@@ -94,6 +96,15 @@ def test_a_table_that_the_catalog_forgot_keeps_its_files(spark, folder, rows, pa
     assert rows_of(table.read(spark), "station_id", "date") == [(1, MARCH), (2, APRIL)]
 
 
+def test_only_a_new_table_is_partitioned_by_month(spark, folder, rows):
+    new, existing = WarehouseTable.fresh(folder, "new"), WarehouseTable.fresh(folder, "existing")
+    existing.create(spark, dict(rows().dtypes))
+    for table in (new, existing):
+        table.append_by_month(rows((1, MARCH, 1.0), (1, APRIL, 2.0)), F.col("date"))
+    assert sorted(path.name for path in Path(new.location).glob("month=*")) == ["month=2025-03-01", "month=2025-04-01"]
+    assert rows_of(new.read(spark).drop("month")) == rows_of(existing.read(spark)) == [(1, MARCH, 1.0), (1, APRIL, 2.0)]
+
+
 def test_an_existing_output_is_not_replaced(folder, rows):
     stored = write_output(rows((1, MARCH, 1.0)), folder, "days")
     with pytest.raises(AnalysisException):

@@ -127,6 +127,16 @@ def test_a_restart_without_new_files_adds_nothing(spark, inbox, folder):
     assert AppendTable(spark, f"{folder}/readings", "doc_id bigint").commit_numbers() == [0, 1]
 
 
+def test_clocks_at_the_ends_of_the_calendar_do_not_stop_a_stream(spark, inbox, folder):
+    deliver(inbox, "air_current", [air_poll(hour, hour, 10) for hour in range(18)])
+    ends = {"0001-01-01T00:00": 3600, "9999-12-31T23:59": -3600}
+    polls = [{"doc_id": offset, "utc_offset_seconds": offset, "current": {"time": end}} for end, offset in ends.items()]
+    deliver(inbox, "air_current", polls)
+    job = RollingParticulates(spark, folder)
+    assert job.catch_up(inbox, files_per_batch=1).count() == 7
+    assert job.readings.read().count() == 20
+
+
 def test_a_running_stream_compacts_its_tables(spark, inbox, folder):
     for number in range(3):
         deliver(inbox, "air_current", [air_poll(number, -1, 10)])
