@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.catalogue import STREAMS, all_queries
+from airshed.models import forecast
 from airshed.plans import daily_history, daily_table, drift, etl, load, publish, raw_zone, snapshot
 from airshed.plans.extract import Extractor
 from airshed.session import build_session
@@ -52,11 +53,12 @@ def _list(name: str | None) -> None:
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a query over a data folder, and show or save its result."""
-    result = all_queries()[options.name](spark, options.data)
-    if options.out:
-        result.write.save(options.out, options.format, header=True)
-    else:
-        result.show(options.rows)
+    query = all_queries()[options.name]
+    if options.run_time:
+        if "run_time" not in inspect.signature(query).parameters:
+            raise SystemExit(f"{options.name} does not depend on a run time.")
+        query = partial(query, run_time=options.run_time)
+    _show_or_save(query(spark, options.data), options)
 
 
 def _extract(spark: SparkSession, options: Namespace) -> int:
@@ -134,6 +136,17 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
     publish.read_manifest(spark, options.out, options.format).orderBy("month", ascending=False).show()
 
 
+def _train(spark: SparkSession, options: Namespace) -> None:
+    """Train and save the next-day models, and show their errors on the days that were held back."""
+    forecast.train_outlook(read_station_days(spark, options.data, forecast.INPUTS), options.before, options.out).show()
+
+
+def _forecast(spark: SparkSession, options: Namespace) -> None:
+    """Forecast every station's next day with saved models."""
+    days = read_station_days(spark, options.data, forecast.INPUTS)
+    _show_or_save(forecast.outlook(days, options.date, options.models), options)
+
+
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Run a stream until it has caught up, or continuously. It resumes where it last stopped."""
     job = STREAMS[options.name](spark, options.out)
@@ -175,6 +188,13 @@ def _table(options: Namespace) -> WarehouseTable:
     return WarehouseTable(options.table, options.location)
 
 
+def _show_or_save(result: DataFrame, options: Namespace) -> None:
+    if options.out:
+        result.write.save(options.out, options.format, header=True)
+    else:
+        result.show(options.rows)
+
+
 def _preview(dataset: DataFrame, folder: str) -> int:
     if dataset.isEmpty():
         print(f"Failed: no station has usable files. The reasons are in {folder}/reports.")
@@ -249,6 +269,12 @@ def _format_option(parser: ArgumentParser) -> None:
     parser.add_argument("--format", default="parquet", help="parquet, orc, json or csv")
 
 
+def _result_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--out", help="new folder for the result; default: show it")
+    parser.add_argument("--rows", type=int, default=20, help="rows to show")
+    _format_option(parser)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="airshed", description="Air-quality and weather ETL and analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -263,10 +289,9 @@ def _parser() -> ArgumentParser:
     listing = commands.add_parser("list", help="List the queries, or describe one.")
     listing.add_argument("name", nargs="?", choices=all_queries(), metavar="name")
 
-    query = command("query", _query, _data_option, _format_option)
+    query = command("query", _query, _data_option, _result_options)
     query.add_argument("name", choices=all_queries(), metavar="name")
-    query.add_argument("--out", help="new folder for the result; default: show it")
-    query.add_argument("--rows", type=int, default=20, help="rows to show")
+    query.add_argument("--run-time", type=datetime.fromisoformat, help="UTC; default: that of the recorded replies")
 
     extract = command("extract", _extract, _fetch_options, _range_options, _tolerance_option)
     extract.add_argument("what", choices=["current", "daily", "history"])
@@ -299,6 +324,13 @@ def _parser() -> ArgumentParser:
     publishing = command("publish", _publish, _data_option, _out_option, _format_option)
     publishing.add_argument("--month", type=date.fromisoformat, help="any date of the one month to republish")
 
+    training = command("train", _train, _data_option, _out_option)
+    training.add_argument("--before", type=date.fromisoformat, required=True, help="first day to hold back")
+
+    forecasting = command("forecast", _forecast, _data_option, _result_options)
+    forecasting.add_argument("--models", required=True, help="output folder of the command train")
+    forecasting.add_argument("--date", type=date.fromisoformat, required=True, help="the last day that is known")
+
     stream = command("stream", _stream, _file_options, _out_option)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help='keep running at this interval, such as "5 minutes"')

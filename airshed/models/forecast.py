@@ -7,7 +7,7 @@ and dirty stations alike. A row's features use no later date.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from airshed.functions.values import bounded_exp
-from airshed.schemas import DAILY_LIMITS, POLLUTANTS
+from airshed.operators.frames import union_all
+from airshed.schemas import DAILY_LIMITS, DAY_KEY, POLLUTANTS
 from airshed.sinks.files import write_output
 from airshed.workspace import materialize, run_together
 
@@ -119,6 +120,27 @@ def forecast_exceedance(days: DataFrame, train_before: date, folder: str) -> Dat
     return forecasts.select("station_id", "date", "exceeds_today", "exceeds_next", "probability")
 
 
+def train_outlook(days: DataFrame, train_before: date, folder: str) -> DataFrame:
+    """Train and save both models under a new `folder`, and return their errors on the days from `train_before` on."""
+    trainings = {"fine_particles": forecast_fine_particles, "exceedance": forecast_exceedance}
+    for name, train in trainings.items():
+        train(days, train_before, f"{folder}/{name}")
+    stored = days.sparkSession.read.parquet
+    return union_all(stored(f"{folder}/{name}/errors").select(F.lit(name).alias("model"), "*") for name in trainings)
+
+
+def outlook(days: DataFrame, today: date, folder: str) -> DataFrame:
+    """Each station's `predicted` pm2_5 and `probability` of exceedance tomorrow, by the models of `train_outlook`.
+
+    Only the last four weeks are read. A station without the day's pm2_5 or pm10 has a null for that forecast.
+    """
+    recent = days.where(F.col("date").between(today - timedelta(_LEVEL_DAYS - 1), today))
+    fine, coarse = (next_day_features(recent, target).where(F.col("date") == today) for target in ("pm2_5", "pm10"))
+    levels = predict_fine_particles(fine, LinearRegressionModel.load(f"{folder}/fine_particles/model"))
+    chances = predict_exceedance(coarse, LogisticRegressionModel.load(f"{folder}/exceedance/model"))
+    return levels.select(*DAY_KEY, "predicted").join(chances.select(*DAY_KEY, "probability"), DAY_KEY, "full")
+
+
 def _training_pairs(features: DataFrame, train_before: date) -> DataFrame:
     """The rows whose next day, which supplies the label, still lies in the training period."""
     return features.where(f"actual IS NOT NULL AND date < date_sub(DATE '{train_before}', 1)")

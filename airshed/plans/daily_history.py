@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from airshed.functions.times import parse_date, parse_wall_clock, run_stamp
 from airshed.operators.frames import small_frame
 from airshed.schemas import AIR_MEASURES, DAILY_MEASURES, DAILY_WEATHER, DAILY_WEATHER_FIELDS, DAY_KEY
-from airshed.sinks.files import write_clean_records, write_outputs, write_run_report
+from airshed.sinks.files import in_few_files, write_clean_records, write_outputs, write_run_report
 from airshed.sources import history
 from airshed.sources.documents import newest_files, with_series_document
 from airshed.sources.services import HISTORY_SOURCES
@@ -121,12 +121,9 @@ def join_all_documents(air_history: DataFrame, weather_history: DataFrame, how:
 
 def rebuild_daily_table(air_history: DataFrame, weather_history: DataFrame, folder: str) -> DataFrame:
     """Write `join_all_documents` as `daily`, beside the list of `unusable_documents`, and return it."""
-    stored = write_outputs(
-        folder,
-        daily=join_all_documents(air_history, weather_history),
-        unusable_documents=history.unusable_air(air_history).unionByName(history.unusable_weather(weather_history)),
-    )
-    return stored["daily"]
+    daily = join_all_documents(air_history, weather_history)
+    unusable = history.unusable_air(air_history).unionByName(history.unusable_weather(weather_history))
+    return write_outputs(folder, daily=daily, unusable_documents=in_few_files(unusable))["daily"]
 
 
 def count_days_by_station(air_history: DataFrame, weather_history: DataFrame) -> DataFrame:

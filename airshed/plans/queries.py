@@ -28,7 +28,6 @@ from airshed.plans import (
     weather_match,
 )
 from airshed.plans.extract import Extractor, archive_replies, plan_requests
-from airshed.schemas import DAILY_WEATHER_FIELDS
 from airshed.sinks.files import write_output
 from airshed.sinks.warehouse import WarehouseTable
 from airshed.sources import feed, history, services
@@ -69,7 +68,7 @@ def _files_to_parse(spark: SparkSession, data_dir: str, table: str) -> DataFrame
 def daily_request_plan(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The addresses of yesterday's air and weather for every station.
 
-    Yesterday is the last complete day. Having the requests as a table lets one review or count them before anything
+    Yesterday is the last complete day. Having the requests as a table lets one check or count them before anything
     is sent. Stations without a real position get none.
     """
     ranges = services.previous_day(read_table(spark, data_dir, "stations"), run_date(run_time))
@@ -362,9 +361,7 @@ def air_hourly_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     In a document whose arrays differ in length no value can be tied to its hour, so it is reported instead.
     """
-    documents = read_table(spark, data_dir, "air_history")
-    write_output(history.unusable_air(documents), new_run_folder(spark, "air-hours"), "unusable_documents")
-    return history.hourly_air(documents)
+    return readings.unnest_air_history(read_table(spark, data_dir, "air_history"), new_run_folder(spark, "air-hours"))
 
 
 def weather_daily_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -373,8 +370,7 @@ def weather_daily_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
     In a document whose arrays differ in length no value can be tied to its day, so it is reported instead.
     """
     documents = read_table(spark, data_dir, "weather_history")
-    write_output(history.unusable_weather(documents), new_run_folder(spark, "weather-days"), "unusable_documents")
-    return history.daily_weather(documents, list(DAILY_WEATHER_FIELDS))
+    return readings.unnest_weather_history(documents, new_run_folder(spark, "weather-days"))
 
 
 def air_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -421,8 +417,7 @@ def nearest_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
     the earlier is taken. Documents with a bad time are left out and reported.
     """
     air, weather = read_tables(spark, data_dir, "air_current", "weather_current")
-    write_output(weather_match.polls_with_bad_times(air, weather), new_run_folder(spark, "nearest"), "bad_times")
-    return weather_match.snapshots_of_all_polls(air, weather)
+    return weather_match.match_all_polls(air, weather, new_run_folder(spark, "nearest"))
 
 
 def sort_by_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,18 @@ from pyspark.sql import functions as F
 from airshed.functions.values import renamed
 from airshed.operators.frames import union_all
 from airshed.operators.latest import latest_per_key
-from airshed.schemas import AIR_MEASURES, FEED_POLLUTANTS, SNAPSHOT_AIR_FIELDS, SNAPSHOT_WEATHER, columns_ddl
+from airshed.schemas import (
+    AIR_MEASURES,
+    DAILY_WEATHER_FIELDS,
+    FEED_POLLUTANTS,
+    SNAPSHOT_AIR_FIELDS,
+    SNAPSHOT_WEATHER,
+    columns_ddl,
+)
 from airshed.sinks.commits import AppendTable, KeyedTable
-from airshed.sinks.files import write_output, write_outputs
+from airshed.sinks.files import in_few_files, write_output, write_outputs
 from airshed.sources.feed import feed_polls
-from airshed.sources.history import hourly_air, unusable_air
+from airshed.sources.history import daily_weather, hourly_air, unusable_air, unusable_weather
 from airshed.sources.polls import air_polls, readings, weather_polls, without_redeliveries
 from airshed.workspace import run_together
 
@@ -41,7 +48,7 @@ def write_weather_table(weather_current: DataFrame, folder: str) -> DataFrame:
     )
     reason = F.expr("if(local_time IS NULL, 'bad_time', 'bad_offset')")
     rejected = polls.where("instant IS NULL").withColumn("reason", reason)
-    return write_outputs(folder, weather_readings=typed, quarantine=rejected)["weather_readings"]
+    return write_outputs(folder, weather_readings=typed, quarantine=in_few_files(rejected))["weather_readings"]
 
 
 def write_feed_table(station_feed: DataFrame, folder: str) -> DataFrame:
@@ -52,7 +59,19 @@ def write_feed_table(station_feed: DataFrame, folder: str) -> DataFrame:
     )
     reason = F.expr("if(status = 'ok', 'bad_time', 'error_reply')")
     rejected = polls.where("instant IS NULL").withColumn("reason", reason)
-    return write_outputs(folder, feed_readings=typed, quarantine=rejected)["feed_readings"]
+    return write_outputs(folder, feed_readings=typed, quarantine=in_few_files(rejected))["feed_readings"]
+
+
+def unnest_air_history(air_history: DataFrame, folder: str) -> DataFrame:
+    """Return a row per hour of every usable document, and list the others in `unusable_documents`."""
+    write_output(in_few_files(unusable_air(air_history)), folder, "unusable_documents")
+    return hourly_air(air_history)
+
+
+def unnest_weather_history(weather_history: DataFrame, folder: str) -> DataFrame:
+    """Return a row per day of every usable document, with all measures, and list the others in `unusable_documents`."""
+    write_output(in_few_files(unusable_weather(weather_history)), folder, "unusable_documents")
+    return daily_weather(weather_history, list(DAILY_WEATHER_FIELDS))
 
 
 def hourly_table(spark: SparkSession, folder: str) -> KeyedTable:

@@ -10,6 +10,7 @@ from airshed.functions.values import renamed
 from airshed.operators.asof import asof_join, bracket_join
 from airshed.operators.frames import union_all
 from airshed.schemas import SNAPSHOT_AIR_FIELDS, SNAPSHOT_TYPES, SNAPSHOT_WEATHER
+from airshed.sinks.files import in_few_files, write_output
 from airshed.sources.polls import WEATHER_TOLERANCE, air_polls, weather_polls, without_redeliveries
 
 
@@ -31,6 +32,12 @@ def snapshots_of_all_polls(air_current: DataFrame, weather_current: DataFrame) -
     return matched.select("doc_id", "station_id", "weather_doc_id", *SNAPSHOT_TYPES)
 
 
+def match_all_polls(air_current: DataFrame, weather_current: DataFrame, folder: str) -> DataFrame:
+    """Return `snapshots_of_all_polls`, and list the documents that it has to leave out in `bad_times`."""
+    write_output(in_few_files(polls_with_bad_times(air_current, weather_current)), folder, "bad_times")
+    return snapshots_of_all_polls(air_current, weather_current)
+
+
 def polls_with_bad_times(air_current: DataFrame, weather_current: DataFrame) -> DataFrame:
     """The documents that no match by time can use, with the text that they state as their time."""
     sides = (("air", air_current, "current"), ("weather", weather_current, "current_weather"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from airshed.operators.frames import empty_frame, join_null_safe, union_all
 from airshed.operators.latest import latest_per_key
-from airshed.sinks.files import MARK_SUCCESS
+from airshed.sinks.files import MARK_SUCCESS, in_few_files
 from airshed.sinks.scope import EVERYTHING, Scope
 from airshed.workspace import cached, matching_paths
 
@@ -69,8 +69,8 @@ class AppendTable:
             self._write(number, "part", self._as_stored(rows))
 
     def append(self, rows: DataFrame) -> None:
-        """Write `rows` as the next commit."""
-        self.commit(self.next_number(), rows)
+        """Write a batch job's side output, such as its rejected rows, as the next commit."""
+        self.commit(self.next_number(), in_few_files(rows))
 
     def read(self, before: int | None = None, scope: Scope = EVERYTHING) -> DataFrame:
         """The rows in `scope`: as they stand now, or as they stood `before` a commit."""
@@ -130,7 +130,7 @@ class AppendTable:
             writer = rows.write
         else:
             dated = rows.withColumn("_day", self._day).selectExpr("*", "trunc(_day, 'month') AS month")
-            writer = dated.sortWithinPartitions("month", "_day").write.partitionBy("month")
+            writer = in_few_files(dated, "_day").sortWithinPartitions("month", "_day").write.partitionBy("month")
         writer.options(**MARK_SUCCESS).parquet(f"{self.path}/commit={number}/attempt={kind}-{uuid.uuid4().hex}")
 
     def _scan(self, commits: Sequence[_Commit], scope: Scope) -> DataFrame:

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.values import null_non_finite
+from airshed.operators.frames import shuffle_partitions
 from airshed.workspace import matching_paths, run_together
 
 # Writer options that make Spark leave a `_SUCCESS` file behind a finished write, whatever the cluster's default.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+_FEW_TASKS = 200
 _DECIMALS = 10
 _JSON_FORMS = {
     "ignoreNullFields": "false",
@@ -22,6 +24,15 @@ _JSON_FORMS = {
 }
 
 
+def in_few_files(rows: DataFrame, *by: str) -> DataFrame:
+    """Prepare rows that are sparse, or go to several folders, for writing; rows that agree on `by` are kept together.
+
+    Every task writes files of its own. In a session with thousands of tasks these would be countless and tiny, which
+    is worth a shuffle to avoid. In a narrow session it is not.
+    """
+    return rows.hint("rebalance", *by) if shuffle_partitions(rows.sparkSession) > _FEW_TASKS else rows
+
+
 def write_output(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write a new Parquet dataset `<folder>/<name>` and return it as stored. An existing one is an error."""
     path = f"{folder}/{name}"
@@ -43,7 +54,7 @@ def report_path(folder: str, name: str, stamp: str) -> str:
 
 def write_run_report(rows: DataFrame, folder: str, name: str, stamp: str) -> None:
     """Write `reports/<name>_<stamp>` as Parquet. Repeating a run replaces its report."""
-    rows.write.mode("overwrite").options(**MARK_SUCCESS).parquet(report_path(folder, name, stamp))
+    in_few_files(rows).write.mode("overwrite").options(**MARK_SUCCESS).parquet(report_path(folder, name, stamp))
 
 
 def has_run_report(spark: SparkSession, folder: str, name: str, stamp: str) -> bool:

@@ -38,8 +38,18 @@ class WarehouseTable:
         return cls(f"{name}_{uuid.uuid4().hex}", f"{folder}/{name}")
 
     def exists(self, spark: SparkSession) -> bool:
-        """Whether the catalog knows the table."""
-        return spark.catalog.tableExists(self.name)
+        """Whether the table is there. If the catalog has forgotten it, it is registered again from its files."""
+        if spark.catalog.tableExists(self.name):
+            return True
+        if self.location is None:
+            return False
+        partitions = matching_paths(spark, f"{self.location}/*=*")
+        if not partitions and not matching_paths(spark, f"{self.location}/part-*"):
+            return False
+        spark.catalog.createTable(self.name, self.location, "parquet", mergeSchema="true")
+        if partitions:
+            spark.catalog.recoverPartitions(self.name)
+        return True
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All stored rows."""
@@ -55,8 +65,6 @@ class WarehouseTable:
         if self.location:
             statement += " LOCATION '" + self.location.replace("\\", "\\\\").replace("'", "\\'") + "'"
         spark.sql(statement)
-        if partition_by and self.location and matching_paths(spark, f"{self.location}/{partition_by[0]}=*"):
-            spark.catalog.recoverPartitions(self.name)
 
     def widen(self, spark: SparkSession, columns: Mapping[str, str]) -> None:
         """Add those of the typed columns that the table lacks. No stored file is rewritten."""

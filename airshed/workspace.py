@@ -6,6 +6,7 @@ on the disk of one executor.
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -16,6 +17,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+logger = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may fall back to a temporary one."""
@@ -32,7 +35,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh path in the shared folder for the outputs of one run of `job`."""
-    return f"{shared_folder(spark)}/airshed/{job}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/airshed/{job}-{uuid.uuid4().hex}"
+    logger.info("The outputs of this run go to %s", folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

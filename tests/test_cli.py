@@ -1,12 +1,16 @@
+"""The command line, on the smallest sample data. The one loose document is made up for its test."""
+
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from airshed.catalogue import all_queries
 from airshed.cli import main
+from airshed.models.queries import DAILY_TRAINING_END, next_day_pm_forecast
 from airshed.plans.daily_table import current_daily_table
 from airshed.schemas import SNAPSHOT_TYPES
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of, stored_rows
 
 RUN = "--run-time 2025-04-08T06:00"
 BACKFILL = "--run-time 2024-01-04T06:00"
@@ -78,3 +82,20 @@ def test_a_transform_that_lacks_a_source_fails(spark, tmp_path, folder):
     (tmp_path / "raw").mkdir()
     (tmp_path / "raw" / "air_1.json").write_text('{"current": {"time": "2025-04-08T08:00"}}')
     assert main(["snapshot", "--files", str(tmp_path / "raw"), "--station", "1", "--out", folder]) == 1
+
+
+def test_a_query_takes_a_run_time_only_if_it_depends_on_one(spark, run, folder):
+    assert run("query daily_request_plan --run-time 2030-01-01T01:00+02:00") == 0
+    assert set(stored_rows(spark, folder, "start_date")) == {(date(2029, 12, 30),)}
+    with pytest.raises(SystemExit, match="run time"):
+        run(f"query air_daily_means {RUN}")
+
+
+def test_saved_models_forecast_what_fresh_ones_do(spark, run, test_data, folder):
+    data_dir, day = str(test_data / "sf0.001"), "2025-04-01"
+    assert run(f"train --before {DAILY_TRAINING_END}") == 0
+    assert main(["forecast", "--data", data_dir, "--models", folder, "--date", day, "--out", f"{folder}/next"]) == 0
+    saved = rows_of(spark.read.parquet(f"{folder}/next").dropna(subset="predicted"), "station_id", "predicted")
+    fresh = rows_of(next_day_pm_forecast(spark, data_dir).where(f"date = '{day}'"), "station_id", "predicted")
+    assert fresh
+    assert_same_rows(saved, fresh)

@@ -20,7 +20,7 @@ from airshed.sources.live import LiveServices
 from airshed.sources.replies import RecordedReplies
 from airshed.sources.services import by_month, previous_day, whole_range
 from tests.builders import json_lines_in, table, write_data_folder
-from tests.compare import rows_of
+from tests.compare import rows_of, stored_rows
 
 RUN = datetime(2025, 4, 8, 6)
 STAMP = "2025-04-08_06-00"
@@ -120,7 +120,7 @@ def test_rebuilding_one_stamp_leaves_the_others(spark, folder):
     archive_replies(table(spark, "api_replies", [*first, reply(1, "air", AIR, 429, error="Too many")]), folder)
     archive = archive_replies(table(spark, "api_replies", [reply(2, "air", WEATHER, captured_at=RUN)]), folder)
     assert rows_of(archive, "stamp", "station_id", "payload") == [(STAMP, 2, WEATHER), ("2025-04-08_06-01", 1, "{}")]
-    assert rows_of(spark.read.parquet(f"{folder}/rejected_replies"), "status", "error") == [(429, "Too many")]
+    assert stored_rows(spark, f"{folder}/rejected_replies", "status", "error") == [(429, "Too many")]
 
 
 def test_a_monthly_backfill_fetches_once_and_can_be_loaded_again_from_the_archive(spark, folder, tmp_path):
@@ -163,8 +163,9 @@ def steady_service(pm10):
 
 
 def test_a_backfill_of_missing_days_fetches_only_the_gaps(spark, folder):
-    target = WarehouseTable.fresh(folder, "daily")
     for pm10, start, end in ((1, date(2025, 4, 2), date(2025, 4, 6)), (2, date(2025, 3, 31), None)):
+        # A new name for the same files is what a second process with an in-memory catalog would see.
+        target = WarehouseTable.fresh(folder, "daily")
         extractor = Extractor(stations(spark, 1), LiveServices(transport=steady_service(pm10)), folder)
         etl.backfill_missing_days(extractor, RUN + timedelta(minutes=pm10), start, end, target)
     assert [pm10 for _, pm10 in rows_of(target.read(spark), "date", "pm10")] == [2, 2, 1, 1, 1, 1, 1, 2]

@@ -9,7 +9,7 @@ from airshed.plans import drift, load, queries
 from airshed.schemas import SNAPSHOT_TYPES
 from airshed.sinks.warehouse import WarehouseTable
 from tests.builders import as_json, table, write_data_folder
-from tests.compare import rows_of
+from tests.compare import rows_of, stored_rows
 
 TIME = "2025-02-03T10:00:00.000Z"
 
@@ -40,7 +40,7 @@ def test_a_bad_record_is_quarantined_and_spares_its_neighbours(spark, folder):
         load.append_snapshots(waiting, target, folder)
     assert rows_of(target.read(spark), "record_no", "pm25") == [(0, 1.0), (0, 1.0), (7, 2.0), (7, 2.0)]
     problems = ["not_an_object", "wrong_type", "wrong_type", "unknown_field", "bad_timestamp", "not_an_object"]
-    assert set(rows_of(spark.read.parquet(f"{folder}/quarantine"), "record_no", "record", "problem")) == {
+    assert set(stored_rows(spark, f"{folder}/quarantine", "record_no", "record", "problem")) == {
         *zip(range(1, 7), bad, problems),
         (None, f"[{line()}", "unreadable_file"),
     }
@@ -93,7 +93,7 @@ def test_a_later_load_loses_no_value_that_an_existing_column_cannot_hold(spark,
         (None, "high", None, "2.5", True),
     ]
     assert shapes["feed"].read(spark).count() == 0
-    assert rows_of(spark.read.parquet(f"{folder}/quarantine"), "record") == [("broken",)]
+    assert stored_rows(spark, f"{folder}/quarantine", "record") == [("broken",)]
 
 
 def test_files_with_endless_field_names_load_nothing(spark, folder, shapes, monkeypatch):

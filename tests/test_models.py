@@ -24,7 +24,7 @@ from airshed.sources.polls import air_readings
 from airshed.sources.tables import read_table
 from tests.brute_force import least_reachable
 from tests.builders import at, table, write_data_folder
-from tests.compare import as_table, assert_same_rows, rows_of, run_sql
+from tests.compare import as_table, assert_same_rows, rows_of, run_sql, stored_rows
 
 CUT = queries.DAILY_TRAINING_END
 
@@ -161,7 +161,7 @@ def test_clusters_recover_planted_types(spark, folder):
     distances = [np.linalg.norm(profiles[n] - profiles[n % 4 :: 4].mean(axis=0)) for n in cycles]
     assert sorted(cluster for _, cluster in {(station % 4, cluster) for station, cluster, _ in found}) == [0, 1, 2, 3]
     assert [distance for *_, distance in found] == pytest.approx(distances)
-    assert rows_of(spark.read.parquet(f"{folder}/centres"), "stations") == [(15,)] * 4
+    assert stored_rows(spark, f"{folder}/centres", "stations") == [(15,)] * 4
 
 
 def least_squares_levels(group):
@@ -219,7 +219,7 @@ def test_apportionment_recovers_planted_sources(spark, folder):
     assert np.allclose(found.query("station_id != 3").groupby(["station_id", "time"])["share"].sum(), 1)
     learned = found.query("station_id == 1").pivot(index="time", columns="source", values="contribution").to_numpy()
     assert (np.corrcoef(strengths.T, learned.T)[:4, 4:].max(axis=1) > 0.98).all()
-    stored = np.array(rows_of(spark.read.parquet(f"{folder}/profiles"), "source", *POLLUTANTS))[:, 1:]
+    stored = np.array(stored_rows(spark, f"{folder}/profiles", "source", *POLLUTANTS))[:, 1:]
     assert (np.abs(learned @ stored - values).mean(axis=0) < 0.05 * values.mean(axis=0)).all()
 
 

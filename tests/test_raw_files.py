@@ -11,7 +11,7 @@ from airshed.plans.snapshot import run_feed_snapshot, run_snapshot
 from airshed.sources.folders import read_station_folders
 from airshed.sources.tables import read_table
 from tests.builders import as_json, json_lines_in, table
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, rows_of, stored_rows
 
 RUN = datetime(2025, 11, 6, 10, 22)
 STAMP = "2025-11-06_10-22"
@@ -96,7 +96,7 @@ def test_feed_snapshot_compares_true_instants(spark, folder):
         (1, "Lyon", datetime(2025, 11, 5, 12), 29.0, None),
     ]
     assert len(json_lines_in(f"{folder}/clean/feed_merged_{STAMP}")) == 2
-    assert rows_of(spark.read.parquet(f"{folder}/reports/feed_merged_failures_{STAMP}")) == [(2, "feed_error")]
+    assert stored_rows(spark, f"{folder}/reports/feed_merged_failures_{STAMP}") == [(2, "feed_error")]
 
 
 def test_daily_history_reports_its_counts_and_failures(spark, folder):
@@ -148,4 +148,4 @@ def test_packed_files_can_be_restored_and_packing_again_changes_nothing(spark, a
     originals = [(*key, text) for key, text in kept.items()]
     assert_same_rows(rows_of(restored, "station_id", "file_name", "content"), originals)
     unpacked = {(row["file_id"],) for row in written if not well_named.fullmatch(row["file_name"])}
-    assert set(rows_of(spark.read.parquet(f"{folder}/unpacked"), "file_id")) == unpacked
+    assert set(stored_rows(spark, f"{folder}/unpacked", "file_id")) == unpacked

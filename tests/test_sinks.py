@@ -77,6 +77,15 @@ def test_a_scope_reads_only_its_station_days(keyed, rows):
     assert "EqualTo(_day,2025-04-01)" in plan_of(keyed.read(scope=scope))
 
 
+def test_a_wide_session_does_not_leave_a_file_per_task_and_month(spark, keyed, folder, settings):
+    settings(shuffle_partitions="1000")
+    scattered = spark.range(0, 400, numPartitions=10).selectExpr(
+        "id AS station_id", f"date_add(DATE '{MARCH}', int(id % 2)) AS date", "1D AS value"
+    )
+    keyed.commit(0, scattered)
+    assert len(list(Path(folder).rglob("*.parquet"))) == 2 and keyed.read().count() == 400
+
+
 def test_appends_match_columns_by_name_and_keep_repeats(spark, rows):
     table = WarehouseTable("appended_by_name")
     table.append(rows((1, MARCH, 1.0)))

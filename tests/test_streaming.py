@@ -1,4 +1,7 @@
-"""Streams must end with the same tables whatever the arrival order, the batch boundaries and the stops."""
+"""Streams must end with the same tables whatever the arrival order, the batch boundaries and the stops.
+
+The polls and documents, sound or corrupted, are made up for the tests.
+"""
 
 from datetime import timedelta
 from pathlib import Path

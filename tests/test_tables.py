@@ -40,7 +40,7 @@ def test_unusable_documents_are_reported(spark, folder):
     air = table(spark, "air_history", [{"hourly": None}, {"hourly": {"time": []}}])
     weather = table(spark, "weather_history", [{"daily": {"time": ["2025-01-01"], "windspeed_10m_mean": []}}])
     assert rebuild_daily_table(air, weather, folder).count() == 0
-    assert rows_of(spark.read.parquet(f"{folder}/unusable_documents"), "source", "doc_id", "defect") == [
+    assert stored_rows(spark, f"{folder}/unusable_documents", "source", "doc_id", "defect") == [
         ("history_air", 1, "no_times"),
         ("history_weather", 1, "unequal_arrays"),
     ]
@@ -51,7 +51,7 @@ def test_the_hourly_table_does_not_depend_on_how_its_input_is_divided(spark, awk
     for part in ("pmod(doc_id, 2) = 0", "pmod(doc_id, 2) = 1", "pmod(doc_id, 3) = 0"):
         merged = readings.merge_hourly_air(documents.where(part), polls.where(part), folder)
     assert_matches_sql(merged, awkward_data, HOURLY_AIR_MERGE_SQL)
-    problems = set(rows_of(spark.read.parquet(f"{folder}/hourly_problems"), "source", "defect"))
+    problems = set(stored_rows(spark, f"{folder}/hourly_problems", "source", "defect"))
     in_history = {("history_air", defect) for defect in ("bad_time", "no_times", "unequal_arrays")}
     assert problems == {("air", "bad_time"), *in_history}
 
@@ -81,7 +81,7 @@ def test_merging_the_same_replies_again_changes_no_measure(spark, folder):
             (2, 1.0, 2.0, "kept"),
             (3, 30.0, None, third),
         ]
-    assert set(rows_of(spark.read.parquet(f"{folder}/rejected_replies"), "reply_id", "reason")) == {(5, "http_error")}
+    assert set(stored_rows(spark, f"{folder}/rejected_replies", "reply_id", "reason")) == {(5, "http_error")}
 
 
 def test_version_history_with_days_that_are_split(spark, awkward_data):
