@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.workspace import matching_paths
+from airshed.workspace import ensure_folder, matching_paths
 
 
 def quoted(name: str) -> str:
@@ -46,7 +46,7 @@ class WarehouseTable:
         partitions = matching_paths(spark, f"{self.location}/*=*")
         if not partitions and not matching_paths(spark, f"{self.location}/part-*"):
             return False
-        spark.catalog.createTable(self.name, self.location, "parquet", mergeSchema="true")
+        spark.catalog.createTable(self.name, ensure_folder(spark, self.location), "parquet", mergeSchema="true")
         if partitions:
             spark.catalog.recoverPartitions(self.name)
         return True
@@ -63,7 +63,9 @@ class WarehouseTable:
         if partition_by:
             statement += f" PARTITIONED BY ({', '.join(partition_by)})"
         if self.location:
-            statement += " LOCATION '" + self.location.replace("\\", "\\\\").replace("'", "\\'") + "'"
+            # The catalog would take a relative location to lie within its own folder.
+            location = ensure_folder(spark, self.location)
+            statement += " LOCATION '" + location.replace("\\", "\\\\").replace("'", "\\'") + "'"
         spark.sql(statement)
 
     def widen(self, spark: SparkSession, columns: Mapping[str, str]) -> None:

@@ -14,6 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,10 +58,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a Hadoop glob, on any file system that the session can reach."""
+    file_system, glob = _resolve(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or ())
+
+
+def ensure_folder(spark: SparkSession, folder: str) -> str:
+    """Make a folder unless it exists, and return its full address."""
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+    return file_system.makeQualified(path).toString()
+
+
+def _resolve(spark: SparkSession, address: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path for an address. PySpark has no public way to either."""
     context = spark.sparkContext
-    glob = context._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = glob.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(glob)
-    return sorted(status.getPath().toString() for status in found or ())
+    path = context._jvm.org.apache.hadoop.fs.Path(address)
+    return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
