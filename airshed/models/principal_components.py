@@ -19,13 +19,14 @@ def principal_components(days: DataFrame) -> DataFrame:
     """The eigenvectors of the pollutants' correlation matrix, over the station-days that have all six.
 
     One aggregation yields the 21 covariances. Components are numbered by the share of variance that they explain, and
-    signed so that their largest entry is positive. Too few days or a constant pollutant give no rows.
+    signed so that their largest entry is positive. Too few days, a constant pollutant or an overflow give no rows.
     """
     covariances = ", ".join(f"covar_pop({x}, {y})" for x, y in combinations_with_replacement(POLLUTANTS, 2))
     all_vary = " AND ".join(f"min({name}) < max({name})" for name in POLLUTANTS)
     complete = days.dropna(subset=list(POLLUTANTS))
     used, varying, upper_triangle = complete.selectExpr("count(*)", all_vary, f"array({covariances})").first()
-    components = _components(upper_triangle) if used > _SIZE and varying else ()
+    is_defined = used > _SIZE and varying and np.isfinite(upper_triangle).all()
+    components = _components(upper_triangle) if is_defined else ()
     rows = [
         (number, name, loading, share, used)
         for number, (share, loadings) in enumerate(components, start=1)

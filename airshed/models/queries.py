@@ -95,8 +95,8 @@ def pollutant_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def pollution_source_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's hourly pollution split among four learned sources, such as traffic, heating and industry.
 
-    It suggests where measures would help most. Sources come without names; each has a `marker`, the pollutant that
-    stands out in it.
+    It suggests where measures would help most. The data alone cannot name a source, so its `likely_origin` is only
+    a hint, taken from the pollutant that stands out in it.
     """
     hours = newest_air_hours(read_table(spark, data_dir, "air_history"), POLLUTANTS)
     return apportion(hours, new_run_folder(spark, "sources"))

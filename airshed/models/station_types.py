@@ -16,14 +16,17 @@ _HOURS = 24
 
 
 def daily_profiles(readings: DataFrame) -> DataFrame:
-    """For each station with values in all local hours, its 24 hourly means divided by their average."""
+    """For each station with values in all local hours, its 24 hourly means divided by their average.
+
+    A station whose values are so absurd that their sum overflows has no profile.
+    """
     return (
         readings.where("nitrogen_dioxide > 0")
         .groupBy("station_id", F.expr("hour(local_time) AS hour"))
         .agg(F.expr("avg(nitrogen_dioxide) AS mean"))
         .groupBy("station_id")
         .agg(F.expr("sort_array(collect_list(struct(hour, mean))).mean AS means"), F.expr("avg(mean) AS level"))
-        .where(f"size(means) = {_HOURS}")
+        .where(f"size(means) = {_HOURS} AND level < double('infinity')")
         .selectExpr("station_id", "transform(means, mean -> mean / level) AS profile")
     )
 

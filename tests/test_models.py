@@ -150,6 +150,16 @@ def test_a_constant_pollutant_gives_no_components(spark, tmp_path):
     assert rows_of(queries.pollutant_components(spark, write_data_folder(tmp_path, daily_warehouse=loads))) == []
 
 
+def test_values_that_overflow_stop_no_model(spark, tmp_path):
+    huge = [dict.fromkeys(POLLUTANTS, 1e308 / n) for n in range(1, 25)]
+    loads = [{"date": CUT + timedelta(n), **values} for n, values in enumerate(huge)]
+    blocks = [{"time": f"{at(hour):%Y-%m-%dT%H:%M}", **values} for hour, values in enumerate(huge)]
+    polls = [{"utc_offset_seconds": 0, "current": block} for block in blocks]
+    data_dir = write_data_folder(tmp_path, daily_warehouse=loads, air_current=polls)
+    assert rows_of(queries.pollutant_components(spark, data_dir)) == []
+    assert rows_of(queries.station_type_clusters(spark, data_dir)) == []
+
+
 def test_clusters_recover_planted_types(spark, folder):
     random = np.random.default_rng(1)
     cycles = {n: (1 + n) * (1 + 3 * (np.arange(24) // 6 == n % 4) + random.uniform(0, 0.3, 24)) for n in range(60)}
@@ -221,6 +231,8 @@ def test_apportionment_recovers_planted_sources(spark, folder):
     assert (np.corrcoef(strengths.T, learned.T)[:4, 4:].max(axis=1) > 0.98).all()
     stored = np.array(stored_rows(spark, f"{folder}/profiles", "source", *POLLUTANTS))[:, 1:]
     assert (np.abs(learned @ stored - values).mean(axis=0) < 0.05 * values.mean(axis=0)).all()
+    assert np.allclose(found.query("station_id == 1").groupby("time")["pm2_5"].sum(), (learned @ stored)[:, 1])
+    assert set(found["likely_origin"]) == {"traffic", "heating", "industry", "summer smog"}
 
 
 @pytest.mark.parametrize("name", queries_of("models"))
