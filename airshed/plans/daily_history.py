@@ -18,7 +18,7 @@ from airshed.operators.frames import small_frame
 from airshed.schemas import AIR_MEASURES, DAILY_MEASURES, DAILY_WEATHER, DAILY_WEATHER_FIELDS, DAY_KEY
 from airshed.sinks.files import in_few_files, write_clean_records, write_outputs, write_run_report
 from airshed.sources import history
-from airshed.sources.documents import newest_files, with_series_document
+from airshed.sources.documents import newest_files, side_by_side, source_files, with_series_document
 from airshed.sources.services import HISTORY_SOURCES
 from airshed.workspace import materialize, run_together
 
@@ -85,6 +85,16 @@ def _parse_pairs(pairs: DataFrame) -> DataFrame:
     )
 
 
+def _newest_pairs(files: DataFrame) -> DataFrame:
+    """Each station's newest history documents. In the archive one name can hold several, told apart by `start_date`."""
+    if "start_date" not in files.columns:
+        return newest_files(files, HISTORY_SOURCES)
+    named = source_files(files, HISTORY_SOURCES)
+    newest = named.groupBy("station_id", "source").agg(F.expr("max(file_name) AS file_name"))
+    chunks = named.join(newest, newest.columns, "left_semi")
+    return side_by_side(chunks, HISTORY_SOURCES, keys=["station_id", "start_date"])
+
+
 def run_daily_history(files: DataFrame, run_time: datetime, dataset: str, folder: str) -> DataFrame:
     """Write the history in every station's newest raw files to `clean/<dataset>_<stamp>` and return it.
 
@@ -92,7 +102,7 @@ def run_daily_history(files: DataFrame, run_time: datetime, dataset: str, folder
     at each stage to the log and to `reports/<dataset>_counts_<stamp>`.
     """
     spark, stamp = files.sparkSession, run_stamp(run_time)
-    result = DailyHistory.from_documents(newest_files(files, HISTORY_SOURCES))
+    result = DailyHistory.from_documents(_newest_pairs(files))
     result = replace(result, days=materialize(result.days))
 
     def report_counts() -> None:

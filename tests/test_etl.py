@@ -5,17 +5,22 @@ import threading
 import time
 from collections import Counter
 from datetime import date, datetime, timedelta
+from io import BytesIO
 from pathlib import Path
+from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
+from urllib.response import addinfourl
 
 import pytest
 
 from airshed.plans import etl
+from airshed.plans.daily_history import run_daily_history
 from airshed.plans.daily_table import upsert_daily_replies
 from airshed.plans.extract import Extractor, archive_replies, plan_requests
 from airshed.plans.queries import live_service_fetch
-from airshed.sinks.archive import read_archive
+from airshed.sinks.archive import as_raw_files, read_archive
 from airshed.sinks.warehouse import WarehouseTable
+from airshed.sources import live
 from airshed.sources.live import LiveServices
 from airshed.sources.replies import RecordedReplies
 from airshed.sources.services import by_month, previous_day, whole_range
@@ -171,11 +176,31 @@ def test_a_backfill_of_missing_days_fetches_only_the_gaps(spark, folder):
     assert [pm10 for _, pm10 in rows_of(target.read(spark), "date", "pm10")] == [2, 2, 1, 1, 1, 1, 1, 2]
 
 
+def test_the_history_job_reads_every_month_of_the_newest_backfill(spark, folder):
+    for pm10, monthly in ((1, False), (2, True)):
+        extractor = Extractor(stations(spark, 1), LiveServices(transport=steady_service(pm10)), folder)
+        extractor.history(RUN + timedelta(minutes=pm10), date(2025, 3, 29 + pm10), date(2025, 4, 1), monthly)
+    days = run_daily_history(as_raw_files(read_archive(spark, folder)), RUN, "historical", folder)
+    assert rows_of(days, "date", "pm10") == [(date(2025, 3, 31), 2.0), (date(2025, 4, 1), 2.0)]
+
+
 def test_live_replies_can_be_upserted_into_the_daily_table(spark, folder):
     fetched = Extractor(stations(spark, 1), LiveServices(transport=steady_service(7)), folder).previous_day(RUN)
     assert rows_of(upsert_daily_replies(fetched, folder), "date", "pm10") == [(date(2025, 4, 7), 7.0)]
 
 
+def test_a_refusal_is_returned_like_any_other_answer(monkeypatch):
+    def opened(url, timeout):
+        body = BytesIO(f"μg after {timeout} s".encode())
+        if url.endswith("busy"):
+            raise HTTPError(url, 429, "Too many requests", {}, body)
+        return addinfourl(body, {}, url, 200)
+
+    monkeypatch.setattr(live, "urlopen", opened)
+    assert live.http_get("https://air.example/idle", 30) == (200, "μg after 30 s")
+    assert live.http_get("https://air.example/busy", 60) == (429, "μg after 60 s")
+
+
 def test_live_failures_are_retried_and_kept_as_rows(spark, tmp_path):
     calls = Counter()
 
