@@ -58,18 +58,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a Hadoop glob, on any file system that the session can reach."""
-    file_system, glob = _resolve(spark, pattern)
+    file_system, glob = hadoop_path(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or ())
 
 
 def ensure_folder(spark: SparkSession, folder: str) -> str:
     """Make a folder unless it exists, and return its full address."""
-    file_system, path = _resolve(spark, folder)
+    file_system, path = hadoop_path(spark, folder)
     file_system.mkdirs(path)
     return file_system.makeQualified(path).toString()
 
 
-def _resolve(spark: SparkSession, address: str) -> tuple[JavaObject, JavaObject]:
+def hadoop_path(spark: SparkSession, address: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path for an address. PySpark has no public way to either."""
     context = spark.sparkContext
     path = context._jvm.org.apache.hadoop.fs.Path(address)
