@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from airshed.workspace import materialize
+
+BROADCAST_BYTES = 32 << 20
+
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row, however often it is used.
@@ -54,6 +58,16 @@ def join_per_group(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how:
     return rows.join(groups.hint("rebalance"), list(keys), how)
 
 
+def broadcast_if_small(rows: DataFrame, row_bytes: Column) -> DataFrame:
+    """Store and measure one side of a join, and broadcast it only if it is within `BROADCAST_BYTES`.
+
+    Left to itself, Spark learns the size only after it has begun to shuffle the other side.
+    """
+    stored = materialize(rows)
+    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored.hint("merge")
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Deal out the rows of a scan by `key` if it has fewer splits than there are cores; else leave it alone.
 
