@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
+from operator import neg
 
 import numpy as np
 import pyarrow as pa
@@ -87,26 +89,36 @@ def fill_sequences(placements: DataFrame, documents: DataFrame, token_ids: Colum
 
 
 def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Within a task: each piece's sequence, its offset there, and that sequence's capacity.
+    """Within a task: for pieces of falling length, each one's sequence, its offset there, and that sequence's capacity.
 
     A piece goes where it leaves the least room. If it fits nowhere, it opens the length with the least cost per token
-    that the remaining pieces could put in it. In the end each sequence shrinks to the cheapest length that holds it.
+    that it can be expected to hold. In the end each sequence shrinks to the cheapest length that holds its contents.
     """
     rooms: list[tuple[int, int]] = []
     filled: list[int] = []
-    sequences, offsets, remaining = [], [], sum(lengths)
-    for length in lengths:
+    sequences, offsets, free = [], [], 0
+    tokens_from = list(accumulate(reversed(lengths), initial=0))[::-1]
+
+    def cost_per_token(size: int, piece: int) -> float:
+        """Pieces like this one fill all but a gap, which competes for the smaller pieces with all other room."""
+        gap = size % lengths[piece]
+        smaller = tokens_from[bisect_left(lengths, -gap, key=neg)]
+        coming_gaps = gap * (tokens_from[piece] - smaller) / (size - gap)
+        expected = size - gap + gap * min(smaller / max(free + coming_gaps, 1), 1)
+        return costs[size] / min(expected, tokens_from[piece])
+
+    for piece, length in enumerate(lengths):
         tightest = bisect_left(rooms, (length, 0))
         if tightest < len(rooms):
             room, sequence = rooms.pop(tightest)
         else:
-            _, room = min((cost / min(size, remaining), size) for size, cost in costs.items() if size >= length)
-            sequence = len(filled)
+            _, room = min((cost_per_token(size, piece), size) for size in costs if size >= length)
+            sequence, free = len(filled), free + room
             filled.append(0)
         sequences.append(sequence)
         offsets.append(filled[sequence])
         filled[sequence] += length
-        remaining -= length
+        free -= length
         if room > length:
             insort(rooms, (room - length, sequence))
     capacities = [min((cost, size) for size, cost in costs.items() if size >= used)[1] for used in filled]
