@@ -38,6 +38,8 @@ _FURNITURE_NAME = re.compile(
 )
 # Classes that tell a page's state or topic, not what the element is.
 _INCIDENTAL_NAME = re.compile(r"^(?:tag|category|is)[-_]|(?<![a-z])(?:has|with|no)[-_]")
+# `unescape` raises on a character number with thousands of digits.
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 _DEEPEST_PATH = 32
 
 
@@ -81,7 +83,7 @@ def page_blocks(html: str) -> list[Block]:
     parts = _MARKUP.split(html) + [None] * _MARKUP.groups
     for text, _, end, tag, attributes in zip(*[iter(parts)] * (_MARKUP.groups + 1)):
         if text and not stack[-1].furniture:
-            pieces.append(unescape(text))
+            pieces.append(unescape(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text)
             if stack[-1].in_link:
                 linked += len(pieces[-1].strip()) + 1
         if not tag:

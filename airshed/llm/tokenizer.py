@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from pathlib import Path
@@ -18,6 +19,9 @@ from airshed.llm.batches import list_array
 
 # How byte-level vocabularies cut a text into pieces before merging.
 _PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Endless runs of letters or white space overwhelm the encoder, so it gets a text in stretches. They end before a space
+# and a word, which changes no token, or else within such a run.
+_STRETCH = re.compile(r".{1,8192}(?:\Z|(?= \S))|.{8192}", re.DOTALL)
 
 
 @dataclass(frozen=True)
@@ -58,5 +62,10 @@ class Tokenizer:
     def _encode(self, batches: Iterator[pa.Array]) -> Iterator[Iterator[np.ndarray]]:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.ranks.splitlines())}
         encoding = tiktoken.Encoding("corpus", pat_str=self.pattern, mergeable_ranks=ranks, special_tokens={})
+
+        def encode(text: str | None) -> np.ndarray:
+            stretches = _STRETCH.findall(text) if text else [""]
+            return np.concatenate([encoding.encode_to_numpy(stretch) for stretch in stretches]).view(np.int32)
+
         for texts in batches:
-            yield (encoding.encode_to_numpy(text.as_py() or "").view(np.int32) for text in texts)
+            yield (encode(text.as_py()) for text in texts)
