@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm.html_blocks import Block, page_blocks
-from airshed.llm.rows import broadcast_if_small
+from airshed.operators.frames import broadcast_if_small
 from airshed.operators.latest import first_per_key
 
 # Text counts this much less for each further container around it, so a container beats its best child only if it

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from airshed.llm.batches import list_array, list_values, text_slices
 from airshed.llm.linking import distinct_nodes, link_nodes, shared_buckets
 from airshed.llm.parity_sketch import SizeBands, shingle_sets, similar_sets
-from airshed.llm.rows import broadcast_if_small, document_key, one_row_per_key, spare_name
+from airshed.llm.rows import document_key, one_row_per_key, spare_name
+from airshed.operators.frames import broadcast_if_small
 from airshed.workspace import materialize
 
 _SKETCH_SCHEMA = "owner bigint, spare int, keys array<bigint>"

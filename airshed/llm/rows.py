@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.workspace import materialize
-
-BROADCAST_BYTES = 32 << 20
 _COPIES_PER_ROW = 10_000
 
 
@@ -43,13 +40,3 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     many = many.withColumn(first, F.explode(F.sequence(F.lit(1), total, F.lit(_COPIES_PER_ROW)))).repartition(first)
     copies = F.sequence(first, F.least(total, F.col(first) + (_COPIES_PER_ROW - 1)))
     return few.union(many).withColumn(times, F.explode(copies)).drop(first)
-
-
-def broadcast_if_small(rows: DataFrame, row_bytes: Column) -> DataFrame:
-    """Store and measure one side of a join, and broadcast it only if it is within `BROADCAST_BYTES`.
-
-    Left to itself, Spark learns the size only after it has begun to shuffle the texts on the other side.
-    """
-    stored = materialize(rows)
-    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored.hint("merge")

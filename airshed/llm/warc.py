@@ -17,10 +17,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from airshed.llm.rows import broadcast_if_small
 from airshed.llm.warc_format import chunk, format_segments, http_payload, parse_records, record_id, sha1_hex
 from airshed.llm.words import text_or_empty
-from airshed.operators.frames import join_per_group
+from airshed.operators.frames import broadcast_if_small, join_per_group
 from airshed.workspace import hadoop_path, matching_paths
 
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
