@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from http.client import HTTPException
 from threading import Lock
-from urllib.error import HTTPError
+from urllib.error import HTTPError, URLError
 from urllib.parse import urlsplit
 from urllib.request import urlopen
 
@@ -29,46 +29,47 @@ def http_get(url: str, timeout_seconds: int) -> tuple[int, str]:
         response = urlopen(url, timeout=timeout_seconds)
     except HTTPError as refusal:
         response = refusal
+    except URLError as failure:
+        raise failure.reason if isinstance(failure.reason, TimeoutError) else failure
     with response:
         return response.status, response.read().decode("utf-8", errors="replace")
 
 
 class _HostWatch:
-    """Notices hosts that have stopped answering, so that a task does not sit out a timeout for every station."""
+    """Notices hosts that have stopped answering."""
 
-    def __init__(self, patience: int, rest_seconds: float):
+    def __init__(self, patience: int):
         self._patience = patience
-        self._rest_seconds = rest_seconds
         self._silences: Counter[str] = Counter()
-        self._worth_waiting_for: set[str] = set()
+        self._answered: set[str] = set()
         self._lock = Lock()
 
-    def admits(self, host: str) -> bool:
-        """Whether to send a request. If a host that used to answer has just fallen silent, all threads wait first."""
+    def note(self, url: str, answered: bool) -> None:
+        host = urlsplit(url).netloc
         with self._lock:
-            if self._silences[host] >= self._patience and host in self._worth_waiting_for:
-                time.sleep(self._rest_seconds)
-                self._worth_waiting_for.discard(host)
-                self._silences[host] = 0
-            return self._silences[host] < self._patience
+            self._silences[host] = 0 if answered else self._silences[host] + 1
+            if answered:
+                self._answered.add(host)
 
-    def note_answer(self, host: str) -> None:
-        with self._lock:
-            self._worth_waiting_for.add(host)
-            self._silences[host] = 0
+    def is_down(self, url: str) -> bool:
+        return self._silences[urlsplit(url).netloc] >= self._patience
 
-    def note_silence(self, host: str) -> None:
-        with self._lock:
-            self._silences[host] += 1
+    def start_over(self) -> bool:
+        """Give every host a new chance, and tell whether one that used to answer has gone down."""
+        fallen = {host for host in self._answered if self._silences[host] >= self._patience}
+        self._answered -= fallen
+        self._silences.clear()
+        return bool(fallen)
 
 
 @dataclass(frozen=True)
 class LiveServices:
     """A fetcher that sends the requests, at most `tasks * connections_per_task` at a time across the cluster.
 
-    Silence, status 429 and server errors are tried up to `attempts` times, with growing pauses. After `patience`
-    silences in a row a task waits `rest_seconds` for the host to come back. If it does not, or never answered at all,
-    the task's remaining requests to it are not sent.
+    Every request is sent at least once. Those that meet silence, status 429 or a server error are tried up to
+    `attempts` times, a few hundred at a time, with growing pauses in between. A host is down after `patience` silences
+    in a row. If it used to answer, the next pause is `rest_seconds`. It is then probed with the first repeats, and the
+    others are put off while it stays down.
 
     No failure fails the job: it becomes a row with its `status` and `error`. Materialise the result before using it
     twice, or the requests are sent twice.
@@ -87,38 +88,45 @@ class LiveServices:
         return requests.repartition(self.tasks, "station_id", "url").mapInArrow(self._fetch_partition, schema)
 
     def _fetch_partition(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        watch = _HostWatch(self.patience, self.rest_seconds)
+        watch = _HostWatch(self.patience)
         with ThreadPoolExecutor(self.connections_per_task) as pool:
             for batch in batches:
                 for start in range(0, len(batch), _REQUESTS_PER_BATCH):
                     requests = batch.slice(start, _REQUESTS_PER_BATCH)
-                    asked = requests.select(["url", "timeout_seconds"]).to_pylist()
-                    replies = list(pool.map(lambda request: self._fetch(watch, **request), asked))
+                    replies = self._fetch_all(pool, watch, requests.select(["url", "timeout_seconds"]).to_pylist())
                     answers = pa.RecordBatch.from_pylist(replies, _REPLY_FIELDS)
                     yield pa.record_batch(
                         [*requests.columns, *answers.columns], [*requests.column_names, *answers.column_names]
                     )
 
+    def _fetch_all(self, pool: ThreadPoolExecutor, watch: _HostWatch, requests: list[dict]) -> list[dict]:
+        def try_again(at: int) -> None:
+            if "status" in replies[at] or not watch.is_down(requests[at]["url"]):
+                replies[at] = self._fetch(watch, **requests[at])
+
+        replies = list(pool.map(lambda request: self._fetch(watch, **request), requests))
+        for repeat in range(self.attempts - 1):
+            failed = [at for at, reply in enumerate(replies) if requests[at]["url"] and _may_pass(reply.get("status"))]
+            if not failed:
+                break
+            time.sleep(self.rest_seconds if watch.start_over() else self.pause_seconds * 2**repeat)
+            list(pool.map(try_again, failed))
+        return replies
+
     def _fetch(self, watch: _HostWatch, url: str | None, timeout_seconds: int) -> dict[str, object]:
         if url is None:
             return {"error": "Not sent: the station has no valid position"}
-        host = urlsplit(url).netloc
-        reply: dict[str, object] = {"error": f"Not sent: {host} has stopped answering"}
-        for attempt in range(self.attempts):
-            if not watch.admits(host):
-                break
-            if attempt:
-                time.sleep(self.pause_seconds * 2 ** (attempt - 1))
-            try:
-                status, body = self.transport(url, timeout_seconds)
-            except (OSError, HTTPException) as silence:
-                watch.note_silence(host)
-                reply = {"error": f"{type(silence).__name__}: {silence}"}
-                continue
-            watch.note_answer(host)
-            error = f"HTTP {status}" if status >= 400 else None
-            # The moment of arrival serves as the id, since the jobs take a greater id as the later reply.
-            reply = {"reply_id": time.time_ns(), "status": status, "error": error, "payload": body}
-            if status != 429 and status < 500:
-                break
-        return reply
+        try:
+            status, body = self.transport(url, timeout_seconds)
+        except (OSError, HTTPException) as silence:
+            watch.note(url, answered=False)
+            return {"error": f"{type(silence).__name__}: {silence}"}
+        watch.note(url, answered=True)
+        error = f"HTTP {status}" if status >= 400 else None
+        # The moment of arrival serves as the id, since the jobs take a greater id as the later reply.
+        return {"reply_id": time.time_ns(), "status": status, "error": error, "payload": body}
+
+
+def _may_pass(status: int | None) -> bool:
+    """Whether this is a failure that a later attempt need not meet."""
+    return status is None or status == 429 or status >= 500

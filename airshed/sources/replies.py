@@ -9,20 +9,24 @@ from pyspark.sql import functions as F
 
 from airshed.functions.json_text import is_json_object
 from airshed.operators.frames import with_column_once
-from airshed.operators.latest import latest_per_key
 from airshed.sources.services import CURRENT_SOURCES
 
 REQUEST_KEY = ("station_id", "source", "start_date", "end_date")
 
+# A recorded attempt always has an id, and lacks a status only after a timeout. A live one without an answer has neither.
 _HTTP_FAILURE = """
-    CASE WHEN status IS NULL THEN 'timeout'
+    CASE WHEN status IS NULL AND (reply_id IS NOT NULL OR startswith(error, 'TimeoutError')) THEN 'timeout'
+         WHEN status IS NULL THEN if(error IS NULL, 'no_reply', 'connection_error')
          WHEN status = 429 THEN 'rate_limited'
          WHEN status >= 500 THEN 'server_error'
          WHEN status >= 400 THEN 'client_error' END"""
 
 
 def judge_replies(replies: DataFrame) -> DataFrame:
-    """Add `verdict`: `timeout`, `rate_limited`, `server_error`, `client_error`, `bad_json` or `accepted`."""
+    """Add `verdict`: `accepted`, or else `bad_json`, `rate_limited`, `server_error` or `client_error` for an answer.
+
+    Without an answer it is `timeout` or `connection_error`, or `no_reply` if no attempt was recorded at all.
+    """
     content = F.when(is_json_object("payload"), "accepted").otherwise("bad_json")
     return with_column_once(replies, "verdict", F.coalesce(F.expr(_HTTP_FAILURE), content))
 
@@ -36,9 +40,9 @@ class RecordedReplies:
     def __call__(self, requests: DataFrame) -> DataFrame:
         # A request for current conditions has no range: the day of the run, its `start_date`, identifies it.
         end_date = F.when(F.col("source").isin(*CURRENT_SOURCES), F.col("start_date")).otherwise(F.col("end_date"))
-        attempts = self.replies.withColumn("end_date", end_date)
-        answers = latest_per_key(
-            attempts.select(*REQUEST_KEY, "reply_id", "status", "error", "payload"), REQUEST_KEY, ["reply_id"]
-        )
-        # Payloads compress so well that their size on disk would wrongly recommend a broadcast.
-        return requests.join(answers.hint("merge"), list(REQUEST_KEY), "left")
+        attempt = [*REQUEST_KEY, "reply_id"]
+        attempts = self.replies.withColumn("end_date", end_date).select(*attempt, "status", "error", "payload")
+        last = attempts.groupBy(*REQUEST_KEY).agg(F.max("reply_id").alias("reply_id"))
+        # Payloads move once. They compress so well that their size on disk would wrongly recommend a broadcast.
+        answered = requests.join(last, list(REQUEST_KEY), "left").join(attempts.hint("merge"), attempt, "left")
+        return answered.select(*requests.columns, "reply_id", "status", "error", "payload")

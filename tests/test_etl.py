@@ -22,7 +22,7 @@ from airshed.sinks.archive import as_raw_files, read_archive
 from airshed.sinks.warehouse import WarehouseTable
 from airshed.sources import live
 from airshed.sources.live import LiveServices
-from airshed.sources.replies import RecordedReplies
+from airshed.sources.replies import RecordedReplies, judge_replies
 from airshed.sources.services import by_month, previous_day, whole_range
 from tests.builders import json_lines_in, table, write_data_folder
 from tests.compare import rows_of, stored_rows
@@ -223,28 +223,34 @@ def test_live_failures_are_retried_and_kept_as_rows(spark, tmp_path):
     ]
 
 
-def test_a_dead_host_is_left_alone_but_every_request_keeps_its_row(spark):
+def test_a_dead_host_gets_every_request_once_and_only_a_few_again(spark):
+    calls = Counter()
+
     def dead(url, timeout_seconds):
-        raise ConnectionRefusedError
+        calls[url] += 1
+        raise ConnectionRefusedError(f"call {calls[url]}")
 
     requests = plan_requests(previous_day(stations(spark, 40), RUN.date()), ["daily_air"])
-    fetch = LiveServices(tasks=1, connections_per_task=1, attempts=1, patience=3, transport=dead)
-    errors = Counter(error.split(":")[0] for (error,) in rows_of(fetch(requests), "error"))
-    assert errors == {"ConnectionRefusedError": 3, "Not sent": 37}
+    fetch = LiveServices(tasks=1, connections_per_task=1, pause_seconds=0, patience=3, transport=dead)
+    assert Counter(rows_of(judge_replies(fetch(requests)), "verdict", "error")) == {
+        ("connection_error", "ConnectionRefusedError: call 1"): 37,
+        ("connection_error", "ConnectionRefusedError: call 3"): 3,
+    }
 
 
-def test_a_short_outage_costs_only_the_requests_that_met_it(spark):
+@pytest.mark.parametrize("failing_calls", [range(1, 9), range(6, 41)])
+def test_an_outage_at_the_start_or_later_costs_no_request(spark, failing_calls):
     calls = Counter()
 
     def flaky(url, timeout_seconds):
         calls["all"] += 1
-        if 5 < calls["all"] <= 8:
+        if calls["all"] in failing_calls:
             raise ConnectionResetError
         return 200, "{}"
 
     requests = plan_requests(previous_day(stations(spark, 40), RUN.date()), ["daily_air"])
-    fetch = LiveServices(tasks=1, connections_per_task=1, attempts=1, patience=3, rest_seconds=0.2, transport=flaky)
-    assert Counter(rows_of(fetch(requests), "status")) == {(200,): 37, (None,): 3}
+    fetch = LiveServices(tasks=1, connections_per_task=1, pause_seconds=0, rest_seconds=0.2, transport=flaky)
+    assert Counter(rows_of(fetch(requests), "status")) == {(200,): 40}
 
 
 def test_a_task_opens_a_bounded_number_of_connections(spark, tmp_path):
