@@ -6,6 +6,11 @@ document followed by rubbish would pass. These expressions accept standard JSON
 
 from __future__ import annotations
 
+import json
+import math
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,16 +43,43 @@ def parse_json(text: Column | str, schema: str) -> Column:
 
 def is_json_object(text: str) -> Column:
     """Whether the text is one complete JSON object and nothing else. Never null."""
-    # The parser reaches the second element only by reading through the whole text.
-    pair = parse_json(F.expr(f"concat('[', {text}, ',{{}}]')"), "array<struct<>>")
-    return F.equal_null(pair, F.expr("array(struct(), struct())"))
+    return _only_value(text, '{"end":"%s"}', "struct<end string>", lambda mark: mark["end"]).isNotNull()
+
+
+def without_repeated_keys(text: Column) -> Column:
+    """Sound JSON with only the last value of each key, at any depth. Spark cannot make a variant of anything else.
+
+    This leaves the JVM, so pass null for all texts but those that need it.
+    """
+
+    def number(digits: str) -> float | str:
+        return float(digits) if math.isfinite(float(digits)) else digits
+
+    @F.arrow_udf("string")
+    def rewrite(texts: pa.Array) -> pa.Array:
+        rewritten = (text and json.dumps(json.loads(text, parse_float=number)) for text in texts.to_pylist())
+        return pa.array(rewritten, pa.string())
+
+    return rewrite(text)
+
+
+def _only_value(text: str, end_form: str, schema: str, read_end: Callable[[Column], Column]) -> Column:
+    """The text's value, if it holds exactly one.
+
+    The text is parsed as the first element of an array, and the parser reaches the second only by reading through all
+    of it. That second element holds the text's hash, so the text cannot bring one of its own.
+    """
+    end = F.xxhash64(F.expr(text)).cast("string")
+    before, after = end_form.split("%s")
+    pair = parse_json(F.concat(F.lit("["), F.expr(text), F.lit(f",{before}"), end, F.lit(f"{after}]")), f"array<{schema}>")
+    # Passing the pair through a lambda lets it be used twice but parsed once.
+    first = F.transform(F.array(pair), lambda found: F.when(read_end(F.get(found, 1)) == end, F.get(found, 0)))
+    return F.get(first, 0)
 
 
 def json_array_elements(text: str) -> Column:
     """The elements of a JSON array, each as JSON text; null unless the text is one complete array."""
-    pair = parse_json(F.expr(f"concat('[', {text}, ',[]]')"), "array<array<string>>")
-    # Passing the pair through a lambda lets it be used twice but parsed once.
-    elements = F.get(F.transform(F.array(pair), lambda found: F.when(F.size(found) == 2, F.get(found, 0))), 0)
+    elements = _only_value(text, '["%s"]', "array<string>", lambda mark: F.get(mark, 0))
 
     # Reading elements as text strips the quotes from strings, which could then pass for objects.
     def requote(element: Column, value: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,13 +14,21 @@ from airshed.operators.frames import union_all
 from airshed.plans.load import quarantine_records
 from airshed.schemas import SNAPSHOT_TYPES
 from airshed.sinks.warehouse import WarehouseTable, quoted
-from airshed.sources.clean_records import split_records, with_fields, without_sound_text
+from airshed.sources.clean_records import (
+    ORIGIN_COLUMN,
+    ORIGIN_TYPE,
+    SHAPES,
+    origin,
+    shaped_records,
+    split_records,
+    with_fields,
+    without_sound_text,
+)
 from airshed.workspace import materialize, run_together
 
-SHAPES = ("snapshot", "feed")
-MAX_COLUMNS = 10_000
-ORIGIN_COLUMN = "__origin__"
-_ORIGIN_TYPE = "struct<station_id: bigint, file_id: bigint, record_no: int>"
+MAX_COLUMNS = 500
+MORE_COLUMN = "__more__"
+_OWN_COLUMNS = {ORIGIN_COLUMN: ORIGIN_TYPE, MORE_COLUMN: "map<string, string>"}
 
 # The kinds of JSON value that each column type holds without loss, narrowest first. A string holds any.
 _HOLDS = {
@@ -60,32 +68,37 @@ def load_with_new_fields(files: DataFrame, tables: Mapping[str, WarehouseTable],
     """Append records to `tables["feed"]` if they have a `city`, else to `tables["snapshot"]`, widening both.
 
     Names are lower-cased. A new column gets the narrowest type that holds all its values. Stored files are never
-    rewritten: a value that an existing column cannot hold is kept as text in `<name>__text`. Each row's station,
-    file and position are in `ORIGIN_COLUMN`. Records that are no JSON objects are added to `quarantine`.
+    rewritten: a value that an existing column cannot hold is kept as text in `<name>__text`. The commonest new fields
+    get columns first; once a table has `MAX_COLUMNS`, the others are kept as text in the map `MORE_COLUMN`. Each row's
+    station, file and position are in `ORIGIN_COLUMN`. Records that are no JSON objects are added to `quarantine`.
     """
-    shape = F.expr("if(map_contains_key(fields, 'city'), 'feed', 'snapshot')")
-    shaped = with_fields(split_records(files), fold_case=True).withColumn("shape", shape)
-    records = materialize(without_sound_text(shaped))
-    kinds = _kinds_by_shape(records)
+    records = materialize(without_sound_text(shaped_records(files)))
     loads = (
-        partial(_widen_and_append, records.where(f"problem IS NULL AND shape = '{name}'"), kinds[name], tables[name])
+        partial(_widen_and_append, records.where(f"problem IS NULL AND shape = '{name}'"), tables[name])
         for name in SHAPES
     )
     run_together(files.sparkSession, *loads, lambda: quarantine_records(records, folder))
 
 
 def describe_tables(spark: SparkSession, tables: Mapping[str, WarehouseTable]) -> DataFrame:
-    """One row per stored column: whether drift `added` it, its type, and how many of the table's rows fill it."""
+    """One row per stored field: whether drift `added` it, its type, and how many of the table's rows fill it."""
     described = union_all(
-        _describe_columns(table.read(spark).drop(ORIGIN_COLUMN)).withColumn("table_name", F.lit(name))
+        describe(table.read(spark)).withColumn("table_name", F.lit(name))
         for name, table in tables.items()
+        for describe in (_describe_columns, _describe_other_fields)
     )
     added = ~F.col("column_name").isin(*SNAPSHOT_TYPES)
     return described.select("table_name", "column_name", added.alias("added"), "data_type", "row_count", "filled")
 
 
+def _describe_other_fields(stored: DataFrame) -> DataFrame:
+    values = stored.select(F.explode(MORE_COLUMN).alias("column_name", "value"))
+    counted = values.groupBy("column_name").agg(F.count("value").alias("filled"))
+    return counted.withColumns({"data_type": F.lit("string"), "row_count": stored.groupBy().count().scalar()})
+
+
 def _describe_columns(stored: DataFrame) -> DataFrame:
-    types = dict(stored.dtypes)
+    types = dict(stored.drop(*_OWN_COLUMNS).dtypes)
     filled = ", ".join(f"count({quoted(name)})" for name in types)
     return (
         stored.selectExpr("count(*) AS row_count", f"array({filled}) AS filled")
@@ -105,14 +118,15 @@ def _stored_kind(value: Column) -> Column:
     return F.when(is_time, "timestamp").otherwise(kind)
 
 
-def _kinds_by_shape(records: DataFrame) -> dict[str, dict[str, set[str]]]:
-    """For each shape and field, the kinds of its values. More fields than a table can sensibly have are an error."""
-    seen = _field_values(records, "shape").select("shape", "field", _stored_kind(F.col("value")).alias("kind"))
-    fields = seen.distinct().groupBy("shape", "field").agg(F.collect_set("kind"))
-    found = fields.orderBy("field").limit(MAX_COLUMNS + 1).collect()
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The files have more than {MAX_COLUMNS} different fields; nothing was loaded.")
-    return {name: {field: set(kinds) for shape, field, kinds in found if shape == name} for name in SHAPES}
+def _fields_with_columns(records: DataFrame, columns: Collection[str]) -> dict[str, set[str]]:
+    """The kinds of values of the fields that are among a table's `columns`, and of the commonest that still fit in."""
+    seen = _field_values(records, "shape").where(~F.col("field").isin(*_OWN_COLUMNS))
+    counted = seen.groupBy("field", _stored_kind(F.col("value")).alias("kind")).count()
+    fields = counted.groupBy("field").agg(F.collect_set("kind").alias("kinds"), F.sum("count").alias("records"))
+    room = max(MAX_COLUMNS - len(columns), 0)
+    found = fields.orderBy(~F.col("field").isin(*columns), F.desc("records"), "field").take(len(columns) + room)
+    known = sum(row.field in columns for row in found)
+    return {row.field: set(row.kinds) for row in sorted(found[: known + room])}
 
 
 def _narrowest_type(kinds: set[str]) -> str:
@@ -129,12 +143,14 @@ def _typed_columns(name: str, kinds: set[str], data_type: str) -> dict[str, Colu
     return {name: F.when(fits, value.try_cast(data_type)), f"{name}__text": F.when(~fits, value.try_cast("string"))}
 
 
-def _widen_and_append(records: DataFrame, kinds: Mapping[str, set[str]], table: WarehouseTable) -> None:
+def _widen_and_append(records: DataFrame, table: WarehouseTable) -> None:
     spark = records.sparkSession
+    kinds = _fields_with_columns(records, table.read(spark).columns if table.exists(spark) else _OWN_COLUMNS | SNAPSHOT_TYPES)
     standard = {name: _narrowest_type({kind, *kinds.get(name, ())}) for name, kind in SNAPSHOT_TYPES.items()}
-    table.create(spark, {ORIGIN_COLUMN: _ORIGIN_TYPE, **standard})
+    table.create(spark, _OWN_COLUMNS | standard)
     stored = dict(table.read(spark).dtypes)
-    columns = {ORIGIN_COLUMN: F.struct("station_id", "file_id", "record_no")}
+    others = F.map_filter("fields", lambda name, _: ~name.isin(list(kinds)))
+    columns = {ORIGIN_COLUMN: origin(), MORE_COLUMN: F.transform_values(others, lambda _, value: value.try_cast("string"))}
     for name, found in kinds.items():
         columns |= _typed_columns(name, found, stored.get(name) or _narrowest_type(found))
     rows = records.select(*(column.alias(name) for name, column in columns.items()))

@@ -2,14 +2,26 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.times import utc_date
+from airshed.operators.frames import empty_frame, union_all
 from airshed.schemas import SNAPSHOT_TYPES
 from airshed.sinks.commits import AppendTable
-from airshed.sinks.warehouse import WarehouseTable
-from airshed.sources.clean_records import RECORD_DDL, snapshot_records, split_records, with_fields, without_sound_text
+from airshed.sinks.warehouse import WarehouseTable, quoted
+from airshed.sources.clean_records import (
+    ORIGIN_COLUMN,
+    ORIGIN_TYPE,
+    RECORD_DDL,
+    SHAPES,
+    origin,
+    shaped_records,
+    snapshot_records,
+    without_sound_text,
+)
 from airshed.sources.folders import read_json_lines
 from airshed.workspace import materialize, run_together
 
@@ -47,21 +59,40 @@ def append_json_lines(spark: SparkSession, path: str, table: WarehouseTable) ->
 
 
 def stage_as_json_lines(files: DataFrame, folder: str) -> DataFrame:
-    """Rewrite the files' records as `json_lines`, for loaders that take nothing else, and read them back.
+    """Rewrite the files' records as `json_lines/<shape>`, for loaders that take nothing else, and read them back.
 
-    The schema is detected on reading, as such a loader would. Its columns cannot differ by case alone, so field names
-    are lower-cased. Records that are no JSON objects go to `quarantine`.
+    Each line begins with its origin, which replaces a field of that name. The schema of each shape is detected on
+    reading, as such a loader would. Its columns cannot repeat or differ by case alone, so field names are lower-cased
+    and nested objects kept as text. The two shapes are on different scales, so in the result a field is named
+    `<shape>_<field>`. Records that are no JSON objects go to `quarantine`.
     """
-    spark, path = files.sparkSession, f"{folder}/json_lines"
-    line = F.expr(
-        r"""CASE WHEN problem IS NOT NULL THEN record
-                 WHEN json_object_keys(record) = map_keys(fields) THEN translate(record, '\r\n', '')
-                 ELSE to_json(fields) END"""
+    spark = files.sparkSession
+    own_fields = F.expr(
+        rf"""CASE WHEN json_object_keys(record) = array_remove(map_keys(fields), '{ORIGIN_COLUMN}')
+                       AND regexp_count(record, '[{{]') = 1
+                  THEN trim(translate(record, '\t\r\n', ''))
+                  ELSE to_json(transform_values(
+                      map_filter(fields, (name, value) -> name != '{ORIGIN_COLUMN}'),
+                      (name, value) -> if(schema_of_variant(value) LIKE '%OBJECT%', to_json(value)::variant, value)))
+             END"""
     )
-    records = materialize(with_fields(split_records(files), fold_case=True).withColumn("record", line).drop("fields"))
-    lines = records.where("problem IS NULL").select("record")
-    run_together(spark, lambda: lines.write.text(path), lambda: quarantine_records(records, folder))
-    return read_json_lines(spark, path)
+    rest = F.when(own_fields.contains('"'), F.concat(F.lit(","), F.substr(own_fields, F.lit(2)))).otherwise("}")
+    line = F.concat(F.lit(f'{{"{ORIGIN_COLUMN}":'), F.to_json(origin()), rest)
+    lines = shaped_records(files).withColumn("record", F.when(F.isnull("problem"), line).otherwise(F.col("record")))
+    records = materialize(lines.drop("fields"))
+
+    def stage(shape: str) -> DataFrame:
+        path = f"{folder}/json_lines/{shape}"
+        records.where(f"problem IS NULL AND shape = '{shape}'").select("record").write.text(path)
+        staged = read_json_lines(spark, path)
+        if not staged.columns:
+            staged = empty_frame(spark, f"{ORIGIN_COLUMN} {ORIGIN_TYPE}")
+        fields = (F.col(quoted(name)).alias(f"{shape}_{name}") for name in staged.drop(ORIGIN_COLUMN).columns)
+        identity = (f"{ORIGIN_COLUMN}.{name}" for name in ("station_id", "file_id", "record_no"))
+        return staged.select(*identity, F.lit(shape).alias("shape"), *fields)
+
+    stagings = (partial(stage, shape) for shape in SHAPES)
+    return union_all(run_together(spark, lambda: quarantine_records(records, folder), *stagings)[1:])
 
 
 def quarantine_records(records: DataFrame, folder: str) -> None:

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.json_text import MISFIT_FIELD, is_json_object, json_array_elements, parse_json
+from airshed.functions.json_text import (
+    MISFIT_FIELD,
+    is_json_object,
+    json_array_elements,
+    parse_json,
+    without_repeated_keys,
+)
 from airshed.functions.times import parse_record_time
 from airshed.functions.values import null_non_finite
 from airshed.operators.frames import with_column_once
@@ -13,6 +19,9 @@ from airshed.schemas import SNAPSHOT_MEASURES, SNAPSHOT_MEASURES_DDL
 
 RECORD_COLUMNS = ("file_id", "station_id", "file_name", "record_no", "record", "problem")
 RECORD_DDL = "file_id bigint, station_id bigint, file_name string, record_no int, record string, problem string"
+SHAPES = ("snapshot", "feed")
+ORIGIN_COLUMN = "__origin__"
+ORIGIN_TYPE = "struct<station_id: bigint, file_id: bigint, record_no: int>"
 
 # A map cannot hold a name twice, so in the rare record that repeats one, all but its last entry are dropped.
 _LAST_OF_EACH_NAME = """
@@ -66,11 +75,24 @@ def with_fields(records: DataFrame, *, fold_case: bool = False) -> DataFrame:
     """Add `fields`, a map from each top-level name of a sound record to its last value, as a variant."""
     parsed = F.when(F.expr("problem IS NULL"), parse_json("record", "map<string, variant>"))
     names = "transform(map_keys(_parsed), name -> lower(name))" if fold_case else "map_keys(_parsed)"
+    mended = without_repeated_keys(F.expr("if(problem IS NULL AND _parsed IS NULL, record, NULL)"))
     records = with_column_once(records, "_parsed", parsed)
+    records = with_column_once(records, "_parsed", F.coalesce("_parsed", parse_json(mended, "map<string, variant>")))
     records = with_column_once(records, "_names", F.expr(names))
     return with_column_once(records, "fields", F.expr(_LAST_OF_EACH_NAME)).drop("_parsed", "_names")
 
 
+def shaped_records(files: DataFrame) -> DataFrame:
+    """Records with lower-case `fields` and their `shape`. Those with a city are from the feed, in index points."""
+    shape = F.expr("if(map_contains_key(fields, 'city'), 'feed', 'snapshot')")
+    return with_fields(split_records(files), fold_case=True).withColumn("shape", shape)
+
+
+def origin() -> Column:
+    """Where a record is from, as stored in `ORIGIN_COLUMN`."""
+    return F.struct("station_id", "file_id", "record_no")
+
+
 def without_sound_text(records: DataFrame) -> DataFrame:
     """Keep a record's text only if it has a problem and is bound for a quarantine."""
     return records.withColumn("record", F.expr("if(problem IS NULL, NULL, record)"))

@@ -96,18 +96,39 @@ def test_a_later_load_loses_no_value_that_an_existing_column_cannot_hold(spark,
     assert stored_rows(spark, f"{folder}/quarantine", "record") == [("broken",)]
 
 
-def test_files_with_endless_field_names_load_nothing(spark, folder, shapes, monkeypatch):
-    monkeypatch.setattr(drift, "MAX_COLUMNS", 2)
-    with pytest.raises(ValueError, match="different fields"):
-        drift.load_with_new_fields(files(spark, line(a=1, b=2)), shapes, folder)
-    assert not spark.catalog.tableExists(shapes["snapshot"].name)
+def test_endless_field_names_load_with_their_neighbours(spark, folder, shapes, monkeypatch):
+    monkeypatch.setattr(drift, "MAX_COLUMNS", 16)
+    endless = {f"k{number}": number or None for number in range(10_001)} | {"usual": 1, "__origin__": "own", "z": None}
+    drift.load_with_new_fields(files(spark, line(**endless), line(pm25=3, usual=2)), shapes, folder)
+    stored = shapes["snapshot"].read(spark)
+    assert rows_of(stored.selectExpr("usual", "pm25", "__more__.k10000")) == [(1, None, "10000"), (2, 3.0, None)]
+    added = drift.describe_tables(spark, shapes).where("added AND row_count = 2")
+    assert dict(rows_of(added, "column_name", "filled")) == dict.fromkeys(endless, 1) | {"k0": 0, "z": 0, "usual": 2}
 
 
-def test_arrays_and_lines_are_staged_as_json_lines(spark, tmp_path):
-    waiting = file_rows(as_json([{"pm25": 1, "city": "Zürich"}, 5]), line(PM25=2.5) + "\r\n\r\n{")
+def test_a_key_repeated_in_a_nested_object_costs_no_field(spark, tmp_path):
+    data_dir = write_data_folder(tmp_path, clean_files=file_rows('{"pm25":1,"x":{"a":1,"a":2},"z":"3"}'))
+    detected = queries.clean_schema_detect(spark, data_dir)
+    assert rows_of(detected, "field", "data_type") == [("pm25", "bigint"), ("x", "struct"), ("z", "string")]
+    loaded = queries.warehouse_load_new_fields(spark, data_dir).where("filled = 1")
+    assert rows_of(loaded, "column_name") == [("pm25",), ("x",), ("z",)]
+    assert rows_of(queries.scan_ndjson_inferred(spark, data_dir)) == [(1, 1, 0, "snapshot", 1, '{"a":2}', "3")]
+
+
+def test_an_array_without_its_head_is_no_record(spark, tmp_path):
+    data_dir = write_data_folder(tmp_path, clean_files=file_rows(f"{line()},{line()}]", f"[{line()}],[]] junk"))
+    assert rows_of(queries.warehouse_append_load(spark, data_dir)) == []
+
+
+def test_staged_lines_keep_their_origin_and_their_scale(spark, tmp_path):
+    waiting = file_rows(as_json([{"pm25": 1, "city": "Zürich"}, 5]), line(PM25=2.5) + "\r\n\r\n{\n { }")
     staged = queries.scan_ndjson_inferred(spark, write_data_folder(tmp_path, clean_files=waiting))
-    assert staged.dtypes == [("city", "string"), ("pm25", "double"), ("timestamp", "timestamp")]
-    assert rows_of(staged) == [("Zürich", 1.0, None), (None, 2.5, datetime(2025, 2, 3, 10))]
+    assert staged.columns[4:] == ["snapshot_pm25", "snapshot_timestamp", "feed_city", "feed_pm25"]
+    assert rows_of(staged) == [
+        (1, 1, 0, "feed", None, None, "Zürich", 1),
+        (1, 2, 0, "snapshot", 2.5, datetime(2025, 2, 3, 10), None, None),
+        (1, 2, 2, "snapshot", None, None, None, None),
+    ]
 
 
 def test_json_lines_create_a_table_and_then_keep_to_its_types(spark, tmp_path, folder):
