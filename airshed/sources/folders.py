@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airshed.workspace import matching_paths
+from airshed.operators.frames import shuffle_partitions, small_frame
+from airshed.sources.tables import NEVER_EXPIRE
+from airshed.workspace import matching_paths, materialize
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTED_FILE = pa.schema({"path": pa.string(), "modificationTime": pa.timestamp("us", "UTC")})
 # The second of the write, then 30 bits of the path's hash: later writes get greater ids, with nothing to coordinate.
 _FILE_ID = "shiftleft(unix_seconds(modificationTime), 30) + pmod(xxhash64(path), shiftleft(1, 30))"
 
@@ -19,14 +28,18 @@ def read_station_folders(
     """One row per file at any depth under `<root>/<station_id>/`, holding its whole content.
 
     Given a `station_id`, `root` itself is that station's folder. A `name_prefix`, such as a provider's name before
-    the source, is removed from the names that have it. Files outside a station's folder are left out, and Spark does
-    not list files of zero bytes.
+    the source, is removed from the names that have it. Files outside a station's folder are left out.
+
+    In a batch, executors list the stations' folders, and a file is opened only if its content is used. An empty file
+    is a row like any other. A stream takes a file only once it has content.
     """
     found = matching_paths(spark, root)
     if len(found) != 1:
         raise FileNotFoundError(f"{root} does not name one folder.")
-    reader = spark.readStream if streaming else spark.read
-    files = reader.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True).load(root)
+    if streaming:
+        files = spark.readStream.load(root, "binaryFile", _BINARY_FILE, recursiveFileLookup=True, **NEVER_EXPIRE)
+    else:
+        files = _listed_files(spark, found[0])
     first_folder = F.expr(f"substring_index(substring(path, {len(found[0]) + 2}), '/', 1)")
     station = first_folder if station_id is None else F.lit(station_id)
     name = F.substring_index("path", "/", -1)
@@ -39,6 +52,35 @@ def read_station_folders(
     ).where("station_id IS NOT NULL")
 
 
+def _listed_files(spark: SparkSession, address: str) -> DataFrame:
+    """The files under a folder, as Spark's binary reader would give them if it did not skip empty ones."""
+    file_system, root = FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", address), safe=":/@"))
+
+    def visible(entries: list[FileInfo]) -> list[FileInfo]:
+        return [entry for entry in entries if not re.search(r"/[._]", entry.path[len(root) :])]
+
+    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for top in (entry for batch in batches for entry in file_system.get_file_info(batch["path"].to_pylist())):
+            is_folder = top.type == FileType.Directory
+            entries = file_system.get_file_info(FileSelector(top.path, recursive=True)) if is_folder else [top]
+            files = [entry for entry in visible(entries) if entry.is_file]
+            paths = [address + file.path[len(root) :] for file in files]
+            yield pa.record_batch([paths, [file.mtime for file in files]], schema=_LISTED_FILE)
+
+    @F.arrow_udf("binary")
+    def read_file(paths: pa.Array) -> pa.Array:
+        def content(path: str) -> bytes:
+            with file_system.open_input_stream(root + path[len(address) :], compression=None) as stream:
+                return stream.read()
+
+        return pa.array([content(path) for path in paths.to_pylist()], pa.binary())
+
+    tops = [(entry.path,) for entry in visible(file_system.get_file_info(FileSelector(root)))]
+    shared_out = small_frame(spark, tops, "path string").repartition(shuffle_partitions(spark))
+    listed = shared_out.mapInArrow(list_files, "path string, modificationTime timestamp")
+    return materialize(listed.repartition(shuffle_partitions(spark), "path")).withColumn("content", read_file("path"))
+
+
 def read_json_lines(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read JSON lines, detecting their schema from all records unless one is given. A broken line is an error."""
     return spark.read.options(mode="FAILFAST", inferTimestamp=True, timeZone="UTC").json(path, schema)

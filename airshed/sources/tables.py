@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed.schemas import TABLE_SCHEMAS
 
+# By default a stream ignores a new file whose time is over a week before that of the newest one it has seen.
+NEVER_EXPIRE = {"maxFileAge": "10000000d"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
@@ -20,5 +23,6 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a table as a stream of its new files. By default a micro-batch takes up to 64 GB of them."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": 64 << 30}
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).options(**limit, **NEVER_EXPIRE)
     # The file source takes a single file only through a glob, hence the braces.
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**limit).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
