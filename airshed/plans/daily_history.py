@@ -7,18 +7,20 @@ them. `rebuild_daily_table` takes all parsed documents, which overlap, and lets
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.times import parse_date, parse_wall_clock, run_stamp
-from airshed.operators.frames import small_frame
+from airshed.functions.values import means, null_non_finite
+from airshed.operators.frames import small_frame, with_column_once
 from airshed.schemas import AIR_MEASURES, DAILY_MEASURES, DAILY_WEATHER, DAILY_WEATHER_FIELDS, DAY_KEY
 from airshed.sinks.files import in_few_files, write_clean_records, write_outputs, write_run_report
 from airshed.sources import history
-from airshed.sources.documents import newest_files, side_by_side, source_files, with_series_document
+from airshed.sources.documents import newest_files, only_newest, side_by_side, with_series_document
 from airshed.sources.services import HISTORY_SOURCES
 from airshed.workspace import materialize, run_together
 
@@ -35,42 +37,47 @@ _UNREADABLE = """
 class DailyHistory:
     """What pairs of history documents give.
 
-    `days` has the days of either side, marked `has_air` and `has_weather`. `failures` has the stations whose pair
-    gave none, each with its `failure`.
+    `days` has a row per pair and date, with the `air` means if there are any and a list of that date's `weather`. A
+    pair that cannot be used has a single row, with its `failure`.
     """
 
     days: DataFrame
-    failures: DataFrame
 
     @classmethod
     def from_documents(cls, pairs: DataFrame) -> DailyHistory:
-        """Parse rows that hold a `history_air` and a `history_weather` document, once."""
-        documents = materialize(_parse_pairs(pairs))
-        sound = documents.where("failure IS NULL")
-        air = history.air_day_means(sound).selectExpr(*DAY_KEY, *AIR_MEASURES, "true AS has_air")
-        weather = history.daily_weather(sound).where("date IS NOT NULL")
-        weather = weather.selectExpr(*DAY_KEY, *DAILY_WEATHER, "true AS has_weather")
-        return cls(
-            days=air.join(weather.hint("merge"), DAY_KEY, "full"),
-            failures=documents.where("failure IS NOT NULL").select("station_id", "failure"),
+        """Parse rows that hold a `history_air` and a `history_weather` document, once.
+
+        Both documents are in one row already, so their days meet without a join or a further shuffle.
+        """
+        keys = pairs.drop(*HISTORY_SOURCES).columns
+        day = [*keys, "failure", "date"]
+        sides = _positions(_parse_pairs(pairs, keys)).groupBy(*day, "weather_pos").agg(*means(DAILY_MEASURES))
+        days = sides.groupBy(*day).agg(
+            F.expr(f"first(struct({', '.join(AIR_MEASURES)})) FILTER (WHERE weather_pos IS NULL) AS air"),
+            F.expr(f"collect_list(struct({', '.join(DAILY_WEATHER)})) FILTER (WHERE weather_pos >= 0) AS weather"),
         )
+        return cls(materialize(days))
 
     def joined(self) -> DataFrame:
         """The days on both sides. A date that a weather document lists twice gives two rows."""
-        return self.days.where("has_air AND has_weather").select(*DAY_KEY, *DAILY_MEASURES)
+        return self.days.where("air IS NOT NULL").select(*DAY_KEY, "air.*", F.inline("weather"))
+
+    def failures(self) -> DataFrame:
+        """The stations whose pair gave no days, each with its `failure`."""
+        return self.days.where("failure IS NOT NULL").select("station_id", "failure")
 
     def stage_counts(self) -> dict[str, int]:
         """The number of `weather_days`, `air_days` and `joined_days` over all stations."""
         counts = self.days.selectExpr(
-            "count_if(has_weather) AS weather_days",
-            "count(DISTINCT if(has_air, station_id, NULL), date) AS air_days",
-            "count_if(has_air AND has_weather) AS joined_days",
+            "coalesce(sum(size(weather)), 0) AS weather_days",
+            "count(air) AS air_days",
+            "coalesce(sum(size(weather)) FILTER (WHERE air IS NOT NULL), 0) AS joined_days",
         )
         return counts.first().asDict()
 
 
-def _parse_pairs(pairs: DataFrame) -> DataFrame:
-    """Each pair's `hourly` and `daily` blocks, and the `failure` if one of them cannot be used."""
+def _parse_pairs(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each pair's `hourly` and `daily` blocks, or else the `failure` that makes one of them unusable."""
     parsed = with_series_document(pairs, "air", "history_air.content", "hourly", AIR_MEASURES)
     parsed = with_series_document(parsed, "weather", "history_weather.content", "daily", DAILY_WEATHER_FIELDS.values())
     failure = F.coalesce(
@@ -78,20 +85,32 @@ def _parse_pairs(pairs: DataFrame) -> DataFrame:
         F.concat(history.weather_defect(), F.lit("_weather")),
         F.concat(history.air_defect(), F.lit("_air")),
     )
-    return (
-        parsed.selectExpr("*", "air.hourly", "weather.daily")
-        .withColumn("failure", failure)
-        .selectExpr("station_id", "history_air.file_id AS doc_id", "hourly", "daily", "failure")
+    blocks = (f"if(failure IS NULL, {block}, NULL) AS {block}" for block in ("hourly", "daily"))
+    judged = parsed.selectExpr("*", "air.hourly", "weather.daily").withColumn("failure", failure)
+    return judged.selectExpr(*keys, "failure", *blocks)
+
+
+def _positions(parsed: DataFrame) -> DataFrame:
+    """A row with its `date` for each hour of air, and for each `weather_pos`. A failed pair keeps one row without."""
+    fields = {name: f"hourly.{name}" for name in AIR_MEASURES} | {"hour": "hourly.time", "day": "daily.time"}
+    fields |= {name: f"daily.{DAILY_WEATHER_FIELDS[name]}" for name in DAILY_WEATHER}
+    pair = parsed.drop("hourly", "daily").columns
+    steps = (
+        parsed.selectExpr(*pair, *(f"coalesce({field}, array()) AS {name}" for name, field in fields.items()))
+        .select(*pair, F.posexplode_outer(F.arrays_zip(*fields)))
+        .select(*pair, "pos", "col.*")
     )
+    sides = "CASE WHEN pos IS NULL THEN array(-1) WHEN day IS NULL THEN array(NULL) ELSE array(NULL, pos) END"
+    date = F.when(F.isnull("weather_pos"), parse_wall_clock("hour").cast("date")).otherwise(parse_date("day"))
+    dated = with_column_once(null_non_finite(steps).selectExpr("*", f"explode({sides}) AS weather_pos"), "date", date)
+    return dated.where("date IS NOT NULL OR failure IS NOT NULL")
 
 
 def _newest_pairs(files: DataFrame) -> DataFrame:
     """Each station's newest history documents. In the archive one name can hold several, told apart by `start_date`."""
     if "start_date" not in files.columns:
         return newest_files(files, HISTORY_SOURCES)
-    named = source_files(files, HISTORY_SOURCES)
-    newest = named.groupBy("station_id", "source").agg(F.expr("max(file_name) AS file_name"))
-    chunks = named.join(newest, newest.columns, "left_semi")
+    chunks = only_newest(files, HISTORY_SOURCES, order=["file_name"])
     return side_by_side(chunks, HISTORY_SOURCES, keys=["station_id", "start_date"])
 
 
@@ -103,7 +122,6 @@ def run_daily_history(files: DataFrame, run_time: datetime, dataset: str, folder
     """
     spark, stamp = files.sparkSession, run_stamp(run_time)
     result = DailyHistory.from_documents(_newest_pairs(files))
-    result = replace(result, days=materialize(result.days))
 
     def report_counts() -> None:
         counts = result.stage_counts()
@@ -114,7 +132,7 @@ def run_daily_history(files: DataFrame, run_time: datetime, dataset: str, folder
     run_together(
         spark,
         lambda: write_clean_records(result.joined(), folder, dataset, stamp),
-        lambda: write_run_report(result.failures, folder, f"{dataset}_failures", stamp),
+        lambda: write_run_report(result.failures(), folder, f"{dataset}_failures", stamp),
         report_counts,
     )
     return result.joined()

@@ -162,7 +162,7 @@ def load_archived_history(spark: SparkSession, folder: str, stamp: str, table: W
     run_together(
         spark,
         lambda: table.append_by_month(history.joined(), F.col("date")),
-        lambda: write_run_report(history.failures, folder, "backfill_failures", stamp),
+        lambda: write_run_report(history.failures(), folder, "backfill_failures", stamp),
     )
     logger.info("Appended the backfill of %s to %s", stamp, table.name)
 

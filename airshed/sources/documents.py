@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from airshed.functions.json_text import MISFIT_FIELD, is_json_object, json_numbers, parse_json
 from airshed.functions.names import names_any_source, source_of
-from airshed.operators.frames import with_column_once
+from airshed.operators.frames import broadcast_if_small, with_column_once
 from airshed.schemas import CURRENT_AIR_BLOCK, CURRENT_WEATHER_BLOCK, FEED_POLLUTANTS, columns_ddl
 
 # The sources that the raw zone holds as files.
 RAW_SOURCES = ("air", "weather", "feed", "history_air", "history_weather")
+_NAMES_IN_FILTER = 1000
 
 AIR_DOCUMENT = f"current {CURRENT_AIR_BLOCK}"
 WEATHER_DOCUMENT = f"utc_offset_seconds bigint, current_weather {CURRENT_WEATHER_BLOCK}"
@@ -38,10 +39,25 @@ def side_by_side(documents: DataFrame, sources: Sequence[str], keys: Sequence[st
     return documents.groupBy(*keys).agg(*(F.expr(newest.format(source)) for source in sources))
 
 
+def only_newest(files: DataFrame, sources: Sequence[str], order: Sequence[str] = ("file_name", "file_id")) -> DataFrame:
+    """The `source_files` that come last in `order` for their station and source.
+
+    They are chosen from those columns alone, so the content of the others is not moved, and where the storage allows
+    it not read: the winning names, of which regular runs leave few, become a filter for the scan.
+    """
+    named = source_files(files, sources)
+    newest = named.groupBy("station_id", "source").agg(F.max(F.struct(*order)).alias("newest"))
+    winners = broadcast_if_small(newest.select("station_id", "newest.*"), F.octet_length("file_name") + 32)
+    names = [name for (name,) in winners.select("file_name").distinct().take(_NAMES_IN_FILTER + 1)]
+    if len(names) <= _NAMES_IN_FILTER:
+        named = named.where(F.col("file_name").isin(names))
+    return named.join(winners, winners.columns, "left_semi")
+
+
 def newest_files(files: DataFrame, sources: Sequence[str]) -> DataFrame:
     """`side_by_side` for every station of the raw zone, even one that has none of these sources."""
     stations = files.select("station_id")
-    return side_by_side(source_files(files, sources).unionByName(stations, allowMissingColumns=True), sources)
+    return side_by_side(only_newest(files, sources).unionByName(stations, allowMissingColumns=True), sources)
 
 
 def with_document(rows: DataFrame, name: str, text: str, schema: str) -> DataFrame:
