@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,8 +46,18 @@ class AppendTable:
         self._schema = schema
         self._day = day
         self._nothing = empty_frame(spark, schema)
+        self._listing: list[_Commit] | None = None
         self.columns = self._nothing.columns
 
+    @contextmanager
+    def listed_once(self) -> Iterator[None]:
+        """For the table's writer, which knows of every change: list the commits once instead of at every step."""
+        self._listing = self._finished()
+        try:
+            yield
+        finally:
+            self._listing = None
+
     def commit_numbers(self) -> list[int]:
         """The numbers of all finished commits, ascending."""
         return sorted({commit.number for commit in self._finished()})
@@ -105,6 +116,8 @@ class AppendTable:
         return [commit.path for commit in self._finished() if commit not in needed]
 
     def _finished(self) -> list[_Commit]:
+        if self._listing is not None:
+            return sorted(self._listing)
         markers = matching_paths(self.spark, f"{self.path}/commit=*/attempt=*/_SUCCESS")
         parts = (_COMMIT_PATH.fullmatch(marker).groups() for marker in markers)
         return sorted(_Commit(int(number), kind == "full", path) for path, number, kind in parts)
@@ -131,7 +144,10 @@ class AppendTable:
         else:
             dated = rows.withColumn("_day", self._day).selectExpr("*", "trunc(_day, 'month') AS month")
             writer = in_few_files(dated, "_day").sortWithinPartitions("month", "_day").write.partitionBy("month")
-        writer.options(**MARK_SUCCESS).parquet(f"{self.path}/commit={number}/attempt={kind}-{uuid.uuid4().hex}")
+        path = f"{self.path}/commit={number}/attempt={kind}-{uuid.uuid4().hex}"
+        writer.options(**MARK_SUCCESS).parquet(path)
+        if self._listing is not None:
+            self._listing.append(_Commit(number, kind == "full", path))
 
     def _scan(self, commits: Sequence[_Commit], scope: Scope) -> DataFrame:
         if not commits:
@@ -179,13 +195,13 @@ class KeyedTable(AppendTable):
             met = join_null_safe(nearby, incoming.select(*(on or self.keys)), on or self.keys, "left_semi")
             self.commit(number, combine(met.unionByName(incoming)), withdrawn=met if on else None)
 
-    def replace(self, number: int, rows: DataFrame) -> None:
-        """Make the table equal to `rows`, one per key, writing only the differences."""
+    def replace(self, number: int, rows: DataFrame, scope: Scope = EVERYTHING) -> None:
+        """Make the part of the table in `scope` equal to `rows`, one per key, writing only the differences."""
         if self.is_first(number) or self.has_commit(number):
             self.commit(number, rows)
             return
         # A row that is both new and stored is unchanged; of the others, the stored ones are withdrawn.
-        both = self._as_stored(rows).unionByName(self._as_stored(self.read(before=number), withdrawn=True))
+        both = self._as_stored(rows).unionByName(self._as_stored(self.read(number, scope), withdrawn=True))
         compared = both.groupBy(*self.columns).agg(F.expr("any(_withdrawn) AS _withdrawn"), F.expr("count(*) AS _seen"))
         self._write(number, "part", compared.where("_seen = 1").drop("_seen"))
 

@@ -8,13 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.values import null_non_finite
-from airshed.operators.frames import shuffle_partitions
 from airshed.workspace import matching_paths, run_together
 
 # Writer options that make Spark leave a `_SUCCESS` file behind a finished write, whatever the cluster's default.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
-_FEW_TASKS = 200
 _DECIMALS = 10
 _JSON_FORMS = {
     "ignoreNullFields": "false",
@@ -27,10 +25,10 @@ _JSON_FORMS = {
 def in_few_files(rows: DataFrame, *by: str) -> DataFrame:
     """Prepare rows that are sparse, or go to several folders, for writing; rows that agree on `by` are kept together.
 
-    Every task writes files of its own. In a session with thousands of tasks these would be countless and tiny, which
-    is worth a shuffle to avoid. In a narrow session it is not.
+    Every task writes files of its own. With thousands of tasks these would be countless and tiny, which is worth a
+    shuffle to avoid.
     """
-    return rows.hint("rebalance", *by) if shuffle_partitions(rows.sparkSession) > _FEW_TASKS else rows
+    return rows.hint("rebalance", *by)
 
 
 def write_output(rows: DataFrame, folder: str, name: str) -> DataFrame:

@@ -4,51 +4,71 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airshed.operators.frames import broadcast_if_small
+
+_MOST_RANGES = 16
+
 
 @dataclass(frozen=True)
 class Scope:
-    """Some station-days or, with nothing given, everything.
+    """Some station-days, stations or days; or, with nothing given, everything.
 
-    `station_days` (`station_id`, `day`) stays in Spark. `days` lists only their distinct dates, which the calendar
-    bounds however many stations there are, so that a scan can skip the other days' files. They are numbers of days
-    since 1970, because a faulty clock can give dates that Python cannot hold.
+    `wanted` (`station_id`, `day`, or both) stays in Spark. `ranges` are a few spans of days that cover it, so that a
+    scan can skip the other days' files. They count days since 1970, because a faulty clock can give dates that Python
+    cannot hold.
     """
 
-    station_days: DataFrame | None = None
-    days: frozenset[int] | None = None
+    wanted: DataFrame | None = None
+    ranges: tuple[tuple[int, int], ...] | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, day: Column) -> Scope:
-        """The station-days of `rows`, whose non-null dates `day` gives."""
+        """The station-days of `rows`, whose non-null dates `day` gives. The ranges leave out the widest gaps."""
         station_days = rows.select("station_id", day.alias("day"))
-        days = station_days.select(F.unix_date("day")).distinct().collect()
-        return cls(station_days.distinct(), frozenset(number for (number,) in days))
+        days = station_days.select(F.unix_date("day").alias("day")).distinct()
+        # Going round, the earliest day follows the latest.
+        before = F.coalesce(F.lag("day").over(Window.orderBy("day")), F.max("day").over(Window.partitionBy()))
+        gaps = days.withColumn("before", before).where("day - before != 1")
+        widest = gaps.orderBy(F.expr("day > before"), F.expr("before - day"), "day").take(_MOST_RANGES)
+        firsts, lasts = sorted(gap.day for gap in widest), sorted(gap.before for gap in widest)
+        return cls(station_days.distinct(), tuple(zip(firsts, lasts)))
+
+    @classmethod
+    def of_stations(cls, rows: DataFrame) -> Scope:
+        """All days of the stations of `rows`."""
+        return cls(broadcast_if_small(rows.select("station_id").distinct(), F.lit(16)))
+
+    def of_all_stations(self) -> Scope:
+        """The days of these station-days, whole."""
+        return self if self.wanted is None else Scope(self.wanted.select("day").distinct(), self.ranges)
 
     def widened(self, earlier: int = 0, later: int = 0) -> Scope:
-        """These station-days and the same stations' neighbouring days."""
-        if self.station_days is None:
+        """These days and their neighbours."""
+        if self.ranges is None:
             return self
-        shifted = self.station_days.selectExpr("*", f"explode(sequence({-earlier}, {later})) AS shift")
-        days = frozenset(day + shift for day in self.days for shift in range(-earlier, later + 1))
-        return Scope(shifted.selectExpr("station_id", "date_add(`day`, shift) AS day"), days)
+        shifted = self.wanted.selectExpr("*", f"explode(sequence({-earlier}, {later})) AS shift")
+        ranges = tuple((first - earlier, last + later) for first, last in self.ranges)
+        return Scope(shifted.withColumn("day", F.date_add("day", "shift")).drop("shift"), ranges)
 
     def keep(self, rows: DataFrame, day: Column) -> DataFrame:
-        """Those of `rows` whose station and `day` are among the station-days."""
-        if self.station_days is None:
+        """Those of `rows` whose station and `day` are wanted."""
+        if self.wanted is None:
             return rows
-        wanted = self.station_days.toDF("_wanted_station", "_wanted_day")
-        return rows.join(wanted, F.expr("station_id = _wanted_station") & (day == F.col("_wanted_day")), "left_semi")
+        own = {"station_id": F.col("station_id"), "day": day}
+        wanted = self.wanted.toDF(*(f"_wanted_{name}" for name in self.wanted.columns))
+        return rows.join(wanted, [own[name] == F.col(f"_wanted_{name}") for name in self.wanted.columns], "left_semi")
 
     def prune(self, rows: DataFrame, month: str, day: str) -> DataFrame:
         """Filter stored rows by constant dates, which Spark pushes down to their `month` folders and `day` column."""
-        if self.days is None:
+        if self.ranges is None:
             return rows
-        dates = [f"date_from_unix_date({number})" for number in sorted(self.days)] or ["date(NULL)"]
-        months = [f"trunc({date}, 'month')" for date in dates]
-        return rows.where(f"{month} IN ({', '.join(months)}) AND {day} IN ({', '.join(dates)})")
+        dates = [[f"date_from_unix_date({number})" for number in ends] for ends in self.ranges]
+        months = (f"{month} BETWEEN trunc({first}, 'month') AND {last}" for first, last in dates)
+        days = (f"{day} = {first}" if first == last else f"{day} BETWEEN {first} AND {last}" for first, last in dates)
+        return rows.where(" OR ".join(months) or "false").where(" OR ".join(days) or "false")
 
 
 EVERYTHING = Scope()

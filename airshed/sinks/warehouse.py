@@ -1,7 +1,8 @@
-"""Append-only tables in the session's catalog."""
+"""Tables in the session's catalog."""
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -91,3 +92,15 @@ class WarehouseTable:
         self.create(spark, dict(monthly.dtypes), partition_by=["month"])
         # Rebalancing gives a small month one file and splits a large one.
         self.append(monthly.hint("rebalance", "month") if "month" in self.read(spark).columns else rows)
+
+    def replace_days(self, rows: DataFrame, day: Column) -> None:
+        """Make `rows` the whole content of each `day` that they have. Repeating it, as after a stop, doubles nothing."""
+        spark, daily = rows.sparkSession, rows.withColumn("day", day)
+        self.create(spark, dict(daily.dtypes), partition_by=["day"])
+        described = json.loads(spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])
+        if described.get("partition_columns") != ["day"] or self.read(spark).dtypes != daily.dtypes:
+            raise ValueError(f"Table {self.name} must have the columns {daily.columns} and be partitioned by day.")
+        # Only a write by path can be told to leave the other days alone, whatever the session's setting.
+        writer = daily.hint("rebalance", "day").write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(described["location"], "overwrite", partitionBy="day")
+        spark.catalog.recoverPartitions(self.name)

@@ -2,7 +2,8 @@
 
 The closing readings cut a station's series into stretches with at most one alert each. Stretches are first summarised
 within weekly blocks, as fragments, and the fragments that cross a block's edge are then put together. No task holds
-a whole series, and a late reading, however old, makes the stream read only its own week again.
+a whole series, and a late reading, however old, makes the stream read only its own week again and
+put together only its own station's fragments.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from airshed.operators.blocks import first_day_of_block, in_time_blocks, stitch_fragments
 from airshed.schemas import INDEX_BANDS
+from airshed.sinks.scope import EVERYTHING, Scope
 from airshed.sources.polls import air_polls
 from airshed.streaming.job import StreamJob, merge_last_polls
 
@@ -104,7 +106,8 @@ class PollutionAlerts(StreamJob):
         weeks = self.readings.touched_by(batch_id)
         outdated = self.fragments.read(before=batch_id, scope=weeks)
         self.fragments.commit(batch_id, alert_fragments(self.readings.read(scope=weeks)), withdrawn=outdated)
-        self.alerts.replace(batch_id, alerts_of(self.fragments.read()))
+        stations = weeks if weeks is EVERYTHING else Scope.of_stations(weeks.wanted)
+        self.alerts.replace(batch_id, alerts_of(self.fragments.read(scope=stations)), stations)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

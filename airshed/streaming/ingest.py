@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import NAMESPACE_URL, uuid5
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from airshed.schemas import (
     SNAPSHOT_WEATHER,
 )
 from airshed.sinks.commits import AppendTable
+from airshed.sinks.scope import EVERYTHING, Scope
+from airshed.sinks.warehouse import WarehouseTable
 from airshed.sources.clean_records import RECORD_DDL, snapshot_records, without_sound_text
 from airshed.sources.documents import AIR_DOCUMENT, WEATHER_DOCUMENT, source_files, with_document
 from airshed.sources.history import UNUSABLE_DDL, unusable_air, unusable_weather
@@ -89,26 +93,22 @@ class AirIngest(StreamJob):
 
 
 class IncrementalEtl(StreamJob):
-    """Turns every raw air file into a row of `snapshots`, with the station's weather file nearest in time.
+    """Turns every raw air file into a row of a warehouse table, with the station's weather file nearest in time.
 
-    A row is written at once, and written again if a nearer weather file lands later; for that, the parsed files are
-    kept in `observations`. Files that are no JSON object with a valid time go to `quarantine`.
+    The table is partitioned by `day`, and named `table` or else after the folder. A row is written at once, and its day
+    is written again when more files land near it; for that, the parsed files are kept in `observations`. Files that are
+    no JSON object with a valid time go to `quarantine`.
     """
 
     inputs = ("raw_files",)
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, table: str | None = None):
         super().__init__(spark, folder)
         file = "file_id bigint, station_id bigint"
         self.observations = self._append_table(
             "observations", f"{file}, source string, {SNAPSHOT_DDL}", day=utc_date("timestamp")
         )
-        self.snapshots = self._keyed_table(
-            "snapshots",
-            f"{file}, weather_file_id bigint, {SNAPSHOT_DDL}",
-            keys=["station_id", "file_id"],
-            day=utc_date("timestamp"),
-        )
+        self.table = WarehouseTable(table or f"snapshots_{uuid5(NAMESPACE_URL, folder).hex}", f"{folder}/warehouse")
         self.quarantine = self._append_table("quarantine", f"{file}, file_name string, problem string, content string")
 
     def prepare(self, raw_files: DataFrame) -> DataFrame:
@@ -137,18 +137,21 @@ class IncrementalEtl(StreamJob):
                 lambda: self.quarantine.commit(batch_id, batch.where("problem IS NOT NULL")),
             )
         # The tolerance is under a day: new weather matters to the adjacent days, whose air sees one day further.
-        affected = self.observations.touched_by(batch_id).widened(1, 1)
-        air = self.observations.read(scope=affected).where("source = 'air'")
-        weather = self.observations.read(scope=affected.widened(1, 1)).where("source = 'weather'")
+        affected = self.observations.touched_by(batch_id).of_all_stations().widened(1, 1)
+        self.table.replace_days(self._snapshots(affected), utc_date("timestamp"))
+
+    def result(self) -> DataFrame:
+        return self.table.read(self.spark).drop("day") if self.table.exists(self.spark) else self._snapshots(EVERYTHING)
+
+    def _snapshots(self, days: Scope) -> DataFrame:
+        air = self.observations.read(scope=days).where("source = 'air'")
+        weather = self.observations.read(scope=days.widened(1, 1)).where("source = 'weather'")
         matched = with_nearest_weather(
             air.select("file_id", "station_id", "timestamp", *SNAPSHOT_AIR),
             weather.selectExpr("station_id", "timestamp", "file_id AS weather_file_id", *SNAPSHOT_WEATHER),
             tie_break="weather_file_id",
         )
-        self.snapshots.commit(batch_id, matched)
-
-    def result(self) -> DataFrame:
-        return self.snapshots.read()
+        return matched.select("file_id", "station_id", "weather_file_id", "timestamp", *SNAPSHOT_AIR, *SNAPSHOT_WEATHER)
 
 
 class SnapshotUpsert(StreamJob):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +16,9 @@ from airshed.sources.tables import stream_table
 
 logger = logging.getLogger(__name__)
 
+# A day of batches, at one every five minutes.
+COMPACT_EVERY = 288
+
 
 class StreamJob(ABC):
     """A stream from the tables named in `inputs` to tables under `folder`, which also holds its checkpoint.
@@ -48,15 +52,18 @@ class StreamJob(ABC):
         return [stream_table(self.spark, data_dir, name, files_per_batch) for name in self.inputs]
 
     def start(
-        self, streams: Sequence[DataFrame], every: str | None = None, compact_every: int | None = None
+        self, streams: Sequence[DataFrame], every: str | None = None, compact_every: int = COMPACT_EVERY
     ) -> StreamingQuery:
         """Run at an interval such as `"5 minutes"`, or, without one, until what has arrived so far is done.
 
-        Each batch adds files to the tables, so a long-running stream should `compact_every` few hundred batches.
+        Each batch adds files to the tables, so they are compacted after `compact_every` batches, unless that is 0.
         """
 
         def process(batch: DataFrame, batch_id: int) -> None:
-            self.apply(batch, batch_id)
+            with ExitStack() as listings:
+                for table in self._tables:
+                    listings.enter_context(table.listed_once())
+                self.apply(batch, batch_id)
             logger.info("%s applied batch %d", type(self).__name__, batch_id)
             if compact_every and (batch_id + 1) % compact_every == 0:
                 self.compact()

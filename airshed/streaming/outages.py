@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from airshed.functions.times import HOUR
+from airshed.sinks.scope import EVERYTHING, Scope
 from airshed.streaming.job import StreamJob
 
 OUTAGE_AFTER_SECONDS = 12 * HOUR
@@ -20,7 +21,8 @@ class StationOutages(StreamJob):
     """Keeps in `outages` every silence of over twelve hours of a station's air or weather feed.
 
     The clock is the latest capture of any station, so a station that stays silent is reported without waiting for
-    it. Only the `spans` between outages are remembered; a late row can shorten, split or cancel an outage.
+    it. Only the `spans` between outages are remembered; a late row can shorten, split or cancel an outage. A batch
+    works out the spans of its own stations again; of the others it only moves the ongoing outages with the clock.
     """
 
     inputs = ("air_current", "weather_current")
@@ -29,6 +31,7 @@ class StationOutages(StreamJob):
         super().__init__(spark, folder)
         feed = "source string, station_id bigint"
         self.spans = self._keyed_table("spans", f"{feed}, first_us bigint, last_us bigint", keys=[*_FEED, "first_us"])
+        self.last_heard = self._keyed_table("last_heard", f"{feed}, last_us bigint", keys=_FEED)
         self.outages = self._keyed_table(
             "outages",
             f"{feed}, silent_since timestamp, resumed_at timestamp, silent_seconds bigint",
@@ -41,9 +44,16 @@ class StationOutages(StreamJob):
         return air.unionByName(weather_current.selectExpr("'weather' AS source", *sign_of_life))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        known = self.spans.read(before=batch_id)
-        self.spans.replace(batch_id, _merge_spans(_short_spans(batch).unionByName(known)))
-        self.outages.replace(batch_id, _silences(self.spans.read()))
+        stations = EVERYTHING if self.last_heard.is_first(batch_id) else Scope.of_stations(batch)
+        known = self.spans.read(before=batch_id, scope=stations)
+        self.spans.replace(batch_id, _merge_spans(_short_spans(batch).unionByName(known)), stations)
+        spans = self.spans.read(scope=stations)
+        self.last_heard.commit(batch_id, spans.groupBy(*_FEED).agg(F.expr("max(last_us) AS last_us")))
+
+        feeds = self.last_heard.read().selectExpr("*", "bigint(NULL) AS resumed_us")
+        ended = _silences(spans.withColumn("resumed_us", F.lead("first_us").over(_in_time_order())), F.col("resumed_us"))
+        ongoing = _silences(feeds, feeds.agg(F.max("last_us")).scalar())
+        self.outages.commit(batch_id, ended.union(ongoing), withdrawn=self.outages.read(batch_id, stations))
 
     def result(self) -> DataFrame:
         return self.outages.read()
@@ -74,12 +84,10 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
     )
 
 
-def _silences(spans: DataFrame) -> DataFrame:
-    """The outage after each span: up to the feed's next span or, if there is none, up to the clock."""
-    clock = spans.agg(F.max("last_us")).scalar()
+def _silences(spans: DataFrame, until_us: Column) -> DataFrame:
+    """The outages from the end of each span `until_us`: the start of the feed's next span, or the clock."""
     return (
-        spans.withColumn("resumed_us", F.lead("first_us").over(_in_time_order()))
-        .withColumn("silent_us", F.coalesce("resumed_us", clock) - F.col("last_us"))
+        spans.withColumn("silent_us", until_us - F.col("last_us"))
         .where(f"silent_us > {_LIMIT_US}")
         .selectExpr(
             *_FEED,

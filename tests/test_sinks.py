@@ -77,8 +77,12 @@ def test_a_scope_reads_only_its_station_days(keyed, rows):
     assert "EqualTo(_day,2025-04-01)" in plan_of(keyed.read(scope=scope))
 
 
-def test_a_wide_session_does_not_leave_a_file_per_task_and_month(spark, keyed, folder, settings):
-    settings(shuffle_partitions="1000")
+def test_scattered_dates_become_a_few_ranges_that_cover_them(spark, keyed):
+    scope = keyed.scope_of(spark.range(1000).selectExpr("1 AS station_id", "date_from_unix_date(int(id * id)) AS date"))
+    assert scope.ranges == ((0, 984**2), *((n**2, n**2) for n in range(985, 1000)))
+
+
+def test_a_commit_does_not_leave_a_file_per_task_and_month(spark, keyed, folder):
     scattered = spark.range(0, 400, numPartitions=10).selectExpr(
         "id AS station_id", f"date_add(DATE '{MARCH}', int(id % 2)) AS date", "1D AS value"
     )

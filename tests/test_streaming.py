@@ -3,6 +3,8 @@
 The polls and documents, sound or corrupted, are made up for the tests.
 """
 
+import os
+import time
 from datetime import timedelta
 from pathlib import Path
 from random import Random
@@ -13,7 +15,8 @@ from pyspark.errors import StreamingQueryException
 
 from airshed.sinks.commits import AppendTable
 from airshed.sources.folders import read_station_folders
-from airshed.streaming import expected_sql
+from airshed.sources.tables import stream_table
+from airshed.streaming import alerts, expected_sql, outages
 from airshed.streaming.alerts import PollutionAlerts
 from airshed.streaming.conditions import DailyAirWeather, LatestConditions, RollingParticulates
 from airshed.streaming.ingest import AirIngest, HistoryUpsert, IncrementalEtl, SnapshotUpsert
@@ -112,7 +115,7 @@ def test_alerts_stay_open_move_and_are_withdrawn(spark, inbox, folder):
 
 def test_a_silent_station_is_reported_and_a_late_row_cancels_the_outage(spark, inbox, folder):
     def after(*beats):
-        deliver(inbox, "air_current", [{"station_id": station, "captured_at": time} for station, time in beats])
+        deliver(inbox, "air_current", [{"station_id": station, "captured_at": seen} for station, seen in beats])
         return [row[1:] for row in rows_of(StationOutages(spark, folder).catch_up(inbox))]
 
     deliver(inbox, "weather_current", [])
@@ -153,11 +156,46 @@ def test_weather_that_lands_later_in_a_folder_completes_a_snapshot(spark, inbox,
     def after(name, document):
         Path(inbox, "7").mkdir(parents=True, exist_ok=True)
         Path(inbox, "7", name).write_text(as_json(document))
-        job = IncrementalEtl(spark, folder)
+        job = IncrementalEtl(spark, folder, table="streamed_snapshots")
         job.start([read_station_folders(spark, inbox, streaming=True)]).awaitTermination()
-        return rows_of(job.result(), "station_id", "pm10", "temperature"), rows_of(job.quarantine.read(), "problem")
+        stored = rows_of(spark.table("streamed_snapshots"), "station_id", "pm10", "temperature")
+        assert spark.read.parquet(f"{folder}/warehouse").count() == len(stored)
+        return stored, rows_of(job.quarantine.read(), "problem")
 
     assert after("air_1.json", {"current": {"time": "2025-03-31T23:00", "pm10": 5}}) == ([(7, 5.0, None)], [])
     weather = {"current_weather": {"time": "2025-04-01T05:00", "temperature": 9}}
     assert after("weather_1.json", weather) == ([(7, 5.0, 9.0)], [])
     assert after("weather_2.json", {}) == ([(7, 5.0, 9.0)], [("bad_time",)])
+    later = {"current": {"time": "2025-06-01T00:00", "pm10": 6}}
+    assert after("air_2.json", later)[0] == [(7, 5.0, 9.0), (7, 6.0, None)]
+
+
+@pytest.mark.parametrize("from_folders", [False, True])
+def test_a_file_that_lands_with_an_old_time_is_not_skipped(spark, inbox, folder, from_folders):
+    for days_old in (0, 8):
+        if from_folders:
+            path = Path(inbox, "7", f"air_{days_old}.json")
+            path.parent.mkdir(parents=True, exist_ok=True)
+            path.write_text("{}")
+            stream = read_station_folders(spark, inbox, streaming=True)
+        else:
+            deliver(inbox, "raw_files", [{}])
+            path, stream = max(Path(inbox).rglob("part-*")), stream_table(spark, inbox, "raw_files")
+        os.utime(path, (0, time.time() - days_old * 86_400))
+        writer = stream.writeStream.trigger(availableNow=True)
+        writer.start(f"{folder}/seen", checkpointLocation=f"{folder}/checkpoint").awaitTermination()
+    assert spark.read.parquet(f"{folder}/seen").count() == 2
+
+
+@pytest.mark.parametrize(
+    ("job", "module", "step"), [(PollutionAlerts, alerts, "alerts_of"), (StationOutages, outages, "_merge_spans")]
+)
+def test_a_batch_works_out_only_its_own_stations_again(spark, inbox, folder, monkeypatch, job, module, step):
+    seen, real = [], getattr(module, step)
+    monkeypatch.setattr(module, step, lambda rows: seen.append(set(rows_of(rows, "station_id"))) or real(rows))
+    deliver(inbox, "weather_current", [])
+    deliver(inbox, "air_current", [air_poll(station, 0, 70) | {"station_id": station} for station in (1, 2, 3)])
+    job(spark, folder).catch_up(inbox)
+    deliver(inbox, "air_current", [air_poll(4, 1, 10) | {"station_id": 2}])
+    job(spark, folder).catch_up(inbox)
+    assert seen == [{(1,), (2,), (3,)}, {(2,)}]
