@@ -7,22 +7,26 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.functions.json_text import parse_json, without_repeated_keys
 from airshed.functions.names import source_of, stamp_text
 from airshed.functions.times import in_utc, parse_date, parse_offset_time, parse_stamp, parse_wall_clock, utc_date
-from airshed.operators.frames import with_column_once
+from airshed.operators.frames import empty_frame, with_column_once
 from airshed.operators.latest import latest_per_key
 from airshed.schemas import ENVELOPE_DDL
 from airshed.sinks.commits import AppendTable
 from airshed.sinks.files import write_output
+from airshed.sinks.scope import Scope
 from airshed.sources.documents import RAW_SOURCES, source_files, with_document
 from airshed.sources.services import CURRENT_SOURCES, HISTORY_SOURCES
-from airshed.workspace import materialize, run_together
+from airshed.workspace import matching_paths, materialize, run_together
 
 _BLOCKS = (
     "current struct<time string>, current_weather struct<time string>, data struct<time struct<iso string>>, "
     "hourly map<string, variant>, daily map<string, variant>"
 )
 _UNPACKED_DDL = "file_id bigint, station_id bigint, file_name string"
+_BUNDLE_DDL = f"{_UNPACKED_DDL}, modified_at timestamp, content string, source string, day date"
+_PACKED_FILE = ["source", "day", "station_id", "file_name"]
 
 
 def with_source_and_stamp(files: DataFrame) -> DataFrame:
@@ -117,6 +121,11 @@ def _with_own_block(files: DataFrame) -> DataFrame:
         "CASE source WHEN 'feed' THEN parsed.data END AS feed",
         "CASE source WHEN 'history_air' THEN parsed.hourly WHEN 'history_weather' THEN parsed.daily END AS series",
     )
+    unread = "startswith(source, 'history') AND parsed IS NOT NULL AND series IS NULL"
+    mended = parse_json(without_repeated_keys(F.expr(f"if({unread}, content, NULL)")), _BLOCKS)
+    blocks = with_column_once(blocks, "mended", mended).withColumn(
+        "series", F.expr("coalesce(series, if(source = 'history_air', mended.hourly, mended.daily))")
+    )
     return with_column_once(blocks, "times", F.expr("try_cast(try_element_at(series, 'time') AS ARRAY<STRING>)"))
 
 
@@ -131,27 +140,40 @@ def pack_files(files: DataFrame, folder: str) -> DataFrame:
     """Pack the well-named files, unchanged, into `bundles/source=<source>/day=<day>` and return the manifest.
 
     A name that was written twice is packed as last written. The other files are listed in the table `unpacked`.
-    Packing a day again replaces its bundle; the input is only read.
+    Packing only ever adds to a bundle what it lacks, so a late file or a stopped run loses nothing. The input is only
+    read.
     """
     spark, bundles = files.sparkSession, f"{folder}/bundles"
     named = with_source_and_stamp(files).withColumn("day", utc_date("stamp")).drop("stamp")
-    packed = latest_per_key(named.where("day IS NOT NULL"), ["source", "day", "station_id", "file_name"], ["file_id"])
+    dated, stored = named.where("day IS NOT NULL"), _bundled_writes(spark, folder)
+    packed = latest_per_key(dated.select(*stored.columns), _PACKED_FILE, ["file_id"])
+    if not stored.isEmpty():
+        known = Scope.of(dated, F.col("day")).prune(stored, "trunc(day, 'month')", "day")
+        packed = packed.join(known, [*_PACKED_FILE, "file_id"], "left_anti")
     unpacked = AppendTable(spark, f"{folder}/unpacked", _UNPACKED_DDL)
     # Rebalancing gives a small day one file and splits a large one.
     writer = packed.hint("rebalance", "source", "day").write.partitionBy("source", "day")
-    run_together(
-        spark,
-        lambda: writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(bundles),
-        lambda: unpacked.append(named.where("day IS NULL")),
-    )
+    run_together(spark, lambda: writer.parquet(bundles, "append"), lambda: unpacked.append(named.where("day IS NULL")))
+
+    sizes = _bundled_writes(spark, folder).selectExpr(*_PACKED_FILE, "file_id", "octet_length(content) AS bytes")
     manifest = (
-        spark.read.schema(packed.schema)
-        .parquet(bundles)
+        latest_per_key(sizes, _PACKED_FILE, ["file_id"])
         .groupBy("source", "day")
         .agg(
             F.expr("count(*) AS files"),
             F.expr("count(DISTINCT station_id) AS stations"),
-            F.expr("coalesce(sum(octet_length(content)), 0) AS content_bytes"),
+            F.expr("coalesce(sum(bytes), 0) AS content_bytes"),
         )
     )
     return manifest.withColumn("location", F.concat(F.lit(f"{bundles}/source="), "source", F.lit("/day="), "day"))
+
+
+def restore_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files in the bundles of `pack_files`, each as last written."""
+    return latest_per_key(_bundled_writes(spark, folder), _PACKED_FILE, ["file_id"])
+
+
+def _bundled_writes(spark: SparkSession, folder: str) -> DataFrame:
+    if not matching_paths(spark, f"{folder}/bundles/source=*"):
+        return empty_frame(spark, _BUNDLE_DDL)
+    return spark.read.schema(_BUNDLE_DDL).parquet(f"{folder}/bundles")
