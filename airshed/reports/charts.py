@@ -2,92 +2,83 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.times import DAY
-
-_PIECE_SECONDS = 366 * DAY
-_EXACT_REACH = 64
+_FIRST_LOOK_AHEAD = 48
 
 
 def thin_series(readings: DataFrame, measure: str = "pm2_5", max_error: float = 5.0) -> DataFrame:
-    """Mark as `kept` a few readings whose connecting lines pass within `max_error` of every other reading.
+    """Mark as `kept` the fewest readings whose connecting lines pass within `max_error` of every other reading.
 
-    A station's series is thinned a year at a time, which bounds what one task holds; the ends are always kept.
+    A station has one reading per instant, so the series that a task holds grows only with the calendar.
     """
 
     @F.arrow_udf("array<boolean>")
     def choose(seconds: pa.Array, values: pa.Array) -> pa.Array:
-        offsets = np.concatenate([[0], np.cumsum(seconds.value_lengths())]).astype(np.int32)
-        kept = fewest_points(seconds.flatten().to_numpy(), values.flatten().to_numpy(), offsets, max_error)
-        return pa.ListArray.from_arrays(offsets, kept)
+        series = ((times.values.to_numpy(), levels.values.to_numpy()) for times, levels in zip(seconds, values))
+        return pa.array([fewest_points(*points, max_error) for points in series], pa.list_(pa.bool_()))
 
-    pieces = (
+    return (
         readings.where(f"{measure} IS NOT NULL")
-        .groupBy("station_id", F.expr(f"floor(unix_seconds(instant) / {_PIECE_SECONDS})"))
+        .groupBy("station_id")
         .agg(F.expr(f"sort_array(collect_list(struct(unix_seconds(instant) AS second, {measure}))) AS points"))
         .selectExpr("station_id", "points.second", f"points.{measure}")
-    )
-    return (
-        pieces.withColumn("kept", choose("second", measure))
+        .withColumn("kept", choose("second", measure))
         .selectExpr("station_id", f"inline(arrays_zip(second, {measure}, kept))")
         .selectExpr("station_id", "timestamp_seconds(second) AS instant", measure, "kept")
     )
 
 
-def fewest_points(times: np.ndarray, values: np.ndarray, offsets: np.ndarray, max_error: float) -> np.ndarray:
-    """Which points to keep, for non-empty series that lie end to end and start at `offsets`.
+def fewest_points(times: np.ndarray, values: np.ndarray, max_error: float) -> np.ndarray:
+    """Which points of a non-empty series to keep.
 
     A shortcut is a straight line between two points that passes near all points between them. The kept points are the
-    shortest path of shortcuts from a series' first point to its last (Imai and Iri, 1988).
+    shortest path of shortcuts from the first point to the last (Imai and Iri, 1988), searched breadth first. A start
+    that cannot get as far as the next unreached point is skipped, which keeps flat stretches cheap.
     """
-    place = np.arange(len(times)) - np.repeat(offsets[:-1], np.diff(offsets))
-    previous = _best_predecessors(times, values, offsets, place, max_error)
-    kept = np.zeros(len(times), dtype=bool)
-    trail = offsets[1:] - 1
-    while len(trail):
-        kept[trail] = True
-        trail = previous[trail[place[trail] > 0]]
+    size, time_of, value_of = len(times), times.tolist(), values.tolist()
+
+    def can_reach(start: int, target: int) -> bool:
+        """Whether any line from `start` passes near both `target` and the point before it."""
+        ratio = (time_of[target - 1] - time_of[start]) / (time_of[target] - time_of[start])
+        miss = value_of[target - 1] - value_of[start] - ratio * (value_of[target] - value_of[start])
+        return not abs(miss) > max_error * (1 + ratio)
+
+    previous = np.full(size, -1)
+    previous[0], frontier = 0, [0]
+    while previous[-1] < 0:
+        reached, unreached = [], 0
+        for start in frontier:
+            unreached = max(unreached, start + 1)
+            while previous[unreached] >= 0:
+                unreached += 1
+            if can_reach(start, unreached):
+                for targets in _shortcuts(times, values, start, max_error):
+                    new = targets[previous[targets] < 0]
+                    previous[new] = start
+                    reached += new.tolist()
+                if previous[-1] >= 0:
+                    break
+        frontier = sorted(reached)
+
+    kept, point = np.zeros(size, bool), size - 1
+    while not kept[0]:
+        kept[point], point = True, previous[point]
     return kept
 
 
-def _last_targets(offsets: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """The farthest point that a shortcut from each point may try to reach.
-
-    Every shortcut of up to `_EXACT_REACH` points is tried. Longer ones start only at every second, fourth, ... point,
-    so that a flat series costs n log n instead of n squared. That can cost a point more, but never accuracy.
-    """
-    greatest_power_of_two = place & -place
-    reach = np.where(place == 0, len(place), _EXACT_REACH * greatest_power_of_two)
-    return np.minimum(np.repeat(offsets[1:], np.diff(offsets)) - 1, np.arange(len(place)) + reach)
-
-
-def _best_predecessors(
-    times: np.ndarray, values: np.ndarray, offsets: np.ndarray, place: np.ndarray, max_error: float
-) -> np.ndarray:
-    """For each point, the one before it on the shortest path to it. All series advance together, a point a step.
-
-    Each open shortcut, from `start` to `target`, tracks the slopes `low`..`high` that still pass near every point so
-    far, and is given up when there are none.
-    """
-    size, firsts, lengths = len(times), offsets[:-1], np.diff(offsets)
-    last_target = _last_targets(offsets, place)
-    # A path is stored as its length times `size` plus its last start, so that a minimum finds both.
-    best = np.full(size, np.iinfo(np.int64).max)
-    best[firsts] = 0
-    start = target = np.empty(0, dtype=np.int64)
-    low = high = np.empty(0)
-    for step in range(1, lengths.max(initial=0)):
-        opened = firsts[lengths > step] + step - 1
-        start, target = np.append(start, opened), np.append(target, opened) + 1
-        low, high = np.append(low, np.full(len(opened), -np.inf)), np.append(high, np.full(len(opened), np.inf))
-        run, rise = times[target] - times[start], values[target] - values[start]
-        allowed = (low <= rise / run) & (rise / run <= high)
-        np.minimum.at(best, target[allowed], (best[start[allowed]] // size + 1) * size + start[allowed])
-        low, high = np.maximum(low, (rise - max_error) / run), np.minimum(high, (rise + max_error) / run)
-        alive = (low <= high) & (target < last_target[start])
-        start, target, low, high = start[alive], target[alive], low[alive], high[alive]
-    return best % size
+def _shortcuts(times: np.ndarray, values: np.ndarray, start: int, max_error: float) -> Iterator[np.ndarray]:
+    """The targets of all shortcuts from `start`, in growing stretches, until no slope passes near every point."""
+    first, length, low, high = start + 1, _FIRST_LOOK_AHEAD, [-np.inf], [np.inf]
+    while first < len(times) and low[-1] <= high[-1]:
+        run, rise = times[first : first + length] - times[start], values[first : first + length] - values[start]
+        low = np.maximum(np.maximum.accumulate((rise - max_error) / run), low[-1])
+        high = np.minimum(np.minimum.accumulate((rise + max_error) / run), high[-1])
+        slope = rise / run
+        yield first + ((low <= slope) & (slope <= high)).nonzero()[0]
+        first, length = first + length, 4 * length

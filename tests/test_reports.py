@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from airshed.quality.queries import unit_label_audit
 from airshed.reports import queries
-from airshed.reports.charts import fewest_points
+from airshed.reports.charts import fewest_points, thin_series
 from airshed.schemas import POLLUTANTS
 from airshed.sources.expected_sql import AIR_VIEWS, utc
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -87,20 +87,26 @@ POINTS = st.lists(st.tuples(st.integers(1, 9), st.integers(-20, 20)), min_size=1
 
 
 @hypothesis_settings(deadline=None, database=None)
-@given(st.lists(POINTS, min_size=1, max_size=4))
-def test_thinning_short_series_keeps_the_fewest_points(series):
-    offsets = np.cumsum([0, *map(len, series)])
-    times = np.concatenate([np.cumsum([step for step, _ in points]) for points in series])
-    values = np.array([float(value) for points in series for _, value in points])
-    kept = fewest_points(times, values, offsets, 5.0)
-    for part in map(slice, offsets, offsets[1:]):
-        assert kept[part][0] and kept[part][-1] and largest_error(times[part], values[part], kept[part]) <= 5 + 1e-9
-        assert kept[part].sum() == fewest_possible(times[part], values[part], 5 + 1e-9)
-
-
-def test_a_long_flat_series_keeps_only_its_ends():
-    size = 5000
-    assert fewest_points(np.arange(size), np.arange(size) % 3.0, np.array([0, size]), 5.0).sum() == 2
+@given(POINTS, st.integers(1, 12), st.sampled_from([1, 2, 4]))
+def test_thinning_keeps_the_fewest_points(points, repeats, damping):
+    times = np.cumsum([step for step, _ in points * repeats])
+    values = np.array([value / damping for _, value in points * repeats])
+    kept = fewest_points(times, values, 5.0)
+    assert kept[0] and kept[-1] and largest_error(times, values, kept) <= 5 + 1e-9
+    assert kept.sum() == fewest_possible(times, values, 5 + 1e-9)
+
+
+@pytest.mark.parametrize(
+    ("values", "fewest"),
+    [([0, 1, 2] * 2000, 2), ([100, 20] + [24, 16] * 200 + [20], 3), ([7] * 30_000 + [90] + [7] * 30_000, 5)],
+)
+def test_shortcuts_reach_across_any_number_of_points(values, fewest):
+    assert fewest_points(np.arange(len(values)), np.array(values, float), 5.0).sum() == fewest
+
+
+def test_a_series_that_is_flat_for_years_keeps_only_its_ends(spark):
+    days = spark.range(1400).selectExpr("1 AS station_id", "timestamp_seconds(id * 86400) AS instant", "9D AS pm2_5")
+    assert thin_series(days).where("kept").count() == 2
 
 
 def test_chart_series(spark, awkward_data):
