@@ -135,7 +135,12 @@ rated AS (
         least(5, len(list_filter(steps, lambda step: step <= value))) AS band,
         floor(20 * (band - 1) + (value - steps[band]) * 20 / (steps[band + 1] - steps[band]) + 0.5) AS points
     FROM {by_pollutant("air_readings")} JOIN bounds USING (pollutant) WHERE value >= 0),
-totals AS (SELECT station_id, month, count(DISTINCT doc_id) AS total FROM rated GROUP BY ALL)
-SELECT station_id, month, pollutant, count(*) AS readings, count(*) / any_value(total) AS share
-FROM (FROM rated QUALIFY points = max(points) OVER (PARTITION BY doc_id)) JOIN totals USING (station_id, month)
+indexed AS (
+    SELECT station_id, CAST(date_trunc('month', local_time) AS DATE) AS month, doc_id, european_aqi AS points,
+        count(*) OVER (PARTITION BY station_id, date_trunc('month', local_time)) AS total
+    FROM air_readings WHERE european_aqi NOT NULL)
+SELECT station_id, month, coalesce(worst.pollutant, 'unexplained') AS pollutant, count(*) AS readings,
+    count(*) / any_value(total) AS share
+FROM indexed LEFT JOIN (FROM rated QUALIFY points = max(points) OVER (PARTITION BY doc_id)) AS worst
+    USING (station_id, month, doc_id, points)
 GROUP BY ALL"""

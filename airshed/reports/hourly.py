@@ -69,19 +69,25 @@ def _band_number(index: Column) -> Column:
 
 
 def dominant_pollutants(readings: DataFrame) -> DataFrame:
-    """Per station, local month and pollutant: the `readings` in which it had the highest index, and their `share`.
+    """Per station, local month and pollutant: the `readings` whose index it set, and their `share` of all with an index.
 
-    The index of a reading is that of its worst pollutant. Pollutants that tie all count, so shares can add up to
-    more than 1. Missing and negative values take no part.
+    A pollutant set the stored index if that equals its own, and no other pollutant's is higher. Pollutants that tie
+    all count, so shares can add up to more than 1. Readings whose index no pollutant accounts for, as when a value is
+    missing or faulty, are counted under the name `unexplained`.
     """
     names = list(INDEX_CONCENTRATIONS)
     months = (
-        readings.withColumns({name: _own_index(name) for name in names})
-        .withColumn("worst", F.greatest(*names))
+        readings.where("european_aqi IS NOT NULL")
+        .withColumns({name: _own_index(name) for name in names})
+        .withColumn("explained", F.greatest(*names).eqNullSafe(F.col("european_aqi")))
         .groupBy("station_id", F.expr("trunc(CAST(local_time AS DATE), 'month') AS month"))
-        .agg(F.expr("count(worst) AS rated"), *(F.expr(f"count_if({name} = worst) AS {name}") for name in names))
+        .agg(
+            F.expr("count(*) AS rated"),
+            F.expr("count_if(NOT explained) AS unexplained"),
+            *(F.expr(f"count_if(explained AND {name} = european_aqi) AS {name}") for name in names),
+        )
     )
-    counts = per_pollutant(names, readings="{}", share="try_divide({}, rated)")
+    counts = per_pollutant([*names, "unexplained"], readings="{}", share="{} / rated")
     return months.select("station_id", "month", counts).where("readings > 0")
 
 

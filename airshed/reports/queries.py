@@ -98,7 +98,8 @@ def dominant_pollutant_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     The index says how bad the air is but not why. This tells a station with an ozone problem from one with a particle
     problem, which call for different measures.
     """
-    return hourly.dominant_pollutants(air_readings(read_table(spark, data_dir, "air_current"), POLLUTANTS))
+    polls = read_table(spark, data_dir, "air_current")
+    return hourly.dominant_pollutants(air_readings(polls, [*POLLUTANTS, "european_aqi"]))
 
 
 def hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
