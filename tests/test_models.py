@@ -235,6 +235,20 @@ def test_apportionment_recovers_planted_sources(spark, folder):
     assert set(found["likely_origin"]) == {"traffic", "heating", "industry", "summer smog"}
 
 
+def test_planted_sources_are_recovered_although_every_station_lacks_a_sensor(spark, folder):
+    profiles = np.array([[1, 0, 9, 0, 0, 40], [6, 8, 0, 0, 0, 60], [1, 0, 0, 0, 3, 0], [0, 0, 0, 50, 0, 0]])
+    values = np.random.default_rng(4).gamma(0.5, 1, (3000, 4)) @ profiles
+    rows = [
+        (hour % 6, at(hour), *(None if sensor == hour % 6 else value for sensor, value in enumerate(row)))
+        for hour, row in enumerate(values.tolist())
+    ]
+    schema = f"station_id bigint, time timestamp_ntz, {columns_ddl(POLLUTANTS, 'double')}"
+    apportion(small_frame(spark, rows, schema).coalesce(2), folder)
+    stored = np.array(stored_rows(spark, f"{folder}/profiles", *POLLUTANTS))
+    likeness = np.corrcoef(profiles / values.mean(axis=0), stored / values.mean(axis=0))[:4, 4:]
+    assert (likeness.max(axis=1) > 0.98).all()
+
+
 @pytest.mark.parametrize("name", queries_of("models"))
 def test_no_data_gives_no_rows(spark, tmp_path, name):
     assert rows_of(queries_of("models")[name](spark, write_data_folder(tmp_path))) == []
