@@ -7,7 +7,9 @@ values are only looked up at the end, once each need has its lender.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.sphere import AXES, POSITION, cartesian, distance_m
@@ -15,6 +17,7 @@ from airshed.geo.neighbours import NEIGHBOURHOOD_M, closest_stations, placed_sta
 from airshed.operators.asof import asof_join
 from airshed.operators.frames import join_per_group
 from airshed.operators.latest import latest_per_key
+from airshed.operators.proximity import bounding_box, squared_length
 from airshed.schemas import SNAPSHOT_WEATHER
 from airshed.sources.polls import WEATHER_TOLERANCE, air_polls, weather_polls, without_redeliveries
 from airshed.workspace import materialize, run_together
@@ -23,6 +26,10 @@ _REACH = int(WEATHER_TOLERANCE.total_seconds())
 _COVERS = "(second <= covers_until OR second >= covers_from)"
 _NEED = ["station_id", "instant"]
 _CLOSEST = "min(struct(distance_m, neighbour_id))"
+_SEARCH = [*POSITION, "second"]
+_CELL_SIDES_M = (32_768, 4096, 512, 64)
+# Keeps the lenders that tie only after rounding to whole metres.
+_SLACK_M = 2.0
 
 
 def borrow_weather(
@@ -92,36 +99,58 @@ def _ask_neighbours(needs: DataFrame, neighbours: DataFrame, offers: DataFrame)
 
 
 def _search_whole_range(needs: DataFrame, offers: DataFrame, stations: DataFrame) -> DataFrame:
-    """The closest station in range that covers each need.
-
-    Needs and offers meet by slot and grid cell. Stations that share a position search, and offer, as one.
-    """
-    side = 2 * (NEIGHBOURHOOD_M + 1)
+    """The closest station in range that covers each need. Stations that share a position search, and offer, as one."""
     placed = placed_stations(stations)
     located = needs.select(*_NEED, "second", "slot").join(placed, "station_id")
-    probes = located.drop("station_id").distinct().withColumns(cartesian())
-    for axis in AXES:
-        # A cell is as wide as the range is across, so the range touches two cells along each axis.
-        cells = f"array(floor({axis} / {side} - 0.5), floor({axis} / {side} + 0.5))"
-        probes = probes.selectExpr("*", f"explode({cells}) AS cell_{axis}")
     placed_offers = (
         offers.join(needs.select("slot").distinct(), "slot", "left_semi")
         .join(placed.withColumnRenamed("station_id", "neighbour_id"), "neighbour_id")
         .groupBy(*POSITION, "slot", "covers_until", "covers_from")
         .agg(F.expr("min(neighbour_id) AS neighbour_id"))
-        .withColumns({f"cell_{axis}": F.floor(metres / side) for axis, metres in cartesian().items()})
-        .withColumnsRenamed({name: f"lender_{name}" for name in POSITION})
     )
-    search = [*POSITION, "instant"]
     found = (
-        probes.join(placed_offers, ["slot", *(f"cell_{axis}" for axis in AXES)])
-        .where(_COVERS)
+        likely_lenders(located.drop("station_id").distinct(), placed_offers)
         .withColumn("distance_m", distance_m(*POSITION, "lender_latitude", "lender_longitude"))
         .where(f"distance_m <= {NEIGHBOURHOOD_M}")
-        .groupBy(*search)
+        .groupBy(*_SEARCH)
         .agg(F.expr(f"{_CLOSEST} AS lender"))
     )
-    return join_per_group(located, found, search).select(*_NEED, "lender")
+    return join_per_group(located, found, _SEARCH).select(*_NEED, "lender")
+
+
+def likely_lenders(searches: DataFrame, offers: DataFrame) -> DataFrame:
+    """Each search with the few offers among which its closest lender must be, if it has one in range.
+
+    A search descends through ever finer grids. Any cell whose offers cover it proves a lender no farther away than
+    that cell's far corner, so only the cells that begin nearer are followed. In a crowded town, even one that has half
+    lost its weather, a search thus meets a few boxes instead of all stations.
+    """
+
+    def cell_in(side: int) -> Column:
+        return F.struct(*(F.floor(F.col(axis) / side).alias(axis) for axis in AXES))
+
+    located = materialize(offers.withColumns(cartesian()))
+    probes = searches.withColumns({**cartesian(), "bound": F.lit(NEIGHBOURHOOD_M + _SLACK_M)})
+    for axis in AXES:
+        first, last = (f"floor(({axis} {sign} bound) / {_CELL_SIDES_M[0]})" for sign in "-+")
+        probes = probes.selectExpr("*", f"explode(sequence({first}, {last})) AS cell_{axis}")
+    probes = probes.withColumn("cell", F.struct(*(F.col(f"cell_{axis}").alias(axis) for axis in AXES)))
+
+    nearest = F.expr(f"sqrt({squared_length('greatest(0D, low.{0} - {0}, {0} - high.{0})')})")
+    farthest = F.expr(f"sqrt({squared_length('greatest({0} - low.{0}, high.{0} - {0})')})")
+    covers = F.max("covers_until").alias("covers_until"), F.min("covers_from").alias("covers_from")
+    for side, finer in pairwise(_CELL_SIDES_M):
+        boxes = located.groupBy("slot", cell_in(side).alias("cell"), cell_in(finer).alias("part"))
+        probes = (
+            probes.join(boxes.agg(*covers, *bounding_box()), ["slot", "cell"])
+            .where(F.expr(_COVERS) & (nearest <= F.col("bound")))
+            .withColumn("bound", F.least("bound", F.min(farthest).over(Window.partitionBy(*_SEARCH)) + _SLACK_M))
+            .where(nearest <= F.col("bound"))
+            .select(*searches.columns, *AXES, "bound", F.col("part").alias("cell"))
+        )
+    lenders = located.withColumn("cell", cell_in(_CELL_SIDES_M[-1])).drop(*AXES)
+    lenders = lenders.withColumnsRenamed({name: f"lender_{name}" for name in POSITION})
+    return probes.join(lenders, ["slot", "cell"]).where(_COVERS)
 
 
 def _weather_of_lenders(lenders: DataFrame, weather: DataFrame) -> DataFrame:

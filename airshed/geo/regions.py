@@ -34,7 +34,7 @@ def pollution_events(
     high = materialize(high.join(placed_stations(stations), "station_id", "left"))
     day_before = high.selectExpr("station_id", "date_add(date, 1) AS date", "node AS other")
     in_time = high.join(day_before.hint("merge"), DAY_KEY).select("node", "other")
-    in_space = Vicinity(high.where("latitude IS NOT NULL"), link_m, by=["date"]).edges()
+    in_space = Vicinity(high.where("latitude IS NOT NULL"), link_m, by=["date"], count_links=False).edges()
     members = label_components(high, in_time.unionByName(in_space))
     per_station = members.groupBy("component", "station_id").agg(
         F.expr("min(date) AS start_date"),

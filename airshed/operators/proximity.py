@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.sphere import AXES, EARTH_RADIUS_M, POSITION, cartesian, chord_m, distance_m, z_order
@@ -24,6 +24,7 @@ _SLACK_M = 2
 _CELL = [f"cell_{axis}" for axis in AXES]
 _CELLS_PER_BUCKET = 4
 _SALTS = 64
+_SITES_PER_RUN = 16
 
 
 def nearest_neighbours(points: DataFrame, count: int, within_m: int | None = None) -> DataFrame:
@@ -55,7 +56,7 @@ def nearest_neighbours(points: DataFrame, count: int, within_m: int | None = Non
 def _with_balls(points: DataFrame, count: int, widest_m: int) -> DataFrame:
     """Add a `radius` that is sure to hold `count` other points, or else `widest_m`, and the `level` of its grid."""
     companions = Window.partitionBy("stretch").orderBy("curve", "node").rowsBetween(-count, count)
-    gaps = f"sort_array(transform(companions, other -> sqrt({_squared_length('{0} - other.{0}')})))"
+    gaps = f"sort_array(transform(companions, other -> sqrt({squared_length('{0} - other.{0}')})))"
     return (
         _along_curve(points.withColumns(cartesian()))
         .withColumn("companions", F.collect_list(F.struct(*AXES)).over(companions))
@@ -77,7 +78,7 @@ def _points_in_balls(points: DataFrame) -> DataFrame:
     ).selectExpr("*", *(f"floor(other.{axis} / pow(2, level)) AS cell_{axis}" for axis in AXES))
     return (
         probes.join(on_every_grid.hint("merge"), ["level", *_CELL])
-        .where(f"{_squared_length('{0} - other.{0}')} <= radius * radius")
+        .where(f"{squared_length('{0} - other.{0}')} <= radius * radius")
         .withColumn("distance_m", distance_m(*POSITION, "other.latitude", "other.longitude"))
         .selectExpr(*POSITION, "distance_m", "other.node AS neighbour")
     )
@@ -87,30 +88,32 @@ class Vicinity:
     """Which points lie within `within_m` metres of each other, among points that agree on the `by` columns.
 
     Points that share a position become one site. Space is cut into cells so small that all sites of a cell are
-    linked, and a cell into compact tiles of at most `tile_sites` sites. Most pairs of tiles are settled by their
-    bounding boxes alone; single sites are compared only where the limit runs through a pair, and those comparisons
-    never leave the task.
+    linked, and a cell into compact tiles of at most `tile_sites` sites. Tiles are paired once, by their bounding boxes
+    alone, and that settles most pairs. The others fetch their sites, and compare them only where the limit runs
+    through. Without `count_links` there are no `link_counts`, and cells that are known to be linked are left at that.
     """
 
-    def __init__(self, points: DataFrame, within_m: int, by: Sequence[str] = (), tile_sites: int = 512):
-        self._by = list(by)
+    def __init__(
+        self, points: DataFrame, within_m: int, by: Sequence[str] = (), tile_sites: int = 1024, count_links: bool = True
+    ):
+        self._by, self._count_links = list(by), count_links
         # Distances are rounded, so the limit lies half a metre further out.
-        reach = chord_m(within_m + 0.5)
-        self._squared_reach = reach**2
+        self._reach = chord_m(within_m + 0.5)
         place = [*by, *POSITION]
         sites = points.groupBy(*place).agg(F.expr("min(node) AS site"), F.expr("count(*) AS weight"))
         self._members = join_per_group(points, sites, place).select("node", "site")
-        self._tiles = materialize(self._cut_into_tiles(sites.withColumnRenamed("site", "node"), reach, tile_sites))
+        self._tiles = materialize(self._cut_into_tiles(sites.withColumnRenamed("site", "node"), tile_sites))
+        self._pairs = materialize(self._tile_pairs())
+        self._compared = materialize(self._compare_sites()) if count_links else self._compare_sites()
 
     def edges(self) -> DataFrame:
         """A few edges (`node`, `other`) per point that connect exactly what all the links connect."""
-        pairs = self._tile_pairs()
-        linked = pairs.where("all_linked"), self._compare_sites(pairs).where("array_max(found) > 0")
+        linked = self._pairs.where("all_linked"), self._compared.where("size(found) > 0")
         between_tiles = (
-            union_all(part.selectExpr("anchor AS node", "far.cell", "far.anchor") for part in linked)
-            .groupBy("node", "cell")
-            .agg(F.expr("min(anchor) AS other"))
-            .drop("cell")
+            union_all(part.selectExpr("anchor AS node", "far_cell", "far_anchor") for part in linked)
+            .groupBy("node", "far_cell")
+            .agg(F.expr("max(far_anchor) AS other"))
+            .drop("far_cell")
         )
         within_tiles = self._tiles.selectExpr("explode(sites.node) AS node", "anchor AS other")
         within_sites = self._members.selectExpr("node", "site AS other")
@@ -118,16 +121,20 @@ class Vicinity:
 
     def link_counts(self) -> DataFrame:
         """For every `node`, `links`: the number of other points within the distance."""
-        pairs = self._tile_pairs()
-        whole_tiles = pairs.where("all_linked").groupBy("anchor").agg(F.expr("sum(far.weight) AS found"))
-        in_bulk = self._tiles.join(whole_tiles, "anchor").selectExpr("explode(sites.node) AS site", "found")
-        one_by_one = self._compare_sites(pairs).selectExpr("inline(arrays_zip(sites.node, found)) AS (site, found)")
-        per_site = in_bulk.unionByName(one_by_one).groupBy("site").agg(F.expr("sum(found) - 1 AS links"))
+        if not self._count_links:
+            raise ValueError("This vicinity was made without count_links.")
+        settled = self._pairs.where("all_linked")
+        forth = settled.select("anchor", "far_weight")
+        back = settled.where("anchor != far_anchor").select("far_anchor", "weight")
+        whole_tiles = forth.union(back).groupBy("anchor").agg(F.expr("sum(far_weight) AS weight"))
+        in_bulk = whole_tiles.join(self._tiles.drop("weight"), "anchor").selectExpr("explode(sites.node) AS site", "weight")
+        found = in_bulk.union(self._compared.select(F.inline("found")))
+        per_site = found.groupBy("site").agg(F.expr("sum(weight) - 1 AS links"))
         return join_per_group(self._members, per_site, ["site"]).select("node", "links")
 
-    def _cut_into_tiles(self, sites: DataFrame, reach: float, tile_sites: int) -> DataFrame:
+    def _cut_into_tiles(self, sites: DataFrame, tile_sites: int) -> DataFrame:
         """One row per tile: its `sites`, their `weight`, the least of them as `anchor`, and the box `low`..`high`."""
-        side = reach / (math.sqrt(3) + 0.001)
+        side = self._reach / (math.sqrt(3) + 0.001)
         cell = ", ".join(f"floor({axis} / {side!r}D) AS {axis}" for axis in AXES)
         located = sites.withColumns(cartesian()).selectExpr("*", f"struct({cell}) AS cell")
         in_cell = Window.partitionBy(*self._by, "cell", "stretch").orderBy("curve", "node")
@@ -138,64 +145,102 @@ class Vicinity:
             .agg(
                 F.expr("min(node) AS anchor"),
                 F.expr("sum(weight) AS weight"),
-                F.expr("collect_list(struct(node, weight, x, y, z)) AS sites"),
-                F.expr("struct(min(x) AS x, min(y) AS y, min(z) AS z) AS low"),
-                F.expr("struct(max(x) AS x, max(y) AS y, max(z) AS z) AS high"),
+                F.expr("sort_array(collect_list(struct(curve, node, weight, x, y, z))) AS sites"),
+                *bounding_box(),
             )
         )
 
     def _tile_pairs(self) -> DataFrame:
-        """Every tile with each `far` tile, itself included, whose box comes within the distance of its own."""
-        buckets = [*self._by, *(f"bucket_{axis}" for axis in AXES)]
-        near = self._tiles.selectExpr("*", f"tile % {_SALTS} AS salt")
+        """Each pair of tiles whose boxes come within the distance, once, and each tile with itself."""
+        boxes, buckets = self._tiles.drop("sites"), [*self._by, *(f"bucket_{axis}" for axis in AXES)]
+        near = boxes.selectExpr("*", f"tile % {_SALTS} AS salt")
         for axis in AXES:
             # The distance spans less than two cells.
             first, last = (f"floor((cell.{axis} {sign} 2) / {_CELLS_PER_BUCKET})" for sign in "-+")
             near = near.selectExpr("*", f"explode(sequence({first}, {last})) AS bucket_{axis}")
-        far = self._tiles.selectExpr(
+        far = boxes.selectExpr(
             *self._by,
-            "struct(cell, anchor, weight, sites, low, high) AS far",
+            *(f"{name} AS far_{name}" for name in ("cell", "anchor", "weight", "low", "high")),
             *(f"floor(cell.{axis} / {_CELLS_PER_BUCKET}) AS bucket_{axis}" for axis in AXES),
         )
         # Only crowded cells have more than one tile and salt, so only their surroundings are copied.
         keys = [*buckets, "salt"]
         far = far.join(near.select(*keys).distinct(), buckets)
-        width = shuffle_partitions(near.sparkSession)
-        least_gap = _squared_length("greatest(0D, low.{0} - far.high.{0}, far.low.{0} - high.{0})")
-        widest_gap = _squared_length("greatest(high.{0} - far.low.{0}, far.high.{0} - low.{0})")
+        least_gap = squared_length("greatest(0D, low.{0} - far_high.{0}, far_low.{0} - high.{0})")
+        widest_gap = squared_length("greatest(high.{0} - far_low.{0}, far_high.{0} - low.{0})")
+        both_ends = [f"{end}{name}" for end in ("", "far_") for name in ("cell", "anchor", "weight")]
         return (
-            near.repartition(width, *keys)
-            .join(far.repartition(width, *keys).hint("merge"), keys)
-            .where(f"{least_gap} < {self._squared_reach!r}D")
-            .selectExpr("anchor", "sites", "far", f"{widest_gap} < {self._squared_reach!r}D AS all_linked")
+            near.join(far.hint("merge"), keys)
+            .where(f"anchor <= far_anchor AND {least_gap} < {self._reach**2!r}D")
+            .selectExpr(*self._by, *both_ends, f"{widest_gap} < {self._reach**2!r}D AS all_linked")
         )
 
-    def _compare_sites(self, pairs: DataFrame) -> DataFrame:
-        """The pairs that their boxes leave open, with `found`: per site, the weight of the far sites in reach."""
-        squared_reach = self._squared_reach
+    def _compare_sites(self) -> DataFrame:
+        """The pairs that their boxes leave open. `found` has each site that reaches the other tile, and what weight."""
+        reach, open_pairs = self._reach, self._pairs.where("NOT all_linked")
+
+        @F.arrow_udf("array<struct<site: bigint, weight: bigint>>")
+        def sites_in_reach(near_tiles: pa.Array, far_tiles: pa.Array) -> pa.Array:
+            found = [np.empty((2, 0), np.int64)]
+            for near, far in zip(near_tiles, far_tiles):
+                sites = pa.concat_arrays([near.values, far.values])
+                points = np.column_stack([sites.field(name) for name in (*AXES, "weight")])
+                weights = np.concatenate(weights_in_reach(points[: len(near)], points[len(near) :], reach))
+                found.append(np.stack([sites.field("node"), weights.astype(np.int64)])[:, weights > 0])
+            offsets = np.cumsum([part.shape[1] for part in found], dtype=np.int32)
+            return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(np.hstack(found), ["site", "weight"]))
+
+        if not self._count_links:
+            cells = F.expr("sort_array(array(cell, far_cell)) AS cells")
+            linked = self._pairs.where("all_linked").select(*self._by, cells).distinct()
+            open_pairs = open_pairs.select("*", cells).join(linked, linked.columns, "left_anti")
+        sites = self._tiles.select("anchor", "sites").hint("merge")
+        return (
+            open_pairs.join(sites, "anchor")
+            .repartition(shuffle_partitions(sites.sparkSession), "far_anchor")
+            .join(sites.toDF("far_anchor", "far_sites"), "far_anchor")
+            .select("anchor", "far_cell", "far_anchor", sites_in_reach("sites", "far_sites").alias("found"))
+        )
+
+
+def bounding_box() -> list[Column]:
+    """Aggregates: the corners `low` and `high` of the box around Cartesian points."""
+    corners = {"low": F.min, "high": F.max}
+    return [F.struct(*(extreme(axis).alias(axis) for axis in AXES)).alias(name) for name, extreme in corners.items()]
+
+
+def weights_in_reach(near: np.ndarray, far: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+    """Within a task: for each site of either side, the weight of the other side's sites that are closer than `reach`.
+
+    Sites are rows of x, y, z and weight in the order of a space-filling curve, so short runs of them have small boxes.
+    Single sites are compared only between the runs that their boxes leave open.
+    """
+
+    def in_runs(sites: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        # Measured from a point close by, the squares stay small enough to be exact to a micrometre.
+        padding = (0, -len(sites) % _SITES_PER_RUN)
+        points = np.pad(sites[:, :3] - near[0, :3], [padding, (0, 0)], mode="edge")
+        return points.reshape(-1, _SITES_PER_RUN, 3), np.pad(sites[:, 3], padding).reshape(-1, _SITES_PER_RUN)
 
-        @F.arrow_udf("array<bigint>")
-        def weights_in_reach(near_tiles: pa.Array, far_tiles: pa.Array) -> pa.Array:
-            found = []
-            for (near, _), (far, weights) in zip(_unpack_tiles(near_tiles), _unpack_tiles(far_tiles)):
-                # Measured from a point close by, the squares stay small enough to be exact to a micrometre.
-                near, far = near - near[0], far - near[0]
-                in_reach = (far**2).sum(axis=1) - 2 * near @ far.T < squared_reach - (near**2).sum(axis=1)[:, None]
-                found.append((in_reach @ weights).astype(np.int64))
-            return pa.array(found, pa.list_(pa.int64()))
+    (here, here_weights), (there, there_weights) = in_runs(near), in_runs(far)
+    gaps = here.min(axis=1)[:, None] - there.max(axis=1), there.min(axis=1) - here.max(axis=1)[:, None]
+    all_linked = (np.minimum(*gaps) ** 2).sum(axis=2) < reach**2
+    rows, columns = np.nonzero(~all_linked & ((np.maximum(*gaps).clip(0) ** 2).sum(axis=2) < reach**2))
+    close = _closer_than(here[rows], there[columns], reach)
 
-        return pairs.where("NOT all_linked").withColumn("found", weights_in_reach("sites", "far.sites"))
+    found_here = np.repeat(all_linked @ there_weights.sum(axis=1, keepdims=True), _SITES_PER_RUN, axis=1)
+    found_there = np.repeat(all_linked.T @ here_weights.sum(axis=1, keepdims=True), _SITES_PER_RUN, axis=1)
+    np.add.at(found_here, rows, np.einsum("pij,pj->pi", close, there_weights[columns]))
+    np.add.at(found_there, columns, np.einsum("pij,pi->pj", close, here_weights[rows]))
+    return found_here.ravel()[: len(near)], found_there.ravel()[: len(far)]
 
 
-def _unpack_tiles(tiles: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The coordinates and the weights of each tile's sites."""
-    sites, ends = tiles.flatten(), np.cumsum(tiles.value_lengths())
-    coordinates = np.column_stack([sites.field(axis) for axis in AXES])
-    weights = sites.field("weight").to_numpy().astype(float)
-    return zip(np.split(coordinates, ends)[:-1], np.split(weights, ends)[:-1])
+def _closer_than(here: np.ndarray, there: np.ndarray, reach: float) -> np.ndarray:
+    """For pairs of runs, which site of the one is within reach of which site of the other."""
+    return (there**2).sum(axis=2)[:, None] - 2 * here @ there.swapaxes(1, 2) < reach**2 - (here**2).sum(axis=2)[..., None]
 
 
-def _squared_length(component: str) -> str:
+def squared_length(component: str) -> str:
     """SQL for the squared length of a vector, given the SQL of its `component` with `{0}` for the axis."""
     return " + ".join(f"pow({component.format(axis)}, 2)" for axis in AXES)
 

@@ -2,10 +2,12 @@
 
 from random import Random
 
+import numpy as np
 import pytest
 
-from airshed.geo.borrowed_weather import borrow_weather
+from airshed.geo.borrowed_weather import borrow_weather, likely_lenders
 from airshed.geo.expected_sql import WEATHER_FROM_NEIGHBOUR_SQL
+from airshed.operators import proximity
 from airshed.operators.frames import small_frame
 from airshed.operators.proximity import Vicinity, nearest_neighbours
 from airshed.sources.tables import read_tables
@@ -68,6 +70,37 @@ def test_links_within_a_distance(spark, places, by_distance, by, tile_sites):
     assert dict(rows_of(vicinity.link_counts())) == {node: len(others) for node, others in linked.items()}
     assert least_reachable(places, edges) == least_reachable(places, all_links)
     assert len(edges) < len(all_links) / 10
+    uncounted = Vicinity(points(spark, places), 10_000, by, tile_sites, count_links=False)
+    assert least_reachable(places, rows_of(uncounted.edges())) == least_reachable(places, all_links)
+
+
+def test_doubling_a_town_less_than_triples_its_site_comparisons(spark, monkeypatch):
+    closer_than, counts = proximity._closer_than, []
+    for stations in (10_000, 20_000):
+        count = spark.sparkContext.accumulator(0)
+
+        def counting(here, there, reach, count=count):
+            count.add(len(here) * here.shape[1] * there.shape[1])
+            return closer_than(here, there, reach)
+
+        monkeypatch.setattr(proximity, "_closer_than", counting)
+        town = spark.range(stations).selectExpr("id AS node", "48 + rand(1) / 5 AS latitude", "rand(99) / 3 AS longitude")
+        Vicinity(town, 10_000)
+        counts.append(count.value)
+    assert counts[0] < counts[1] < 3 * counts[0]
+
+
+def test_a_search_meets_few_lenders_when_half_a_crowded_town_has_no_weather(spark):
+    random = np.random.default_rng(1)
+    dark, lit = (dict(enumerate(random.uniform((48, west), (48.2, west + 0.15), (3000, 2)).tolist())) for west in (0, 0.15))
+    searches = points(spark, dark).selectExpr("node", "latitude", "longitude", "0 AS slot", "5 AS second")
+    offers = points(spark, lit).selectExpr(
+        "node AS neighbour_id", "latitude", "longitude", "0 AS slot", "9 * layer AS covers_until", "99 AS covers_from"
+    )
+    met = set(rows_of(likely_lenders(searches, offers), "node", "neighbour_id"))
+    assert len(met) < 3 * len(dark)
+    for node in range(100):
+        assert (node, min(range(1, 3000, 2), key=lambda other: metres_between(dark[node], lit[other]))) in met
 
 
 def test_the_shortlist_does_not_change_whose_weather_is_borrowed(spark, awkward_data):
