@@ -25,25 +25,28 @@ def closest_stations(stations: DataFrame, count: int = 5, within_m: int | None =
     return found.withColumnsRenamed({"node": "station_id", "neighbour": "neighbour_id"})
 
 
-def outlier_days(
-    days: DataFrame, stations: DataFrame, count: int = 5, factor: float = 2.0, min_neighbours: int = 2
-) -> DataFrame:
-    """The days on which a station's pm10 is over `factor` times above or below the median of its `count` neighbours."""
+def neighbour_medians(days: DataFrame, stations: DataFrame, count: int = 5) -> DataFrame:
+    """Each positive daily pm10 with its `baseline`, the lower median among the station's `neighbours` that have one."""
     values = days.where("pm10 > 0").select(*DAY_KEY, "pm10")
     theirs = values.withColumnsRenamed({"station_id": "neighbour_id", "pm10": "their_pm10"})
     # One slot per neighbour keeps the aggregate at a fixed size, which collecting a list would not.
     slots = ", ".join(f"max(their_pm10) FILTER (WHERE position = {position})" for position in range(1, count + 1))
-    own, baseline = F.col("pm10"), F.col("baseline")
-    direction = F.when(own > baseline * factor, "high").when(own < baseline / factor, "low")
     # Following each station's own list keeps the join even when one station is everybody's neighbour.
     return (
         values.join(closest_stations(stations, count, NEIGHBOURHOOD_M), "station_id")
         .join(theirs.hint("merge"), ["neighbour_id", "date"])
         .groupBy(*DAY_KEY, "pm10")
         .agg(F.expr(f"array({slots}) AS slots"), F.expr("int(count(*)) AS neighbours"))
-        .where(f"neighbours >= {min_neighbours}")
         # In descending order the empty slots come last.
         .selectExpr(*DAY_KEY, "pm10", "get(sort_array(slots, false), int(neighbours DIV 2)) AS baseline", "neighbours")
-        .withColumn("direction", direction)
-        .where("direction IS NOT NULL")
     )
+
+
+def outlier_days(
+    days: DataFrame, stations: DataFrame, count: int = 5, factor: float = 2.0, min_neighbours: int = 2
+) -> DataFrame:
+    """The days on which a station's pm10 is over `factor` times above or below the median of its `count` neighbours."""
+    own, baseline = F.col("pm10"), F.col("baseline")
+    direction = F.when(own > baseline * factor, "high").when(own < baseline / factor, "low")
+    compared = neighbour_medians(days, stations, count).where(f"neighbours >= {min_neighbours}")
+    return compared.withColumn("direction", direction).where("direction IS NOT NULL")

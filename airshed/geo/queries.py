@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.geo import grid, neighbours, regions
+from airshed.geo import grid, level_shifts, neighbours, regions
 from airshed.geo.borrowed_weather import borrow_weather
 from airshed.sources.daily import read_station_days
 from airshed.sources.tables import read_table, read_tables
@@ -33,6 +33,16 @@ def neighbour_outlier_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.outlier_days(days, read_table(spark, data_dir, "stations"))
 
 
+def station_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each station's pm10 keeps a steady ratio to that of its neighbours.
+
+    Weather moves all stations of an area alike. A lasting step in the ratio is a change at the station, such as a new
+    sensor or a source next door, and should not be read as a trend.
+    """
+    days = read_station_days(spark, data_dir, ["pm10"])
+    return level_shifts.level_segments(days, read_table(spark, data_dir, "stations"))
+
+
 def weather_from_neighbour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Air readings without weather of their own, with that of the closest station that has some.
 

@@ -39,7 +39,8 @@ _DAILY = ", ".join(DAILY_MEASURES)
 _AIR = ", ".join(AIR_MEASURES)
 _WEATHER_FIELDS = {name: DAILY_WEATHER_FIELDS[name] for name in DAILY_WEATHER}
 _AIR_VARIABLES = "pm10,pm2_5,carbon_monoxide,nitrogen_dioxide,ozone,sulphur_dioxide,european_aqi"
-_VERDICT = """CASE WHEN is_accepted THEN 'accepted' WHEN status < 400 THEN 'bad_json' WHEN status IS NULL THEN 'timeout'
+_VERDICT = """CASE WHEN is_accepted THEN 'accepted' WHEN status < 400 THEN 'bad_json'
+    WHEN reply_id IS NULL THEN 'no_reply' WHEN status IS NULL THEN 'timeout'
     WHEN status = 429 THEN 'rate_limited' WHEN status < 500 THEN 'client_error' ELSE 'server_error' END AS verdict"""
 _HISTORY_REQUESTS = (
     ("history_air", f"hourly={_AIR_VARIABLES}"),
@@ -473,3 +474,19 @@ SELECT station_id,
     CAST(row_number() OVER (PARTITION BY station_id ORDER BY date NULLS LAST, row_id) AS INT) AS position,
     row_id, date, {_DAILY}
 FROM loads QUALIFY position <= 5"""
+
+RAW_ZONE_RETENTION_SQL = r"""
+WITH files AS (
+    SELECT *, regexp_extract(file_name, '(?s)^(air|weather|feed|history_air|history_weather)_(.*)\.json$', ['source', 'stamp']) AS name
+    FROM raw_files QUALIFY file_id = max(file_id) OVER (PARTITION BY station_id, file_name)),
+aged AS (
+    SELECT *, try_strptime(name.stamp, '%Y-%m-%d_%H-%M') AS stamp,
+        file_name < max(file_name) OVER (PARTITION BY station_id, name.source) AS superseded
+    FROM files),
+moved AS (
+    SELECT *, list_min([
+        run FOR run IN [TIMESTAMP '2025-04-07 06:30', TIMESTAMP '2025-04-08 06:30']
+        IF superseded AND strftime(stamp, '%Y-%m-%d_%H-%M') = name.stamp AND stamp < run - INTERVAL 72 HOURS]) AS moved_at
+    FROM aged)
+SELECT station_id, file_name, file_id, if(moved_at IS NULL, 'live', 'cold') AS zone, moved_at, sha256(content) AS sha256
+FROM moved"""

@@ -24,7 +24,9 @@ from airshed.plans import (
     publish,
     raw_zone,
     readings,
+    retention,
     snapshot,
+    true_time,
     weather_match,
 )
 from airshed.plans.extract import Extractor, archive_replies, plan_requests
@@ -40,6 +42,7 @@ from airshed.sources.tables import read_table, read_tables
 from airshed.workspace import new_run_folder
 
 RUN_TIME = datetime(2025, 4, 8, 6, tzinfo=UTC)
+RETENTION_TIME = RUN_TIME + timedelta(minutes=30)
 BACKFILL_TIME = datetime(2024, 1, 4, 6, tzinfo=UTC)
 
 
@@ -319,6 +322,20 @@ def raw_zone_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_zone.pack_files(read_table(spark, data_dir, "raw_files"), new_run_folder(spark, "bundles"))
 
 
+def raw_zone_retention(spark: SparkSession, data_dir: str, run_time: datetime = RETENTION_TIME) -> DataFrame:
+    """Where every raw file is after two daily runs have moved those over three days old to cold storage.
+
+    The runs work on a stored copy of the raw zone. Each station's newest file of a source stays however old it is,
+    because the transforms read it.
+    """
+    folder = new_run_folder(spark, "retention")
+    live, cold = f"{folder}/live", f"{folder}/cold"
+    retention.land_files(read_table(spark, data_dir, "raw_files"), live)
+    for time in (run_time - timedelta(days=1), run_time):
+        retention.retire_files(spark, time, timedelta(hours=72), live, cold)
+    return retention.inventory(spark, live, cold)
+
+
 # Typed tables and their joins
 
 
@@ -410,6 +427,15 @@ def hourly_air_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.merge_hourly_air(documents, polls, new_run_folder(spark, "hourly"))
 
 
+def hourly_history_utc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly air history on true UTC time, written as a table, so that stations in different zones line up.
+
+    A document states only the offset that held when it was fetched, which is wrong for the hours on the other side of a
+    change to or from summer time. Its zone's rules are used instead.
+    """
+    return true_time.write_utc_hours(read_table(spark, data_dir, "air_history"), new_run_folder(spark, "utc"))
+
+
 def nearest_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every air document with its station's weather nearest in time, within six hours.
 

@@ -1,17 +1,22 @@
-"""Jobs that read the raw zone. The documents, sound or corrupted, are made up for the tests."""
+"""Jobs that read the raw zone. The documents, sound or corrupted, are made up, though some hold sample readings."""
 
 import json
 import re
 from collections import defaultdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
+import pytest
+
+from airshed.plans import retention
 from airshed.plans.daily_history import run_daily_history
-from airshed.plans.raw_zone import pack_files, validate_files
+from airshed.plans.raw_zone import pack_files, restore_files, validate_files
 from airshed.plans.snapshot import run_feed_snapshot, run_snapshot
+from airshed.sinks.commits import AppendTable, KeyedTable
+from airshed.sources.documents import newest_files
 from airshed.sources.folders import read_station_folders
 from airshed.sources.tables import read_table
 from tests.builders import as_json, json_lines_in, table
-from tests.compare import assert_same_rows, rows_of, stored_rows
+from tests.compare import assert_same_rows, plan_of, rows_of, stored_rows
 
 RUN = datetime(2025, 11, 6, 10, 22)
 STAMP = "2025-11-06_10-22"
@@ -149,3 +154,62 @@ def test_packed_files_can_be_restored_and_packing_again_changes_nothing(spark, a
     assert_same_rows(rows_of(restored, "station_id", "file_name", "content"), originals)
     unpacked = {(row["file_id"],) for row in written if not well_named.fullmatch(row["file_name"])}
     assert set(stored_rows(spark, f"{folder}/unpacked", "file_id")) == unpacked
+
+
+def test_an_empty_newest_file_fails_its_station_and_older_files_are_never_opened(spark, tmp_path, folder):
+    station = tmp_path / "raw" / "7"
+    station.mkdir(parents=True)
+    for source in ("air", "feed", "history_air", "weather", "history_weather"):
+        (station / f"{source}_1.json").write_text("{}")
+        (station / f"{source}_2.json").write_text("{}" if "weather" in source else "")
+    files = read_station_folders(spark, str(station.parent))
+    for older in station.glob("*_1.json"):
+        older.unlink()
+
+    run_snapshot(files, RUN, folder)
+    run_feed_snapshot(files, RUN, folder)
+    run_daily_history(files, RUN, "historical", folder)
+    for dataset, source in {"merged": "air", "feed_merged": "feed", "historical": "air"}.items():
+        assert stored_rows(spark, f"{folder}/reports/{dataset}_failures_{STAMP}") == [(7, f"bad_json_{source}")]
+
+
+def test_the_newest_names_reach_the_scan_and_no_other_content_is_shuffled(spark, test_data, settings):
+    settings(maxMetadataStringLength="10000")
+    plan = plan_of(newest_files(read_table(spark, str(test_data / "sf0.001"), "raw_files"), ["air", "weather"]))
+    assert "In(file_name" in plan and "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_trailing_text_is_no_json_and_a_repeated_key_is(spark, folder):
+    contents = ['{"a":1},{"b":2}] junk', '{"daily": {"time": ["2024-01-01"], "x": {"a": 1, "a": 2}}}']
+    files = table(spark, "raw_files", [{"file_name": "history_weather_1.json", "content": text} for text in contents])
+    assert rows_of(validate_files(files, folder), "file_id", "verdict") == [(1, "bad_json"), (2, "ok")]
+
+
+def test_packing_a_late_file_keeps_the_rest_of_its_day(spark, folder):
+    def pack(*writes):
+        rows = [{"file_id": n, "file_name": f"air_2025-04-01_0{hour}-00.json", "content": str(n)} for n, hour in writes]
+        return rows_of(pack_files(table(spark, "raw_files", rows), folder), "files")
+
+    assert pack((1, 1), (2, 2), (3, 3)) == [(3,)]
+    assert pack((4, 4), (5, 1)) == [(4,)]
+    assert rows_of(restore_files(spark, folder), "content") == [("2",), ("3",), ("4",), ("5",)]
+
+
+def test_a_file_leaves_the_live_zone_only_with_a_verified_copy(spark, folder, monkeypatch):
+    zones = f"{folder}/live", f"{folder}/cold"
+    stamps = ("2025-11-03_10-21", "2025-11-03_10-22", "2025-11-04_00-00")
+    files = [(1, f"air_{stamp}.json", stamp) for stamp in stamps] + [(1, "feed_2020-01-01_00-00.json", "its only one")]
+    retention.land_files(raw_files(spark, *files), zones[0])
+
+    def zones_of_files():
+        retention.retire_files(spark, RUN, timedelta(hours=72), *zones)
+        return [zone for _, zone in rows_of(retention.inventory(spark, *zones), "file_id", "zone")]
+
+    with monkeypatch.context() as losing_copies:
+        losing_copies.setattr(AppendTable, "commit", lambda *arguments: None)
+        assert zones_of_files() == ["live"] * 4
+    with monkeypatch.context() as stopping, pytest.raises(ZeroDivisionError):
+        stopping.setattr(KeyedTable, "commit", lambda *arguments, **options: 1 / 0)
+        zones_of_files()
+    assert zones_of_files() == ["cold", "live", "live", "live"]
+    assert rows_of(retention.cold_zone(spark, zones[1]).read(), "content", "moved_at") == [(as_json(stamps[0]), RUN)]
