@@ -1,5 +1,8 @@
 """Every query that SQL can state must equal that statement, by a plan that would spread over a cluster."""
 
+import re
+from collections import defaultdict
+
 import pytest
 
 from airshed.catalogue import all_queries
@@ -8,7 +11,9 @@ from tests.overlap import start_cases
 
 QUERIES = all_queries()
 STATEMENTS = stated_results()
-UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "Exchange SinglePartition", "BatchEvalPython")
+# Rows may meet in one task only after an aggregate has shrunk them.
+UNSCALABLE = r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Exchange SinglePartition.*\n(?!.*Aggregate)"
+CASE = "airshed.test.case"
 
 
 @pytest.fixture(scope="module")
@@ -17,17 +22,29 @@ def folders(test_data, awkward_data):
 
 
 @pytest.fixture(scope="module")
-def plan_and_result(request, spark, folders):
+def plans_and_result(request, spark, folders):
+    """A query's result, and on the sample data the plans of everything that it checkpoints, writes or returns."""
+    plans, frame_class = defaultdict(list), type(spark.range(0))
+    checkpoint, write = frame_class.checkpoint, frame_class.write.fget
+
+    def noted(rows):
+        if name := spark.sparkContext.getLocalProperty(CASE):
+            plans[name].append(plan_of(rows))
+        return rows
+
     def run(name, data):
-        result = QUERIES[name](spark, folders[data])
-        return plan_of(result), as_table(result)
+        spark.sparkContext.setLocalProperty(CASE, name if data == "sample" else "")
+        return plans[name], as_table(noted(QUERIES[name](spark, folders[data])))
 
-    yield from start_cases(request, run)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_class, "checkpoint", lambda rows: checkpoint(noted(rows)))
+        patch.setattr(frame_class, "write", property(lambda rows: write(noted(rows))))
+        yield from start_cases(request, run)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
 @pytest.mark.parametrize("data", ["sample", "awkward"])
-def test_query_equals_its_statement(plan_and_result, folders, name, data):
-    plan, result = plan_and_result(name=name, data=data)
-    assert [step for step in UNSCALABLE if step in plan] == []
+def test_query_equals_its_statement(plans_and_result, folders, name, data):
+    plans, result = plans_and_result(name=name, data=data)
+    assert re.findall(UNSCALABLE, "\n".join(plans)) == []
     assert assert_matches_sql(result, folders[data], STATEMENTS[name]) > 0
