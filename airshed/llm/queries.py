@@ -50,7 +50,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's expected grade, from junk through toxic to clean, and whether it is probably clean."""
+    """Every document's expected grade, from toxic through junk to clean, and whether it is probably clean."""
     documents = read_corpus(spark, data_dir, "documents")
     graded = grade_documents(documents, train_grade_model(documents, read_ratings(spark, data_dir)), CLEAN)
     return graded.select("doc_id", "score", "expected_grade", "tail_probability", "selected")

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 CORPUS_SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
+    "labels": "doc_id bigint, quality bigint, toxic bigint",
     "pages": "page_id bigint, url string, html string",
     "embeddings": "vec_id bigint, embedding array<double>, label int",
 }
 
-JUNK, TOXIC, CLEAN = 0, 1, 2
+TOXIC, JUNK, CLEAN = 0, 1, 2
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,6 +20,6 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels as one ordered `grade`: junk, well written but toxic, or clean. It is null where they do not tell."""
-    grade = f"CASE WHEN quality = 0 THEN {JUNK} WHEN quality = 1 THEN decode(toxic, 1, {TOXIC}, 0, {CLEAN}) END"
+    """The labels as one ordered `grade`: toxic, harmless junk, or clean. It is null where they do not tell."""
+    grade = f"CASE WHEN toxic = 1 THEN {TOXIC} WHEN toxic = 0 THEN decode(quality, 0, {JUNK}, 1, {CLEAN}) END"
     return read_corpus(spark, data_dir, "labels").selectExpr("doc_id", f"{grade} AS grade")

@@ -12,8 +12,8 @@ import pyarrow.compute as pc
 from airshed.llm.batches import chain_hashes, hash_strings, split_words, starts_of_runs
 
 # The kinds of feature, which seed their hashes.
-_WORD, _ENDING, _VARIETY, _LENGTH = (np.uint64(kind << 32) for kind in range(1, 5))
-_VARIETY_STEPS = 10
+_WORD, _ENDING, _REPETITION, _ODD_WORDS, _SHORTNESS = (np.uint64(kind << 32) for kind in range(1, 6))
+_STEPS = 10
 # Scales the shares of endings so that a frequent ending counts for more than a single word.
 _ENDING_SCALE = 4
 
@@ -34,7 +34,8 @@ class SparseRows(NamedTuple):
     def only(self, chosen: np.ndarray) -> SparseRows:
         """The columns that the mask `chosen` marks, numbered anew."""
         kept = chosen[self.columns]
-        return SparseRows(self._row_sums(kept).astype(int), (np.cumsum(chosen) - 1)[self.columns[kept]], self.values[kept])
+        columns = (np.cumsum(chosen) - 1)[self.columns[kept]]
+        return SparseRows(self._row_sums(kept).astype(int), columns, self.values[kept])
 
     def _row_sums(self, entries: np.ndarray) -> np.ndarray:
         sums, filled = np.zeros(len(self.sizes)), self.sizes > 0
@@ -48,14 +49,14 @@ def hashed_features(texts: pa.Array, buckets: int) -> SparseRows:
     - What it says: 1 for each word that occurs, without case and punctuation. A few telling words are thus not
       drowned in a long text.
     - Its style: for the last two characters of its words as written, the square root of their share.
-    - Its shape: 1 for the tenth in which its share of distinct word pairs lies, and 1 for the order of its length.
+    - Its shape: how many word pairs are repeats, how many words are not plain, and how short it is. Each measure has
+      ten steps, with a 1 for every step that the text exceeds.
     """
     vocabulary, codes, counts = split_words(texts)
     plain = hash_strings(pc.utf8_lower(pc.ascii_trim(vocabulary, punctuation)))
     endings = pc.utf8_slice_codeunits(vocabulary, -2).dictionary_encode()
     endings = hash_strings(endings.dictionary)[endings.indices.to_numpy()]
-    rows = np.arange(len(texts))
-    owner = np.repeat(rows, counts)
+    owner = np.repeat(np.arange(len(texts)), counts)
 
     def column(kind: np.uint64, values: np.ndarray) -> np.ndarray:
         return ((chain_hashes(kind, values.astype(np.uint64)) >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
@@ -63,14 +64,22 @@ def hashed_features(texts: pa.Array, buckets: int) -> SparseRows:
     said = np.sort(owner << 32 | column(_WORD, plain)[codes])
     said = said[starts_of_runs(said)]
     style, occurrences = np.unique(owner << 32 | column(_ENDING, endings)[codes], return_counts=True)
-    variety = _distinct_pairs(plain[codes], owner, len(texts)) * _VARIETY_STEPS // np.maximum(counts - 1, 1)
-    shape = [rows << 32 | column(_VARIETY, variety), rows << 32 | column(_LENGTH, np.frexp(counts)[1])]
+    is_plain = pc.utf8_is_alpha(pc.ascii_trim(vocabulary, ".,")).to_numpy(zero_copy_only=False)
+    measures = {
+        _REPETITION: (counts - 1 - _distinct_pairs(plain[codes], owner, len(texts))) / np.maximum(counts, 1),
+        _ODD_WORDS: np.bincount(owner[~is_plain[codes]], minlength=len(texts)) / np.maximum(counts, 1),
+        _SHORTNESS: 1 - np.log2(counts + 1) / _STEPS,
+    }
+    shape = []
+    for kind, measure in measures.items():
+        row, step = np.nonzero(measure[:, None] * _STEPS > np.arange(_STEPS))
+        shape.append(row << 32 | column(kind, step))
 
     cells = np.concatenate([style, said, *shape])
     values = np.ones(len(cells), np.float32)
     values[: len(style)] = _ENDING_SCALE * np.sqrt(occurrences / counts[style >> 32])
     by_row = np.argsort(cells >> 32, kind="stable")
-    return SparseRows(np.bincount(cells >> 32), cells[by_row].astype(np.int32), values[by_row])
+    return SparseRows(np.bincount(cells >> 32, minlength=len(texts)), cells[by_row].astype(np.int32), values[by_row])
 
 
 def _distinct_pairs(words: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
