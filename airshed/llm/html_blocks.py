@@ -12,11 +12,12 @@ from html import unescape
 from typing import NamedTuple
 
 # HTML elements by what they mean for the text. All others, such as `b` and `span`, flow within a block.
-_CONTAINERS = {"article", "main", "div", "section", "td", "center", "form"}
+_CONTAINERS = {"article", "main", "div", "section", "td", "center"}
 _PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre"}
-_FURNITURE = {"nav", "menu", "header", "footer", "aside", "form", "dialog", "button", "select", "svg", "object", "video"}
-_BREAKS = _CONTAINERS | _PROSE | {"nav", "menu", "header", "footer", "aside", "dialog", "br", "hr", "ul", "ol", "li"}
-_BREAKS |= {"dl", "dt", "dd", "table", "caption", "tr", "th", "figure", "figcaption", "address", "details", "summary"}
+_FURNITURE = {"nav", "menu", "header", "footer", "aside", "form", "dialog", "button", "select", "svg", "video"}
+_BREAKS = _CONTAINERS | _PROSE | {"nav", "menu", "header", "footer", "aside", "form", "dialog", "details", "summary"}
+_BREAKS |= {"br", "hr", "ul", "ol", "li", "dl", "dt", "dd", "table", "caption", "tr", "th"}
+_BREAKS |= {"figure", "figcaption", "address"}
 _NEVER_OPEN = {"html", "head", "body", "meta", "link", "base", "br", "hr", "wbr", "img", "input", "source", "col"}
 _ENDED_BY_NEXT = {"a", "li", "dt", "dd", "td", "th", "tr"}
 
@@ -30,25 +31,28 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 # Words in a class, id or role that mark an element as no part of an article.
 _FURNITURE_NAME = re.compile(
-    r"""(?<![a-z])(?:nav|navbar|navigation|menus?|menubar|breadcrumbs?|pagination|pager|masthead|header|footer|contentinfo
-        |sidebar|complementary|widgets?|related|share|sharing|social|banner|notices?|alert|cookies?|consent|popup|modal
-        |dialog|newsletter|subscribe|signup|login|ads?|adverts?|advertisement|advertising|sponsor|sponsored|promo
+    r"""(?<![a-z])(?:nav|navbar|navigation|menus?|menubar|breadcrumbs?|pagination|pager
+        |masthead|header|footer|contentinfo|sidebar|complementary|widgets?|related|share|sharing|social
+        |banner|notices?|alert|cookies?|consent|popup|modal|dialog|newsletter|subscribe|signup|login
+        |ads?|adverts?|advertisement|advertising|sponsor|sponsored|promo
         |comments?|commentlist|reply|replies|respond|responses|discussion)(?![a-z])""",
     re.VERBOSE,
 )
 # Classes that tell a page's state or topic, not what the element is.
 _INCIDENTAL_NAME = re.compile(r"^(?:tag|category|is)[-_]|(?<![a-z])(?:has|with|no)[-_]")
+_ARTICLE_STEP = re.compile(r"article|main|post|entry|story")
 # `unescape` raises on a character number with thousands of digits.
 _ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 _DEEPEST_PATH = 32
 
 
 class Block(NamedTuple):
-    """`path` has a step such as `div.story[1]` for each container. `weight` is the length of the text less its links."""
+    """`path` has a step such as `div.story[1]` for each container. `weight` is the text's length less its links."""
 
     path: tuple[str, ...]
     text: str
     weight: int
+    is_headline: bool
 
 
 @dataclass(slots=True)
@@ -57,19 +61,19 @@ class _Element:
     path: tuple[str, ...]
     furniture: str | None
     in_link: bool
-    in_prose: bool
+    prose: str | None
 
 
 def page_blocks(html: str) -> list[Block]:
     """The blocks of a page in order, without those in furniture and those that are only a list of links."""
     blocks, pieces, linked = [], [], 0
-    stack, opened, siblings = [_Element("", (), None, False, False)], Counter(), Counter()
+    stack, opened, siblings = [_Element("", (), None, False, None)], Counter(), Counter()
 
     def end_block() -> None:
         nonlocal linked
         text = " ".join("".join(pieces).split())
-        if text and (stack[-1].in_prose or linked < 0.7 * len(text)):
-            blocks.append(Block(stack[-1].path, text, max(len(text) - 2 * linked, 0)))
+        if text and (stack[-1].prose or linked < 0.7 * len(text)):
+            blocks.append(Block(stack[-1].path, text, max(len(text) - 2 * linked, 0), stack[-1].prose == "h1"))
         pieces.clear()
         linked = 0
 
@@ -109,14 +113,13 @@ def _open(parent: _Element, tag: str, attributes: str, siblings: Counter) -> _El
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = f"{values.get('class', '')} {values.get('id', '')} {values.get('role', '')}".split()
     names = [re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower() for name in names if not _INCIDENTAL_NAME.search(name)]
-    path = parent.path
-    if tag in _CONTAINERS and (names or tag != "section") and len(path) < _DEEPEST_PATH:
+    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    path, furniture = parent.path, "hidden" if hidden else _furniture(parent, tag, names)
+    if tag in _CONTAINERS and not furniture and (names or tag != "section") and len(path) < _DEEPEST_PATH:
         step = ".".join([tag, *sorted({name for name in names if re.fullmatch(r"[a-z_-]{1,40}", name)})[:4]])
         siblings[path, step] += 1
         path = (*path, f"{step}[{siblings[path, step]}]")
-    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    furniture = "hidden" if hidden else _furniture(parent, tag, names)
-    return _Element(tag, path, furniture, parent.in_link or "href" in values, parent.in_prose or tag in _PROSE)
+    return _Element(tag, path, furniture, parent.in_link or "href" in values, tag if tag in _PROSE else parent.prose)
 
 
 def _furniture(parent: _Element, tag: str, names: list[str]) -> str | None:
@@ -128,7 +131,8 @@ def _furniture(parent: _Element, tag: str, names: list[str]) -> str | None:
         return None
     if parent.furniture:
         is_headline = parent.furniture == "header" and tag == "h1"
-        return None if is_headline and any(step.startswith(("article", "main")) for step in parent.path) else parent.furniture
+        in_article = is_headline and any(map(_ARTICLE_STEP.search, parent.path))
+        return None if in_article else parent.furniture
     if tag in _FURNITURE:
         return tag
     named = _FURNITURE_NAME.search(" ".join(names)) if names else None

@@ -18,7 +18,8 @@ from airshed.operators.frames import broadcast_if_small
 from airshed.operators.latest import first_per_key
 
 # Text counts this much less for each further container around it, so a container beats its best child only if it
-# holds well over a third more. An `article` element is taken at its word, and counts all its text with a bonus.
+# holds well over a third more. An `article` element is taken at its word, and counts all its text with a bonus. The
+# container of a headline gets the bonus too, which just lets it beat a child that holds the story.
 _DECAY = 0.7
 _ARTICLE_BONUS = 1.5
 # The host of an address, after its scheme and user and without `www.`.
@@ -81,12 +82,14 @@ def _ballots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _ranked_containers(blocks: Sequence[Block]) -> dict[str, tuple[str, ...]]:
     """The steps to each container that holds text, by its path, from the highest score to the lowest."""
     own, scores = Counter(), Counter()
+    bonuses = {block.path: _ARTICLE_BONUS for block in blocks if block.is_headline and block.path}
     for block in blocks:
         own[block.path] += block.weight
     for path, weight in (+own).items():
         for depth in range(len(path), -1, -1):
             is_article = depth and path[depth - 1].startswith("article")
-            scores[path[:depth]] += weight * (_ARTICLE_BONUS if is_article else _DECAY ** (len(path) - depth))
+            share = _ARTICLE_BONUS if is_article else bonuses.get(path[:depth], 1) * _DECAY ** (len(path) - depth)
+            scores[path[:depth]] += weight * share
     return {"/" + "/".join(steps): steps for steps, _ in scores.most_common()}
 
 

@@ -24,6 +24,8 @@ LAYOUTS = {
         <p hidden>x<p style="display: none">y</div><div class="left-sidebar">{BODY * 2}</div></div>""",
     "table": f"<TABLE><TR><TD>{MENU}<TD>{STORY}<TD>Open daily</TABLE><div>All ours</div>",
     "nameless": f"<div><div>{MENU}</div><div>{STORY}</div><div>Printed on Monday</div></div>",
+    "headline apart": f"<div class=post><div class=post-header><h1>Flood</h1></div><div class=text>{BODY}</div></div>",
+    "headline above": f"<div>Est. 1900</div><div class=a><h1>Flood</h1><div class=b><p>{BODY}</div></div>",
     "bare": f"{MENU}<!-- <p>old</p> -->{STORY}",
     "wrapped in a form": f"<form>Search<article>{STORY}</article></form>",
     "unclosed": f"</div></p><article data-x='a>b'><h1><b>Flood<br><p><i>{BODY}<script>lost(",
@@ -53,8 +55,8 @@ def test_text_is_decoded_and_joined_by_block(spark):
 
 def test_the_host_outvotes_a_page_whose_thread_is_longer_than_its_story(spark):
     outweighed = threaded_page(9, "A short story.", BODY)
-    rows = [(number, f"https://WWW.news.example:80/{number}", threaded_page(number, BODY, "Nice")) for number in range(3)]
-    rows += [(3, "http://me@news.example?x", outweighed), (4, "https://other.example/", outweighed), (5, None, outweighed)]
+    rows = [(n, f"https://WWW.news.example:80/{n}", threaded_page(n, BODY, "Nice")) for n in range(3)]
+    rows += [(n, url, outweighed) for n, url in enumerate(["http://me@news.example?x", "//other.example/", None], 3)]
     assert [text for _, text in extracted(spark, rows)] == [BODY] * 3 + ["A short story.", BODY, BODY]
 
     paths = winning_paths(small_frame(spark, rows, SCHEMA))
@@ -64,7 +66,8 @@ def test_the_host_outvotes_a_page_whose_thread_is_longer_than_its_story(spark):
 
 def test_odd_rows(spark):
     long = "<article>" + "<p>line" * 100_000 + "<p>last"
-    rows = [(1, "", None), (2, "::", ""), (3, None, f"<footer>{BODY}"), (4, "//h", long), *[(None, "//other", "plain")] * 2]
+    rows = [(1, "", None), (2, "::", ""), (3, None, f"<footer>{BODY}"), (4, "//h", long)]
+    rows += [(None, "//other", "plain")] * 2
     result = extract_main_text(with_clashing_columns(small_frame(spark, rows, SCHEMA)))
     assert rows_of(result, "page_id", "text", "path") == [
         *((page_id, "", None) for page_id in (1, 2, 3)),
@@ -74,7 +77,9 @@ def test_odd_rows(spark):
     assert extracted(spark, []) == []
 
 
-@pytest.mark.parametrize("piece", ["<div>x", "<b>x</i>", "<a b='", '<a b="c" ', "<!--", "<script", "<", "&#9" + "9" * 5000])
+@pytest.mark.parametrize(
+    "piece", ["<div>x", "<b>x</i>", "<a b='", '<a b="c" ', "<!--", "<script", "<", "&#" + "9" * 5000], ids=range(8)
+)
 def test_hostile_markup_takes_linear_time(piece):
     started = time.process_time()
     page_blocks(piece * (300_000 // len(piece)))
