@@ -11,7 +11,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.catalogue import AREAS, queries_of
-from airshed.schemas import TABLE_SCHEMAS
 
 
 def stated_results() -> dict[str, str]:
@@ -25,10 +24,9 @@ def stated_results() -> dict[str, str]:
 
 def run_sql(data_dir: Path | str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in TABLE_SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                database.sql(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                database.sql(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return pa.table(database.sql(sql))
 
 
