@@ -8,6 +8,8 @@ passes through all stages.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from airshed.llm.queries import TRAINING_MIX
 from airshed.llm.tables import CLEAN, read_corpus, read_ratings
 from airshed.llm.tokenizer import Tokenizer
 from airshed.llm.words import WORD
+from airshed.session import build_session
 from airshed.workspace import new_run_folder
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -64,12 +67,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`, and return the placement of every piece."""
-    folder = new_run_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the `documents` of `sf_dir`, and return the placement of every piece.
+
+    Each stage writes `<folder>/<stage>`, which must not exist yet. By default that is in the session's shared folder.
+    """
+    folder = folder or new_run_folder(spark, "corpus")
     docs = read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of the tables documents and labels")
+    parser.add_argument("--out", required=True, help="folder for the result of each stage")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.data, options.out)
