@@ -15,7 +15,7 @@ components AS (
 REPEATED_LINE_REMOVAL_SQL = rf"""
 WITH lines AS (
     SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS position,
-        regexp_replace(unnest(string_split({_LOWER_TEXT}, chr(10))), '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS key
+        trim(unnest(string_split({_LOWER_TEXT}, chr(10))), ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS key
     FROM (SELECT *, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)),
 judged AS (SELECT *, length(key) >= 10 AND doc_id > min(doc_id) OVER (PARTITION BY key) AS dropped FROM lines)
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
@@ -44,7 +44,8 @@ links AS (
     SELECT a.id, b.id AS other FROM sized a JOIN sized b ON a.shingle = b.shingle AND a.id != b.id
     GROUP BY a.id, b.id, a.size, b.size HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))),
 {_COMPONENTS}
-SELECT id AS doc_id, (SELECT count(*) FROM shingles WHERE shingles.id = components.id) AS n_shingles, component_id, n_links
+SELECT id AS doc_id, (SELECT count(*) FROM shingles WHERE shingles.id = components.id) AS n_shingles,
+    component_id, n_links
 FROM components"""
 
 NEAR_DUPLICATE_EMBEDDINGS_SQL = f"""

@@ -83,13 +83,15 @@ def scan_licences(documents: DataFrame, catalogue: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_set("licence_id")).alias("notices"))
     )
     matched = join_per_group(digests.join(known, "digest", "left"), notices, ["digest", "layout"], "left")
-    return matched.selectExpr("doc_id", "lower(hex(digest)) AS digest", "licence_id", "coalesce(notices, array()) AS notices")
+    results = "lower(hex(digest)) AS digest", "licence_id", "coalesce(notices, array()) AS notices"
+    return matched.selectExpr("doc_id", *results)
 
 
 def built_in_catalogue(spark: SparkSession) -> DataFrame:
     """The wordings of `airshed.llm.known_licences`."""
     entries = json.dumps([{"licence_id": licence, "text": text} for licence, text in known_wordings()])
-    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(entries), "array<struct<licence_id string, text string>>")))
+    rows = F.from_json(F.lit(entries), "array<struct<licence_id string, text string>>")
+    return spark.range(1, numPartitions=1).select(F.inline(rows))
 
 
 def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:

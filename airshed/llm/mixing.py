@@ -4,7 +4,7 @@
 2. The blocks of the mix go to the sources by Sainte-Laguë on their targets. A source's blocks go to its shards, seeded
    groups of its documents, by Sainte-Laguë on their sizes.
 3. A shard's documents are laid in a ring in seeded order. Its quota of blocks is taken from a seeded block onwards,
-   going round as often as needed. Neighbouring blocks are taken so that only two documents per shard are cut.
+   going around as often as needed. Neighbouring blocks are taken so that only two documents per shard are cut.
 """
 
 from __future__ import annotations
@@ -59,7 +59,8 @@ def plan_mix(documents: DataFrame, mix: Mix) -> DataFrame:
     like any other. Ids only seed the order, so they may be null or shared; repeated rows each count. Equal quotients
     favour the earlier source or shard. An empty table gives no rows, and other columns are ignored.
     """
-    return _plan(documents, mix).select("key.doc_id", "size", "source_size", "target", "taken", "origin.source", "spans")
+    plan = _plan(documents, mix)
+    return plan.select("key.doc_id", "size", "source_size", "target", "taken", "origin.source", "spans")
 
 
 def mix_documents(documents: DataFrame, mix: Mix) -> DataFrame:
@@ -76,7 +77,7 @@ def mix_documents(documents: DataFrame, mix: Mix) -> DataFrame:
 def _plan(documents: DataFrame, mix: Mix) -> DataFrame:
     # As a struct, the source sorts null last and joins null to null.
     origin = F.struct(F.col("source").isNull().alias("is_null"), "source")
-    sizes = documents.select(document_key("source").alias("key"), origin.alias("origin"), word_count("text").alias("size"))
+    sizes = documents.select(document_key("source"), origin, word_count("text")).toDF("key", "origin", "size")
     sizes = materialize(sizes.groupBy("key", "origin", "size").agg(F.count("*").alias("copy")))
     sources = materialize(_source_quotas(sizes, mix))
 
@@ -141,7 +142,8 @@ def _shard_runs(rows: DataFrame, sources: DataFrame, mix: Mix) -> DataFrame:
     """The words from `run_start` to `run_end` that are taken of each shard's ring."""
     shards = rows.groupBy("origin", "shard").agg(F.sum("size").alias("votes")).join(sources, "origin")
     quotas = sainte_lague(shards.withColumnRenamed("source_blocks", "house_seats"), ["origin"], "shard")
-    start = F.pmod(F.xxhash64(F.lit(mix.seed), "origin", "shard"), F.expr("greatest(ceil(votes / block), 1)")) * F.col("block")
+    first_block = F.pmod(F.xxhash64(F.lit(mix.seed), "origin", "shard"), F.expr("greatest(ceil(votes / block), 1)"))
+    start = first_block * F.col("block")
     words = F.least(F.col("seats") * F.col("block"), F.col("votes") * mix.max_epochs)
     return quotas.select(
         "origin",

@@ -80,12 +80,14 @@ def fill_sequences(placements: DataFrame, documents: DataFrame, token_ids: Colum
     Each row has `sequence_id`, `tokens` padded to the capacity, and the `offsets` at which its pieces begin.
     """
     distinct = one_row_per_key(documents.select(document_key().alias("key"), "text"), "key")
-    pieces = placements.withColumn("key", F.struct("doc_id", "content")).join(distinct.withColumn("ids", token_ids), "key")
+    encoded = distinct.withColumn("ids", token_ids)
+    pieces = placements.withColumn("key", F.struct("doc_id", "content")).join(encoded, "key")
     piece = F.expr("struct(offset, slice(ids, int(start) + 1, int(length)) AS ids)")
     sequences = pieces.groupBy("sequence_id", "capacity").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
     content = F.flatten("pieces.ids")
     filler = F.array_repeat(F.lit(padding), F.col("capacity").cast("int") - F.size(content))
-    return sequences.select("sequence_id", F.concat(content, filler).alias("tokens"), F.col("pieces.offset").alias("offsets"))
+    tokens = F.concat(content, filler).alias("tokens")
+    return sequences.select("sequence_id", tokens, F.col("pieces.offset").alias("offsets"))
 
 
 def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -25,7 +25,8 @@ from airshed.llm.batches import chain_hashes, hash_strings, split_words, starts_
 _FIRST_BAND_SIZE = 64
 _BANDS = 26
 _FOLDED_BITS_PER_SHINGLE = 4
-_SHINGLES_PER_PRODUCT = 4096
+# The size of an incidence matrix. Single-precision products count exactly up to four times this.
+_MATRIX_CELLS = 1 << 22
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -120,10 +121,10 @@ def _intersection_sizes(left: Sequence[np.ndarray], right: Sequence[np.ndarray])
     owner, column = owner[on_both[shingle]], (np.cumsum(on_both) - 1)[shingle[on_both[shingle]]]
 
     sizes = np.zeros((len(left), len(right)), np.int64)
-    columns = int(on_both.sum())
-    for start in range(0, columns, _SHINGLES_PER_PRODUCT):
-        incidence = np.zeros((len(sets), min(_SHINGLES_PER_PRODUCT, columns - start)), np.float32)
-        here = (column >= start) & (column < start + _SHINGLES_PER_PRODUCT)
+    columns, width = int(on_both.sum()), _MATRIX_CELLS // len(sets)
+    for start in range(0, columns, width):
+        incidence = np.zeros((len(sets), min(width, columns - start)), np.float32)
+        here = (column >= start) & (column < start + width)
         incidence[owner[here], column[here] - start] = 1
         sizes += (incidence[: len(left)] @ incidence[len(left) :].T).astype(np.int64)
     return sizes

@@ -40,7 +40,7 @@ _RECORD = pa.schema(
     | dict.fromkeys(_NUMBER_FIELDS, pa.int64())
     | {"block": pa.binary()}
 )
-_HEAD = ["record_id", "record_type", "page_id", "url", "date", "content_type", "refers_to_record", "stated_digest", "file"]
+_HEAD = ["page_id", *(name for name in _TEXT_FIELDS if name != "origin_id"), "stated_digest", "file"]
 _BATCH_BYTES = 4 << 20
 
 
@@ -74,7 +74,8 @@ def write_archives(
         .agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    marked = payloads.join(broadcast_if_small(originals, F.octet_length(text_or_empty("original.url")) + 96), "digest", "left")
+    originals = broadcast_if_small(originals, F.octet_length(text_or_empty("original.url")) + 96)
+    marked = payloads.join(originals, "digest", "left")
 
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     members = marked.mapInArrow(partial(_gzip_members, date, segment_bytes, chunk_bytes), "member binary")
@@ -99,7 +100,7 @@ def read_archives(spark: SparkSession, path: str, max_record_bytes: int = 256 <<
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path", "content")
     whole, segments = (files.mapInArrow(partial(_records, kind), from_arrow_schema(_RECORD)) for kind in (False, True))
-    whole = whole.select(*_HEAD, F.lit(1).alias("segments"), "block", F.expr("if(block IS NULL, 'unreadable', NULL) AS flaw"))
+    whole = whole.selectExpr(*_HEAD, "1 AS segments", "block", "if(block IS NULL, 'unreadable', NULL) AS flaw")
 
     @F.arrow_udf("binary")
     def unframe(blocks: pa.Array, is_http: pa.Array) -> pa.Array:
@@ -107,7 +108,8 @@ def read_archives(spark: SparkSession, path: str, max_record_bytes: int = 256 <<
         return pa.array([http_payload(block) if http and block else block for block, http in pairs], pa.binary())
 
     status = """CASE WHEN flaw IS NOT NULL THEN flaw WHEN record_type = 'revisit' THEN 'ok'
-        WHEN payload IS NULL THEN 'bad_framing' WHEN payload_digest != stated_digest THEN 'wrong_digest' ELSE 'ok' END"""
+        WHEN payload IS NULL THEN 'bad_framing' WHEN payload_digest != stated_digest THEN 'wrong_digest'
+        ELSE 'ok' END"""
     block = F.expr("if(record_type <=> 'revisit', NULL, block)")
     return (
         whole.unionByName(_reassemble(segments, max_record_bytes))
@@ -158,7 +160,8 @@ def _page_record(page: dict, date: str, chunk_bytes: int) -> tuple[dict[str, obj
     original = page["original"]
     if original and (original_id := record_id(original["page_id"], original["url"], page["digest"], date)) != own_id:
         revisit = {"WARC-Type": "revisit", "WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": original_id}
-        return fields | revisit | {"WARC-Refers-To-Target-URI": original["url"], "WARC-Refers-To-Date": date}, _HTTP_HEAD
+        revisit |= {"WARC-Refers-To-Target-URI": original["url"], "WARC-Refers-To-Date": date}
+        return fields | revisit, _HTTP_HEAD
     return fields, _HTTP_HEAD + chunk(page["payload"], chunk_bytes)
 
 

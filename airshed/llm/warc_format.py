@@ -26,7 +26,8 @@ def record_id(*names: object) -> str:
 
 def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """A record with those `fields` that are not None. Control characters in values are percent-encoded."""
-    lines = [f"{name}: {value}" for name, value in {**fields, "Content-Length": len(block)}.items() if value is not None]
+    lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
+    lines.append(f"Content-Length: {len(block)}")
     lines = [line if line.isprintable() else re.sub(r"[\x00-\x1f\x7f]", lambda c: quote(c[0]), line) for line in lines]
     return b"WARC/1.1\r\n%b\r\n\r\n%b\r\n\r\n" % ("\r\n".join(lines).encode(), block)
 

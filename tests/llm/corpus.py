@@ -50,7 +50,7 @@ def jaccard(first: set, second: set) -> float:
     return len(first & second) / len(first | second)
 
 
-def components_by_all_pairs(ids: Sequence[int | None], linked: Callable[[int, int], bool]) -> list[tuple[int | None, int]]:
+def components_by_all_pairs(ids: Sequence[int | None], linked: Callable[[int, int], bool]) -> list[tuple]:
     """For each row, the least id in its component and its number of links. `linked` takes two row numbers."""
     neighbours = [set() for _ in ids]
     for row in range(len(ids)):

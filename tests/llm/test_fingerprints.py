@@ -14,12 +14,14 @@ def estimates(spark, pairs, k):
     texts = small_frame(spark, [(number, *pair) for number, pair in enumerate(pairs)], "n int, a string, b string")
     sketches = texts.withColumns({name: fp.sketch_text(F.col(name), k) for name in "ab"})
     a, b = F.col("a"), F.col("b")
-    results = [fp.resemblance(a, b, k).alias("r"), fp.containment(a, b, k).alias("c"), fp.shingle_count(a, k).alias("s")]
+    found = {"r": fp.resemblance(a, b, k), "c": fp.containment(a, b, k), "s": fp.shingle_count(a, k)}
+    results = [column.alias(name) for name, column in found.items()]
     return [row[1:] for row in rows_of(sketches.select("n", *results))]
 
 
 def test_estimates_are_exact_for_short_texts(spark):
-    pairs = [("a b c d e f g", "A  b\nc d e f g h"), ("a b", "a b c"), ("É", "é"), (None, " "), ("", "a"), ("a", None)]
+    pairs = [("a b c d e f g", "A  b\nc d e f g h"), ("a b", "a b c"), ("É", "é")]
+    pairs += [(None, " "), ("", "a"), ("a", None)]
     assert estimates(spark, pairs, 128) == [(0.75, 1, 3), (0, 0, 1), (0, 0, 1), (1, 1, 0), (0, 1, 0), (0, 0, 1)]
 
 

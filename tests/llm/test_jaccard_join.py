@@ -32,7 +32,8 @@ def awkward_corpus():
     ids = rng.sample(range(-1000, 1000), len(texts))
     rows = list(zip(ids, texts))
     alone, pair = " ".join(prose(rng, 50)), " ".join(prose(rng, 50))
-    return [*rows, *rows[:9], (ids[30], alone), (5000, f"{alone} x"), (None, pair), (None, f"{pair} x"), (None, texts[40])]
+    odd_ids = [(ids[30], alone), (5000, f"{alone} x"), (None, pair), (None, f"{pair} x"), (None, texts[40])]
+    return [*rows, *rows[:9], *odd_ids]
 
 
 @pytest.mark.parametrize(("threshold", "block_numbers", "broadcast_bytes"), [(0.75, 4096, 0), (0.6, 1 << 18, 1 << 20)])

@@ -67,5 +67,6 @@ def test_odd_rows_agree_with_brute_force(spark, min_documents, keep_first):
 def test_other_columns_pass_through_and_an_empty_table_stays_empty(spark):
     rows = with_clashing_columns(documents(spark, [(1, BANNER), (2, BANNER)]))
     (second,) = records_of(drop_repeated_lines(rows).where("doc_id = 2"))
-    assert second == dict.fromkeys(CLASHING_NAMES, "untouched") | {"doc_id": 2, "text": "", "n_lines": 1, "n_dropped": 1}
+    own = {"doc_id": 2, "text": "", "n_lines": 1, "n_dropped": 1}
+    assert second == dict.fromkeys(CLASHING_NAMES, "untouched") | own
     assert rows_of(drop_repeated_lines(documents(spark, []))) == []

@@ -77,9 +77,10 @@ def test_the_seed_decides_and_the_partitioning_does_not(spark, rows):
 
 
 def test_named_weights_drop_and_repeat_whole_documents(spark):
-    rows = [(1, "a b", "rare"), (2, "c d e f", None), (2, "c d e f", None), (3, "w " * 12, "unnamed"), (4, None, "rare")]
+    rows = [(1, "a b", "rare"), *[(2, "c d e f", None)] * 2, (3, "w " * 12, "unnamed"), (4, None, "rare")]
     mixed = mix_documents(with_clashing_columns(documents(spark, rows, "source string")), Mix({"rare": 1, None: 1}))
-    assert rows_of(mixed, "doc_id", "text", "source", "times") == [(*rows[0], "untouched")] * 3 + [(*rows[1], "untouched")] * 4
+    expected = [(*rows[0], "untouched")] * 3 + [(*rows[1], "untouched")] * 4
+    assert rows_of(mixed, "doc_id", "text", "source", "times") == expected
 
 
 def test_an_empty_table_gives_no_rows_and_settings_are_checked(spark):

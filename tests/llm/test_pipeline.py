@@ -33,7 +33,8 @@ def stages(spark, tmp_path_factory):
     texts |= {COPY: texts[1], NEAR_COPY: f"and {texts[2]}", VERY_LONG: sentence(30_000), 303: None, 304: ""}
     rows = [(doc_id, text, "en", "abc"[doc_id % 3], text and len(text) or None) for doc_id, text in texts.items()]
     rows += [rows[3], (None, sentence(200), None, None, None)]
-    labels = [(doc_id, int(doc_id in CLEAN), 0) for doc_id in [*CLEAN[::2], *JUNK[::2]]] + [(None, None, None), (1, 1, None)]
+    labels = [(doc_id, int(doc_id in CLEAN), 0) for doc_id in [*CLEAN[::2], *JUNK[::2]]]
+    labels += [(None, None, None), (1, 1, None)]
     folder = write_tables(spark, tmp_path_factory.mktemp("corpus"), documents=rows, labels=labels)
 
     results, path = {}, f"{folder}/documents.parquet"

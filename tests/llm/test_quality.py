@@ -20,7 +20,7 @@ GRADES = (1, 2, 4, 5)
 
 def graded_text(rng, grade):
     """A made-up text in which each step up the scale trades a kind of flaw for a kind of merit."""
-    marks = [f"{'merit' if grade > step else 'flaw'}{step}{kind}" for step in GRADES[:-1] for kind in rng.sample("abc", 2)]
+    marks = [f"{'merit' if grade > step else 'flaw'}{step}{n}" for step in GRADES[:-1] for n in rng.sample("abc", 2)]
     return " ".join(prose(rng, rng.randrange(20, 200)) + marks)
 
 
@@ -59,7 +59,8 @@ def test_held_out_documents_get_their_grades(spark, corpus, model):
 def test_odd_rows_are_graded_on_their_whole_text(spark, model):
     rng = random.Random(2)
     filler = "word " * 600_000
-    rows = [(1, None), (2, ""), (3, filler + graded_text(rng, 1)), (4, filler + graded_text(rng, 5)), (None, ""), (2, "")]
+    rows = [(1, None), (2, ""), (2, ""), (None, "")]
+    rows += [(3, filler + graded_text(rng, 1)), (4, filler + graded_text(rng, 5))]
     graded = grade_documents(with_clashing_columns(documents(spark, rows)), model, min_grade=3)
     null, empty, repeated, poor, good, no_id = (row[1:] for row in rows_of(graded, "doc_id", "expected_grade", "key"))
     assert null == empty == repeated == no_id and null[1] == "untouched"

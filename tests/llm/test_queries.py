@@ -3,14 +3,11 @@
 import html
 import re
 
-import duckdb
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from airshed.llm import expected_sql, queries
-from airshed.llm.tables import CORPUS_SCHEMAS
-from tests.compare import as_table, assert_same_rows, rows_of
+from tests.compare import assert_matches_sql, rows_of
 
 STATED = [name.removesuffix("_SQL").lower() for name in vars(expected_sql) if name.endswith("_SQL")]
 
@@ -22,13 +19,8 @@ def sample(test_data):
 
 @pytest.mark.parametrize("name", STATED)
 def test_query_equals_its_statement(spark, sample, name):
-    with duckdb.connect() as database:
-        for table in CORPUS_SCHEMAS:
-            database.sql(f"CREATE VIEW {table} AS FROM '{sample}/{table}.parquet'")
-        expected = as_table(pa.table(database.sql(getattr(expected_sql, f"{name.upper()}_SQL"))))
-    actual = as_table(getattr(queries, name)(spark, sample))
-    assert actual.schema == expected.schema
-    assert_same_rows(rows_of(actual), rows_of(expected))
+    statement = getattr(expected_sql, f"{name.upper()}_SQL")
+    assert assert_matches_sql(getattr(queries, name)(spark, sample), sample, statement) > 0
 
 
 def test_main_texts_are_the_article_elements(spark, sample):

@@ -26,7 +26,8 @@ PAYLOAD = b"\xff\x00\xc3\n0123456789"
 
 def record(block, **fields):
     lines = "".join(f"WARC-{name.replace('_', '-')}: {value}\r\n" for name, value in fields.items())
-    return f"WARC/1.0\r\n{lines}Content-Type: application/http\r\nContent-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+    head = f"WARC/1.0\r\n{lines}Content-Type: application/http\r\nContent-Length: {len(block)}\r\n\r\n"
+    return head.encode() + block + b"\r\n\r\n"
 
 
 def segments(name, total=len(MESSAGE)):
@@ -51,7 +52,8 @@ def test_pages_come_back_whole_with_equal_payloads_as_revisits(spark, folder):
     for page_id, url, html in rows:
         payload = (html or "").encode()
         kind = ("revisit", 9) if html == large and url != "v" else ("response", None)
-        expected.append((page_id, url and url.replace("\r\n", "%0D%0A"), payload, hashlib.sha1(payload).hexdigest(), *kind, "ok"))
+        address = url and url.replace("\r\n", "%0D%0A")
+        expected.append((page_id, address, payload, hashlib.sha1(payload).hexdigest(), *kind, "ok"))
     records = resolve_revisits(read_archives(spark, folder), "payload")
     columns = ("page_id", "url", "payload", "payload_digest", "record_type", "refers_to", "status")
     assert_same_rows(rows_of(records, *columns), expected)
@@ -91,7 +93,8 @@ def test_segments_are_joined_across_files_and_damage_is_reported(spark, tmp_path
         ("torn", "conflicting_segments", None),
         (None, "unreadable", None),
     ]
-    assert ("sound", "too_long") in rows_of(read_archives(spark, str(tmp_path), max_record_bytes=50), "record_id", "status")
+    limited = read_archives(spark, str(tmp_path), max_record_bytes=50)
+    assert ("sound", "too_long") in rows_of(limited, "record_id", "status")
 
 
 def test_an_empty_table_gives_an_empty_archive_and_nothing_is_overwritten(spark, folder):
