@@ -153,7 +153,7 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     """Run a stream until it has caught up, or continuously. It resumes where it last stopped."""
     if options.table and STREAMS[options.name] is not IncrementalEtl:
         raise SystemExit(f"{options.name} keeps its tables in its folder, and takes no --table.")
-    job = IncrementalEtl(spark, options.out, options.table) if options.table else STREAMS[options.name](spark, options.out)
+    job = STREAMS[options.name](spark, options.out, **({"table": options.table} if options.table else {}))
     if not options.files:
         streams = job.streams_from(options.data)
     elif job.inputs in (("raw_files",), ("clean_files",)):
@@ -338,6 +338,6 @@ def _parser() -> ArgumentParser:
     stream = command("stream", _stream, _file_options, _out_option)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
-    stream.add_argument("--compact-every", type=int, default=COMPACT_EVERY, help="batches between compactions; 0: never")
+    stream.add_argument("--compact-every", type=int, default=COMPACT_EVERY, help="batches per compaction; 0: never")
     stream.add_argument("--table", help="for incremental-etl: name of the snapshot table in the catalog")
     return parser

@@ -71,7 +71,8 @@ def _only_value(text: str, end_form: str, schema: str, read_end: Callable[[Colum
     """
     end = F.xxhash64(F.expr(text)).cast("string")
     before, after = end_form.split("%s")
-    pair = parse_json(F.concat(F.lit("["), F.expr(text), F.lit(f",{before}"), end, F.lit(f"{after}]")), f"array<{schema}>")
+    both = F.concat(F.lit("["), F.expr(text), F.lit(f",{before}"), end, F.lit(f"{after}]"))
+    pair = parse_json(both, f"array<{schema}>")
     # Passing the pair through a lambda lets it be used twice but parsed once.
     first = F.transform(F.array(pair), lambda found: F.when(read_end(F.get(found, 1)) == end, F.get(found, 0)))
     return F.get(first, 0)

@@ -19,7 +19,8 @@ def level_segments(days: DataFrame, stations: DataFrame, min_days: int = 14, cut
 
     @F.arrow_udf("array<int>")
     def number_segments(series: pa.Array) -> pa.Array:
-        return pa.array([best_segments(one.values.to_numpy(), min_days, cut_cost) for one in series], pa.list_(pa.int32()))
+        numbered = [best_segments(deviations.values.to_numpy(), min_days, cut_cost) for deviations in series]
+        return pa.array(numbered, pa.list_(pa.int32()))
 
     return (
         neighbour_medians(days, stations)

@@ -127,7 +127,8 @@ class Vicinity:
         forth = settled.select("anchor", "far_weight")
         back = settled.where("anchor != far_anchor").select("far_anchor", "weight")
         whole_tiles = forth.union(back).groupBy("anchor").agg(F.expr("sum(far_weight) AS weight"))
-        in_bulk = whole_tiles.join(self._tiles.drop("weight"), "anchor").selectExpr("explode(sites.node) AS site", "weight")
+        in_bulk = whole_tiles.join(self._tiles.drop("weight"), "anchor")
+        in_bulk = in_bulk.selectExpr("explode(sites.node) AS site", "weight")
         found = in_bulk.union(self._compared.select(F.inline("found")))
         per_site = found.groupBy("site").agg(F.expr("sum(weight) - 1 AS links"))
         return join_per_group(self._members, per_site, ["site"]).select("node", "links")
@@ -237,7 +238,8 @@ def weights_in_reach(near: np.ndarray, far: np.ndarray, reach: float) -> tuple[n
 
 def _closer_than(here: np.ndarray, there: np.ndarray, reach: float) -> np.ndarray:
     """For pairs of runs, which site of the one is within reach of which site of the other."""
-    return (there**2).sum(axis=2)[:, None] - 2 * here @ there.swapaxes(1, 2) < reach**2 - (here**2).sum(axis=2)[..., None]
+    products = here @ there.swapaxes(1, 2)
+    return (there**2).sum(axis=2)[:, None] - 2 * products < reach**2 - (here**2).sum(axis=2)[..., None]
 
 
 def squared_length(component: str) -> str:

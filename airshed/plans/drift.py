@@ -145,12 +145,14 @@ def _typed_columns(name: str, kinds: set[str], data_type: str) -> dict[str, Colu
 
 def _widen_and_append(records: DataFrame, table: WarehouseTable) -> None:
     spark = records.sparkSession
-    kinds = _fields_with_columns(records, table.read(spark).columns if table.exists(spark) else _OWN_COLUMNS | SNAPSHOT_TYPES)
+    present = table.read(spark).columns if table.exists(spark) else [*_OWN_COLUMNS, *SNAPSHOT_TYPES]
+    kinds = _fields_with_columns(records, present)
     standard = {name: _narrowest_type({kind, *kinds.get(name, ())}) for name, kind in SNAPSHOT_TYPES.items()}
     table.create(spark, _OWN_COLUMNS | standard)
     stored = dict(table.read(spark).dtypes)
     others = F.map_filter("fields", lambda name, _: ~name.isin(list(kinds)))
-    columns = {ORIGIN_COLUMN: origin(), MORE_COLUMN: F.transform_values(others, lambda _, value: value.try_cast("string"))}
+    as_text = F.transform_values(others, lambda _, value: value.try_cast("string"))
+    columns = {ORIGIN_COLUMN: origin(), MORE_COLUMN: as_text}
     for name, found in kinds.items():
         columns |= _typed_columns(name, found, stored.get(name) or _narrowest_type(found))
     rows = records.select(*(column.alias(name) for name, column in columns.items()))

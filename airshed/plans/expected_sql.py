@@ -477,7 +477,8 @@ FROM loads QUALIFY position <= 5"""
 
 RAW_ZONE_RETENTION_SQL = r"""
 WITH files AS (
-    SELECT *, regexp_extract(file_name, '(?s)^(air|weather|feed|history_air|history_weather)_(.*)\.json$', ['source', 'stamp']) AS name
+    SELECT *, regexp_extract(
+        file_name, '(?s)^(air|weather|feed|history_air|history_weather)_(.*)\.json$', ['source', 'stamp']) AS name
     FROM raw_files QUALIFY file_id = max(file_id) OVER (PARTITION BY station_id, file_name)),
 aged AS (
     SELECT *, try_strptime(name.stamp, '%Y-%m-%d_%H-%M') AS stamp,
@@ -486,7 +487,8 @@ aged AS (
 moved AS (
     SELECT *, list_min([
         run FOR run IN [TIMESTAMP '2025-04-07 06:30', TIMESTAMP '2025-04-08 06:30']
-        IF superseded AND strftime(stamp, '%Y-%m-%d_%H-%M') = name.stamp AND stamp < run - INTERVAL 72 HOURS]) AS moved_at
+        IF superseded AND strftime(stamp, '%Y-%m-%d_%H-%M') = name.stamp AND stamp < run - INTERVAL 72 HOURS
+    ]) AS moved_at
     FROM aged)
 SELECT station_id, file_name, file_id, if(moved_at IS NULL, 'live', 'cold') AS zone, moved_at, sha256(content) AS sha256
 FROM moved"""

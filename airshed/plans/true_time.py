@@ -26,7 +26,8 @@ def write_utc_hours(air_history: DataFrame, folder: str) -> DataFrame:
     real = hours.where("reason IS NULL")
 
     is_first = F.row_number().over(Window.partitionBy("doc_id", "time").orderBy("pos")) == 1
-    repeated = real.where("later != instant").withColumn("instant", F.when(is_first, F.col("instant")).otherwise(F.col("later")))
+    instant = F.when(is_first, F.col("instant")).otherwise(F.col("later"))
+    repeated = real.where("later != instant").withColumn("instant", instant)
     timed = real.where("later = instant").unionByName(repeated)
     offset = "unix_seconds(label) - unix_seconds(instant) AS offset_seconds"
     rows = timed.selectExpr("station_id", "instant", "time AS local_time", offset, "doc_id", "pos", *AIR_MEASURES)
@@ -47,7 +48,8 @@ def _with_instants(hours: DataFrame) -> DataFrame:
     """Add the first `instant` and the `later` one at which the zone's clocks show `time`, or the `reason` for none."""
     next_day = f"timestamp_seconds(unix_seconds(instant) + {25 * HOUR})"
     next_offset = f"unix_seconds(from_utc_timestamp({next_day}, timezone)) - unix_seconds({next_day})"
-    reason = "CASE WHEN time IS NULL THEN 'bad_time' WHEN from_utc_timestamp(instant, timezone) != label THEN 'skipped_time' END"
+    is_skipped = "from_utc_timestamp(instant, timezone) != label"
+    reason = f"CASE WHEN time IS NULL THEN 'bad_time' WHEN {is_skipped} THEN 'skipped_time' END"
     return (
         hours.withColumn("label", label_utc("time"))
         .withColumn("instant", F.expr("to_utc_timestamp(label, timezone)"))

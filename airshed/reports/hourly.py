@@ -69,7 +69,7 @@ def _band_number(index: Column) -> Column:
 
 
 def dominant_pollutants(readings: DataFrame) -> DataFrame:
-    """Per station, local month and pollutant: the `readings` whose index it set, and their `share` of all with an index.
+    """Per station, local month and pollutant: the `readings` whose index it set, and their `share` of all with one.
 
     A pollutant set the stored index if that equals its own, and no other pollutant's is higher. Pollutants that tie
     all count, so shares can add up to more than 1. Readings whose index no pollutant accounts for, as when a value is

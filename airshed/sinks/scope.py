@@ -29,7 +29,7 @@ class Scope:
         """The station-days of `rows`, whose non-null dates `day` gives. The ranges leave out the widest gaps."""
         station_days = rows.select("station_id", day.alias("day"))
         days = station_days.select(F.unix_date("day").alias("day")).distinct()
-        # Going round, the earliest day follows the latest.
+        # The earliest day is taken to follow the latest, as on a ring.
         before = F.coalesce(F.lag("day").over(Window.orderBy("day")), F.max("day").over(Window.partitionBy()))
         gaps = days.withColumn("before", before).where("day - before != 1")
         widest = gaps.orderBy(F.expr("day > before"), F.expr("before - day"), "day").take(_MOST_RANGES)

@@ -94,7 +94,7 @@ class WarehouseTable:
         self.append(monthly.hint("rebalance", "month") if "month" in self.read(spark).columns else rows)
 
     def replace_days(self, rows: DataFrame, day: Column) -> None:
-        """Make `rows` the whole content of each `day` that they have. Repeating it, as after a stop, doubles nothing."""
+        """Make `rows` the whole content of each `day` that they have. Repeating it after a stop doubles nothing."""
         spark, daily = rows.sparkSession, rows.withColumn("day", day)
         self.create(spark, dict(daily.dtypes), partition_by=["day"])
         described = json.loads(spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])

@@ -13,7 +13,7 @@ from airshed.sources.services import CURRENT_SOURCES
 
 REQUEST_KEY = ("station_id", "source", "start_date", "end_date")
 
-# A recorded attempt always has an id, and lacks a status only after a timeout. A live one without an answer has neither.
+# A recorded attempt always has an id, and lacks a status only after a timeout. An unanswered live one has neither.
 _HTTP_FAILURE = """
     CASE WHEN status IS NULL AND (reply_id IS NOT NULL OR startswith(error, 'TimeoutError')) THEN 'timeout'
          WHEN status IS NULL THEN if(error IS NULL, 'no_reply', 'connection_error')

@@ -51,7 +51,8 @@ class StationOutages(StreamJob):
         self.last_heard.commit(batch_id, spans.groupBy(*_FEED).agg(F.expr("max(last_us) AS last_us")))
 
         feeds = self.last_heard.read().selectExpr("*", "bigint(NULL) AS resumed_us")
-        ended = _silences(spans.withColumn("resumed_us", F.lead("first_us").over(_in_time_order())), F.col("resumed_us"))
+        resumed = spans.withColumn("resumed_us", F.lead("first_us").over(_in_time_order()))
+        ended = _silences(resumed, F.col("resumed_us"))
         ongoing = _silences(feeds, feeds.agg(F.max("last_us")).scalar())
         self.outages.commit(batch_id, ended.union(ongoing), withdrawn=self.outages.read(batch_id, stations))
 

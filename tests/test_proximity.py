@@ -84,7 +84,8 @@ def test_doubling_a_town_less_than_triples_its_site_comparisons(spark, monkeypat
             return closer_than(here, there, reach)
 
         monkeypatch.setattr(proximity, "_closer_than", counting)
-        town = spark.range(stations).selectExpr("id AS node", "48 + rand(1) / 5 AS latitude", "rand(99) / 3 AS longitude")
+        position = "48 + rand(1) / 5 AS latitude", "rand(99) / 3 AS longitude"
+        town = spark.range(stations, numPartitions=8).selectExpr("id AS node", *position)
         Vicinity(town, 10_000)
         counts.append(count.value)
     assert counts[0] < counts[1] < 3 * counts[0]
@@ -92,7 +93,8 @@ def test_doubling_a_town_less_than_triples_its_site_comparisons(spark, monkeypat
 
 def test_a_search_meets_few_lenders_when_half_a_crowded_town_has_no_weather(spark):
     random = np.random.default_rng(1)
-    dark, lit = (dict(enumerate(random.uniform((48, west), (48.2, west + 0.15), (3000, 2)).tolist())) for west in (0, 0.15))
+    halves = (random.uniform((48, west), (48.2, west + 0.15), (3000, 2)) for west in (0, 0.15))
+    dark, lit = (dict(enumerate(half.tolist())) for half in halves)
     searches = points(spark, dark).selectExpr("node", "latitude", "longitude", "0 AS slot", "5 AS second")
     offers = points(spark, lit).selectExpr(
         "node AS neighbour_id", "latitude", "longitude", "0 AS slot", "9 * layer AS covers_until", "99 AS covers_from"

@@ -18,12 +18,16 @@ MONDAY = date(2025, 1, 6)
 
 @pytest.fixture
 def run(spark, tmp_path):
-    return lambda name, *columns, **tables: rows_of(all_queries()[name](spark, write_data_folder(tmp_path, **tables)), *columns)
+    def rows(name, *columns, **tables):
+        return rows_of(all_queries()[name](spark, write_data_folder(tmp_path, **tables)), *columns)
+
+    return rows
 
 
 def polls(*readings):
     """A poll for each pair of an hour from noon and its values."""
-    return [{"utc_offset_seconds": 0, "current": {"time": f"{at(hour):%Y-%m-%dT%H:%M}", **values}} for hour, values in readings]
+    blocks = ({"time": f"{at(hour):%Y-%m-%dT%H:%M}", **values} for hour, values in readings)
+    return [{"utc_offset_seconds": 0, "current": block} for block in blocks]
 
 
 def series(measure, values_by_hour):
@@ -31,7 +35,8 @@ def series(measure, values_by_hour):
 
 
 def days(station_id, measure, values_by_day):
-    return [{"station_id": station_id, "date": MONDAY + timedelta(day), measure: value} for day, value in dict(values_by_day).items()]
+    values = dict(values_by_day).items()
+    return [{"station_id": station_id, "date": MONDAY + timedelta(day), measure: value} for day, value in values]
 
 
 @pytest.mark.parametrize(
@@ -46,7 +51,7 @@ def days(station_id, measure, values_by_day):
 def test_a_request_gets_its_last_reply_or_none(run, name, source, start, end):
     attempts = [(1, 503, None), (1, 200, "{}"), (2, None, None), (3, 200, '{"a":1},{"b":2}] junk')]
     asked = {"source": source, "start_date": start, "end_date": end}
-    replies = [{**asked, "station_id": station, "status": status, "payload": text} for station, status, text in attempts]
+    replies = [asked | dict(zip(("station_id", "status", "payload"), attempt)) for attempt in attempts]
     verdicts = run(name, "station_id", "verdict", stations=[{"latitude": 1, "longitude": 2}] * 4, api_replies=replies)
     assert verdicts == [(1, "accepted"), (2, "timeout"), (3, "bad_json"), (4, "no_reply")]
 
@@ -61,7 +66,8 @@ def test_an_index_that_no_pollutant_accounts_for_is_unexplained(run):
 
 def test_only_the_last_load_of_a_day_can_break_a_rule(run):
     loads = [{"precipitation": -9}, {"pm10": 10, "pm2_5": 12.5, "temp_min": 3, "temp_max": 3, "ozone": -1}]
-    broken = run("implausible_daily_values", "rule", "excess", daily_warehouse=[{"date": MONDAY, **row} for row in loads])
+    loads = [{"date": MONDAY, **row} for row in loads]
+    broken = run("implausible_daily_values", "rule", "excess", daily_warehouse=loads)
     assert broken == [("negative_ozone", 1), ("pm2_5_above_pm10", 2.5)]
 
 
@@ -82,7 +88,8 @@ def test_a_spike_is_over_four_times_the_lower_median_around_it(run):
 
 
 def test_gaps_of_up_to_six_hours_are_filled(run):
-    filled = run("hourly_gap_fill", "instant", "value", "filled", air_current=series("pm10", {0: 10, 1: None, 3: 16, 10: 0}))
+    air = series("pm10", {0: 10, 1: None, 3: 16, 10: 0})
+    filled = run("hourly_gap_fill", "instant", "value", "filled", air_current=air)
     assert filled == [(at(0), 10, False), (at(1), 12, True), (at(2), 14, True), (at(3), 16, False), (at(10), 0, False)]
 
 
@@ -101,14 +108,16 @@ def test_a_trend_is_the_median_slope_between_weekly_levels(run):
 def test_a_grid_point_weighs_stations_by_their_squared_distance(run):
     kilometre = math.degrees(1000 / 6_371_000)
     stations = [{"latitude": kilometre, "longitude": 0}, {"latitude": -2 * kilometre, "longitude": 0}]
-    grid = run("pollution_grid_map", stations=stations, daily_warehouse=days(1, "pm2_5", {0: 10}) + days(2, "pm2_5", {0: 60}))
+    loads = days(1, "pm2_5", {0: 10}) + days(2, "pm2_5", {0: 60})
+    grid = run("pollution_grid_map", stations=stations, daily_warehouse=loads)
     assert_same_rows(grid, [(MONDAY, 0, 0, 2, 20.0)])
 
 
 def test_a_doubled_level_starts_a_new_segment(run):
     stations = [{"latitude": latitude, "longitude": 0} for latitude in (0, 0.01, 50)]
     loads = days(1, "pm10", enumerate([10] * 20 + [20] * 20)) + days(2, "pm10", enumerate([10] * 40))
-    segments = run("station_level_shifts", stations=stations, daily_warehouse=loads + days(3, "pm10", enumerate([5] * 40)))
+    loads += days(3, "pm10", enumerate([5] * 40))
+    segments = run("station_level_shifts", stations=stations, daily_warehouse=loads)
     first, second = ((MONDAY + timedelta(start), MONDAY + timedelta(start + 19), 20) for start in (0, 20))
     assert_same_rows(segments, [(1, *first, 1.0), (1, *second, 2.0), (2, *first, 1.0), (2, *second, 0.5)])
 
@@ -128,12 +137,13 @@ def test_no_other_cuts_cost_less(seed):
 def test_hours_follow_the_summer_time_of_their_own_zone(spark, folder):
     times = ["2024-03-10T01:00", "2024-03-10T02:00", "2024-03-10T03:00", *["2024-11-03T01:00"] * 3, "soon"]
     zones = ["America/New_York", "america/new_york", "+01:00", "PST", None]
-    documents = table(spark, "air_history", [{"timezone": zone, "hourly": {"time": times, "pm10": [*range(7)]}} for zone in zones])
+    hourly = {"time": times, "pm10": [*range(7)]}
+    documents = table(spark, "air_history", [{"timezone": zone, "hourly": hourly} for zone in zones])
     assert rows_of(write_utc_hours(documents, folder), "instant", "offset_seconds", "pm10") == [
         (datetime(2024, 3, 10, 6), -18_000, 0),
         (datetime(2024, 3, 10, 7), -14_400, 2),
         (datetime(2024, 11, 3, 5), -14_400, 3),
         (datetime(2024, 11, 3, 6), -18_000, 5),
     ]
-    rejected = [(1, 1, "skipped_time"), (1, 6, "bad_time"), *((doc_id, None, "unknown_zone") for doc_id in (2, 3, 4, 5))]
+    rejected = [(1, 1, "skipped_time"), (1, 6, "bad_time"), *((n, None, "unknown_zone") for n in (2, 3, 4, 5))]
     assert stored_rows(spark, f"{folder}/quarantine", "doc_id", "pos", "reason") == rejected
