@@ -65,7 +65,7 @@ def merge_sketches(first: Column, second: Column, k: int = SKETCH_SIZE) -> Colum
 def merge_groups(sketches: DataFrame, *keys: str, k: int = SKETCH_SIZE) -> DataFrame:
     """One `sketch` per value of `keys`, null included, such as a book from its chapters or a source from its texts.
 
-    Each task sends at most `k` distinct hashes per group, however large the group is.
+    Hashes are made distinct across the cluster, and then each task passes on at most `k` per group, however large.
     """
     hashes = sketches.select(F.struct(*keys).alias("group"), F.explode_outer("sketch").alias("hash"))
     rank = F.dense_rank().over(Window.partitionBy("group").orderBy(F.asc_nulls_last("hash")))

@@ -11,7 +11,31 @@ INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS
 ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
 THIS SOFTWARE."""
 
+_BSD_CONDITIONS = """
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+   disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+   disclaimer in the documentation and/or other materials provided with the distribution."""
+
+_BSD_NO_ENDORSEMENT = """
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+   derived from this software without specific prior written permission."""
+
+_BSD_DISCLAIMER = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
+THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
 LICENCE_TEXTS = {
+    "BSD-2-Clause": _BSD_CONDITIONS + _BSD_DISCLAIMER,
+    "BSD-3-Clause": _BSD_CONDITIONS + _BSD_NO_ENDORSEMENT + _BSD_DISCLAIMER,
     "MIT": """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -41,8 +65,8 @@ _NAMES = {
     "MIT": ["MIT License"],
     "ISC": ["ISC License"],
     "0BSD": ["BSD Zero Clause License"],
-    "BSD-2-Clause": ["2-Clause BSD License"],
-    "BSD-3-Clause": ["3-Clause BSD License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License"],
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0"],
     "MPL-2.0": ["Mozilla Public License, Version 2.0", "Mozilla Public License 2.0"],
     "GPL-2.0-only": ["GNU General Public License, version 2", "GPLv2"],
@@ -57,6 +81,7 @@ _NAMES = {
     "CC-BY-NC-SA-4.0": ["Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"],
     "CC-BY-NC-ND-4.0": ["Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"],
 }
+_RESERVED = "All rights reserved."
 _SUBJECTS = ("", "This work is", "This project is")
 _VERBS = ("licensed under", "released under", "distributed under")
 _ARTICLES = ("", "the", "a")
@@ -64,10 +89,11 @@ _ARTICLES = ("", "the", "a")
 
 def known_wordings() -> list[tuple[str, str]]:
     """Pairs of a licence's id and a text that states it: the full text, with or without a title, or a notice."""
-    wordings = [("LicenseRef-All-Rights-Reserved", "All rights reserved.")]
+    wordings = [("LicenseRef-All-Rights-Reserved", _RESERVED)]
     for licence, text in LICENCE_TEXTS.items():
         name = _NAMES[licence][0]
-        wordings += [(licence, f"{title}\n{text}") for title in ("", name, f"The {name}", f"The {name} ({licence})")]
+        titles = "", name, f"The {name}", f"The {name} ({licence})"
+        wordings += [(licence, "\n".join(parts)) for parts in product(titles, ("", _RESERVED), [text])]
     for licence, names in _NAMES.items():
         sentences = product(_SUBJECTS, _VERBS, _ARTICLES, dict.fromkeys([licence, f"{licence} License", *names]))
         wordings += [(licence, " ".join(sentence)) for sentence in sentences]

@@ -25,8 +25,9 @@ def test_a_licence_is_recognised_in_any_dress_but_not_with_other_words(spark):
         MIT.replace('"', "”").replace("sublicense", "sub-licence").replace("HOLDERS", "OWNERS"),
     ]
     other = [MIT.replace("is hereby", "is not hereby"), MIT[:-40], f"{MIT} Except on Mondays."]
-    found = scanned(spark, [*same, *other, LICENCE_TEXTS["ISC"], LICENCE_TEXTS["0BSD"]], built_in_catalogue(spark))
-    assert [licence for licence, _ in found] == ["MIT"] * 4 + [None] * 3 + ["ISC", "0BSD"]
+    claimed = [f"(c) 2001 Nobody\nAll rights reserved.\n{text}" for text in LICENCE_TEXTS.values()]
+    found = scanned(spark, [*same, *other, *claimed], built_in_catalogue(spark))
+    assert [licence for licence, _ in found] == ["MIT"] * 4 + [None] * 3 + list(LICENCE_TEXTS)
 
 
 def test_notices_are_found_in_lines_and_paragraphs(spark):
