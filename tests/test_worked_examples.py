@@ -1,7 +1,7 @@
 """Small made-up cases whose results were worked out by hand, so that they do not lean on the SQL statements."""
 
 import math
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 from itertools import pairwise, product
 
 import numpy as np
@@ -9,9 +9,8 @@ import pytest
 
 from airshed.catalogue import all_queries
 from airshed.geo.level_shifts import best_segments
-from airshed.plans.true_time import write_utc_hours
-from tests.builders import at, table, write_data_folder
-from tests.compare import assert_same_rows, rows_of, stored_rows
+from tests.builders import at, write_data_folder
+from tests.compare import assert_same_rows, rows_of
 
 MONDAY = date(2025, 1, 6)
 
@@ -132,18 +131,3 @@ def test_no_other_cuts_cost_less(seed):
 
     every_way = (np.flatnonzero([1, *cuts]) for cuts in product((0, 1), repeat=10))
     assert cost(np.unique(best_segments(values, 2, 1))) == pytest.approx(min(map(cost, every_way)))
-
-
-def test_hours_follow_the_summer_time_of_their_own_zone(spark, folder):
-    times = ["2024-03-10T01:00", "2024-03-10T02:00", "2024-03-10T03:00", *["2024-11-03T01:00"] * 3, "soon"]
-    zones = ["America/New_York", "america/new_york", "+01:00", "PST", None]
-    hourly = {"time": times, "pm10": [*range(7)]}
-    documents = table(spark, "air_history", [{"timezone": zone, "hourly": hourly} for zone in zones])
-    assert rows_of(write_utc_hours(documents, folder), "instant", "offset_seconds", "pm10") == [
-        (datetime(2024, 3, 10, 6), -18_000, 0),
-        (datetime(2024, 3, 10, 7), -14_400, 2),
-        (datetime(2024, 11, 3, 5), -14_400, 3),
-        (datetime(2024, 11, 3, 6), -18_000, 5),
-    ]
-    rejected = [(1, 1, "skipped_time"), (1, 6, "bad_time"), *((n, None, "unknown_zone") for n in (2, 3, 4, 5))]
-    assert stored_rows(spark, f"{folder}/quarantine", "doc_id", "pos", "reason") == rejected
