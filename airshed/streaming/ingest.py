@@ -30,7 +30,7 @@ from airshed.sinks.warehouse import WarehouseTable
 from airshed.sources.clean_records import RECORD_DDL, snapshot_records, without_sound_text
 from airshed.sources.documents import AIR_DOCUMENT, WEATHER_DOCUMENT, source_files, with_document
 from airshed.sources.history import UNUSABLE_DDL, unusable_air, unusable_weather
-from airshed.sources.polls import air_polls, without_redeliveries
+from airshed.sources.polls import WEATHER_TOLERANCE, air_polls, without_redeliveries
 from airshed.sources.services import CURRENT_SOURCES
 from airshed.streaming.job import StreamJob
 from airshed.workspace import cached, run_together
@@ -136,13 +136,20 @@ class IncrementalEtl(StreamJob):
                 lambda: self.observations.commit(batch_id, batch.where("problem IS NULL")),
                 lambda: self.quarantine.commit(batch_id, batch.where("problem IS NOT NULL")),
             )
-        # The tolerance is under a day: new weather matters to the adjacent days, whose air sees one day further.
-        affected = self.observations.touched_by(batch_id).of_all_stations().widened(1, 1)
-        self.table.replace_days(self._snapshots(affected), utc_date("timestamp"))
+        self.table.replace_days(self._snapshots(self._days_changed_by(batch_id)), utc_date("timestamp"))
 
     def result(self) -> DataFrame:
         return self.table.read(self.spark).drop("day") if self.table.exists(self.spark) else self._snapshots(EVERYTHING)
 
+    def _days_changed_by(self, batch_id: int) -> Scope:
+        """The days of a batch's air, and those within the tolerance of its weather."""
+        if self.observations.is_first(batch_id):
+            return EVERYTHING
+        reach = int(WEATHER_TOLERANCE.total_seconds())
+        shifts = f"explode(if(source = 'air', array(0), array({-reach}, {reach}))) AS shift"
+        ends = self.observations.changed_by(batch_id).selectExpr("*", shifts)
+        return Scope.of(ends, utc_date("timestamp_seconds(unix_seconds(timestamp) + shift)")).of_all_stations()
+
     def _snapshots(self, days: Scope) -> DataFrame:
         air = self.observations.read(scope=days).where("source = 'air'")
         weather = self.observations.read(scope=days.widened(1, 1)).where("source = 'weather'")

@@ -43,10 +43,16 @@ def inbox(tmp_path):
     return str(tmp_path / "inbox")
 
 
-def deliver(inbox, name, rows):
+def deliver(inbox, name, rows, days_old=0):
     landing = Path(inbox, f"{name}.parquet")
     landing.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), landing / f"part-{len(list(landing.iterdir()))}.parquet")
+    path = landing / f"part-{len(list(landing.iterdir()))}.parquet"
+    pq.write_table(arrow_table(name, rows), path)
+    backdate(path, days_old)
+
+
+def backdate(path, days):
+    os.utime(path, (0, time.time() - days * 86_400))
 
 
 def air_poll(doc_id, hour, index):
@@ -67,17 +73,17 @@ def table_after_a_troubled_run(request, spark, awkward_tables, tmp_path_factory)
         inbox, folder = (str(root / job.__name__ / name) for name in ("inbox", "out"))
         shuffled = {name: Random(2).sample(awkward_tables[name], len(awkward_tables[name])) for name in job.inputs}
 
-        def deliver_share(start, end):
+        def deliver_share(start, end, days_old=0):
             for name, rows in shuffled.items():
-                deliver(inbox, name, rows[int(start * len(rows)) : int(end * len(rows))])
+                deliver(inbox, name, rows[int(start * len(rows)) : int(end * len(rows))], days_old)
 
         deliver_share(0, 0.5)
         job(spark, folder).catch_up(inbox)
         deliver_share(0.5, 0.99)
         with pytest.raises(StreamingQueryException, match="stopped on purpose"):
             StopsBeforeItsCheckpoint(spark, folder).catch_up(inbox)
-        # The last delivery is small, so that it touches only a part of each table.
-        deliver_share(0.99, 1)
+        # The last delivery is small, so that it touches only a part of each table, and its files are old.
+        deliver_share(0.99, 1, days_old=8)
         return as_table(job(spark, folder).catch_up(inbox))
 
     yield from start_cases(request, run)
@@ -153,9 +159,10 @@ def test_a_running_stream_compacts_its_tables(spark, inbox, folder):
 
 
 def test_weather_that_lands_later_in_a_folder_completes_a_snapshot(spark, inbox, folder):
-    def after(name, document):
+    def after(name, document, days_old=0):
         Path(inbox, "7").mkdir(parents=True, exist_ok=True)
         Path(inbox, "7", name).write_text(as_json(document))
+        backdate(Path(inbox, "7", name), days_old)
         job = IncrementalEtl(spark, folder, table="streamed_snapshots")
         job.start([read_station_folders(spark, inbox, streaming=True)]).awaitTermination()
         stored = rows_of(spark.table("streamed_snapshots"), "station_id", "pm10", "temperature")
@@ -167,24 +174,7 @@ def test_weather_that_lands_later_in_a_folder_completes_a_snapshot(spark, inbox,
     assert after("weather_1.json", weather) == ([(7, 5.0, 9.0)], [])
     assert after("weather_2.json", {}) == ([(7, 5.0, 9.0)], [("bad_time",)])
     later = {"current": {"time": "2025-06-01T00:00", "pm10": 6}}
-    assert after("air_2.json", later)[0] == [(7, 5.0, 9.0), (7, 6.0, None)]
-
-
-@pytest.mark.parametrize("from_folders", [False, True])
-def test_a_file_that_lands_with_an_old_time_is_not_skipped(spark, inbox, folder, from_folders):
-    for days_old in (0, 8):
-        if from_folders:
-            path = Path(inbox, "7", f"air_{days_old}.json")
-            path.parent.mkdir(parents=True, exist_ok=True)
-            path.write_text("{}")
-            stream = read_station_folders(spark, inbox, streaming=True)
-        else:
-            deliver(inbox, "raw_files", [{}])
-            path, stream = max(Path(inbox).rglob("part-*")), stream_table(spark, inbox, "raw_files")
-        os.utime(path, (0, time.time() - days_old * 86_400))
-        writer = stream.writeStream.trigger(availableNow=True)
-        writer.start(f"{folder}/seen", checkpointLocation=f"{folder}/checkpoint").awaitTermination()
-    assert spark.read.parquet(f"{folder}/seen").count() == 2
+    assert after("air_2.json", later, days_old=8)[0] == [(7, 5.0, 9.0), (7, 6.0, None)]
 
 
 @pytest.mark.parametrize(
