@@ -13,7 +13,8 @@ from typing import NamedTuple
 
 # HTML elements by what they mean for the text. All others, such as `b` and `span`, flow within a block.
 _CONTAINERS = {"article", "main", "div", "section", "td", "center"}
-_PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_PROSE = _HEADINGS | {"p", "blockquote", "pre"}
 _FURNITURE = {"nav", "menu", "header", "footer", "aside", "form", "dialog", "button", "select", "svg", "video"}
 _BREAKS = _CONTAINERS | _PROSE | {"nav", "menu", "header", "footer", "aside", "form", "dialog", "details", "summary"}
 _BREAKS |= {"br", "hr", "ul", "ol", "li", "dl", "dt", "dd", "table", "caption", "tr", "th"}
@@ -53,6 +54,7 @@ class Block(NamedTuple):
     text: str
     weight: int
     is_headline: bool
+    is_bare_link: bool
 
 
 @dataclass(slots=True)
@@ -65,15 +67,16 @@ class _Element:
 
 
 def page_blocks(html: str) -> list[Block]:
-    """The blocks of a page in order, without those in furniture and those that are only a list of links."""
+    """The blocks of a page in order, without those in furniture such as menus, adverts and comments."""
     blocks, pieces, linked = [], [], 0
     stack, opened, siblings = [_Element("", (), None, False, None)], Counter(), Counter()
 
     def end_block() -> None:
         nonlocal linked
         text = " ".join("".join(pieces).split())
-        if text and (stack[-1].prose or linked < 0.7 * len(text)):
-            blocks.append(Block(stack[-1].path, text, max(len(text) - 2 * linked, 0), stack[-1].prose == "h1"))
+        if text:
+            path, prose, weight = stack[-1].path, stack[-1].prose, max(len(text) - 2 * linked, 0)
+            blocks.append(Block(path, text, weight, prose == "h1", not prose and linked > 0.7 * len(text)))
         pieces.clear()
         linked = 0
 
@@ -111,7 +114,9 @@ def page_blocks(html: str) -> list[Block]:
 def _open(parent: _Element, tag: str, attributes: str, siblings: Counter) -> _Element:
     """An element within `parent`. Its step leaves out names with digits, which differ from page to page."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names = f"{values.get('class', '')} {values.get('id', '')} {values.get('role', '')}".split()
+    # The id of a heading repeats its words, and the classes within a listing only colour it.
+    naming = () if parent.prose == "pre" else ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
+    names = " ".join(values.get(attribute, "") for attribute in naming).split()
     names = [re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower() for name in names if not _INCIDENTAL_NAME.search(name)]
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     path, furniture = parent.path, "hidden" if hidden else _furniture(parent, tag, names)

@@ -100,4 +100,7 @@ def _main_text(html: str, winners: Sequence[str]) -> tuple[str, str | None]:
     if path is None:
         return "", None
     steps = containers[path]
-    return "\n".join(block.text for block in blocks if block.path[: len(steps)] == steps), path
+    # Bare links amid an article belong to it. At its edges, or loose on a page without containers, they are menus.
+    inside = [block for block in blocks if block.path[: len(steps)] == steps and (steps or not block.is_bare_link)]
+    written = [at for at, block in enumerate(inside) if not block.is_bare_link]
+    return "\n".join(block.text for block in inside[written[0] : written[-1] + 1]), path

@@ -47,9 +47,10 @@ def test_the_article_is_found_in_common_layouts_even_on_one_host(spark):
 
 def test_text_is_decoded_and_joined_by_block(spark):
     html = """<article><h2> Fish &amp;\n chips </h2><p>un<b>bro</b>ken &lt;p&gt; &#x1F600; &amp;amp; 1 < 2</p>
-        <p><a href=x>All a link</a><ul><li>one<li>one</ul><blockquote>Hm</blockquote>tail</article>"""
+        <p><a href=x>All a link</a><ul><li>one<li><a href=y>one</a></ul><h3 id=ads>Ads</h3>
+        <pre><i class=comment># Hm</i></pre>tail<div><a href=z>Next</a></div></article>"""
     (row,) = rows_of(extract_main_text(small_frame(spark, [(1, "u", html)], SCHEMA)))
-    text = "Fish & chips\nunbroken <p> 😀 &amp; 1 < 2\nAll a link\none\none\nHm\ntail"
+    text = "Fish & chips\nunbroken <p> 😀 &amp; 1 < 2\nAll a link\none\none\nAds\n# Hm\ntail"
     assert row == (1, "u", text, len(text), "/article[1]")
 
 
