@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from airshed.llm.batches import list_array, list_values, text_slices
 from airshed.llm.linking import distinct_nodes, link_nodes, shared_buckets
 from airshed.llm.parity_sketch import SizeBands, shingle_sets, similar_sets
-from airshed.llm.rows import document_key, one_row_per_key, spare_name
+from airshed.llm.rows import document_key, one_row_per_key, release_shuffles, spare_name
 from airshed.operators.frames import broadcast_if_small
 from airshed.workspace import materialize
 
@@ -84,6 +84,7 @@ def _link(documents: DataFrame, threshold: float, shingle_words: int) -> DataFra
     open_ids = broadcast_if_small(_ids_with_possible_partners(nodes, sketches), F.lit(16))
     open_texts = texts.join(open_ids, F.expr("key.doc_id <=> first_id"), "left_semi")
     sets = _map_sets(open_texts, shingle_words, _list_shingles, "digest binary, value array<bigint>")
+    release_shuffles(documents.sparkSession)
     sets = materialize(sets.dropDuplicates(["digest"]).join(nodes, "digest").select("node", "copies", "value"))
 
     linked = partial(similar_sets, threshold=similarity)
@@ -141,7 +142,7 @@ def _rarest_buckets(sets: DataFrame, bands: SizeBands) -> DataFrame:
 def _map_sets(
     texts: DataFrame, shingle_words: int, describe: Callable[[pa.Array, list[np.ndarray]], pa.RecordBatch], schema: str
 ) -> DataFrame:
-    """The rows that `describe` makes of the documents' keys and shingle sets. Sets are cheaper to redo than to store."""
+    """The rows that `describe` makes of the documents' keys and shingle sets, which are cheaper to redo than store."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm.batches import list_values
+from airshed.llm.rows import release_shuffles
 from airshed.operators.components import label_components, least_connected
 from airshed.operators.frames import join_per_group
 from airshed.workspace import materialize
@@ -54,6 +55,7 @@ def link_nodes(
     """
     values = values.select("node", "copies", "value")
     members = _cell_members(values, buckets, within_half)
+    release_shuffles(nodes.sparkSession)
     in_cores = members.where("cell.core").selectExpr("node", "cell_least AS other", "cell_copies - copies AS links")
     found = materialize(in_cores.union(_compare_cells(members, values, linked)))
 

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import gc
+from threading import Timer
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _COPIES_PER_ROW = 10_000
+_RELEASE_DELAY_SECONDS = 2
 
 
 def spare_name(rows: DataFrame, name: str) -> str:
@@ -40,3 +44,15 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     many = many.withColumn(first, F.explode(F.sequence(F.lit(1), total, F.lit(_COPIES_PER_ROW)))).repartition(first)
     copies = F.sequence(first, F.least(total, F.col(first) + (_COPIES_PER_ROW - 1)))
     return few.union(many).withColumn(times, F.explode(copies)).drop(first)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark remove the shuffle files of steps whose results are stored, before the next steps write theirs.
+
+    Spark does so once their plans are garbage-collected, which it otherwise makes sure of only every half hour.
+    Python tells the JVM once a second which objects it has dropped, so the JVM's collection comes a little later.
+    """
+    gc.collect()
+    collection = Timer(_RELEASE_DELAY_SECONDS, spark.sparkContext._jvm.System.gc)
+    collection.daemon = True
+    collection.start()
