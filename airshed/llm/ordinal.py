@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 
@@ -23,13 +23,20 @@ _MOST_STEPS = 500
 _RELATIVE_TOLERANCE = 1e-3
 
 
-def telling_columns(features: SparseRows, levels: np.ndarray, width: int, count: int) -> np.ndarray:
-    """A mask of the `count` columns whose means differ most between the levels, relative to their spread."""
-    totals = features.transposed_times(np.ones(len(levels)), width)
-    between = -(totals**2) / len(levels)
-    spread = np.bincount(features.columns, features.values**2, width) + between
-    for level, rows in enumerate(np.bincount(levels)):
-        between += features.transposed_times(levels == level, width) ** 2 / rows
+def telling_columns(by_level: Sequence[Iterable[SparseRows]], width: int, count: int) -> np.ndarray:
+    """A mask of the `count` columns whose means differ most between the levels, relative to their spread.
+
+    Each level's rows come in parts, so that the working arrays stay small.
+    """
+    all_rows, totals, squares, between = 0, np.zeros(width), np.zeros(width), np.zeros(width)
+    for parts in by_level:
+        rows, sums = 0, np.zeros(width)
+        for part in parts:
+            rows += len(part.sizes)
+            sums += np.bincount(part.columns, part.values, width)
+            squares += np.bincount(part.columns, part.values**2, width)
+        all_rows, totals, between = all_rows + rows, totals + sums, between + sums**2 / rows
+    between, spread = between - totals**2 / all_rows, squares - totals**2 / all_rows
     chosen = np.zeros(width, bool)
     chosen[np.argsort(-between / (spread + _SMOOTHING), kind="stable")[:count]] = True
     return chosen

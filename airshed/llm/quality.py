@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,8 @@ from airshed.operators.frames import with_column_once
 _BUCKETS = 1 << 20
 _LEAST_WEIGHTS = 256
 _EXAMPLES_PER_WEIGHT = 8
+_EXAMPLES_PER_PART = 1000
+_MODEL_SCHEMA = "grades array<double>, thresholds array<double>, columns array<bigint>, weights array<double>"
 
 
 @dataclass(frozen=True)
@@ -52,24 +56,16 @@ def train_grade_model(
     of a document each count. A null text is empty. With fewer than two grades there is nothing to learn, and the
     model gives every text the same result.
     """
-    rated = ratings.selectExpr("doc_id", "CAST(grade AS double) AS grade").where("abs(grade) < double('inf')").distinct()
+    rated = ratings.selectExpr("doc_id", "double(grade) AS grade").where("abs(grade) < double('inf')").distinct()
     drawn = rated.join(documents.select("doc_id"), "doc_id", "left_semi")
     drawn = drawn.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "grade")).orderBy("draw").limit(max_examples)
     texts = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("draw", "grade", "text")
     schema = "draw bigint, grade double, columns array<int>, values array<float>"
     so_far = F.sum(F.size("columns")).over(Window.orderBy("draw", "columns"))
     examples = texts.distinct().mapInArrow(_with_features, schema).withColumn("so_far", so_far)
-    sample = examples.where(F.col("so_far") <= max_features).toArrow()
-
-    grades, levels = np.unique(sample["grade"].to_numpy(), return_inverse=True)
-    if len(grades) < 2:
-        return GradeModel(grades.tolist(), [], [], [])
-    columns, values = sample["columns"].combine_chunks(), sample["values"].combine_chunks()
-    features = SparseRows(*(part.to_numpy() for part in (columns.value_lengths(), columns.flatten(), values.flatten())))
-    width = max(len(levels) // _EXAMPLES_PER_WEIGHT, _LEAST_WEIGHTS)
-    chosen = telling_columns(features, levels, _BUCKETS, width)
-    weights, thresholds = fit_cumulative_logit(features.only(chosen), levels, width, penalty)
-    return GradeModel(grades.tolist(), thresholds.tolist(), np.flatnonzero(chosen).tolist(), weights.tolist())
+    sample = examples.where(F.col("so_far") <= max_features).coalesce(1).sortWithinPartitions("grade", "so_far")
+    fitted = sample.mapInArrow(partial(_fit, penalty), _MODEL_SCHEMA).collect()
+    return GradeModel(*fitted[0]) if fitted else GradeModel([], [], [], [])
 
 
 def grade_documents(
@@ -107,3 +103,26 @@ def _with_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             sizes, columns, values = hashed_features(batch["text"][part], _BUCKETS)
             features = {"columns": list_array(columns, sizes), "values": list_array(values, sizes)}
             yield pa.record_batch({"draw": batch["draw"][part], "grade": batch["grade"][part], **features})
+
+
+def _fit(penalty: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The fields of a `GradeModel` as one row, from the bounded sample in the order of its grades."""
+    if not (batches := list(batches)):
+        return
+    sample = pa.Table.from_batches(batches)
+    grades, firsts, levels = np.unique(sample["grade"].to_numpy(), return_index=True, return_inverse=True)
+    chosen = weights = thresholds = np.empty(0)
+    if len(grades) > 1:
+        width = max(len(levels) // _EXAMPLES_PER_WEIGHT, _LEAST_WEIGHTS)
+        by_level = [_in_parts(sample[first:end]) for first, end in pairwise([*firsts, len(levels)])]
+        chosen = telling_columns(by_level, _BUCKETS, width)
+        features = SparseRows(*map(np.concatenate, zip(*(part.only(chosen) for part in _in_parts(sample)))))
+        weights, thresholds = fit_cumulative_logit(features, levels, width, penalty)
+    fields = {"grades": grades, "thresholds": thresholds, "columns": np.flatnonzero(chosen), "weights": weights}
+    yield pa.record_batch({name: list_array(values, [len(values)]) for name, values in fields.items()})
+
+
+def _in_parts(examples: pa.Table) -> Iterator[SparseRows]:
+    for batch in examples.to_batches(_EXAMPLES_PER_PART):
+        parts = batch["columns"].value_lengths(), batch["columns"].flatten(), batch["values"].flatten()
+        yield SparseRows(*(part.to_numpy() for part in parts))
