@@ -21,16 +21,19 @@ from airshed.operators.frames import empty_frame, join_null_safe, union_all
 from airshed.operators.latest import latest_per_key
 from airshed.sinks.files import MARK_SUCCESS, in_few_files
 from airshed.sinks.scope import EVERYTHING, Scope
-from airshed.workspace import cached, matching_paths
+from airshed.workspace import cached, ensure_folder, matching_paths
 
-_COMMIT_PATH = re.compile(r"(.*/commit=(\d+)/attempt=(full|part)-\w+)/_SUCCESS")
+_COMMIT_PATH = re.compile(r"(.*/commit=(\d+)/attempt=(full|months|part)-\w+)/_SUCCESS")
 _BOOKKEEPING_DDL = "_withdrawn boolean, _day date, commit bigint, attempt string, month date"
 
 
 class _Commit(NamedTuple):
+    """A folder of changes, or a full copy of the table or of one `month` as it stood after commit `number`."""
+
     number: int
     is_full: bool
     path: str
+    month: str | None = None
 
 
 class AppendTable:
@@ -47,6 +50,7 @@ class AppendTable:
         self._day = day
         self._nothing = empty_frame(spark, schema)
         self._listing: list[_Commit] | None = None
+        self._months: dict[str, list[str]] = {}
         self.columns = self._nothing.columns
 
     @contextmanager
@@ -85,7 +89,7 @@ class AppendTable:
 
     def read(self, before: int | None = None, scope: Scope = EVERYTHING) -> DataFrame:
         """The rows in `scope`: as they stand now, or as they stood `before` a commit."""
-        return self._scan(self._visible(before), scope).select(*self.columns)
+        return self._current(self._visible(before), scope)
 
     def changed_by(self, number: int) -> DataFrame:
         """The rows that commit `number` wrote or withdrew."""
@@ -103,16 +107,21 @@ class AppendTable:
     def compact(self) -> None:
         """Fold all commits but the last into one, so that readers open fewer files.
 
-        The last is left alone because a stream may still repeat its batch, which reads the state before it.
+        A table with a `day` rewrites only the months that have changed since its last compaction. The last commit is
+        left alone because a stream may still repeat its batch, which reads the state before it.
         """
         earlier = self._visible(before=max(self.commit_numbers(), default=0))
-        if len(earlier) > 1:
-            number = earlier[-1].number
-            self._write(number, "full", self._as_stored(self.read(before=number + 1)))
+        changes = [commit for commit in earlier if commit.month is None]
+        if len(earlier) <= 1 or not changes:
+            return
+        months = {month for commit in changes for month in self._months_in(commit.path)}
+        rows = self._current([commit for commit in earlier if commit.month in {None, *months}], EVERYTHING)
+        if months or self._day is None:
+            self._write(earlier[-1].number, "months" if months else "full", self._as_stored(rows), sorted(months))
 
     def superseded_folders(self) -> list[str]:
         """The folders that compaction has made unnecessary, for a retention job to remove."""
-        needed = self._visible()
+        needed = set(self._visible())
         return [commit.path for commit in self._finished() if commit not in needed]
 
     def _finished(self) -> list[_Commit]:
@@ -120,15 +129,28 @@ class AppendTable:
             return sorted(self._listing)
         markers = matching_paths(self.spark, f"{self.path}/commit=*/attempt=*/_SUCCESS")
         parts = (_COMMIT_PATH.fullmatch(marker).groups() for marker in markers)
-        return sorted(_Commit(int(number), kind == "full", path) for path, number, kind in parts)
+        return sorted(commit for path, number, kind in parts for commit in self._commits_in(path, int(number), kind))
+
+    def _commits_in(self, path: str, number: int, kind: str) -> list[_Commit]:
+        if kind == "months":
+            return [_Commit(number, True, f"{path}/{month}", month) for month in self._months_in(path)]
+        return [_Commit(number, kind == "full", path)]
+
+    def _months_in(self, path: str) -> list[str]:
+        """The names of the month folders of a finished write. They never change, so each is listed only once."""
+        if path not in self._months:
+            self._months[path] = [folder.rpartition("/")[2] for folder in matching_paths(self.spark, f"{path}/month=*")]
+        return self._months[path]
 
     def _visible(self, before: int | None = None) -> list[_Commit]:
-        """One attempt of each commit that counts, from the last full copy of the table on."""
+        """One attempt of each commit that counts, from the last full copy of the table, or of each month, on."""
         visible: list[_Commit] = []
         for commit in self._finished():
             if before is not None and commit.number >= before:
                 break
-            if commit.is_full:
+            if commit.month:
+                visible = [copy for copy in visible if copy.month not in (None, commit.month)] + [commit]
+            elif commit.is_full:
                 visible = [commit]
             elif not visible or visible[-1].number < commit.number:
                 visible.append(commit)
@@ -138,16 +160,22 @@ class AppendTable:
         declared = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self._nothing.dtypes)
         return rows.selectExpr(*declared, f"{withdrawn} AS _withdrawn")
 
-    def _write(self, number: int, kind: str, rows: DataFrame) -> None:
+    def _write(self, number: int, kind: str, rows: DataFrame, months: Sequence[str] = ()) -> None:
         if self._day is None:
             writer = rows.write
         else:
             dated = rows.withColumn("_day", self._day).selectExpr("*", "trunc(_day, 'month') AS month")
             writer = in_few_files(dated, "_day").sortWithinPartitions("month", "_day").write.partitionBy("month")
         path = f"{self.path}/commit={number}/attempt={kind}-{uuid.uuid4().hex}"
-        writer.options(**MARK_SUCCESS).parquet(path)
+        # A month that has lost all its rows still needs a folder, to supersede its older copy.
+        for month in months:
+            ensure_folder(self.spark, f"{path}/{month}")
+        writer.options(**MARK_SUCCESS).parquet(path, mode="append")
         if self._listing is not None:
-            self._listing.append(_Commit(number, kind == "full", path))
+            self._listing.extend(self._commits_in(path, number, kind))
+
+    def _current(self, commits: Sequence[_Commit], scope: Scope) -> DataFrame:
+        return self._scan(commits, scope).select(*self.columns)
 
     def _scan(self, commits: Sequence[_Commit], scope: Scope) -> DataFrame:
         if not commits:
@@ -205,15 +233,15 @@ class KeyedTable(AppendTable):
         compared = both.groupBy(*self.columns).agg(F.expr("any(_withdrawn) AS _withdrawn"), F.expr("count(*) AS _seen"))
         self._write(number, "part", compared.where("_seen = 1").drop("_seen"))
 
-    def read(self, before: int | None = None, scope: Scope = EVERYTHING) -> DataFrame:
-        commits = self._visible(before)
-        if len(commits) <= 1:
+    def _current(self, commits: Sequence[_Commit], scope: Scope) -> DataFrame:
+        settled = max(sum(commit.is_full for commit in commits), 1)
+        if len(commits) <= settled:
             current = self._scan(commits, scope)
         elif scope is not EVERYTHING:
             current = self._last_change(self._scan(commits, scope))
         else:
-            # The first commit is usually most of the table; a join spares it the aggregation.
-            first, later = self._scan(commits[:1], scope), self._scan(commits[1:], scope)
+            # The full copies, or else the first commit, are most of the table; a join spares them the aggregation.
+            first, later = self._scan(commits[:settled], scope), self._scan(commits[settled:], scope)
             untouched = join_null_safe(first, later.select(*self.keys), self.keys, "left_anti")
             current = union_all([untouched, self._last_change(later)])
         return current.where("NOT _withdrawn").select(*self.columns)

@@ -61,6 +61,42 @@ def test_upserts_withdrawals_and_compaction(keyed, rows):
         keyed.compact()
 
 
+def test_compaction_rewrites_only_the_months_that_changed(spark, keyed, rows, folder):
+    may = date(2025, 5, 1)
+    keyed.commit(0, rows((1, MARCH, 1.0), (1, APRIL, 2.0), (1, may, 3.0)))
+    keyed.commit(1, rows((2, may, 4.0)))
+    keyed.commit(2, rows((1, may, 5.0)), withdrawn=rows((1, APRIL, 2.0)))
+    keyed.compact()
+    keyed.commit(3, rows((1, MARCH, 6.0)))
+    keyed.compact()
+
+    (rewritten,) = Path(folder).glob("commit=2/attempt=months-*")
+    assert [file.parent.name for file in rewritten.rglob("*.parquet")] == ["month=2025-05-01"]
+    reopened = KeyedTable(spark, folder, SCHEMA, keyed.keys, F.col("date"))
+    assert rows_of(reopened.read(before=3)) == [(1, MARCH, 1.0), (1, may, 5.0), (2, may, 4.0)]
+    assert rows_of(reopened.read()) == [(1, MARCH, 6.0), (1, may, 5.0), (2, may, 4.0)]
+    assert rows_of(reopened.read(scope=keyed.scope_of(rows((1, APRIL, None), (2, may, None)))), "value") == [(4.0,)]
+    superseded = [path.partition("/commit=")[2] for path in reopened.superseded_folders()]
+    assert len(superseded) == 5
+    assert not any(path in file for path in superseded for file in reopened.read().inputFiles())
+
+
+def test_a_table_that_compaction_leaves_empty_takes_rows_again(keyed, rows):
+    keyed.commit(0, rows((1, MARCH, 1.0)))
+    keyed.commit(1, rows(), withdrawn=rows((1, MARCH, 1.0)))
+    keyed.commit(2, rows((2, MARCH, 2.0)))
+    keyed.compact()
+    assert rows_of(keyed.read(before=2)) == [] and rows_of(keyed.read()) == [(2, MARCH, 2.0)]
+
+
+def test_repeated_compaction_keeps_appended_rows_once(spark, folder, rows):
+    table = AppendTable(spark, folder, SCHEMA, F.col("date"))
+    for number, day in enumerate([MARCH, None, APRIL, None, MARCH]):
+        table.commit(number, rows((number, day, 1.0)))
+        table.compact()
+    assert rows_of(table.read(), "station_id") == [(number,) for number in range(5)]
+
+
 def test_replacing_writes_only_the_differences(keyed, rows):
     keyed.replace(0, rows((1, MARCH, 1.0), (2, MARCH, 2.0), (3, MARCH, None)))
     keyed.replace(1, rows((2, MARCH, 2.5), (3, MARCH, None)))
