@@ -1,29 +1,29 @@
-"""Near-duplicate vectors by random-hyperplane hashing (Charikar, "Similarity Estimation Techniques", 2002).
+"""Near-duplicate vectors: candidates from random-hyperplane tables, exact cosines, and connected components.
 
-A random hyperplane separates two vectors with a probability of their angle over pi. Each table hashes a vector to
-the sides that it takes of a few hyperplanes; vectors that agree in a whole table are compared exactly.
+Copies are recognised by a digest and candidates by short codes (see `airshed.llm.sign_tables`), so only the vectors
+that may have a partner are ever moved. Those are compared exactly (see `airshed.llm.linking`).
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from functools import cache, partial
+from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.llm.batches import list_array
 from airshed.llm.linking import distinct_nodes, link_nodes, shared_buckets
+from airshed.llm.rows import release_shuffles
+from airshed.llm.sign_tables import MOST_BITS, SignTables, bits_for, bucket_keys, rescaled
+from airshed.operators.frames import broadcast_if_small
+from airshed.workspace import materialize
 
-_HAS_DIRECTION = "forall(value, x -> coalesce(abs(x) < double('inf'), false)) AND exists(value, x -> x != 0)"
-# A table has 2^8 times as many buckets as there are vectors, so that unrelated vectors seldom meet.
-_SPARE_BITS = 8
-_MOST_BITS = 62
-_VECTORS_PER_PRODUCT = 512
+# For an array that holds a null, `array_contains` is never false.
+_HAS_DIRECTION = """NOT array_contains(value, double('nan'))
+    AND greatest(array_max(value), -array_min(value)) NOT IN (0, double('inf'))"""
+_DIGEST = "struct(xxhash64(value) AS owner, xxhash64(1, value) AS rest)"
 
 
 def embedding_components(
@@ -43,61 +43,37 @@ def embedding_components(
     repeats and all get the same result. A null id names a component only if it has no other. An empty table gives no
     rows, and other columns are ignored.
     """
-    if not (0 < threshold <= 1 and 0 < recall < 1) or not 1 <= (1 if bits is None else bits) <= _MOST_BITS:
-        raise ValueError(f"Threshold and recall must lie between 0 and 1, and bits between 1 and {_MOST_BITS}.")
+    if not (0 < threshold <= 1 and 0 < recall < 1) or not 1 <= (1 if bits is None else bits) <= MOST_BITS:
+        raise ValueError(f"Threshold and recall must lie between 0 and 1, and bits between 1 and {MOST_BITS}.")
     rows = vectors.selectExpr("CAST(vec_id AS bigint) AS vec_id", "CAST(embedding AS array<double>) AS value")
-    rows = rows.withColumn("digest", F.expr(f"if({_HAS_DIRECTION}, struct(xxhash64(value), xxhash64(1, value)), NULL)"))
-    usable = rows.where("digest IS NOT NULL")
-    nodes = distinct_nodes(usable, "vec_id", "digest", "value")
-
-    bits = bits or min(nodes.count().bit_length() + _SPARE_BITS, _MOST_BITS)
-    entries = _table_entries(nodes, tables_needed(threshold, recall, bits), bits, seed)
+    usable = rows.where(_HAS_DIRECTION).withColumn("digest", F.expr(_DIGEST))
+    ids = materialize(rows.selectExpr("vec_id", f"if({_HAS_DIRECTION}, {_DIGEST}, NULL) AS digest"))
+    nodes = distinct_nodes(ids.where("digest IS NOT NULL"), "vec_id", "digest")
+
+    tables = SignTables(threshold, recall, bits or bits_for(nodes.count()), seed)
+    keys = bucket_keys(usable.select("digest.owner", "value"), tables)
+    candidates = materialize(nodes.withColumn("owner", F.col("digest.owner")).join(keys, "owner"))
+    release_shuffles(vectors.sparkSession)
+    wanted = broadcast_if_small(candidates.select("digest", "node", "copies"), F.lit(64))
+    values = materialize(usable.join(wanted, "digest").select("node", "copies", "value").dropDuplicates(["node"]))
+
+    buckets = shared_buckets(candidates.select("node", F.explode("keys").alias("key")))
     linked = partial(_cosine_at_least, threshold=threshold)
     # The margin keeps rounding from carrying a pair below the threshold into a core.
     within_half = partial(_cosine_at_least, threshold=math.cos(math.acos(threshold) / 2) + 1e-9)
-    components = link_nodes(nodes.drop("value"), nodes, shared_buckets(entries), linked, within_half)
+    components = link_nodes(nodes, values, buckets, linked, within_half)
     return (
-        rows.join(components, "digest", "left")
+        ids.join(components, "digest", "left")
         .selectExpr("vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(component_id, vec_id) AS component_id")
         .withColumn("kept", F.expr("vec_id <=> component_id"))
     )
 
 
-def tables_needed(threshold: float, recall: float, bits: int) -> int:
-    """The fewest tables in one of which a pair at `threshold` agrees with probability `recall`."""
-    agreement = (1 - math.acos(threshold) / math.pi) ** bits
-    return math.ceil(math.log1p(-recall) / math.log1p(-agreement)) if agreement < 1 else 1
-
-
-def _table_entries(nodes: DataFrame, tables: int, bits: int, seed: int) -> DataFrame:
-    """Each node's bucket `key` in every table. Every task draws the same hyperplanes from the seed."""
-
-    def sign_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planes = cache(lambda length: np.random.default_rng([seed, length]).standard_normal((length, tables * bits)))
-        for batch in batches:
-            lengths = pc.list_value_length(batch["value"])
-            for length in lengths.unique().to_pylist():
-                alike = batch.filter(pc.equal(lengths, length))
-                for part in pa.table(alike).to_batches(_VECTORS_PER_PRODUCT):
-                    sides = _rescaled(part["value"].flatten().to_numpy().reshape(-1, length)) @ planes(length) > 0
-                    codes = list_array(sides.reshape(-1, bits) @ (1 << np.arange(bits)), [tables] * len(part))
-                    yield pa.record_batch({"node": part["node"], "length": [length] * len(part), "codes": codes})
-
-    coded = nodes.select("node", "value").mapInArrow(sign_codes, "node bigint, length bigint, codes array<bigint>")
-    entries = coded.select("node", "length", F.posexplode("codes").alias("table", "code"))
-    return entries.select("node", F.xxhash64("length", "table", "code").alias("key"))
-
-
 def _cosine_at_least(left: Sequence[np.ndarray], right: Sequence[np.ndarray], threshold: float) -> np.ndarray:
     lengths = np.array([len(vector) for vector in (*left, *right)])
     padded = np.zeros((len(lengths), lengths.max()))
     padded[np.arange(lengths.max()) < lengths[:, None]] = np.concatenate([*left, *right])
-    matrix, split = _rescaled(padded), len(left)
+    matrix, split = rescaled(padded), len(left)
     squares = np.einsum("ij,ij->i", matrix, matrix)
     cosines = matrix[:split] @ matrix[split:].T / np.sqrt(np.outer(squares[:split], squares[split:]))
     return (cosines >= threshold) & (lengths[:split, None] == lengths[split:])
-
-
-def _rescaled(matrix: np.ndarray) -> np.ndarray:
-    """Each row scaled to near 1 by a power of two, which is exact and keeps squares from overflowing or vanishing."""
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])

@@ -3,8 +3,9 @@ import math
 import numpy as np
 import pytest
 
-from airshed.llm import linking
-from airshed.llm.embedding_dedup import embedding_components, tables_needed
+from airshed.llm import linking, sign_tables
+from airshed.llm.embedding_dedup import embedding_components
+from airshed.llm.sign_tables import SignTables, bucket_keys, tries_needed
 from airshed.operators.frames import small_frame
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import components_by_all_pairs, with_clashing_columns
@@ -19,7 +20,9 @@ def turned(rng, vector, cosine):
     return cosine * unit + math.sqrt(1 - cosine**2) * other / np.linalg.norm(other)
 
 
-def test_links_and_components_equal_all_pairs(spark, monkeypatch):
+@pytest.mark.parametrize(("bits", "region_rows"), [(None, sign_tables.CROWDED_REGION_ROWS), (20, 30)])
+def test_links_and_components_equal_all_pairs(spark, monkeypatch, bits, region_rows):
+    monkeypatch.setattr(sign_tables, "CROWDED_REGION_ROWS", region_rows)
     monkeypatch.setattr(linking, "BLOCK_NUMBERS", 8192)
     rng = np.random.default_rng(3)
     vectors = list(rng.standard_normal((100, 16)))
@@ -33,7 +36,7 @@ def test_links_and_components_equal_all_pairs(spark, monkeypatch):
     found = components_by_all_pairs(ids, lambda a, b: units[a] @ units[b] >= 0.95)
 
     rows = small_frame(spark, [(vec_id, vector.tolist()) for vec_id, vector in zip(ids, vectors)], SCHEMA)
-    result = embedding_components(with_clashing_columns(rows), recall=1 - 1e-9)
+    result = embedding_components(with_clashing_columns(rows), recall=1 - 1e-9, bits=bits)
     assert_same_rows(rows_of(result), [(i, links, first, i == first) for i, (first, links) in zip(ids, found)])
 
 
@@ -46,8 +49,22 @@ def test_pairs_at_the_threshold_are_found_with_the_stated_recall(spark):
     assert sum(links for _, links, _, _ in result) >= 0.995 * len(rows)
 
 
+@pytest.mark.parametrize("bits", [12, 16, 21])
+def test_tables_of_any_width_keep_close_pairs_and_few_strangers(spark, bits):
+    rng = np.random.default_rng(6)
+    firsts, strangers = rng.standard_normal((2, 1000, 64))
+    vectors = [*firsts, *(turned(rng, vector, 0.95) for vector in firsts), *strangers]
+    owners = rng.integers(-(2**63), 2**63, len(vectors)).tolist()
+    rows = small_frame(spark, list(zip(owners, map(list, vectors))), "owner bigint, value array<double>")
+    keys = dict(bucket_keys(rows, SignTables(0.95, 0.999, bits)).collect())
+
+    met = sum(not set(keys.get(a, ())).isdisjoint(keys.get(b, ())) for a, b in zip(owners[:1000], owners[1000:]))
+    assert met >= 995
+    assert sum(owner in keys for owner in owners[2000:]) <= 50
+
+
 def test_vectors_without_a_direction_link_with_nothing(spark):
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
+    unusable = [None, [], [0.0, 0.0], [-0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [-math.inf]] * 2
     alike = [[1.0, 2.0], [1e300, 2e300], [1e-320, 2e-320]]
     rows = list(enumerate([*alike, [-1.0, -2.0], [1.0, 2.0, 0.0], *unusable])) + [(None, None)]
     assert rows_of(embedding_components(small_frame(spark, rows, SCHEMA))) == [
@@ -70,6 +87,6 @@ def test_a_tight_group_is_counted_without_comparing_its_pairs(spark, monkeypatch
 
 def test_an_empty_table_gives_no_rows_and_settings_are_checked(spark):
     assert rows_of(embedding_components(small_frame(spark, [], SCHEMA))) == []
-    assert tables_needed(0.0, 0.9, bits=1) == 4 and tables_needed(1.0, 0.9, bits=20) == 1
+    assert tries_needed(0.5, recall=0.9) == 4 and tries_needed(1.0, recall=0.9) == 1
     with pytest.raises(ValueError, match="recall"):
         embedding_components(small_frame(spark, [], SCHEMA), recall=1)
