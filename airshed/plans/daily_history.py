@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.times import parse_date, parse_wall_clock, run_stamp
 from airshed.functions.values import means, null_non_finite
-from airshed.operators.frames import small_frame, with_column_once
+from airshed.operators.frames import with_column_once
 from airshed.schemas import AIR_MEASURES, DAILY_MEASURES, DAILY_WEATHER, DAILY_WEATHER_FIELDS, DAY_KEY
 from airshed.sinks.files import in_few_files, write_clean_records, write_outputs, write_run_report
 from airshed.sources import history
@@ -66,14 +66,13 @@ class DailyHistory:
         """The stations whose pair gave no days, each with its `failure`."""
         return self.days.where("failure IS NOT NULL").select("station_id", "failure")
 
-    def stage_counts(self) -> dict[str, int]:
-        """The number of `weather_days`, `air_days` and `joined_days` over all stations."""
-        counts = self.days.selectExpr(
+    def stage_counts(self) -> DataFrame:
+        """One row with the number of `weather_days`, `air_days` and `joined_days` over all stations."""
+        return self.days.selectExpr(
             "coalesce(sum(size(weather)), 0) AS weather_days",
             "count(air) AS air_days",
             "coalesce(sum(size(weather)) FILTER (WHERE air IS NOT NULL), 0) AS joined_days",
         )
-        return counts.first().asDict()
 
 
 def _parse_pairs(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -125,9 +124,9 @@ def run_daily_history(files: DataFrame, run_time: datetime, dataset: str, folder
 
     def report_counts() -> None:
         counts = result.stage_counts()
-        logger.info("Dataset %s of %s: %s", dataset, stamp, counts)
-        report = small_frame(spark, [tuple(counts.values())], ", ".join(f"{name} bigint" for name in counts))
-        write_run_report(report, folder, f"{dataset}_counts", stamp)
+        write_run_report(counts, folder, f"{dataset}_counts", stamp)
+        if logger.isEnabledFor(logging.INFO):
+            logger.info("Dataset %s of %s: %s", dataset, stamp, counts.first().asDict())
 
     run_together(
         spark,

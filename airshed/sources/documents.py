@@ -48,15 +48,17 @@ def only_newest(files: DataFrame, sources: Sequence[str], order: Sequence[str] =
     named = source_files(files, sources)
     newest = named.groupBy("station_id", "source").agg(F.max(F.struct(*order)).alias("newest"))
     winners = broadcast_if_small(newest.select("station_id", "newest.*"), F.octet_length("file_name") + 32)
-    names = [name for (name,) in winners.select("file_name").distinct().take(_NAMES_IN_FILTER + 1)]
-    if len(names) <= _NAMES_IN_FILTER:
-        named = named.where(F.col("file_name").isin(names))
+    names = winners.select(F.hex("file_name")).distinct().take(_NAMES_IN_FILTER + 1)
+    if 0 < len(names) <= _NAMES_IN_FILTER:
+        # `isin` would call the JVM several times per name. As hexadecimal literals, names need no escaping.
+        literals = ", ".join(f"CAST(X'{name}' AS STRING)" for (name,) in names)
+        named = named.where(f"file_name IN ({literals})")
     return named.join(winners, winners.columns, "left_semi")
 
 
 def newest_files(files: DataFrame, sources: Sequence[str]) -> DataFrame:
     """`side_by_side` for every station of the raw zone, even one that has none of these sources."""
-    stations = files.select("station_id")
+    stations = files.select("station_id").distinct()
     return side_by_side(only_newest(files, sources).unionByName(stations, allowMissingColumns=True), sources)
 
 

@@ -179,6 +179,14 @@ def test_the_newest_names_reach_the_scan_and_no_other_content_is_shuffled(spark,
     assert "In(file_name" in plan and "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_any_name_can_be_the_newest(spark):
+    names = ["air_it's.json", "air_\\n.json", "air_${env:HOME}.json", "air_Zürich 東京.json"]
+    files = raw_files(spark, *((station, name, {}) for station, name in enumerate(names)), (9, "notes.txt", {}))
+    newest = newest_files(files, ["air"]).select("station_id", "air.file_name")
+    assert rows_of(newest) == [*enumerate(names), (9, None)]
+    assert {feed for (feed,) in rows_of(newest_files(files, ["feed"]), "feed")} == {None}
+
+
 def test_trailing_text_is_no_json_and_a_repeated_key_is(spark, folder):
     contents = ['{"a":1},{"b":2}] junk', '{"daily": {"time": ["2024-01-01"], "x": {"a": 1, "a": 2}}}']
     files = table(spark, "raw_files", [{"file_name": "history_weather_1.json", "content": text} for text in contents])
