@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from airshed.llm.html_blocks import Block, page_blocks
 from airshed.operators.frames import broadcast_if_small
-from airshed.operators.latest import first_per_key
+from airshed.workspace import materialize
 
 # Text counts this much less for each further container around it, so a container beats its best child only if it
 # holds well over a third more. An `article` element is taken at its word, and counts all its text with a bonus. The
 # container of a headline gets the bonus too, which just lets it beat a child that holds the story.
 _DECAY = 0.7
 _ARTICLE_BONUS = 1.5
+_MIN_VOTES = 2
 # The host of an address, after its scheme and user and without `www.`.
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]+)"
 
@@ -29,7 +30,7 @@ _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]+)"
 def extract_main_text(pages: DataFrame, host_paths: DataFrame | None = None) -> DataFrame:
     """Each page's article, without menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments.
 
-    A page takes the first of its host's `winning_paths` under which it has text, or else its own best container. Give
+    A page takes the surest of its host's `winning_paths` under which it has text, or else its own best container. Give
     `host_paths` to use those of an earlier crawl. Character references are decoded, white space within a block becomes
     one space, and blocks are joined in page order by a line feed.
 
@@ -41,42 +42,76 @@ def extract_main_text(pages: DataFrame, host_paths: DataFrame | None = None) ->
 
     @F.arrow_udf("text string, path string")
     def extract(htmls: pa.Array, winners: pa.Array) -> pa.Array:
-        found = [_main_text(html.as_py() or "", paths.as_py() or []) for html, paths in zip(htmls, winners)]
+        found = [_main_text(html.as_py() or "", winner.as_py()) for html, winner in zip(htmls, winners)]
         return pa.array(found, pa.struct({"text": pa.string(), "path": pa.string()}))
 
-    host_paths = (winning_paths(pages) if host_paths is None else host_paths).select("host", "paths")
-    sized = broadcast_if_small(host_paths, F.octet_length(F.concat_ws(" ", "host", "paths")) + 64)
-    placed = pages.select("page_id", "url", "html", _host().alias("host")).join(sized, "host", "left")
-    extracted = placed.select("page_id", "url", extract("html", "paths").alias("main"))
+    ballots = _ballots(pages)
+    if host_paths is None:
+        ballots = materialize(ballots)
+        host_paths = _winners(ballots, _MIN_VOTES)
+    overruled = broadcast_if_small(_overruled(ballots, host_paths), F.octet_length("path") + 96)
+    placed = pages.select("page_id", "url", "html", _page_key().alias("page")).join(overruled, "page", "left")
+    extracted = placed.select("page_id", "url", extract("html", "path").alias("main"))
     return extracted.selectExpr("page_id", "url", "main.text", "bigint(length(main.text)) AS n_chars", "main.path")
 
 
-def winning_paths(pages: DataFrame, min_votes: int = 2, max_templates: int = 32) -> DataFrame:
-    """Each `host` with its winning `paths`, the surest first.
+def winning_paths(pages: DataFrame, min_votes: int = _MIN_VOTES) -> DataFrame:
+    """A row for each winning `path` of each `host`, with the `confidence` that ranks it. Ties go to the lesser path.
 
     Every page votes for its best container. A path wins if it has `min_votes`, and the votes of most of the pages
-    that have text under it. A host can have a winner for each of up to `max_templates` templates.
+    that have text under it. A host can have any number of winners.
     """
-    ballots = pages.select(_host().alias("host"), "html").where("host IS NOT NULL")
-    tallies = (
-        ballots.mapInArrow(_ballots, "host string, paths array<string>")
-        .select("host", F.posexplode("paths").alias("place", "path"))
+    return _winners(_ballots(pages), min_votes)
+
+
+def _winners(ballots: DataFrame, min_votes: int) -> DataFrame:
+    return (
+        _candidates(ballots)
         .groupBy("host", "path")
         .agg(F.count("*").alias("pages"), F.expr("count_if(place = 0) AS votes"))
         .where((F.col("votes") >= min_votes) & F.expr("2 * votes > pages"))
+        .selectExpr("host", "path", "votes / (pages + 2) AS confidence")
+    )
+
+
+def _overruled(ballots: DataFrame, host_paths: DataFrame) -> DataFrame:
+    """Each `page` whose surest winning `path` is not its own best. The others need no word from their host."""
+    row_bytes = F.octet_length("host") + F.octet_length("path") + 64
+    winners = broadcast_if_small(host_paths.select("host", "path", "confidence"), row_bytes)
+    return (
+        _candidates(ballots)
+        .join(winners, ["host", "path"])
+        .groupBy("page")
+        .agg(F.expr("min(struct(-confidence AS doubt, path, place)) AS surest"))
+        .where("surest.place > 0")
+        .select("page", "surest.path")
     )
-    ranked = first_per_key(tallies, ["host"], [F.expr("votes / (pages + 2)").desc(), "path"], max_templates)
-    return ranked.groupBy("host").agg(F.expr("sort_array(collect_list(struct(position, path))).path AS paths"))
+
+
+def _candidates(ballots: DataFrame) -> DataFrame:
+    return ballots.select("host", "page", F.posexplode("paths").alias("place", "path"))
 
 
 def _host() -> Column:
     return F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit(""))
 
 
-def _ballots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        paths = [list(_ranked_containers(page_blocks(html.as_py() or ""))) for html in batch["html"]]
-        yield pa.record_batch({"host": batch["host"], "paths": pa.array(paths, pa.list_(pa.string()))})
+def _page_key() -> Column:
+    """Ids may be null or shared, so a page goes by all that decides its text. Without a host or HTML it has no key."""
+    return F.unhex(F.sha2(F.concat(_host(), F.lit("/"), "html"), 256))
+
+
+def _ballots(pages: DataFrame) -> DataFrame:
+    """Each `page` of a `host`, with the `paths` under which it has text, its best first."""
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            paths = [list(_ranked_containers(page_blocks(html.as_py() or ""))) for html in batch["html"]]
+            paths = pa.array(paths, pa.list_(pa.string()))
+            yield pa.record_batch({"host": batch["host"], "page": batch["page"], "paths": paths})
+
+    voters = pages.select(_host().alias("host"), _page_key().alias("page"), "html").where("host IS NOT NULL")
+    return voters.mapInArrow(rank, "host string, page binary, paths array<string>")
 
 
 def _ranked_containers(blocks: Sequence[Block]) -> dict[str, tuple[str, ...]]:
@@ -93,10 +128,10 @@ def _ranked_containers(blocks: Sequence[Block]) -> dict[str, tuple[str, ...]]:
     return {"/" + "/".join(steps): steps for steps, _ in scores.most_common()}
 
 
-def _main_text(html: str, winners: Sequence[str]) -> tuple[str, str | None]:
+def _main_text(html: str, winner: str | None) -> tuple[str, str | None]:
     blocks = page_blocks(html)
     containers = _ranked_containers(blocks)
-    path = next((path for path in (*winners, *containers) if path in containers), None)
+    path = winner or next(iter(containers), None)
     if path is None:
         return "", None
     steps = containers[path]

@@ -1,6 +1,7 @@
 """All pages, hosts and reader comments here are made up."""
 
 import time
+from itertools import product
 
 import pytest
 
@@ -61,10 +62,29 @@ def test_the_host_outvotes_a_page_whose_thread_is_longer_than_its_story(spark):
     assert [text for _, text in extracted(spark, rows)] == [BODY] * 3 + ["A short story.", BODY, BODY]
 
     paths = winning_paths(small_frame(spark, rows, SCHEMA))
-    assert rows_of(paths) == [("news.example", ["/div.wrap[1]/div.main[1]"])]
+    assert rows_of(paths) == [("news.example", "/div.wrap[1]/div.main[1]", 3 / (4 + 2))]
     assert extracted(spark, rows[3:4], host_paths=paths) == [(3, "A short story.")]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_every_template_of_a_host_keeps_its_vote(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("airshed.operators.frames.BROADCAST_BYTES", broadcast_bytes)
+    templates = ["x" + "".join(letters) for letters in product("abcdefg", repeat=2)]
+    pages = list(product(templates, [(BODY, "Nice"), (BODY, "Fine"), ("A short story.", BODY)]))
+    rows = [(n, "//h", f"<div class={name}>{threaded_page(n, *texts)}</div>") for n, (name, texts) in enumerate(pages)]
+    assert [text for _, text in extracted(spark, rows)] == [story for _, (story, _) in pages]
+    assert winning_paths(small_frame(spark, rows, SCHEMA)).count() == 49
+
+
+def test_a_page_takes_its_surest_winner_whatever_its_id(spark):
+    story, thread = (f"/div[{number}]" for number in (1, 2))
+    winners = [("a", story, 0.6), ("a", thread, 0.7), ("b", story, 0.6), ("b", thread, 0.6), ("b", "/td[1]", 0.9)]
+    paths = small_frame(spark, winners, "host string, path string, confidence double")
+    rows = [(None, f"//{host}", f"<div>Short</div><div>{BODY}</div>") for host in "abb"]
+    result = extract_main_text(small_frame(spark, rows, SCHEMA), paths)
+    assert rows_of(result, "url", "text") == [("//a", BODY), ("//b", "Short"), ("//b", "Short")]
+
+
 def test_odd_rows(spark):
     long = "<article>" + "<p>line" * 100_000 + "<p>last"
     rows = [(1, "", None), (2, "::", ""), (3, None, f"<footer>{BODY}"), (4, "//h", long)]
