@@ -6,6 +6,7 @@ though, so the container that holds most text on most of them marks the article
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
@@ -25,6 +26,7 @@ _ARTICLE_BONUS = 1.5
 _MIN_VOTES = 2
 # The host of an address, after its scheme and user and without `www.`.
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]+)"
+_NUMBER_AFTER_NAME = re.compile(r"(\.[a-z_-]+)\[\d+\]")
 
 
 def extract_main_text(pages: DataFrame, host_paths: DataFrame | None = None) -> DataFrame:
@@ -34,6 +36,9 @@ def extract_main_text(pages: DataFrame, host_paths: DataFrame | None = None) ->
     `host_paths` to use those of an earlier crawl. Character references are decoded, white space within a block becomes
     one space, and blocks are joined in page order by a line feed.
 
+    A path numbers only the containers that have no name. It can thus match several, and the text is that of them all,
+    with whatever stands loose between them, such as subheadings.
+
     The result has a row for each input row: `page_id`, `url`, `text`, its `n_chars`, and the `path` that it is from.
     Null or empty HTML, or a page of nothing but furniture, gives an empty text and a null path. A page of any length
     counts whole. Pages whose address is null or has no host decide alone. Ids do not matter; repeated rows each vote,
@@ -106,7 +111,7 @@ def _ballots(pages: DataFrame) -> DataFrame:
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            paths = [list(_ranked_containers(page_blocks(html.as_py() or ""))) for html in batch["html"]]
+            paths = [list(_ranked_paths(page_blocks(html.as_py() or ""))) for html in batch["html"]]
             paths = pa.array(paths, pa.list_(pa.string()))
             yield pa.record_batch({"host": batch["host"], "page": batch["page"], "paths": paths})
 
@@ -114,8 +119,8 @@ def _ballots(pages: DataFrame) -> DataFrame:
     return voters.mapInArrow(rank, "host string, page binary, paths array<string>")
 
 
-def _ranked_containers(blocks: Sequence[Block]) -> dict[str, tuple[str, ...]]:
-    """The steps to each container that holds text, by its path, from the highest score to the lowest."""
+def _ranked_paths(blocks: Sequence[Block]) -> list[str]:
+    """The paths that hold text, from the highest score to the lowest. Each has the score of its best container."""
     own, scores = Counter(), Counter()
     bonuses = {block.path: _ARTICLE_BONUS for block in blocks if block.is_headline and block.path}
     for block in blocks:
@@ -125,17 +130,26 @@ def _ranked_containers(blocks: Sequence[Block]) -> dict[str, tuple[str, ...]]:
             is_article = depth and path[depth - 1].startswith("article")
             share = _ARTICLE_BONUS if is_article else bonuses.get(path[:depth], 1) * _DECAY ** (len(path) - depth)
             scores[path[:depth]] += weight * share
-    return {"/" + "/".join(steps): steps for steps, _ in scores.most_common()}
+    return list(dict.fromkeys(_path(steps) for steps, _ in scores.most_common()))
+
+
+def _path(steps: Sequence[str]) -> str:
+    return _NUMBER_AFTER_NAME.sub(r"\1", "/" + "/".join(steps))
 
 
 def _main_text(html: str, winner: str | None) -> tuple[str, str | None]:
     blocks = page_blocks(html)
-    containers = _ranked_containers(blocks)
-    path = winner or next(iter(containers), None)
+    path = winner or next(iter(_ranked_paths(blocks)), None)
     if path is None:
         return "", None
-    steps = containers[path]
-    # Bare links amid an article belong to it. At its edges, or loose on a page without containers, they are menus.
-    inside = [block for block in blocks if block.path[: len(steps)] == steps and (steps or not block.is_bare_link)]
-    written = [at for at, block in enumerate(inside) if not block.is_bare_link]
-    return "\n".join(block.text for block in inside[written[0] : written[-1] + 1]), path
+    depth = path.rstrip("/").count("/")
+    inside = [_path(block.path[:depth]) == path for block in blocks]
+    # Bare links amid an article belong to it. At its edges, or loose between or without containers, they are menus.
+    written = [at for at, block in enumerate(blocks) if inside[at] and not block.is_bare_link]
+    texts = []
+    for at in range(written[0], written[-1] + 1):
+        block = blocks[at]
+        is_loose = f"{path}/".startswith(_path(block.path).rstrip("/") + "/")
+        if inside[at] and depth or (inside[at] or is_loose) and not block.is_bare_link:
+            texts.append(block.text)
+    return "\n".join(texts), path

@@ -62,7 +62,7 @@ def test_the_host_outvotes_a_page_whose_thread_is_longer_than_its_story(spark):
     assert [text for _, text in extracted(spark, rows)] == [BODY] * 3 + ["A short story.", BODY, BODY]
 
     paths = winning_paths(small_frame(spark, rows, SCHEMA))
-    assert rows_of(paths) == [("news.example", "/div.wrap[1]/div.main[1]", 3 / (4 + 2))]
+    assert rows_of(paths) == [("news.example", "/div.wrap/div.main", 3 / (4 + 2))]
     assert extracted(spark, rows[3:4], host_paths=paths) == [(3, "A short story.")]
 
 
@@ -85,6 +85,16 @@ def test_a_page_takes_its_surest_winner_whatever_its_id(spark):
     assert rows_of(result, "url", "text") == [("//a", BODY), ("//b", "Short"), ("//b", "Short")]
 
 
+@pytest.mark.parametrize("part", ["<div class=text>{}</div>", "<div class=row><div id=text><div>{}</div></div></div>"])
+def test_an_article_in_several_containers_is_kept_whole(spark, part):
+    texts = [f"{count} {BODY}" for count in ("One.", "Two.", "Three.")]
+    first, second, third = map(part.format, texts)
+    long = f"{first}<div class=ad>Buy</div>{second}<div class=box>Offer</div><a href=x>Top</a><h2>Later</h2>{third}"
+    posts = [part.format(BODY)] * 3 + [long]
+    rows = [(n, "//h", f"<div class=post>{post}</div><div class=text>Ours</div>") for n, post in enumerate(posts)]
+    assert [text for _, text in extracted(spark, rows)] == [BODY] * 3 + ["\n".join([*texts[:2], "Later", texts[2]])]
+
+
 def test_odd_rows(spark):
     long = "<article>" + "<p>line" * 100_000 + "<p>last"
     rows = [(1, "", None), (2, "::", ""), (3, None, f"<footer>{BODY}"), (4, "//h", long)]
