@@ -1,6 +1,6 @@
-"""Cutting one page into blocks of text, each with the path of the containers around it.
+"""Cutting one page into blocks of text, each with the container that it lies in.
 
-This is a single tolerant pass over the tags that builds no tree, so unclosed and stray tags cost nothing.
+This is a single tolerant pass over the tags that keeps only the containers, so unclosed and stray tags cost nothing.
 """
 
 from __future__ import annotations
@@ -8,6 +8,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
+from hashlib import blake2b
 from html import unescape
 from typing import NamedTuple
 
@@ -44,13 +45,28 @@ _INCIDENTAL_NAME = re.compile(r"^(?:tag|category|is)[-_]|(?<![a-z])(?:has|with|n
 _ARTICLE_STEP = re.compile(r"article|main|post|entry|story")
 # `unescape` raises on a character number with thousands of digits.
 _ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
-_DEEPEST_PATH = 32
+_SPELLED_STEPS = 32
+
+
+@dataclass(slots=True, eq=False, repr=False)
+class Container:
+    """An element that groups blocks, or by default the page itself.
+
+    `path` has a step for each container down to this one: `div.story` if it has names, which its siblings may share, or
+    else `div[2]`. Steps beyond `_SPELLED_STEPS` become one running hash, so deep paths stay apart at a bounded size.
+    """
+
+    parent: Container | None = None
+    tag: str = ""
+    path: str = "/"
+    depth: int = 0
+    in_article: bool = False
 
 
 class Block(NamedTuple):
-    """`path` has a step such as `div.story[1]` for each container. `weight` is the text's length less its links."""
+    """`container` is the innermost one around the text. `weight` is the text's length less its links."""
 
-    path: tuple[str, ...]
+    container: Container
     text: str
     weight: int
     is_headline: bool
@@ -60,7 +76,7 @@ class Block(NamedTuple):
 @dataclass(slots=True)
 class _Element:
     tag: str
-    path: tuple[str, ...]
+    container: Container
     furniture: str | None
     in_link: bool
     prose: str | None
@@ -69,14 +85,14 @@ class _Element:
 def page_blocks(html: str) -> list[Block]:
     """The blocks of a page in order, without those in furniture such as menus, adverts and comments."""
     blocks, pieces, linked = [], [], 0
-    stack, opened, siblings = [_Element("", (), None, False, None)], Counter(), Counter()
+    stack, opened, siblings = [_Element("", Container(), None, False, None)], Counter(), Counter()
 
     def end_block() -> None:
         nonlocal linked
         text = " ".join("".join(pieces).split())
         if text:
-            path, prose, weight = stack[-1].path, stack[-1].prose, max(len(text) - 2 * linked, 0)
-            blocks.append(Block(path, text, weight, prose == "h1", not prose and linked > 0.7 * len(text)))
+            container, prose, weight = stack[-1].container, stack[-1].prose, max(len(text) - 2 * linked, 0)
+            blocks.append(Block(container, text, weight, prose == "h1", not prose and linked > 0.7 * len(text)))
         pieces.clear()
         linked = 0
 
@@ -119,12 +135,22 @@ def _open(parent: _Element, tag: str, attributes: str, siblings: Counter) -> _El
     names = " ".join(values.get(attribute, "") for attribute in naming).split()
     names = [re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower() for name in names if not _INCIDENTAL_NAME.search(name)]
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    path, furniture = parent.path, "hidden" if hidden else _furniture(parent, tag, names)
-    if tag in _CONTAINERS and not furniture and (names or tag != "section") and len(path) < _DEEPEST_PATH:
+    container, furniture = parent.container, "hidden" if hidden else _furniture(parent, tag, names)
+    if tag in _CONTAINERS and not furniture and (names or tag != "section"):
         step = ".".join([tag, *sorted({name for name in names if re.fullmatch(r"[a-z_-]{1,40}", name)})[:4]])
-        siblings[path, step] += 1
-        path = (*path, f"{step}[{siblings[path, step]}]")
-    return _Element(tag, path, furniture, parent.in_link or "href" in values, tag if tag in _PROSE else parent.prose)
+        if step == tag:
+            siblings[container, tag] += 1
+            step += f"[{siblings[container, tag]}]"
+        container = _child(container, tag, step)
+    prose = tag if tag in _PROSE else parent.prose
+    return _Element(tag, container, furniture, parent.in_link or "href" in values, prose)
+
+
+def _child(parent: Container, tag: str, step: str) -> Container:
+    path = f"{parent.path.rstrip('/')}/{step}"
+    if parent.depth >= _SPELLED_STEPS:
+        path = f"{parent.path.partition('/#')[0]}/#{blake2b(path.encode(), digest_size=16).hexdigest()}"
+    return Container(parent, tag, path, parent.depth + 1, parent.in_article or bool(_ARTICLE_STEP.search(step)))
 
 
 def _furniture(parent: _Element, tag: str, names: list[str]) -> str | None:
@@ -136,7 +162,7 @@ def _furniture(parent: _Element, tag: str, names: list[str]) -> str | None:
         return None
     if parent.furniture:
         is_headline = parent.furniture == "header" and tag == "h1"
-        in_article = is_headline and any(map(_ARTICLE_STEP.search, parent.path))
+        in_article = is_headline and parent.container.in_article
         return None if in_article else parent.furniture
     if tag in _FURNITURE:
         return tag

@@ -6,15 +6,14 @@ though, so the container that holds most text on most of them marks the article
 
 from __future__ import annotations
 
-import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.llm.html_blocks import Block, page_blocks
+from airshed.llm.html_blocks import Block, Container, page_blocks
 from airshed.operators.frames import broadcast_if_small
 from airshed.workspace import materialize
 
@@ -26,7 +25,6 @@ _ARTICLE_BONUS = 1.5
 _MIN_VOTES = 2
 # The host of an address, after its scheme and user and without `www.`.
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]+)"
-_NUMBER_AFTER_NAME = re.compile(r"(\.[a-z_-]+)\[\d+\]")
 
 
 def extract_main_text(pages: DataFrame, host_paths: DataFrame | None = None) -> DataFrame:
@@ -121,20 +119,31 @@ def _ballots(pages: DataFrame) -> DataFrame:
 
 def _ranked_paths(blocks: Sequence[Block]) -> list[str]:
     """The paths that hold text, from the highest score to the lowest. Each has the score of its best container."""
-    own, scores = Counter(), Counter()
-    bonuses = {block.path: _ARTICLE_BONUS for block in blocks if block.is_headline and block.path}
+    whole = Counter()
+    bonuses = {block.container: _ARTICLE_BONUS for block in blocks if block.is_headline and block.container.parent}
     for block in blocks:
-        own[block.path] += block.weight
-    for path, weight in (+own).items():
-        for depth in range(len(path), -1, -1):
-            is_article = depth and path[depth - 1].startswith("article")
-            share = _ARTICLE_BONUS if is_article else bonuses.get(path[:depth], 1) * _DECAY ** (len(path) - depth)
-            scores[path[:depth]] += weight * share
-    return list(dict.fromkeys(_path(steps) for steps, _ in scores.most_common()))
+        whole[block.container] += block.weight
+    containers, decayed = _with_ancestors(+whole), whole.copy()
+    for container in sorted(containers, key=lambda container: -container.depth):
+        whole[container.parent] += whole[container]
+        decayed[container.parent] += _DECAY * decayed[container]
 
+    def score(container: Container) -> float:
+        if container.tag == "article":
+            return _ARTICLE_BONUS * whole[container]
+        return bonuses.get(container, 1) * decayed[container]
 
-def _path(steps: Sequence[str]) -> str:
-    return _NUMBER_AFTER_NAME.sub(r"\1", "/" + "/".join(steps))
+    return list(dict.fromkeys(container.path for container in sorted(containers, key=score, reverse=True)))
+
+
+def _with_ancestors(containers: Iterable[Container]) -> list[Container]:
+    """Each container, followed by those around it that are not listed yet."""
+    listed = {}
+    for container in containers:
+        while container and container not in listed:
+            listed[container] = None
+            container = container.parent
+    return list(listed)
 
 
 def _main_text(html: str, winner: str | None) -> tuple[str, str | None]:
@@ -142,14 +151,16 @@ def _main_text(html: str, winner: str | None) -> tuple[str, str | None]:
     path = winner or next(iter(_ranked_paths(blocks)), None)
     if path is None:
         return "", None
-    depth = path.rstrip("/").count("/")
-    inside = [_path(block.path[:depth]) == path for block in blocks]
+    inside = set()
+    for container in sorted(_with_ancestors(block.container for block in blocks), key=lambda held: held.depth):
+        if container.path == path or container.parent in inside:
+            inside.add(container)
+    around = {container.path for container in _with_ancestors(inside) if container not in inside}
     # Bare links amid an article belong to it. At its edges, or loose between or without containers, they are menus.
-    written = [at for at, block in enumerate(blocks) if inside[at] and not block.is_bare_link]
-    texts = []
-    for at in range(written[0], written[-1] + 1):
-        block = blocks[at]
-        is_loose = f"{path}/".startswith(_path(block.path).rstrip("/") + "/")
-        if inside[at] and depth or (inside[at] or is_loose) and not block.is_bare_link:
-            texts.append(block.text)
-    return "\n".join(texts), path
+    written = [at for at, block in enumerate(blocks) if block.container in inside and not block.is_bare_link]
+
+    def belongs(block: Block) -> bool:
+        is_loose = path == "/" or block.container.path in around
+        return not block.is_bare_link if is_loose else block.container in inside
+
+    return "\n".join(block.text for block in blocks[written[0] : written[-1] + 1] if belongs(block)), path

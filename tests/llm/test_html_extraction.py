@@ -95,6 +95,14 @@ def test_an_article_in_several_containers_is_kept_whole(spark, part):
     assert [text for _, text in extracted(spark, rows)] == [BODY] * 3 + ["\n".join([*texts[:2], "Later", texts[2]])]
 
 
+def test_deeply_nested_containers_stay_apart(spark):
+    page = f"<div>Open daily</div><div>{STORY}<div><div>A caption</div></div><p>The end</div><div class=talk>Nice</div>"
+    rows = [(depth, f"//h{depth}", "<div>" * depth + page) for depth in (30, 31, 32, 40, 40, 5000)]
+    found = rows_of(extract_main_text(small_frame(spark, rows, SCHEMA)), "text", "path")
+    assert [text for text, _ in found] == [f"Flood\n{BODY}\nA caption\nThe end"] * len(rows)
+    assert max(len(path) for _, path in found) < 300
+
+
 def test_odd_rows(spark):
     long = "<article>" + "<p>line" * 100_000 + "<p>last"
     rows = [(1, "", None), (2, "::", ""), (3, None, f"<footer>{BODY}"), (4, "//h", long)]
