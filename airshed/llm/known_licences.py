@@ -1,7 +1,11 @@
-"""Short public licences, and the one-sentence notices by which documents name a licence. Ids are those of SPDX."""
+"""Public licences, and the one-sentence notices by which documents name a licence. Ids are those of SPDX.
+
+The short texts are here, and the long ones in `licence_texts/<id>.txt`.
+"""
 
 from __future__ import annotations
 
+from importlib.resources import files
 from itertools import product
 
 _ISC_DISCLAIMER = """
@@ -82,6 +86,7 @@ _NAMES = {
     "CC-BY-NC-ND-4.0": ["Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"],
 }
 _RESERVED = "All rights reserved."
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 _SUBJECTS = ("", "This work is", "This project is")
 _VERBS = ("licensed under", "released under", "distributed under")
 _ARTICLES = ("", "the", "a")
@@ -94,8 +99,17 @@ def known_wordings() -> list[tuple[str, str]]:
         name = _NAMES[licence][0]
         titles = "", name, f"The {name}", f"The {name} ({licence})"
         wordings += [(licence, "\n".join(parts)) for parts in product(titles, ("", _RESERVED), [text])]
+    for licence, text in _long_texts().items():
+        # What follows the terms only tells how to apply them, and is often left off.
+        terms, end, _ = text.partition(_END_OF_TERMS)
+        wordings += [(licence, wording) for wording in dict.fromkeys([text, terms + end, terms])]
     for licence, names in _NAMES.items():
         sentences = product(_SUBJECTS, _VERBS, _ARTICLES, dict.fromkeys([licence, f"{licence} License", *names]))
         wordings += [(licence, " ".join(sentence)) for sentence in sentences]
         wordings.append((licence, f"SPDX-License-Identifier: {licence}"))
     return wordings
+
+
+def _long_texts() -> dict[str, str]:
+    texts = (file for file in files(__package__).joinpath("licence_texts").iterdir() if file.name.endswith(".txt"))
+    return dict(sorted((file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")) for file in texts))

@@ -1,5 +1,6 @@
 import hashlib
 import textwrap
+from importlib.resources import files
 
 from airshed.llm.known_licences import LICENCE_TEXTS
 from airshed.llm.licences import built_in_catalogue, read_catalogue, scan_licences
@@ -30,6 +31,20 @@ def test_a_licence_is_recognised_in_any_dress_but_not_with_other_words(spark):
     assert [licence for licence, _ in found] == ["MIT"] * 4 + [None] * 3 + list(LICENCE_TEXTS)
 
 
+def test_long_licences_are_recognised_by_their_entire_text(spark):
+    ids = ["Apache-2.0", "GPL-3.0-only", "GPL-2.0-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0", "CC-BY-SA-4.0"]
+    texts = [files("airshed.llm").joinpath(f"licence_texts/{name}.txt").read_text(encoding="utf-8") for name in ids]
+    apache, gpl = texts[:2]
+    same = [
+        apache.replace("[yyyy] [name of copyright owner]", "2021 Made-up Ltd."),
+        apache.partition("APPENDIX:")[0],
+        apache.partition("END OF TERMS")[0],
+    ]
+    other = [apache.replace("irrevocable", "revocable"), gpl[: len(gpl) // 2], f"{gpl} Except on Mondays."]
+    found = scanned(spark, [*texts, *same, *other], built_in_catalogue(spark))
+    assert [licence for licence, _ in found] == ids + ["Apache-2.0"] * 3 + [None] * 3
+
+
 def test_notices_are_found_in_lines_and_paragraphs(spark):
     texts = [
         "Some prose.\nLicensed under CC BY-NC 4.0.\nMore.\nALL RIGHTS RESERVED",
