@@ -23,6 +23,7 @@ from airshed.workspace import materialize
 _PIECE = ["doc_id", "content", "copy", "start", "length"]
 _PLACEMENT = "doc_id bigint, content bigint, copy bigint, start bigint, length bigint"
 _PLACEMENT += ", sequence_id bigint, offset bigint, capacity bigint"
+_COPIES_PER_ENCODING = 1000
 
 
 def sequence_costs(
@@ -80,10 +81,14 @@ def fill_sequences(placements: DataFrame, documents: DataFrame, token_ids: Colum
     Each row has `sequence_id`, `tokens` padded to the capacity, and the `offsets` at which its pieces begin.
     """
     distinct = one_row_per_key(documents.select(document_key().alias("key"), "text"), "key")
-    encoded = distinct.withColumn("ids", token_ids)
-    pieces = placements.withColumn("key", F.struct("doc_id", "content")).join(encoded, "key")
+    copies = placements.groupBy(F.struct("doc_id", "content").alias("key"), F.expr(f"copy div {_COPIES_PER_ENCODING}"))
+    places = copies.agg(F.expr("collect_list(struct(sequence_id, capacity, offset, start, length)) AS places"))
+    # Encoding comes after the join, so that the ids are shuffled only once, to their sequences.
+    encoded = distinct.join(places, "key").select("places", token_ids.alias("ids"))
+    pieces = encoded.select("ids", F.inline("places"))
     piece = F.expr("struct(offset, slice(ids, int(start) + 1, int(length)) AS ids)")
-    sequences = pieces.groupBy("sequence_id", "capacity").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+    in_order = F.sort_array(F.collect_list(piece)).alias("pieces")
+    sequences = pieces.groupBy("sequence_id").agg(F.max("capacity").alias("capacity"), in_order)
     content = F.flatten("pieces.ids")
     filler = F.array_repeat(F.lit(padding), F.col("capacity").cast("int") - F.size(content))
     tokens = F.concat(content, filler).alias("tokens")

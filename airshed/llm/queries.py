@@ -13,7 +13,7 @@ from airshed.llm.jaccard_join import jaccard_components
 from airshed.llm.licences import built_in_catalogue, scan_licences
 from airshed.llm.line_dedup import drop_repeated_lines
 from airshed.llm.mixing import Mix, plan_mix
-from airshed.llm.packing import pack_documents, sequence_costs
+from airshed.llm.packing import fill_sequences, pack_documents, sequence_costs
 from airshed.llm.quality import grade_documents, train_grade_model
 from airshed.llm.tables import CLEAN, read_corpus, read_ratings
 from airshed.llm.tokenizer import Tokenizer
@@ -21,6 +21,8 @@ from airshed.llm.warc import read_archives, resolve_revisits, write_archives
 from airshed.workspace import materialize, new_run_folder
 
 TRAINING_MIX = Mix(weights=(5, 2, 1), budget=1.0, max_epochs=3)
+# The first id beyond the vocabulary, so no text has it.
+PADDING = 50_256
 
 
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,8 +42,15 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document's tokens lie in training sequences of 512 to 8,192 tokens."""
-    return pack_documents(read_corpus(spark, data_dir, "documents"), Tokenizer.load().count("text"), sequence_costs())
+    """Where each document's tokens lie in training sequences of 512 to 8,192 tokens, and those sequences.
+
+    There is a row per piece. That of a sequence's first piece, at `offset` 0, has the whole sequence's padded `tokens`.
+    """
+    documents, tokenizer = read_corpus(spark, data_dir, "documents"), Tokenizer.load()
+    placements = materialize(pack_documents(documents, tokenizer.count("text"), sequence_costs()))
+    sequences = fill_sequences(placements, documents, tokenizer.encode("text"), PADDING)
+    filled = placements.hint("shuffle_hash").join(sequences, "sequence_id")
+    return filled.select(*placements.columns, F.when(F.col("offset") == 0, F.col("tokens")).alias("tokens"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from airshed.llm import expected_sql, queries
+from airshed.llm.tables import read_corpus
+from airshed.llm.tokenizer import Tokenizer
 from tests.compare import assert_matches_sql, rows_of
 
 STATED = [name.removesuffix("_SQL").lower() for name in vars(expected_sql) if name.endswith("_SQL")]
@@ -34,6 +36,21 @@ def test_main_texts_are_the_article_elements(spark, sample):
     assert rows_of(queries.page_main_texts(spark, sample), "page_id", "text") == expected
 
 
+def test_packed_sequences_hold_every_token_of_every_document(spark, test_data):
+    folder = str(test_data / "sf0.001")
+    pieces = queries.packed_sequences(spark, folder).toArrow().sort_by("start").to_pylist()
+    sequences = {piece["sequence_id"]: piece["tokens"] for piece in pieces if piece["offset"] == 0}
+    found = {}
+    for piece in pieces:
+        tokens = sequences[piece["sequence_id"]]
+        assert len(tokens) == piece["capacity"]
+        found.setdefault(piece["doc_id"], []).extend(tokens[piece["offset"] :][: piece["length"]])
+    encoded = read_corpus(spark, folder, "documents").select("doc_id", Tokenizer.load().encode("text"))
+    assert found == {doc_id: ids for doc_id, ids in encoded.collect() if ids} != {}
+    unpadded = sum(len(tokens) - tokens.count(queries.PADDING) for tokens in sequences.values())
+    assert unpadded == sum(map(len, found.values()))
+
+
 def test_exactly_the_documents_that_speak_of_rights_have_notices(spark, sample):
     texts = rows_of(pq.read_table(f"{sample}/documents.parquet"), "doc_id", "text")
     notice = r"(?m)^(This work is licensed|Licensed|Released) under [^.]*(\.0)?\.$|^All rights reserved\.$"
