@@ -15,10 +15,10 @@ _SLICE_BYTES = 2 << 20
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
+def text_slices(texts: pa.Array, slice_bytes: int = _SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of whole texts that are small enough to work on at once."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    firsts = np.flatnonzero(starts_of_runs(ends // _SLICE_BYTES))
+    firsts = np.flatnonzero(starts_of_runs(ends // slice_bytes))
     return (slice(start, stop) for start, stop in pairwise([*firsts.tolist(), len(texts)]))
 
 

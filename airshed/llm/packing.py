@@ -8,7 +8,7 @@ sees the same distribution of lengths, so this wastes only about one more sequen
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import accumulate
 from operator import neg
 
@@ -16,7 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
+from airshed.llm.batches import list_array, list_values
 from airshed.llm.rows import document_key, one_row_per_key, repeat_rows
 from airshed.workspace import materialize
 
@@ -24,6 +26,9 @@ _PIECE = ["doc_id", "content", "copy", "start", "length"]
 _PLACEMENT = "doc_id bigint, content bigint, copy bigint, start bigint, length bigint"
 _PLACEMENT += ", sequence_id bigint, offset bigint, capacity bigint"
 _COPIES_PER_ENCODING = 1000
+_KEY = "struct<doc_id: bigint, content: bigint>"
+# Ids travel in whole blocks. This size divides the usual sequence lengths, so that a piece takes no ids but its own.
+_BLOCK_IDS = 512
 
 
 def sequence_costs(
@@ -78,21 +83,62 @@ def pack_documents(
 def fill_sequences(placements: DataFrame, documents: DataFrame, token_ids: Column, padding: int) -> DataFrame:
     """The sequences that `pack_documents` planned, given the expression for a document's `token_ids`.
 
-    Each row has `sequence_id`, `tokens` padded to the capacity, and the `offsets` at which its pieces begin.
+    Each row has `sequence_id`, `tokens` padded to the capacity, the `offsets` at which its pieces begin, and those
+    `pieces` as `doc_id`, `content`, `copy`, `start`, `length` and `offset`. Texts are shuffled once, to meet their
+    placements, and ids once, to their sequences.
     """
-    distinct = one_row_per_key(documents.select(document_key().alias("key"), "text"), "key")
-    copies = placements.groupBy(F.struct("doc_id", "content").alias("key"), F.expr(f"copy div {_COPIES_PER_ENCODING}"))
-    places = copies.agg(F.expr("collect_list(struct(sequence_id, capacity, offset, start, length)) AS places"))
-    # Encoding comes after the join, so that the ids are shuffled only once, to their sequences.
-    encoded = distinct.join(places, "key").select("places", token_ids.alias("ids"))
-    pieces = encoded.select("ids", F.inline("places"))
-    piece = F.expr("struct(offset, slice(ids, int(start) + 1, int(length)) AS ids)")
-    in_order = F.sort_array(F.collect_list(piece)).alias("pieces")
+    # Keys that differ even in whether a field may be null would make the join shuffle the texts a second time.
+    distinct = one_row_per_key(documents.select(document_key().cast(_KEY).alias("key"), "text"), "key")
+    key = F.struct("doc_id", "content").cast(_KEY).alias("key")
+    copies = placements.groupBy(key, F.expr(f"copy div {_COPIES_PER_ENCODING}"))
+    places = copies.agg(F.expr("collect_list(struct(sequence_id, capacity, offset, copy, start, length)) AS places"))
+    encoded = distinct.join(places, "key").select("key.*", "places", _in_blocks(token_ids).alias("ids"))
+    first, last = f"int(start div {_BLOCK_IDS})", f"int((start + length - 1) div {_BLOCK_IDS})"
+    blocks = F.expr(f"slice(ids.blocks, {first} + 1, {last} - {first} + 1) AS blocks")
+    in_order = F.sort_array(F.collect_list(F.struct("offset", *_PIECE, "ids.dtype", blocks))).alias("pieces")
+    pieces = encoded.select("doc_id", "content", "ids", F.inline("places"))
     sequences = pieces.groupBy("sequence_id").agg(F.max("capacity").alias("capacity"), in_order)
-    content = F.flatten("pieces.ids")
-    filler = F.array_repeat(F.lit(padding), F.col("capacity").cast("int") - F.size(content))
-    tokens = F.concat(content, filler).alias("tokens")
-    return sequences.select("sequence_id", tokens, F.col("pieces.offset").alias("offsets"))
+    wide = documents.select(F.coalesce(token_ids[0], F.lit(padding))).schema[0].dataType == LongType()
+    return sequences.select(
+        "sequence_id",
+        _padded_tokens("pieces", "capacity", padding, wide).alias("tokens"),
+        F.col("pieces.offset").alias("offsets"),
+        F.arrays_zip(*(F.col(f"pieces.{name}").alias(name) for name in [*_PIECE, "offset"])).alias("pieces"),
+    )
+
+
+def _in_blocks(token_ids: Column) -> Column:
+    """A document's ids as `blocks` of bytes, in the narrowest `dtype` that holds them: two bytes for 65,536 tokens."""
+
+    def narrowed(ids: np.ndarray) -> tuple[str, list[bytes]]:
+        if ids.min(initial=0) == 0:
+            ids = ids.astype(np.min_scalar_type(ids.max(initial=0)))
+        return ids.dtype.str, [ids[start : start + _BLOCK_IDS].tobytes() for start in range(0, len(ids), _BLOCK_IDS)]
+
+    @F.arrow_udf("struct<dtype: string, blocks: array<binary>>")
+    def in_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        layout = pa.struct({"dtype": pa.string(), "blocks": pa.list_(pa.binary())})
+        for lists in batches:
+            yield pa.array(map(narrowed, list_values(lists)), layout, size=len(lists))
+
+    return in_blocks(token_ids)
+
+
+def _padded_tokens(pieces: str, capacity: str, padding: int, wide: bool) -> Column:
+    """A sequence's ids from the blocks of its `pieces`. They take 64 bits if `wide`, else 32."""
+
+    @F.arrow_udf("array<bigint>" if wide else "array<int>")
+    def padded_tokens(sequences: pa.Array, capacities: pa.Array) -> pa.Array:
+        sizes = capacities.to_pylist()
+        tokens = np.full(sum(sizes), padding, np.int64 if wide else np.int32)
+        for begin, sequence in zip(accumulate(sizes, initial=0), sequences):
+            for piece in sequence.as_py():
+                ids = np.frombuffer(b"".join(piece["blocks"]), piece["dtype"])
+                ids = ids[piece["start"] % _BLOCK_IDS :][: piece["length"]]
+                tokens[begin + piece["offset"] :][: len(ids)] = ids
+        return list_array(tokens, sizes)
+
+    return padded_tokens(pieces, capacity)
 
 
 def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

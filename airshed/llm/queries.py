@@ -49,7 +49,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, tokenizer = read_corpus(spark, data_dir, "documents"), Tokenizer.load()
     placements = materialize(pack_documents(documents, tokenizer.count("text"), sequence_costs()))
     sequences = fill_sequences(placements, documents, tokenizer.encode("text"), PADDING)
-    filled = placements.hint("shuffle_hash").join(sequences, "sequence_id")
+    filled = sequences.selectExpr("sequence_id", "tokens", "bigint(size(tokens)) AS capacity", "inline(pieces)")
     return filled.select(*placements.columns, F.when(F.col("offset") == 0, F.col("tokens")).alias("tokens"))
 
 

@@ -1,4 +1,7 @@
-"""A published byte-pair vocabulary, applied to whole texts inside tasks."""
+"""A published byte-pair vocabulary, applied to whole texts inside tasks.
+
+Merging byte pairs is the costly part. No token spans two words, so only the distinct words of a batch are merged.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +10,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -15,13 +19,19 @@ import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from airshed.llm.batches import list_array
+from airshed.llm.batches import text_slices
 
 # How byte-level vocabularies cut a text into pieces before merging.
 _PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Endless runs of letters or white space overwhelm the encoder, so it gets a text in stretches. They end before a space
 # and a word, which changes no token, or else within such a run.
 _STRETCH = re.compile(r".{1,8192}(?:\Z|(?= \S))|.{8192}", re.DOTALL)
+# Kinds of bytes in UTF-8.
+_IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
+_IS_WHITE_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
+_MAY_BEGIN_WHITE_SPACE = _IS_WHITE_SPACE | np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+# A word is merged once per slice of texts, so larger slices save time and cost memory.
+_SLICE_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -45,7 +55,7 @@ class Tokenizer:
         @F.arrow_udf("bigint")
         def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for encoded in self._encode(batches):
-                yield pa.array([len(ids) for ids in encoded], pa.int64())
+                yield pa.concat_arrays([ids.value_lengths() for ids in encoded]).cast(pa.int64())
 
         return count_tokens(text)
 
@@ -54,18 +64,62 @@ class Tokenizer:
 
         @F.arrow_udf("array<int>")
         def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for encoded in map(list, self._encode(batches)):
-                yield list_array(np.concatenate([np.empty(0, np.int32), *encoded]), [len(ids) for ids in encoded])
+            for encoded in self._encode(batches):
+                yield pa.concat_arrays(list(encoded))
 
         return token_ids(text)
 
-    def _encode(self, batches: Iterator[pa.Array]) -> Iterator[Iterator[np.ndarray]]:
+    def _encode(self, batches: Iterator[pa.Array]) -> Iterator[Iterator[pa.ListArray]]:
+        """For each batch, the ids of its texts in one or more slices."""
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.ranks.splitlines())}
         encoding = tiktoken.Encoding("corpus", pat_str=self.pattern, mergeable_ranks=ranks, special_tokens={})
-
-        def encode(text: str | None) -> np.ndarray:
-            stretches = _STRETCH.findall(text) if text else [""]
-            return np.concatenate([encoding.encode_to_numpy(stretch) for stretch in stretches]).view(np.int32)
+        token_bytes = np.zeros(encoding.n_vocab, np.int32)
+        token_bytes[list(ranks.values())] = list(map(len, ranks))
+
+        def encode(texts: pa.Array) -> pa.ListArray:
+            stretches = (_STRETCH.findall(text.as_py() or "") for text in texts)
+            stretches = pa.array(stretches, pa.list_(pa.large_string()), size=len(texts))
+            data, stretch_bounds = _bytes_and_bounds(stretches.values)
+            is_bound = self._word_breaks(data, stretch_bounds)
+            is_bound[stretch_bounds] = True
+            bounds = np.flatnonzero(is_bound)
+            words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
+            coded = words.dictionary_encode()
+            ids = encode_words(coded.dictionary).take(coded.indices)
+            first_words = np.searchsorted(bounds, stretch_bounds[stretches.offsets.to_numpy()])
+            return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
+
+        def encode_words(words: pa.Array) -> pa.ListArray:
+            """A call per word would be slow, so words that a break keeps apart are encoded together."""
+            data, bounds = _bytes_and_bounds(words)
+            runs = np.union1d(0, bounds[~self._word_breaks(data, bounds)[bounds]]).tolist()
+            encoded = [encoding.encode_to_numpy(str(data[start:stop], "utf-8")) for start, stop in pairwise(runs)]
+            ids = np.concatenate([np.empty(0, np.uint32), *encoded]).view(np.int32)
+            firsts = np.searchsorted(np.cumsum(token_bytes[ids]), bounds, side="right")
+            return pa.ListArray.from_arrays(firsts.astype(np.int32), ids)
 
         for texts in batches:
-            yield (encode(text.as_py()) for text in texts)
+            yield map(encode, [texts[part] for part in text_slices(texts, _SLICE_BYTES)] or [texts])
+
+    def _word_breaks(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For each position in the bytes of some strings and their end, whether a cut is sure to change no token.
+
+        That holds before the last white space ahead of a word, and between a letter or digit and a following mark.
+        The pieces of another pattern than the usual one may span words, so it has no breaks.
+        """
+        breaks = np.zeros(len(data) + 1, bool)
+        if self.pattern == _PIECES:
+            before, at, after = data[:-2], data[1:-1], data[2:]
+            marks = np.flatnonzero(at < ord("0"))
+            leads_word = _IS_WHITE_SPACE[at[marks]] & ~_MAY_BEGIN_WHITE_SPACE[after[marks]]
+            breaks[1:][marks] = leads_word | _IS_ALPHANUMERIC[before[marks]]
+            # What follows a string's last byte belongs to another string, and so proves nothing.
+            breaks[bounds[1:] - 1] = False
+        return breaks
+
+
+def _bytes_and_bounds(strings: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of an unsliced array of strings, and the positions at which they begin and the last one ends."""
+    _, offsets, data = strings.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(strings) + 1) if len(strings) else np.zeros(1, np.int64)
+    return np.frombuffer(data or b"", np.uint8, bounds[-1]), bounds

@@ -1,16 +1,21 @@
 import base64
 import random
+import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from airshed.llm.packing import best_fit, fill_sequences, pack_documents, sequence_costs
 from airshed.llm.tokenizer import Tokenizer
+from airshed.workspace import materialize
 from tests.compare import records_of, rows_of
-from tests.llm.corpus import documents, with_clashing_columns
+from tests.llm.corpus import documents, prose, with_clashing_columns
+from tests.metrics import shuffled_bytes
 
 # Per token, 16 is the cheapest length, then 32, then 8.
 COSTS = {8: 12.0, 16: 18.0, 32: 40.0}
@@ -87,6 +92,75 @@ def test_filled_sequences_give_the_texts_back(spark, tmp_path):
     assert Counter((doc_id, text.decode()) for (doc_id, _), text in texts.items()) == Counter(rows[:4])
 
 
+@pytest.mark.parametrize(("kind", "greatest"), [("int", 2**31 - 1), ("bigint", 2**63 - 1)])
+def test_ids_of_any_size_reach_sequences_of_any_length(spark, kind, greatest):
+    firsts = {1: 0, 2: 64_036, 3: 64_037, 4: -700, 5: greatest - 1499}
+    rows = documents(spark, [(doc_id, str(first)) for doc_id, first in firsts.items()])
+    ids = F.sequence(F.col("text").cast(kind), F.col("text").cast(kind) + 1499)
+    filled = fill_sequences(pack_documents(rows, F.size(ids), {700: 1.0}), rows, ids, padding=-1000)
+    assert dict(filled.dtypes)["tokens"] == f"array<{kind}>"
+    placed = Counter()
+    for sequence in records_of(filled):
+        expected = []
+        for piece in sequence["pieces"]:
+            assert piece["offset"] == len(expected)
+            expected += [firsts[piece["doc_id"]] + piece["start"] + n for n in range(piece["length"])]
+            placed[piece["doc_id"]] += piece["length"]
+        assert sequence["tokens"] == expected + [-1000] * (700 - len(expected))
+    assert placed == dict.fromkeys(firsts, 1500)
+
+
+def test_filling_shuffles_each_text_once_and_two_bytes_per_id(spark, settings, folder):
+    settings(autoBroadcastJoinThreshold="-1")
+    rng, tokenizer = random.Random(1), Tokenizer.load()
+    texts = [" ".join(prose(rng, 5000)) for _ in range(20)]
+    documents(spark, list(enumerate(texts))).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    placements = materialize(pack_documents(rows, tokenizer.count("text"), sequence_costs()))
+    filled = fill_sequences(placements, rows, tokenizer.encode("text"), padding=-1)
+    tokens = sum(len(row.tokens) - row.tokens.count(-1) for row in filled.collect())
+    needed = sum(map(len, texts)) + 2 * tokens
+    assert needed < shuffled_bytes(filled) < 1.1 * needed
+
+
+def encoded_in_one_batch(tokenizer, texts):
+    (slices,) = tokenizer._encode(iter([pa.array(texts, pa.string())]))
+    return [ids for part in slices for ids in part.to_pylist()]
+
+
+@pytest.mark.parametrize("pattern", [Tokenizer.pattern, r"(?s).{1,7}"])
+def test_ids_equal_those_of_encoding_each_text_whole(pattern):
+    # Made-up texts, dense in the characters at which pieces begin and end.
+    white_space = re.findall(r"\s", "".join(map(chr, range(0x3001))))
+    parts = [*white_space, *[" "] * 20, *"\n\n\0'.a1é£—あ語🙂", "'s", "'ll", "the", "ing"]
+    rng, tokenizer = random.Random(1), Tokenizer(Tokenizer.load().ranks, pattern)
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, tokenizer.ranks.splitlines())}
+    whole = tiktoken.Encoding("whole", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    mixed = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(20_000)]
+    for texts in ([None, *mixed, None], [" begins with a space"], [None, ""], []):
+        assert encoded_in_one_batch(tokenizer, texts) == [whole.encode_ordinary(text or "") for text in texts]
+
+
+def test_no_token_spans_two_texts():
+    # A made-up vocabulary of all bytes and one pair of white space.
+    tokens = [*(bytes([n]) for n in range(256)), b"\n "]
+    tokenizer = Tokenizer(b"".join(b"%s %d\n" % (base64.b64encode(token), n) for n, token in enumerate(tokens)))
+    assert encoded_in_one_batch(tokenizer, ["a\n", " ", "bc"]) == [[97, 10], [32], [98, 99]]
+    assert encoded_in_one_batch(tokenizer, ["a\n ", "bc"]) == [[97, 256], [98, 99]]
+
+
+def test_a_word_is_merged_once_per_batch(monkeypatch):
+    merged, encode = [], tiktoken.Encoding.encode_to_numpy
+
+    def recording(encoding, text):
+        merged.extend(text.split())
+        return encode(encoding, text)
+
+    monkeypatch.setattr(tiktoken.Encoding, "encode_to_numpy", recording)
+    encoded_in_one_batch(Tokenizer.load(), ["The cat saw the dog", "The dog saw the cat"])
+    assert sorted(merged) == ["The", "cat", "dog", "saw", "the"]
+
+
 def test_the_published_vocabulary_counts_odd_texts(spark):
     rows = [(1, "Hello world"), (2, None), (3, " " * 2_000_000 + "x"), (4, "ab" * 1_000_000), (5, "a " * 500_000)]
     counts = dict(rows_of(documents(spark, rows).select("doc_id", Tokenizer.load().count("text").alias("n"))))
