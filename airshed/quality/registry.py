@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.sphere import POSITION, is_placed
-from airshed.operators.frames import join_null_safe, join_per_group
+from airshed.operators.frames import join_null_safe, join_per_group, shuffle_partitions
 from airshed.operators.latest import first_per_key, latest_per_key
 from airshed.workspace import materialize
 
@@ -87,14 +87,9 @@ def unusual_units(documents: DataFrame) -> DataFrame:
 def _stated_units(documents: DataFrame) -> DataFrame:
     """Per source, station, `variable` and `unit`: the `documents` that state it, and the first and last of them."""
     # A station repeats a handful of unit maps, so they are counted whole before they are taken apart.
-    maps = documents.groupBy("source", "station_id", F.expr("map_entries(units) AS entries")).agg(
-        F.expr("count(DISTINCT doc_id) AS documents"),
-        F.expr("min(captured_at) AS first_seen"),
-        F.expr("max(captured_at) AS last_seen"),
-    )
     return (
-        maps.selectExpr("*", "inline(entries) AS (variable, label)")
-        .where("label IS NOT NULL")
+        _stated_maps(documents)
+        .selectExpr("*", "inline(entries) AS (variable, label)")
         .withColumn("unit", F.trim(F.pandas_udf(_nfkc, "string")("label")))
         .groupBy("source", "station_id", "variable", "unit")
         .agg(
@@ -105,5 +100,22 @@ def _stated_units(documents: DataFrame) -> DataFrame:
     )
 
 
+def _stated_maps(documents: DataFrame) -> DataFrame:
+    """Per source, station and non-null `entries` of a unit map: its `documents`, and the first and last of them.
+
+    Telling copies apart holds a row per document in memory, so there a digest stands in for the much larger map.
+    """
+    same_map = ["source", "station_id", "digest"]
+    entries = F.expr("map_entries(map_filter(units, (variable, label) -> label IS NOT NULL))")
+    stated = documents.withColumn("entries", entries).withColumn("digest", F.xxhash64("entries"))
+    maps = stated.groupBy(*same_map, "entries").agg(
+        F.expr("min(captured_at) AS first_seen"), F.expr("max(captured_at) AS last_seen")
+    )
+    # These rows compress so well that a task sized by bytes, of a scan or of a shuffle, would get millions of them.
+    dealt = stated.repartition(shuffle_partitions(documents.sparkSession), *same_map, "doc_id")
+    counts = dealt.groupBy(*same_map).agg(F.expr("count(DISTINCT doc_id) AS documents"))
+    return join_null_safe(maps, counts, same_map)
+
+
 def _nfkc(labels: pd.Series) -> pd.Series:
     return labels.str.normalize("NFKC")

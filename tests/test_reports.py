@@ -10,12 +10,14 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
+from airshed.quality import registry
 from airshed.quality.queries import unit_label_audit
 from airshed.reports import queries
 from airshed.reports.charts import fewest_points, thin_series
 from airshed.schemas import POLLUTANTS
 from airshed.sources.expected_sql import AIR_VIEWS, utc
 from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.metrics import shuffled_bytes
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -42,6 +44,28 @@ def test_unusual_units(spark, awkward_tables, awkward_data):
     assert_same_rows(rows_of(unit_label_audit(spark, awkward_data)), expected)
 
 
+def test_unit_maps_are_not_held_for_every_document(spark):
+    polls = spark.range(40_000).selectExpr(
+        "'air' AS source",
+        "1L AS station_id",
+        "id % 20000 AS doc_id",
+        "timestamp_seconds(id % 20000) AS captured_at",
+        "map_from_entries(transform(sequence(1, 20), n -> (concat('variable_', n), 'ppm'))) AS units",
+    )
+    stated = registry._stated_units(polls)
+    assert [row.documents for row in stated.collect()] == [20_000] * 20
+    assert 0 < shuffled_bytes(stated) < 100 * 40_000
+
+
+def test_unit_maps_that_differ_only_in_the_place_of_a_null_stay_apart(spark):
+    maps = [{"a": None, "b": "c"}, *[{"a": "b", "c": None}] * 2, *[{"a": "x", "b": "x"}] * 3, {}, None]
+    polls = spark.createDataFrame([*enumerate(maps)] * 2, "doc_id bigint, units map<string, string>").selectExpr(
+        "*", "'air' AS source", "bigint(NULL) AS station_id", "timestamp_seconds(doc_id) AS captured_at"
+    )
+    found = rows_of(registry.unusual_units(polls), "station_id", "variable", "unit", "usual_unit", "documents")
+    assert found == [(None, "a", "b", "x", 2), (None, "b", "c", "x", 1)]
+
+
 def test_percentile_estimates_are_within_their_rank_error(spark, data_dir):
     readings = run_sql(data_dir, f"WITH {AIR_VIEWS} SELECT *, strftime(instant, '%Y-%m-%d') AS day FROM air_readings")
     readings = readings.to_pandas()
