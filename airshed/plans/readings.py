Shuffle each hour once in hourly_air_merge

Symptom: hourly_air_merge wrote and read 363 MB of shuffle for 40 MB of input.
Evidence: All seven measures went through three shuffles: 110 MB to find the last poll, 140 MB to choose between history and polls, and 113 MB to group the table's files by day.
Fix: Deal the rows out once, in ranges of day, station and time, and let the choice and the write share that shuffle and one sort. Only stations whose rows are mostly repeats are still reduced beforehand, so a hot hour cannot crowd a task.
Effect: at 1 GB of input CPU 569 -> 457 s, shuffle 3.82 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.72 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 403 -> 336 MB; at 6 GB of input CPU 1840 -> 1560 s, shuffle 23.27 -> 7.48 GB, spill 0.00 -> 0.00 GB, read 6.40 -> 10.36 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 872 -> 201 MB; with hot keys, at 1 GB of input CPU 519 -> 450 s, shuffle 3.43 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.76 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 403 -> 336 MB.

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.values import renamed
-from airshed.operators.frames import union_all
+from airshed.operators.frames import shuffle_partitions, union_all
 from airshed.operators.latest import latest_per_key
 from airshed.schemas import (
     AIR_MEASURES,
@@ -16,7 +18,7 @@ from airshed.schemas import (
     SNAPSHOT_WEATHER,
     columns_ddl,
 )
-from airshed.sinks.commits import AppendTable, KeyedTable
+from airshed.sinks.commits import FILE_ORDER, AppendTable, KeyedTable
 from airshed.sinks.files import in_few_files, write_output, write_outputs
 from airshed.sources.feed import feed_polls
 from airshed.sources.history import daily_weather, hourly_air, unusable_air, unusable_weather
@@ -30,6 +32,7 @@ _HOURLY_DDL = (
     + columns_ddl(AIR_MEASURES, "double")
 )
 _HOURLY_PROBLEMS_DDL = "source string, doc_id bigint, station_id bigint, pos int, defect string"
+_BUCKETS_PER_PARTITION = 8
 
 
 def write_air_table(air_current: DataFrame, folder: str) -> DataFrame:
@@ -96,8 +99,9 @@ def merge_hourly_air(air_history: DataFrame, air_current: DataFrame, folder: str
     polled = polls.where("local_time IS NOT NULL").selectExpr(
         "station_id", "local_time AS time", "'poll' AS origin", "doc_id", "utc_offset_seconds AS slot", *AIR_MEASURES
     )
-    changes = _choose_hours(fetched.unionByName(_last_per_slot(polled)))
     table = hourly_table(spark, folder)
+    candidates = _shrink_repeats(fetched, _newest_document).unionByName(_shrink_repeats(polled, _last_per_slot))
+    changes = _choose_hours(table.in_day_ranges(candidates, _HOUR), within=FILE_ORDER)
     problems = AppendTable(spark, f"{folder}/hourly_problems", _HOURLY_PROBLEMS_DDL)
     run_together(
         spark,
@@ -118,12 +122,41 @@ def _last_per_slot(candidates: DataFrame) -> DataFrame:
     return latest_per_key(candidates, [*_HOUR, "origin", "slot"], ["doc_id"])
 
 
-def _choose_hours(candidates: DataFrame) -> DataFrame:
-    """Keep each time's rows from the newest history document, or else its polls, and number them."""
-    by_source = Window.partitionBy(*_HOUR).orderBy(F.expr("if(origin = 'history', doc_id, NULL)").desc_nulls_last())
+def _newest_document(fetched: DataFrame) -> DataFrame:
+    newest_first = Window.partitionBy(*_HOUR).orderBy(F.desc_nulls_last("doc_id"))
+    return fetched.withColumn("choice", F.rank().over(newest_first)).where("choice = 1").drop("choice")
+
+
+def _shrink_repeats(rows: DataFrame, shrink: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Let `shrink` drop superseded rows early, in those buckets of stations where most rows repeat an hour.
+
+    That costs a shuffle, which pays only there. Elsewhere the repeats of an hour are fewer than the hours of a bucket,
+    and so too few to crowd a task. The estimate changes the cost, never which rows are chosen in the end.
+    """
+    bucket = F.pmod(F.xxhash64("station_id"), _BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    sizes = rows.groupBy(bucket.alias("bucket")).agg(
+        F.expr("count(*) AS total"), F.approx_count_distinct(F.xxhash64(*_HOUR), rsd=0.1).alias("hours")
+    )
+    heavy = [row.bucket for row in sizes.where("total > 2 * hours").collect()]
+    # Rows without an id cannot be ranked; they always go the same way, so that their values never hang on the estimate.
+    early = bucket.isin(heavy) | F.isnull("doc_id")
+    return shrink(rows.where(early)).unionByName(rows.where(~early))
+
+
+def _choose_hours(candidates: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Keep each time's rows from the newest history document, or else its last poll per offset, and number them.
+
+    All steps share one sort, which begins with the columns `within`. Those must follow from the time.
+    """
+    ranked = candidates.selectExpr(
+        "*", "if(origin = 'history', doc_id, NULL) AS document", "if(origin = 'history', slot, NULL) AS pos"
+    )
     # Summer time, with its greater offset, comes first.
-    in_time_order = Window.partitionBy(*_HOUR).orderBy(
-        F.expr("if(origin = 'history', slot, NULL)"), F.desc_nulls_last("slot")
+    best_first = Window.partitionBy(*within, *_HOUR).orderBy(
+        F.desc_nulls_last("document"), "pos", F.desc_nulls_last("slot"), F.desc_nulls_last("doc_id")
     )
-    chosen = candidates.withColumn("choice", F.rank().over(by_source)).where("choice = 1").drop("choice")
-    return chosen.withColumn("occurrence", F.row_number().over(in_time_order))
+    number = F.row_number().over(best_first)
+    best_source = F.first("document").over(best_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    superseded = F.expr("origin = 'poll'") & (number > 1) & F.lag("slot").over(best_first).eqNullSafe(F.col("slot"))
+    chosen = ranked.withColumn("chosen", F.col("document").eqNullSafe(best_source) & ~superseded).where("chosen")
+    return chosen.withColumn("occurrence", number).drop("document", "pos", "chosen")

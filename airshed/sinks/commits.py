@@ -23,6 +23,9 @@ from airshed.sinks.files import MARK_SUCCESS, in_few_files
 from airshed.sinks.scope import EVERYTHING, Scope
 from airshed.workspace import cached, ensure_folder, matching_paths
 
+# The columns by which a table with a `day` divides and sorts its files.
+FILE_ORDER = ("month", "_day")
+
 _COMMIT_PATH = re.compile(r"(.*/commit=(\d+)/attempt=(full|months|part)-\w+)/_SUCCESS")
 _BOOKKEEPING_DDL = "_withdrawn boolean, _day date, commit bigint, attempt string, month date"
 
@@ -156,16 +159,19 @@ class AppendTable:
                 visible.append(commit)
         return visible
 
-    def _as_stored(self, rows: DataFrame, withdrawn: bool = False) -> DataFrame:
+    def _as_stored(self, rows: DataFrame, withdrawn: bool = False, keep: Sequence[str] = ()) -> DataFrame:
         declared = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self._nothing.dtypes)
-        return rows.selectExpr(*declared, f"{withdrawn} AS _withdrawn")
+        return rows.selectExpr(*declared, f"{withdrawn} AS _withdrawn", *keep)
+
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_day", self._day).selectExpr("*", "trunc(_day, 'month') AS month")
 
     def _write(self, number: int, kind: str, rows: DataFrame, months: Sequence[str] = ()) -> None:
         if self._day is None:
             writer = rows.write
         else:
-            dated = rows.withColumn("_day", self._day).selectExpr("*", "trunc(_day, 'month') AS month")
-            writer = in_few_files(dated, "_day").sortWithinPartitions("month", "_day").write.partitionBy("month")
+            by_day = rows if "_day" in rows.columns else in_few_files(self._dated(rows), "_day")
+            writer = by_day.sortWithinPartitions(*FILE_ORDER).write.partitionBy("month")
         path = f"{self.path}/commit={number}/attempt={kind}-{uuid.uuid4().hex}"
         # A month that has lost all its rows still needs a folder, to supersede its older copy.
         for month in months:
@@ -195,13 +201,22 @@ class KeyedTable(AppendTable):
         super().__init__(spark, path, schema, day)
         self.keys = list(keys)
 
+    def in_day_ranges(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """Deal out `rows` in even ranges of their `day` and the columns `on`, and add the columns of `FILE_ORDER`.
+
+        A window over `FILE_ORDER` and `on` then shares its shuffle and sort with the write: rows that still have these
+        columns are committed as they lie, unless the commit also withdraws some.
+        """
+        return self._dated(rows.repartitionByRange(self._day, *on))
+
     def commit(self, number: int, rows: DataFrame, withdrawn: DataFrame | None = None) -> None:
         """Upsert `rows`, one per key, and delete the `withdrawn` rows whose keys are not among them."""
         if self.has_commit(number):
             return
-        changes = self._as_stored(rows)
-        if withdrawn is not None:
-            changes = changes.unionByName(self._as_stored(withdrawn, withdrawn=True))
+        if withdrawn is None:
+            changes = self._as_stored(rows, keep=FILE_ORDER if "_day" in rows.columns else ())
+        else:
+            changes = self._as_stored(rows).unionByName(self._as_stored(withdrawn, withdrawn=True))
         self._write(number, "part", changes)
 
     def merge(

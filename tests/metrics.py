@@ -2,19 +2,42 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import pytest
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shuffled_bytes(collected: DataFrame) -> int:
     """The uncompressed bytes that all shuffles of a frame wrote when it was collected."""
+    return _of_all_shuffles(collected, "dataSize")
+
+
+def rows_shuffled_by(spark: SparkSession, job: Callable[[], DataFrame]) -> int:
+    """The rows that pass through a shuffle for everything that a job checkpoints, writes or returns."""
+    frames, frame_class = [], type(spark.range(0))
+    checkpoint, write = frame_class.checkpoint, frame_class.write.fget
+
+    def noted(rows: DataFrame) -> DataFrame:
+        rows.collect()
+        frames.append(rows)
+        return rows
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_class, "checkpoint", lambda rows: checkpoint(noted(rows)))
+        patch.setattr(frame_class, "write", property(lambda rows: write(noted(rows))))
+        noted(job())
+    return sum(_of_all_shuffles(rows, "shuffleRecordsWritten") for rows in frames)
+
 
+def _of_all_shuffles(collected: DataFrame, metric: str) -> int:
     def below(plan: JavaObject) -> int:
         if plan.nodeName() == "AdaptiveSparkPlan":
             return below(plan.executedPlan())
         if plan.nodeName().endswith("QueryStage"):
             return below(plan.plan())
-        own = plan.metrics().apply("dataSize").value() if plan.nodeName() == "Exchange" else 0
+        own = plan.metrics().apply(metric).value() if plan.nodeName() == "Exchange" else 0
         return own + sum(below(plan.children().apply(n)) for n in range(plan.children().size()))
 
     return below(collected._jdf.queryExecution().executedPlan())
