Move only the weather within reach in weather_from_neighbour

Symptom: weather_from_neighbour wrote and read 247 MB of shuffle for 40 MB of input.
Evidence: All 929,000 weather readings went through three shuffles (146 MB) to be matched in time, though only 88,000 lie near a reading that borrows from them. The wider search also boxed offers far from any searching station (17 MB).
Fix: Filter both by what is asked for before the costly steps: weather by its lender's time slots, offers by the cells being searched. The keys are shuffled rather than broadcast, since they grow with the data.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 731 -> 428 s, shuffle 2.92 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 537 -> 245 MB; at 6 GB of input CPU 2287 -> 1430 s, shuffle 19.88 -> 10.80 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.01 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 703 -> 603 s, shuffle 2.69 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 470 -> 245 MB.

@@ -2,7 +2,7 @@
 
 Time is cut into slots as long as the weather tolerance. What a station's weather covers then fits in one small row
 per slot, and "does this station have weather near that moment" becomes an equi-join on station and slot. Weather
-values are only looked up at the end, once each need has its lender.
+values are only looked up at the end, once each need has its lender, and only in the slots that are borrowed from.
 """
 
 from __future__ import annotations
@@ -53,7 +53,7 @@ def borrow_weather(
     # With fewer neighbours than the shortlist holds, everybody in range has been asked already.
     unsettled = asked.where(f"lender IS NULL AND neighbours = {shortlist}")
     settled = asked.where("lender IS NOT NULL").select(*_NEED, "lender")
-    lenders = settled.unionByName(_search_whole_range(unsettled, offers, stations))
+    lenders = settled.unionByName(materialize(_search_whole_range(unsettled, offers, stations)))
     return uncovered.join(_weather_of_lenders(lenders, weather), _NEED, "left").select(
         "doc_id", *_NEED, "weather_station_id", "weather_doc_id", "distance_m", *SNAPSHOT_WEATHER
     )
@@ -63,6 +63,11 @@ def _in_slots(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "unix_seconds(instant) AS second", f"floor(unix_seconds(instant) / {_REACH}) AS slot")
 
 
+def _only_wanted(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of `keys`. A task holds only its share of the distinct keys; the rows stream past."""
+    return join_per_group(rows, keys.distinct().hint("shuffle_hash"), keys.columns, "left_semi")
+
+
 def _cover(weather: DataFrame) -> DataFrame:
     """The seconds of each slot for which a station has weather: up to `covers_until`, and from `covers_from` on.
 
@@ -129,12 +134,13 @@ def likely_lenders(searches: DataFrame, offers: DataFrame) -> DataFrame:
     def cell_in(side: int) -> Column:
         return F.struct(*(F.floor(F.col(axis) / side).alias(axis) for axis in AXES))
 
-    located = materialize(offers.withColumns(cartesian()))
     probes = searches.withColumns({**cartesian(), "bound": F.lit(NEIGHBOURHOOD_M + _SLACK_M)})
     for axis in AXES:
         first, last = (f"floor(({axis} {sign} bound) / {_CELL_SIDES_M[0]})" for sign in "-+")
         probes = probes.selectExpr("*", f"explode(sequence({first}, {last})) AS cell_{axis}")
     probes = probes.withColumn("cell", F.struct(*(F.col(f"cell_{axis}").alias(axis) for axis in AXES)))
+    in_cells = offers.withColumns(cartesian()).withColumn("cell", cell_in(_CELL_SIDES_M[0]))
+    located = materialize(_only_wanted(in_cells, probes.select("slot", "cell")).drop("cell"))
 
     nearest = F.expr(f"sqrt({squared_length('greatest(0D, low.{0} - {0}, {0} - high.{0})')})")
     farthest = F.expr(f"sqrt({squared_length('greatest({0} - low.{0}, high.{0} - {0})')})")
@@ -142,7 +148,7 @@ def likely_lenders(searches: DataFrame, offers: DataFrame) -> DataFrame:
     for side, finer in pairwise(_CELL_SIDES_M):
         boxes = located.groupBy("slot", cell_in(side).alias("cell"), cell_in(finer).alias("part"))
         probes = (
-            probes.join(boxes.agg(*covers, *bounding_box()), ["slot", "cell"])
+            probes.join(boxes.agg(*covers, *bounding_box()).hint("merge"), ["slot", "cell"])
             .where(F.expr(_COVERS) & (nearest <= F.col("bound")))
             .withColumn("bound", F.least("bound", F.min(farthest).over(Window.partitionBy(*_SEARCH)) + _SLACK_M))
             .where(nearest <= F.col("bound"))
@@ -155,7 +161,10 @@ def likely_lenders(searches: DataFrame, offers: DataFrame) -> DataFrame:
 
 def _weather_of_lenders(lenders: DataFrame, weather: DataFrame) -> DataFrame:
     """For each need, its lender's reading nearest in time; of several polls of that time, the last."""
-    polls = weather.selectExpr(
+    in_reach = _in_slots(lenders).selectExpr(
+        "lender.neighbour_id AS station_id", "explode(sequence(slot - 1, slot + 1)) AS slot"
+    )
+    polls = _only_wanted(_in_slots(weather), in_reach).selectExpr(
         "station_id AS weather_station_id", "instant", "doc_id AS weather_doc_id", *SNAPSHOT_WEATHER
     )
     return asof_join(
