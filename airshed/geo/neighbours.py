Ask neighbours by month in station_level_shifts

Symptom: station_level_shifts wrote 133 MB and read 147 MB of shuffle for 16 MB of input.
Evidence: Every day was copied per neighbour and shuffled for the join (46 MB), then again by day for the median (45 MB), and once more by station for the series (10 MB).
Fix: Ask each neighbour for a month at a time and send the answers straight to the asking station, where one shuffle serves both the medians and the series. Neighbours of very many stations are still asked by day, so they stay spread out. neighbour_outlier_days uses the same medians.
Effect: at 1 GB of input CPU 470 -> 355 s, shuffle 1.83 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.06 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 503 -> 302 MB; at 6 GB of input CPU 1700 -> 1139 s, shuffle 10.83 -> 4.91 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.35 GB, longest task 34 -> 20 s, peak JVM execution memory of a task 503 -> 504 MB; with hot keys, at 1 GB of input CPU 386 -> 321 s, shuffle 1.47 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.07 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 487 -> 302 MB.

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.sphere import POSITION, is_placed
+from airshed.operators.frames import shuffle_partitions
 from airshed.operators.proximity import nearest_neighbours
 from airshed.schemas import DAY_KEY
+from airshed.workspace import materialize
 
 # Stations up to this far apart are taken to share their air and their weather.
 NEIGHBOURHOOD_M = 25_000
+# A month of values for up to this many stations is little work for one task.
+_FEW_STATIONS = 1000
 
 
 def placed_stations(stations: DataFrame) -> DataFrame:
@@ -26,22 +30,58 @@ def closest_stations(stations: DataFrame, count: int = 5, within_m: int | None =
 
 
 def neighbour_medians(days: DataFrame, stations: DataFrame, count: int = 5) -> DataFrame:
-    """Each positive daily pm10 with its `baseline`, the lower median among the station's `neighbours` that have one."""
-    values = days.where("pm10 > 0").select(*DAY_KEY, "pm10")
-    theirs = values.withColumnsRenamed({"station_id": "neighbour_id", "pm10": "their_pm10"})
+    """Each positive daily pm10 with its `baseline`, the lower median among the station's `neighbours` that have one.
+
+    `days` has one row per station and date. The result is partitioned by station, ready for work on whole series.
+    """
     # One slot per neighbour keeps the aggregate at a fixed size, which collecting a list would not.
-    slots = ", ".join(f"max(their_pm10) FILTER (WHERE position = {position})" for position in range(1, count + 1))
-    # Following each station's own list keeps the join even when one station is everybody's neighbour.
+    own, *slots = (f"max(pm10) FILTER (WHERE position = {position})" for position in range(count + 1))
     return (
-        values.join(closest_stations(stations, count, NEIGHBOURHOOD_M), "station_id")
-        .join(theirs.hint("merge"), ["neighbour_id", "date"])
-        .groupBy(*DAY_KEY, "pm10")
-        .agg(F.expr(f"array({slots}) AS slots"), F.expr("int(count(*)) AS neighbours"))
+        _days_around(days, stations, count)
+        .repartition("station_id")
+        .groupBy(*DAY_KEY)
+        .agg(
+            F.expr(f"{own} AS pm10"),
+            F.expr(f"array({', '.join(slots)}) AS slots"),
+            F.expr("int(count_if(position > 0)) AS neighbours"),
+        )
+        .where("pm10 IS NOT NULL AND neighbours > 0")
         # In descending order the empty slots come last.
         .selectExpr(*DAY_KEY, "pm10", "get(sort_array(slots, false), int(neighbours DIV 2)) AS baseline", "neighbours")
     )
 
 
+def _days_around(days: DataFrame, stations: DataFrame, count: int) -> DataFrame:
+    """For each station's months, the positive daily pm10 of its neighbours by `position`, and its own at position 0.
+
+    A station asks a neighbour for a whole month at once. Only the most popular neighbours are asked day by day, which
+    keeps the join even when one station is everybody's neighbour.
+    """
+    closest = materialize(closest_stations(stations, count, NEIGHBOURHOOD_M).drop("distance_m"))
+    themselves = placed_stations(stations).selectExpr("station_id", "0 AS position", "station_id AS neighbour_id")
+    by_day, month = F.col("neighbour_id").isin(_most_popular(closest)), F.col("month")
+    dated = days.withColumn("month", F.trunc("date", "month"))
+    wanted = (
+        dated.select("station_id", "month")
+        .distinct()
+        .join(closest.unionByName(themselves), "station_id")
+        .withColumn("period", F.explode(F.sequence(month, F.when(by_day, F.last_day(month)).otherwise(month))))
+    )
+    offered = (
+        dated.where("pm10 > 0")
+        .withColumnRenamed("station_id", "neighbour_id")
+        .withColumn("period", F.when(by_day, F.col("date")).otherwise(month))
+    )
+    found = wanted.join(offered.hint("merge"), ["neighbour_id", "period"])
+    return found.select("station_id", "position", "date", "pm10")
+
+
+def _most_popular(closest: DataFrame) -> list[int]:
+    """The neighbours of very many stations. Beyond one per shuffle partition, none has over a partition's share."""
+    popular = closest.groupBy("neighbour_id").count().where(f"count > {_FEW_STATIONS}").orderBy(F.desc("count"))
+    return [row.neighbour_id for row in popular.take(shuffle_partitions(closest.sparkSession))]
+
+
 def outlier_days(
     days: DataFrame, stations: DataFrame, count: int = 5, factor: float = 2.0, min_neighbours: int = 2
 ) -> DataFrame:
